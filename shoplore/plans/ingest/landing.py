@@ -1,0 +1,19 @@
+"""Landing the shop's sources in the raw zone."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from shoplore.runtime import concurrently
+from shoplore.sources.raw_zone import RawZone
+
+
+def land(sources: Mapping[str, DataFrame], raw: RawZone) -> None:
+    """Write each source to its CSV folder, replacing what was there."""
+    concurrently(raw.spark, lambda source: raw.write(source, sources[source]), sources)
+
+
+def read_landed(raw: RawZone, *sources: str) -> dict[str, DataFrame]:
+    """Some landed sources by name. An absent source or an incomplete header fails before any of them is used."""
+    raw.require(*sources)
+    return dict(zip(sources, concurrently(raw.spark, raw.read, sources)))
