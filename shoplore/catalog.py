@@ -1,0 +1,32 @@
+"""All ready-made queries by name, for the command line."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplore.plans.customers import queries as customers
+from shoplore.plans.engagement import queries as engagement
+from shoplore.plans.ingest import queries as ingest
+from shoplore.plans.recommendations import queries as recommendations
+from shoplore.plans.refresh import queries as refresh
+from shoplore.plans.sales import queries as sales
+from shoplore.plans.tracking import queries as tracking
+from shoplore.streaming import queries as streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the `queries` modules that take just a session and a folder of exports."""
+    return {
+        name: function
+        for module in (ingest, refresh, customers, sales, engagement, recommendations, tracking, streaming)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and not name.startswith("_") and _takes_a_folder(function)
+    }
+
+
+def _takes_a_folder(function: Callable) -> bool:
+    arguments = inspect.getfullargspec(function)
+    return arguments.args == ["spark", "data_dir"] and arguments.varargs is None

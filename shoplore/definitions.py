@@ -21,6 +21,11 @@ def _in_order_of_use(name: str) -> list[str]:
     return list(dict.fromkeys([*(earlier for other in used for earlier in _in_order_of_use(other)), name]))
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions."""
+    return set(_texts())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement for the definition `name`."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _in_order_of_use(name))

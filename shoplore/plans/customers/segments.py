@@ -30,7 +30,7 @@ def segment_customers(features: DataFrame, *, segments: int = 5, seed: int = SEE
 
     points = materialize(placed.groupBy(_AXES).count())
     point_count = points.count()
-    if not point_count:
+    if point_count < 2:
         return customers.withColumn("segment", F.lit(0))
     model = _tightest_clustering(assembler.transform(training_layout(points, _AXES, point_count)), segments, seed)
 

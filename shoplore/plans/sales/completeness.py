@@ -4,6 +4,8 @@ Orders reach an export with a delay, so its last weeks thin out. A forecast that
 collapse in demand.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,50 +19,52 @@ _ENOUGH_EVIDENCE = 4.5
 def incomplete_tail(daily: DataFrame, *, baseline_days: int = 28, thin_share: float = 0.5) -> DataFrame:
     """One row that says from which day the rows of `daily_sales` are incomplete, and where to cut off forecasts.
 
-    A day can start the tail if no week from it on reaches `thin_share` of the order rate in the `baseline_days` before
-    it; a slump that recovers is therefore no tail. Of those days, `incomplete_from` is the one at which the rate most
-    clearly drops. It is null, like the figures about the tail, if chance could explain every drop. `forecast_cutoff`
-    is the Monday that ends the last complete week.
+    There is a tail if the order rate drops by more than chance explains and no later week reaches `thin_share` of the
+    rate in the `baseline_days` before; a slump that recovers is therefore no tail. `incomplete_from` is the likeliest
+    day of the change from the usual to the thin rate (Page, 1954). Without a tail it is null, like the figures that
+    describe one. `forecast_cutoff` is the Monday that ends the last complete week.
     """
-    in_order, to_the_end = along("sale_date"), Window.orderBy(F.desc("sale_date"))
+    days = fill_gaps(daily.select("sale_date", "order_count", "total_sales"), "sale_date", DAY)
+    to_the_end = Window.orderBy(F.desc("sale_date"))
+    tails = _with_usual_rate(days, baseline_days, thin_share).select(
+        F.col("sale_date").alias("incomplete_from"),
+        F.count("*").over(to_the_end).alias("tail_days"),
+        F.sum("order_count").over(to_the_end).alias("tail_orders"),
+        F.sum("total_sales").over(to_the_end).alias("tail_sales"),
+        "usual_daily_orders",
+        F.avg("order_count").over(to_the_end).alias("tail_daily_orders"),
+    )
+    # A day with this many orders is as likely at the usual rate as at the thin one.
+    borderline = F.col("usual_daily_orders") * (1 - thin_share) / -math.log(thin_share)
+    shortfall = borderline * F.col("tail_days") - F.col("tail_orders")
+    return tails.agg(F.max_by(F.struct("*"), shortfall).alias("tail"), F.max("incomplete_from").alias("last")).selectExpr(
+        "trunc(coalesce(tail.incomplete_from, last + 1), 'week') AS forecast_cutoff", "last AS last_sale_date", "tail.*"
+    )
+
+
+def _with_usual_rate(days: DataFrame, baseline_days: int, thin_share: float) -> DataFrame:
+    """Add `usual_daily_orders`, the rate before the first lasting drop, to the days from that drop on."""
+    in_order = along("sale_date")
     before, after = in_order.rowsBetween(-baseline_days, -1), in_order.rowsBetween(0, baseline_days // 2 - 1)
-    days = fill_gaps(daily.select("sale_date", "order_count", "total_sales"), "sale_date", DAY).withColumns(
+    counted = days.withColumns(
         {
             "orders_before": F.sum("order_count").over(before),
             "days_before": F.count("*").over(before),
             "orders_after": F.sum("order_count").over(after),
             "days_after": F.count("*").over(after),
             "week_rate": F.sum("order_count").over(in_order.rowsBetween(0, 6)) / 7,
-            "tail_days": F.count("*").over(to_the_end),
-            "tail_orders": F.sum("order_count").over(to_the_end),
-            "tail_sales": F.sum("total_sales").over(to_the_end),
         }
     )
-    usual_rate = F.try_divide("orders_before", "days_before")
-    stays_thin = F.max("week_rate").over(to_the_end) < thin_share * usual_rate
-    starts_thin = F.col("orders_after") / F.col("days_after") < thin_share * usual_rate
+    rate_before = F.try_divide("orders_before", "days_before")
+    best_later_week = F.max("week_rate").over(Window.orderBy(F.desc("sale_date")))
+    is_thin = F.greatest(best_later_week, F.expr("orders_after / days_after")) < thin_share * rate_before
     evidence = (
         _log_likelihood("orders_before", "days_before")
         + _log_likelihood("orders_after", "days_after")
         - _log_likelihood("orders_before + orders_after", "days_before + days_after")
     )
-    tail = F.struct(
-        F.col("sale_date").alias("incomplete_from"),
-        "tail_days",
-        "tail_orders",
-        "tail_sales",
-        usual_rate.alias("usual_daily_orders"),
-        F.expr("tail_orders / tail_days AS tail_daily_orders"),
-    )
-    return (
-        days.withColumn("evidence", F.when(stays_thin & starts_thin & (evidence >= _ENOUGH_EVIDENCE), evidence))
-        .agg(F.max_by(tail, "evidence").alias("tail"), F.max("sale_date").alias("last_sale_date"))
-        .selectExpr(
-            "trunc(coalesce(tail.incomplete_from, last_sale_date + 1), 'week') AS forecast_cutoff",
-            "last_sale_date",
-            "tail.*",
-        )
-    )
+    dropped = counted.withColumn("dropped_from", F.when(is_thin & (evidence >= _ENOUGH_EVIDENCE), rate_before))
+    return dropped.withColumn("usual_daily_orders", F.first("dropped_from", ignorenulls=True).over(in_order))
 
 
 def _log_likelihood(orders: str, days: str) -> Column:
