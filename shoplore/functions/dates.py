@@ -72,4 +72,8 @@ class Grain(Enum):
 
     def of(self, time: Column | str) -> Column:
         """The period of `time`, such as "2018-03". Periods sort like the times in them."""
-        return F.substring(utc_date(time).cast("string"), 1, self.value).alias(self.column)
+        return self.of_day(utc_date(time))
+
+    def of_day(self, day: Column) -> Column:
+        """The period of a date."""
+        return F.substring(day.cast("string"), 1, self.value).alias(self.column)

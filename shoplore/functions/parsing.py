@@ -7,6 +7,7 @@ Each rule checks the spelling before it casts, because Spark's casts accept more
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_USUAL_TIME = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
@@ -29,12 +30,18 @@ def parse_text(name: str) -> Column:
 
 
 def parse_time(name: str) -> Column:
-    """An ISO date with optional time, fraction and offset. Without an offset it is UTC in any session."""
+    """An ISO date with optional time, fraction and offset. Without an offset it is UTC in any session.
+
+    Reading a zone costs more than all the rest, so the usual spelling is counted from the epoch without one.
+    """
     text = f"trim({quoted(name)})"
+    since_epoch = f"try_cast({quoted(name)} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'"
+    with_zone = f"""CASE WHEN {_spelled(name, _DATE + _CLOCK)} THEN {text} || 'Z'
+                         WHEN {_spelled(name, _DATE + _CLOCK + _ZONE)} THEN {text}
+                         WHEN {_spelled(name, _DATE)} THEN {text} || 'T00:00:00Z' END"""
     return F.expr(
-        f"""try_cast(CASE WHEN {_spelled(name, _DATE + _CLOCK)} THEN {text} || 'Z'
-                          WHEN {_spelled(name, _DATE + _CLOCK + _ZONE)} THEN {text}
-                          WHEN {_spelled(name, _DATE)} THEN {text} || 'T00:00:00Z' END AS timestamp)"""
+        f"if({_spelled(name, _USUAL_TIME)}, timestamp_seconds(bigint({since_epoch})), "
+        f"try_cast({with_zone} AS timestamp))"
     )
 
 
@@ -43,6 +50,11 @@ def parse_integer(name: str, width: str = "int") -> Column:
     return F.expr(f"CASE WHEN {_spelled(name, _INTEGER)} THEN try_cast({quoted(name)} AS {width}) END")
 
 
+def is_plain_text(name: str) -> Column:
+    """Whether the text has a character that no number or time has. One quick test that spares all the others."""
+    return F.expr(f"{quoted(name)} RLIKE '[^-+.:0-9 eETZ]'")
+
+
 def is_decimal(name: str) -> Column:
     """Whether the text is a number in ASCII digits with optional sign, point and exponent."""
     return F.expr(_spelled(name, _DECIMAL))

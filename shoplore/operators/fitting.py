@@ -23,7 +23,9 @@ def fit(pipeline: Pipeline, rows: DataFrame, keys: Sequence[str]) -> PipelineMod
     return pipeline.fit(training_layout(rows, keys, row_count)) if row_count else None
 
 
-def with_prediction(model: PipelineModel | None, rows: DataFrame, name: str, *, floor: float | None = None) -> DataFrame:
+def with_prediction(
+    model: PipelineModel | None, rows: DataFrame, name: str, *, floor: float | None = None
+) -> DataFrame:
     """Add a regression model's prediction, raised to `floor` if one is given. It is null without a model."""
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("double"))

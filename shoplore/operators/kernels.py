@@ -68,11 +68,13 @@ def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int) -> pa.RecordB
         barred = unfinished[barred_rows] & np.isin(barred_ids, ids)
         scores[np.cumsum(unfinished)[barred_rows[barred]] - 1, np.searchsorted(ids, barred_ids[barred])] = -np.inf
 
-        places, top_scores = _take_highest(scores, k)
-        all_ids, all_scores = np.hstack([best_ids[unfinished], ids[places]]), np.hstack([best_scores[unfinished], top_scores])
+        contends = scores.max(axis=1) >= last[unfinished]
+        rows = np.flatnonzero(unfinished)[contends]
+        places, top_scores = _take_highest(scores[contends], k)
+        all_ids, all_scores = np.hstack([best_ids[rows], ids[places]]), np.hstack([best_scores[rows], top_scores])
         kept = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        best_ids[unfinished] = np.take_along_axis(all_ids, kept, axis=1)
-        best_scores[unfinished] = np.take_along_axis(all_scores, kept, axis=1)
+        best_ids[rows] = np.take_along_axis(all_ids, kept, axis=1)
+        best_scores[rows] = np.take_along_axis(all_scores, kept, axis=1)
 
     found = np.isfinite(best_scores)
     entries = pa.StructArray.from_arrays([best_ids[found], best_scores[found]], ["item_int", "prediction"])

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many ids take about 100 MB in each executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = others.selectExpr(*[f"{key} AS _other_{key}" for key in keys])
@@ -13,7 +16,7 @@ def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) ->
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `others`."""
-    return _match(rows, others, keys, "left_semi")
+    return _match(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,6 +24,15 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
+def narrowed(rows: DataFrame, others: DataFrame, key: str, *, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Spare a later join with `others` the `rows` that cannot match, if that takes no shuffle.
+
+    The keys of `others` are counted, and broadcast as a filter if they are few. Otherwise all rows are returned.
+    """
+    keys = others.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest `version` for each key. Unlike a window, this shrinks a hot key before the shuffle."""
     values = F.struct(*[name for name in rows.columns if name not in keys])

@@ -59,8 +59,8 @@ def values_at(rows: DataFrame, positions: Mapping[str, Sequence[int]]) -> dict[s
     counts = stack_values(rows, list(positions)).groupBy("column_name", "value").count()
     ranked = with_total_below(counts, "value", "count", "below", groups=["column_name"])
     wanted = sorted({position for column_positions in positions.values() for position in column_positions})
-    found = ranked.withColumn("position", F.explode(F.lit(wanted))).where("position BETWEEN below AND below + count - 1")
-    values = {(row.column_name, row.position): row.value for row in found.collect()}
+    found = ranked.withColumn("place", F.explode(F.lit(wanted))).where("place BETWEEN below AND below + count - 1")
+    values = {(row.column_name, row.place): row.value for row in found.collect()}
     return {name: [values[name, position] for position in positions[name]] for name in positions}
 
 

@@ -33,7 +33,9 @@ def split_sizes(rows: DataFrame) -> dict[str, int]:
     return sizes.first().asDict()
 
 
-def random_split(rows: DataFrame, keys: Sequence[str], *, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def random_split(
+    rows: DataFrame, keys: Sequence[str], *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add `split`, which is "test" with chance `test_share` and else "train". Needs no shuffle."""
     return rows.select("*", _split(uniform("split", seed, *keys) < test_share))
 

@@ -16,6 +16,8 @@ MAX_ITEMS_IN_MEMORY = 500_000
 _USERS_PER_BLOCK = 200_000
 _USERS_PER_BATCH = 10_000
 _BEST = "best array<struct<item_int bigint, prediction double>>"
+_BEST_FIRST = """(a, b) -> CASE WHEN a.prediction != b.prediction THEN int(sign(b.prediction - a.prediction))
+                                ELSE int(a.item_int > b.item_int) - int(a.item_int < b.item_int) END"""
 
 
 class ItemRanker:
@@ -52,9 +54,9 @@ class ItemRanker:
         return users.repartition(task_count(users.sparkSession), *identity.columns).mapInArrow(rank, schema)
 
     def _best_of_shards(self, users: DataFrame, identity: list[str], schema: str, k: int) -> DataFrame:
-        blocks = max(1, math.ceil(users.count() / _USERS_PER_BLOCK))
-        user_cells = users.selectExpr("*", _one_of(blocks, identity, "_block"), _each_of(self._shards, "_shard"))
-        item_cells = self._items.selectExpr("*", _one_of(self._shards, ["item_int"], "_shard"), _each_of(blocks, "_block"))
+        blocks, shards = max(1, math.ceil(users.count() / _USERS_PER_BLOCK)), self._shards
+        user_cells = users.selectExpr("*", _one_of(blocks, identity, "_block"), _each_of(shards, "_shard"))
+        item_cells = self._items.selectExpr("*", _one_of(shards, ["item_int"], "_shard"), _each_of(blocks, "_block"))
 
         def rank(block: pa.Table, shard: pa.Table) -> pa.Table:
             chunks = chunk_items(shard)
@@ -63,8 +65,7 @@ class ItemRanker:
             return pa.Table.from_batches(ranked) if ranked else pa.table({})
 
         cells = user_cells.groupBy("_block", "_shard").cogroup(item_cells.groupBy("_block", "_shard"))
-        best_first = "(a, b) -> if(a.prediction = b.prediction, sign(a.item_int - b.item_int), sign(b.prediction - a.prediction))::int"
-        merged = f"slice(array_sort(flatten(collect_list(best)), {best_first}), 1, {k}) AS best"
+        merged = f"slice(array_sort(flatten(collect_list(best)), {_BEST_FIRST}), 1, {k}) AS best"
         return cells.applyInArrow(rank, schema).groupBy(*identity).agg(F.expr(merged))
 
 

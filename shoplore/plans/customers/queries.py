@@ -69,11 +69,22 @@ def one_time_buyer_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.one_time_buyers(shop.orders, shop.items, shop.customers)
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of first-time buyers who are back within 30 to 365 days, for choosing the churn window."""
+    shop = Shop(spark, data_dir)
+    return value.repurchase_rates(shop.orders, shop.items, shop.customers)
+
+
 def churn_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue by band of recency and frequency."""
     return retention.risk_distribution(_features(spark, data_dir))
 
 
+def risk_band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons of each recency and frequency band really stayed away after each snapshot."""
+    return retention.band_outcomes(churn_snapshots(spark, data_dir))
+
+
 def whale_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in the top tenth by spend who have been away for more than 90 days."""
     return retention.whales(_computed_features(spark, data_dir))

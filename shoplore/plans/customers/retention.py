@@ -28,14 +28,21 @@ def _band(column: str, lowest: int, tops: Sequence[int]) -> Column:
     return label.otherwise(f"{lowest}+")
 
 
+def _risk_bands(recency_bands: Sequence[int], frequency_bands: Sequence[int]) -> list[Column]:
+    return [
+        _band("recency_days", 0, recency_bands).alias("recency_band"),
+        _band("frequency", 1, frequency_bands).alias("frequency_band"),
+    ]
+
+
 def risk_distribution(
-    features: DataFrame, *, recency_bands: Sequence[int] = RECENCY_BANDS, frequency_bands: Sequence[int] = FREQUENCY_BANDS
+    features: DataFrame,
+    *,
+    recency_bands: Sequence[int] = RECENCY_BANDS,
+    frequency_bands: Sequence[int] = FREQUENCY_BANDS,
 ) -> DataFrame:
     """Customers, their share, those at risk and their revenue, by band of recency and frequency."""
-    bands = features.groupBy(
-        _band("recency_days", 0, recency_bands).alias("recency_band"),
-        _band("frequency", 1, frequency_bands).alias("frequency_band"),
-    ).agg(
+    bands = features.groupBy(_risk_bands(recency_bands, frequency_bands)).agg(
         F.expr("count(*) AS customer_count"),
         F.expr("count_if(churn_risk_label = 1) AS at_risk_count"),
         F.expr("zeroifnull(sum(total_monetary)) AS total_revenue"),
@@ -45,6 +52,20 @@ def risk_distribution(
     return bands.select("recency_band", "frequency_band", "customer_count", share, "at_risk_count", "total_revenue")
 
 
+def band_outcomes(
+    snapshots: DataFrame,
+    *,
+    recency_bands: Sequence[int] = RECENCY_BANDS,
+    frequency_bands: Sequence[int] = FREQUENCY_BANDS,
+) -> DataFrame:
+    """What became of the persons who were in each band at past `snapshots`: whether the bands tell risk apart."""
+    return snapshots.groupBy("snapshot_date", *_risk_bands(recency_bands, frequency_bands)).agg(
+        F.expr("count(*) AS persons"),
+        F.expr("avg(churned) AS churn_rate"),
+        F.expr("avg(future_spend) AS avg_future_spend"),
+    )
+
+
 def whales(features: DataFrame, *, quantile: float = WHALE_QUANTILE, exact: bool = True) -> DataFrame:
     """Customers at risk whose spend reaches a quantile of all customers' spend.
 
@@ -80,7 +101,10 @@ def rfm_scores(features: DataFrame, *, levels: int = 5) -> DataFrame:
     ranks, and the customers themselves are neither sorted nor shuffled.
     """
     merits = features.dropna(subset=["customer_id", "total_monetary", "recency_days"]).selectExpr(
-        "customer_id", "-recency_days AS recency_score", "frequency AS frequency_score", "total_monetary AS monetary_score"
+        "customer_id",
+        "-recency_days AS recency_score",
+        "frequency AS frequency_score",
+        "total_monetary AS monetary_score",
     )
     names, count = merits.columns[1:], merits.count()
     positions = [math.ceil(count * level / levels) - 1 for level in range(1, levels)]

@@ -1,12 +1,14 @@
 """What buyers are worth, each and over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import month_start
+from shoplore.functions.dates import month_start, utc_date
 from shoplore.operators.series import along
 from shoplore.plans.customers.features import customer_totals, person_totals
-from shoplore.plans.orders import order_totals, with_person
+from shoplore.plans.orders import latest_purchase, order_totals, with_person
 
 
 def lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -84,3 +86,27 @@ def one_time_buyers(orders: DataFrame, items: DataFrame, customers: DataFrame) -
 
     by_customer = share("customer", customer_totals(orders, items).where("customer_id IS NOT NULL"))
     return by_customer.unionByName(share("person", person_totals(orders, items, customers)))
+
+
+def repurchase_rates(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, *, waits: Sequence[int] = (30, 60, 90, 180, 365)
+) -> DataFrame:
+    """The share of persons who buy again on a later day, within each of the `waits` in days from their first purchase.
+
+    Where the share stops rising, absence may be called churn. A person counts only for waits that are over by the
+    shop's latest purchase, or recent buyers would pass for lost ones.
+    """
+    return (
+        with_person(order_totals(orders, items).where("purchased_at IS NOT NULL"), customers)
+        .select("customer_unique_id", utc_date("purchased_at").alias("day"))
+        .distinct()
+        .withColumn("turn", F.row_number().over(along("day", ["customer_unique_id"])))
+        .where("turn <= 2")
+        .groupBy("customer_unique_id")
+        .agg(F.expr("min(day) AS first_day"), F.expr("datediff(max(day), min(day)) AS gap"))
+        .withColumn("wait_days", F.explode(F.lit(list(waits))))
+        .where(F.datediff(utc_date(latest_purchase(orders)), "first_day") >= F.col("wait_days"))
+        .groupBy("wait_days")
+        .agg(F.expr("count(*) AS buyers"), F.expr("count_if(gap BETWEEN 1 AND wait_days) AS returned"))
+        .withColumn("return_share", F.expr("returned / buyers"))
+    )

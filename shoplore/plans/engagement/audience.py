@@ -29,7 +29,9 @@ def product_reach(events: DataFrame, *, precision: int = SKETCH_PRECISION) -> Da
     )
 
 
-def active_visitors(events: DataFrame, *, spans: Sequence[int] = (1, 30, 90), precision: int = SKETCH_PRECISION) -> DataFrame:
+def active_visitors(
+    events: DataFrame, *, spans: Sequence[int] = (1, 30, 90), precision: int = SKETCH_PRECISION
+) -> DataFrame:
     """Per day with an event, about how many persons were active in each of the `spans` of days that end with it.
 
     The events are read once, into one sketch per day. The calendar is cut into blocks as long as the longest span, and

@@ -14,9 +14,12 @@ from shoplore.functions.dates import DAY, midnight
 from shoplore.functions.draws import integer_between, made_up_id, uniform, weighted_choice
 from shoplore.operators.ranking import with_position
 from shoplore.operators.sampling import exact_sample
+from shoplore.plans.ingest.cleaning import clean_customers, clean_orders, clean_products
 from shoplore.plans.orders import PURCHASE_TIME, resolve_persons
 from shoplore.rules import SEED
 from shoplore.runtime import concurrently, materialize
+from shoplore.sources.exports import Exports
+from shoplore.sources.raw_zone import RawZone
 from shoplore.sources.schemas import EVENT_COLUMNS
 
 _EVENTS_PER_TASK = 1_000_000
@@ -67,8 +70,11 @@ class _Pool:
 
     def pick(self, rows: DataFrame, name: str, draw: Column, wanted: Column) -> DataFrame:
         """Rows that want no value draw a ticket too, or they would all meet under one null key."""
-        drawn = rows.withColumn("_ticket", integer_between(draw, 0, self.size - 1)).join(self.numbered, "_ticket", "left")
-        return drawn.select(*rows.columns, F.when(wanted, F.col("_picked")).alias(name))
+        return (
+            rows.withColumn("_ticket", integer_between(draw, 0, self.size - 1))
+            .join(self.numbered, "_ticket", "left")
+            .select(*rows.columns, F.when(wanted, F.col("_picked")).alias(name))
+        )
 
 
 def augment(orders: DataFrame, customers: DataFrame, products: DataFrame, traffic: Traffic = Traffic()) -> DataFrame:
@@ -76,8 +82,8 @@ def augment(orders: DataFrame, customers: DataFrame, products: DataFrame, traffi
     timed = orders.where(F.col(PURCHASE_TIME).isNotNull())
     if traffic.sampled_orders is not None:
         timed = exact_sample(timed, "order_id", traffic.sampled_orders, seed=traffic.seed)
-    length = integer_between(uniform("length", traffic.seed, "order_id"), *traffic.session_events)
-    sessions = materialize(resolve_persons(timed, customers).select("order_id", "person_id", "purchased_at", length.alias("length")))
+    length = integer_between(uniform("length", traffic.seed, "order_id"), *traffic.session_events).alias("length")
+    sessions = materialize(resolve_persons(timed, customers).select("order_id", "person_id", "purchased_at", length))
     session_count, session_events = sessions.selectExpr("count(*)", "zeroifnull(sum(length))").first()
     shortfall = max(traffic.min_events, traffic.events_per_order * session_count) - session_events
 
@@ -96,6 +102,13 @@ def augment(orders: DataFrame, customers: DataFrame, products: DataFrame, traffi
     return with_product.withColumns(details).select(*EVENT_COLUMNS, "order_id")
 
 
+def land_made_up_clickstream(origin: RawZone | Exports, raw: RawZone, traffic: Traffic = Traffic()) -> None:
+    """The augmentation job: replace the raw zone's clickstream by one grown from the sources of `origin`."""
+    orders, customers, products = origin.sources("orders", "customers", "products").values()
+    events = augment(clean_orders(orders), clean_customers(customers), clean_products(products), traffic)
+    raw.write("clickstream", events)
+
+
 def _session_events(sessions: DataFrame, traffic: Traffic) -> DataFrame:
     minutes_before = integer_between(traffic.draw("offset"), *traffic.minutes_before_purchase) - F.col("step")
     return (

@@ -23,7 +23,9 @@ def event_scores(events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS)
     return events.select(*PAIR, event_score(weights).alias("score"))
 
 
-def purchase_scores(orders: DataFrame, items: DataFrame, customers: DataFrame, weight: int = PURCHASE_WEIGHT) -> DataFrame:
+def purchase_scores(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, weight: int = PURCHASE_WEIGHT
+) -> DataFrame:
     """Person, product and `score` of each line bought by a listed customer."""
     return purchased_lines(orders, items, customers).select(*PAIR, (F.col("copies") * weight).alias("score"))
 
@@ -57,9 +59,8 @@ def interaction_log(
     purchase_weight: int = PURCHASE_WEIGHT,
 ) -> DataFrame:
     """The single site events and purchases whose scores add up to `interaction_matrix`."""
-    seen = events.select(
-        *PAIR, "event_type", event_score(event_weights).alias("score"), F.expr("event_timestamp AS occurred_at"), "session_id"
-    )
+    score = event_score(event_weights).alias("score")
+    seen = events.select(*PAIR, "event_type", score, F.expr("event_timestamp AS occurred_at"), "session_id")
     bought = (
         orders.join(customers, "customer_id")
         .join(items, "order_id")

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import HOUR, WEEK
+from shoplore.functions.dates import HOUR, WEEK, utc_date
 from shoplore.operators.temporal import with_next_match, with_trailing_aggregates
-from shoplore.plans.engagement.interactions import PAIR
+from shoplore.plans.engagement.interactions import PAIR, complete_pairs
 from shoplore.plans.orders import distinct_orders, purchased_lines, with_person
 from shoplore.runtime import materialize
 
@@ -16,7 +16,7 @@ def session_funnel(events: DataFrame) -> DataFrame:
     """Sessions that view a product, then add to the cart, then start checkout, by first device and state.
 
     The first and last time of each step settle nearly every session in one aggregation. Only if all that is known is
-    a cart addition too early and one too late are the session's additions looked at again.
+    a cart addition too early and one too late are the session's additions looked at again, each day by itself.
     """
     timed = events.dropna(subset=["session_id", "event_timestamp"])
 
@@ -40,9 +40,12 @@ def session_funnel(events: DataFrame) -> DataFrame:
         "last_cart >= first_view AS carted",
         f"first_cart {in_funnel} OR last_cart {in_funnel} AS checked_out",
     )
+    undecided = sessions.where("first_cart < first_view AND first_view <= last_checkout AND last_checkout < last_cart")
+    open_days = F.explode(F.sequence(utc_date("first_view"), utc_date("last_checkout")))
     by_a_middle_cart = (
         timed.where("event_type = 'add_to_cart'")
-        .join(sessions.where("first_cart < first_view AND last_checkout < last_cart"), "session_id")
+        .withColumn("day", utc_date("event_timestamp"))
+        .join(undecided.withColumn("day", open_days), ["session_id", "day"])
         .where(f"event_timestamp {in_funnel}")
         .select("session_id", "origin.*")
         .distinct()
@@ -65,7 +68,7 @@ def cart_outcomes(
         .dropna(subset=[*PAIR, "added_at"])
         .distinct()
     )
-    purchases = purchased_lines(orders, items, customers).select(*PAIR, "purchased_at", "order_id").dropna()
+    purchases = purchased_lines(orders, items, customers).select(*PAIR, "purchased_at", "order_id").dropna().distinct()
     matched = with_next_match(additions, purchases, PAIR, "added_at", "purchased_at", within=within)
     return matched.selectExpr(*additions.columns, "order_id", "order_id IS NULL AS abandoned")
 
@@ -97,5 +100,27 @@ def activity_before_purchase(
         "event_timestamp",
         length=lookback,
         aggregates={**dict.fromkeys(counts, F.sum), "latest": F.min},
+    ).fillna(0, counts)
+    return summed.selectExpr("order_id", "customer_unique_id", *counts, "latest.device AS last_device")
+
+
+def product_conversion(events: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per product, the persons who ever viewed, carted and `bought` it, and the share that each step passes on."""
+    steps = events.where("event_type IN ('product_view', 'add_to_cart')").select(*PAIR, "event_type")
+    return (
+        complete_pairs(steps.unionByName(bought.withColumn("event_type", F.lit("purchase"))))
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("any(event_type = 'product_view') AS viewed"),
+            F.expr("any(event_type = 'add_to_cart') AS carted"),
+            F.expr("any(event_type = 'purchase') AS bought"),
+        )
+        .groupBy("product_id")
+        .agg(
+            F.expr("count_if(viewed) AS viewers"),
+            F.expr("count_if(carted) AS cart_adders"),
+            F.expr("count_if(bought) AS buyers"),
+            F.expr("avg(int(carted)) FILTER (WHERE viewed) AS view_to_cart"),
+            F.expr("avg(int(bought)) FILTER (WHERE carted) AS cart_to_purchase"),
+        )
     )
-    return summed.fillna(0, counts).selectExpr("order_id", "customer_unique_id", *counts, "latest.device AS last_device")

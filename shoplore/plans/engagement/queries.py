@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplore.plans.engagement import audience, interactions, journeys
-from shoplore.plans.engagement.augmentation import augment
+from shoplore.plans.engagement.augmentation import land_made_up_clickstream
 from shoplore.plans.ingest.cleaning import type_events
 from shoplore.plans.ingest.shop import Shop
+from shoplore.plans.orders import bought_products
 from shoplore.sources.lakehouse import Lakehouse
 
 
@@ -42,6 +43,12 @@ def pre_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.activity_before_purchase(shop.orders, shop.customers, shop.events)
 
 
+def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, how many of its viewers put it in the cart and how many of those bought it."""
+    shop = Shop(spark, data_dir)
+    return journeys.product_conversion(shop.events, bought_products(shop.orders, shop.items, shop.customers))
+
+
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different visitors and sessions each product reached."""
     return audience.product_reach(Shop(spark, data_dir).events)
@@ -54,8 +61,6 @@ def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a made-up clickstream from the orders, land it in the raw zone and return it as read back."""
-    shop = Shop(spark, data_dir)
-    shop.require("raw_orders", "raw_customers", "raw_products")
     raw = Lakehouse.scratch(spark).raw
-    raw.write("clickstream", augment(shop.orders, shop.customers, shop.products))
+    land_made_up_clickstream(Shop(spark, data_dir), raw)
     return type_events(raw.read("clickstream"))

@@ -45,7 +45,9 @@ def validate_drops(drops: DataFrame) -> DataFrame:
     )
     fault = """CASE WHEN sound_header IS NOT TRUE THEN 'bad_header'
                     WHEN fields IS NULL OR size(fields) != width THEN 'bad_line' END AS fault"""
-    picked = [f"if(fault IS NULL, get(fields, positions[{i}] - 1), NULL) AS {name}" for i, name in enumerate(EVENT_COLUMNS)]
+    picked = [
+        f"if(fault IS NULL, get(fields, positions[{i}] - 1), NULL) AS {name}" for i, name in enumerate(EVENT_COLUMNS)
+    ]
     events = (
         lines.withColumn("fields", split_fields(F.col("line_text")))
         .selectExpr("*", fault)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.functions.parsing import is_decimal, parse_integer, parse_text, parse_time, quoted
+from shoplore.functions.parsing import is_decimal, is_plain_text, parse_integer, parse_text, parse_time, quoted
 from shoplore.plans.ingest import cleaning
 from shoplore.runtime import literal_rows
 
@@ -31,7 +31,7 @@ def text_volume(sources: Mapping[str, DataFrame]) -> DataFrame:
             )
             for name in rows.columns
         ]
-        return rows.agg(F.array(figures).alias("columns")).select(F.lit(source).alias("source_name"), F.inline("columns"))
+        return rows.agg(F.array(figures).alias("all")).select(F.lit(source).alias("source_name"), F.inline("all"))
 
     return reduce(DataFrame.unionByName, [measure(source, rows) for source, rows in sources.items()])
 
@@ -50,12 +50,13 @@ def infer_types(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     kind = (
         F.when(parse_text("value").isNull(), "null")
+        .when(is_plain_text("value"), "string")
         .when(is_decimal("value"), number_kind)
         .when(parse_time("value").isNotNull(), "timestamp")
         .otherwise("string")
     )
     # Listing the columns keeps those of an empty source in the result.
-    columns = [{"source_name": source, "column_name": name} for source, rows in sources.items() for name in rows.columns]
+    columns = [{"source_name": source, "column_name": name} for source in sources for name in sources[source].columns]
     return (
         reduce(DataFrame.unionByName, values)
         .select("source_name", "column_name", kind.alias("kind"))
@@ -90,8 +91,9 @@ def unreadable_values(sources: Mapping[str, DataFrame]) -> DataFrame:
         checked = rows.select(F.lit(source).alias("source_name"), F.col(id_column).alias("id"), *lost)
         return checked.unpivot(["source_name", "id"], list(rules), "column_name", "raw_value")
 
+    per_source = [failures(source, rows) for source, rows in sources.items() if source in _CHECKED]
     return (
-        reduce(DataFrame.unionByName, [failures(source, rows) for source, rows in sources.items() if source in _CHECKED])
+        reduce(DataFrame.unionByName, per_source)
         .where("raw_value IS NOT NULL")
         .groupBy("source_name", "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"))

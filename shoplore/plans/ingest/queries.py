@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplore.plans.ingest import cleaning, drops, integrity, landing, profiling, silver
+from shoplore.plans.ingest import cleaning, drops, integrity, profiling, silver
 from shoplore.plans.ingest.shop import Shop
 from shoplore.sources.exports import Exports
 from shoplore.sources.lakehouse import Lakehouse
@@ -12,7 +12,7 @@ from shoplore.sources.schemas import SOURCE_COLUMNS
 def landed_lakehouse(spark: SparkSession, data_dir: str, *sources: str) -> Lakehouse:
     """A new lakehouse whose raw zone holds some sources."""
     lake = Lakehouse.scratch(spark)
-    landing.land(Exports(spark, data_dir).sources(*sources), lake.raw)
+    lake.raw.land(Exports(spark, data_dir).sources(*sources))
     return lake
 
 
@@ -25,7 +25,7 @@ def _silver_table(spark: SparkSession, data_dir: str, table: silver.SilverTable)
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the five sources as CSV and measure every column as read back, to show that nothing was lost."""
     lake = landed_lakehouse(spark, data_dir, *SOURCE_COLUMNS)
-    return profiling.text_volume(landing.read_landed(lake.raw, *SOURCE_COLUMNS))
+    return profiling.text_volume(lake.raw.sources(*SOURCE_COLUMNS))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.plans.ingest import cleaning
-from shoplore.plans.ingest.landing import read_landed
 from shoplore.runtime import concurrently
+from shoplore.sources.exports import Exports
 from shoplore.sources.raw_zone import RawZone
 from shoplore.sources.tables import Database
 
@@ -35,9 +35,11 @@ PRODUCTS = SilverTable("products", "products", cleaning.clean_products, "product
 CORE_TABLES = (ORDERS, ORDER_ITEMS, CUSTOMERS, CLICKSTREAM)
 
 
-def build_silver(raw: RawZone, silver: Database, tables: Sequence[SilverTable] = CORE_TABLES) -> list[DataFrame]:
+def build_silver(
+    raw: RawZone | Exports, silver: Database, tables: Sequence[SilverTable] = CORE_TABLES
+) -> list[DataFrame]:
     """Replace silver tables by their cleaned sources, also where the columns have changed, and return their rows."""
-    sources = read_landed(raw, *[table.source for table in tables])
+    sources = raw.sources(*[table.source for table in tables])
     silver.create()
 
     def store(table: SilverTable) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT source_name, column_name,
        count(*) FILTER (kind = 'decimal') AS decimal_count,
        count(*) FILTER (kind = 'timestamp') AS timestamp_count,
        count(*) FILTER (kind = 'text') AS text_count,
-       CASE WHEN bool_and(kind = 'integer' AND try_cast(value AS INTEGER) IS NOT NULL) FILTER (kind <> 'null') THEN 'int'
+       CASE WHEN bool_and(kind = 'integer' AND try_cast(value AS INTEGER) IS NOT NULL)
+                 FILTER (kind <> 'null') THEN 'int'
             WHEN bool_and(kind = 'integer') FILTER (kind <> 'null') THEN 'bigint'
             WHEN bool_and(kind IN ('integer', 'decimal')) FILTER (kind <> 'null') THEN 'double'
             WHEN bool_and(kind = 'timestamp') FILTER (kind <> 'null') THEN 'timestamp'

@@ -39,7 +39,8 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.expr("sum(freight_value) AS freight"),
     )
     totals = [f"{measure} * copies AS {measure}" for measure in lines.columns[1:]]
-    return distinct_orders(orders).join(lines, "order_id").selectExpr("order_id", "customer_id", "purchased_at", *totals)
+    matched = distinct_orders(orders).join(lines, "order_id")
+    return matched.selectExpr("order_id", "customer_id", "purchased_at", *totals)
 
 
 def with_person(rows: DataFrame, customers: DataFrame) -> DataFrame:

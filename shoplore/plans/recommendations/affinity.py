@@ -12,8 +12,9 @@ from shoplore.runtime import materialize
 
 def similar_products(matrix: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each product, the `k` whose audiences overlap most with its own, by cosine. Every person counts."""
-    audiences = materialize(liked(complete_pairs(matrix)).selectExpr("customer_unique_id AS group", "product_id AS member"))
-    return most_similar(audiences, k).toDF("product_id", "sim_rank", "similar_product_id", "shared_persons", "similarity")
+    audiences = liked(complete_pairs(matrix)).selectExpr("customer_unique_id AS group", "product_id AS member")
+    nearest = most_similar(materialize(audiences), k)
+    return nearest.toDF("product_id", "sim_rank", "similar_product_id", "shared_persons", "similarity")
 
 
 def bought_together(items: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ class FactorModel:
 
     def save(self, folder: str) -> None:
         """Write both tables under `folder`."""
-        sides = {"persons": self.persons, "products": self.products}
-        concurrently(self.persons.sparkSession, lambda side: sides[side].write.parquet(f"{folder}/{side}", "overwrite"), sides)
+        sides = {f"{folder}/persons": self.persons, f"{folder}/products": self.products}
+        concurrently(self.persons.sparkSession, lambda path: sides[path].write.parquet(path, "overwrite"), sides)
 
     @cached_property
     def ranker(self) -> ItemRanker:

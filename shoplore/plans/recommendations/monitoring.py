@@ -1,4 +1,4 @@
-"""How well a deployed model still fits what people do."""
+"""How well a deployed model still fits what people do, and how its service is used."""
 
 import math
 from itertools import accumulate
@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplore.functions.dates import utc_date
 from shoplore.operators.metrics import rmse
 from shoplore.plans.engagement.interactions import PAIR, complete_pairs
 from shoplore.plans.ingest.cleaning import names_a_product
@@ -52,3 +53,46 @@ def ranking_quality(model: FactorModel, bought: DataFrame, k: int = LIST_LENGTH)
             (F.col("gain") / best_gain).alias(f"ndcg_at_{k}"),
         )
     )
+
+
+def exposure(model: FactorModel, bought: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """For each of the model's products, its share of all top-`k` places beside its share of those that were `bought`.
+
+    A model that pushes the same few products on everybody, or hides products that sell, shows here.
+    """
+    counts = materialize(
+        model.recommend(k)
+        .select("product_id", "rec_rank")
+        .unionByName(bought.selectExpr("product_id", "true AS is_bought"), allowMissingColumns=True)
+        .unionByName(model.products.selectExpr("product_id", "true AS is_served"), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            F.expr("count(rec_rank) AS lists"),
+            F.expr("count_if(rec_rank = 1) AS first_places"),
+            F.expr("count(is_bought) AS buyers"),
+            F.expr("any(is_served) AS is_served"),
+        )
+        .where("is_served")
+        .drop("is_served")
+    )
+    shares = {"list_share": "lists", "buyer_share": "buyers"}
+    return counts.withColumns({name: F.try_divide(of, counts.agg(F.sum(of)).scalar()) for name, of in shares.items()})
+
+
+def service_health(model: FactorModel, parsed: DataFrame) -> DataFrame:
+    """Per day: the `parsed` requests, their retries and callers, and how many cannot be answered for which reason."""
+    return (
+        parsed.groupBy("request_id", utc_date("received_at").alias("request_date"), "user_int")
+        .count()
+        .groupBy("request_date", "user_int")
+        .agg(F.expr("count(*) AS requests"), F.expr("sum(count - 1) AS retries"))
+        .join(model.persons.selectExpr("user_int", "true AS is_known"), "user_int", "left")
+        .groupBy("request_date")
+        .agg(
+            F.expr("sum(requests) AS requests"),
+            F.expr("sum(retries) AS retries"),
+            F.expr("count(user_int) AS callers"),
+            F.expr("sum(if(user_int IS NULL, requests, 0)) AS bad_requests"),
+            F.expr("sum(if(user_int IS NOT NULL AND is_known IS NULL, requests, 0)) AS unknown_user_requests"),
+        )
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplore.plans.customers import queries as customers
 from shoplore.plans.engagement.interactions import MATRIX_TABLE, complete_pairs
 from shoplore.plans.engagement.queries import matrix_of
 from shoplore.plans.ingest.shop import Shop
@@ -91,6 +92,15 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.cross_sell(deployed_model(shop), shop.customers, bought)
 
 
+def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call list of top spenders at risk, each with three products to offer that they have not bought yet."""
+    shop = Shop(spark, data_dir)
+    calls = customers.vip_call_list(spark, data_dir).select("customer_id", "call_priority", "customer_unique_id")
+    bought = bought_products(shop.orders, shop.items, shop.customers)
+    offers = serving.cross_sell(deployed_model(shop), calls, bought, k=3)
+    return calls.join(offers, "customer_unique_id", "left").select(*calls.columns, "rec_rank", "product_id", "basis")
+
+
 def served_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current interactions the deployed model can score, and its RMSE on them."""
     shop = Shop(spark, data_dir)
@@ -103,6 +113,18 @@ def served_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ranking_quality(deployed_model(shop), bought_products(shop.orders, shop.items, shop.customers))
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the deployed model recommends each of its products, beside how many persons bought it."""
+    shop = Shop(spark, data_dir)
+    return monitoring.exposure(deployed_model(shop), bought_products(shop.orders, shop.items, shop.customers))
+
+
+def scoring_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, retries, callers, bad bodies and unknown users of the scoring service, day by day."""
+    exports = Exports(spark, data_dir)
+    return monitoring.service_health(deployed_model(exports), serving.parse_requests(exports.read("score_requests")))
+
+
 def new_person_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each person whom the deployed model does not know, without retraining the products."""
     shop = Shop(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplore.functions.draws import uniform
 from shoplore.functions.strict_json import integer_field
+from shoplore.operators.keys import with_keys
 from shoplore.operators.ranking import with_position
 from shoplore.operators.top_items import one_row_per_item
 from shoplore.plans.recommendations.model import LIST_LENGTH, FactorModel
@@ -28,7 +29,7 @@ def answer(parsed: DataFrame, model: FactorModel, k: int = ANSWER_LENGTH) -> Dat
 
     Each user is scored once, however often they ask. A bad or unknown user gets an error and fails nothing.
     """
-    asking = model.persons.select("user_int", "features").join(parsed.select("user_int").distinct(), "user_int", "left_semi")
+    asking = with_keys(model.persons.select("user_int", "features"), parsed, ["user_int"])
     entries = "array_join(transform(best, entry -> concat('[', entry.item_int, ', ', entry.prediction, ']')), ', ')"
     answers = model.ranker.best(asking, k).where("size(best) > 0").selectExpr(
         "user_int",
@@ -45,8 +46,8 @@ def answer(parsed: DataFrame, model: FactorModel, k: int = ANSWER_LENGTH) -> Dat
     )
 
 
-def cross_sell(model: FactorModel, customers: DataFrame, bought: DataFrame, k: int = ANSWER_LENGTH) -> DataFrame:
-    """For every person, `k` of the model's products that they have not `bought`.
+def cross_sell(model: FactorModel, audience: DataFrame, bought: DataFrame, k: int = ANSWER_LENGTH) -> DataFrame:
+    """For every person in `audience`, `k` of the model's products that they have not `bought`.
 
     Persons with a vector get the model's best, the others the products with most buyers. A person's purchases are
     kept as one list of the model's item numbers, so it is never longer than the catalog.
@@ -57,11 +58,17 @@ def cross_sell(model: FactorModel, customers: DataFrame, bought: DataFrame, k: i
         buyers.selectExpr("item_int", "double(zeroifnull(count)) AS score"), [F.desc("score"), "item_int"], "place"
     )
     persons = materialize(
-        customers.select("customer_unique_id")
+        audience.selectExpr("customer_unique_id", "true AS is_addressed")
         .dropna()
         .unionByName(owned.join(bestsellers, "item_int"), allowMissingColumns=True)
         .groupBy("customer_unique_id")
-        .agg(F.collect_list("item_int").alias("excluded"), F.collect_list("place").alias("places"))
+        .agg(
+            F.expr("collect_list(item_int) AS excluded"),
+            F.expr("collect_list(place) AS places"),
+            F.expr("any(is_addressed) AS is_addressed"),
+        )
+        .where("is_addressed")
+        .drop("is_addressed")
         .join(model.persons.drop("user_int"), "customer_unique_id", "left")
     )
 
@@ -79,7 +86,9 @@ def cross_sell(model: FactorModel, customers: DataFrame, bought: DataFrame, k: i
     return lists.select("customer_unique_id", "rec_rank", "product_id", "basis", "score")
 
 
-def shortlisted(model: FactorModel, k: int = LIST_LENGTH, *, recall: float = 0.97, pilot_size: int = 1000) -> FactorModel:
+def shortlisted(
+    model: FactorModel, k: int = LIST_LENGTH, *, recall: float = 0.97, pilot_size: int = 1000
+) -> FactorModel:
     """The model with only the products that fill about `recall` of all top-`k` lists, which is far quicker to search.
 
     A random pilot group is ranked exactly, and the products it is offered are the shortlist. The share of its entries

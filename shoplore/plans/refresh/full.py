@@ -1,7 +1,7 @@
 """The full refresh: from raw CSV to trained and registered models in one call that can be resumed."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from uuid import NAMESPACE_URL, uuid5
@@ -26,7 +26,12 @@ from shoplore.sources.tables import Table
 
 PROGRESS_TABLE = "finished_stages"
 
-_PROGRESS = "refresh_id string, table_name string, stage string, call_number int, row_count bigint, finished_at timestamp"
+DATA_STAGES = ("bronze_to_silver", "silver_to_gold")
+STAGES = (*DATA_STAGES, "product_recommendations", "churn_predictions", "demand_forecasts", "register_latest_model")
+
+_PROGRESS = (
+    "refresh_id string, table_name string, stage string, call_number int, row_count bigint, finished_at timestamp"
+)
 
 _log = logging.getLogger(__name__)
 
@@ -50,29 +55,17 @@ class FullRefresh:
     recommender: training.Settings = training.Settings()
     model_name: str = training.MODEL_NAME
 
-    @property
-    def stages(self) -> dict[str, Callable[[], list[Table]]]:
-        """The stages in order. Each returns the tables that it wrote."""
-        return {
-            "bronze_to_silver": self._clean,
-            "silver_to_gold": self._build_features,
-            "product_recommendations": self._recommend,
-            "churn_predictions": self._predict_churn,
-            "demand_forecasts": self._forecast,
-            "register_latest_model": self._register,
-        }
-
-    def run(self, *, stop_after: str | None = None) -> DataFrame:
-        """Run the unfinished stages, up to `stop_after` if given, and list the tables written so far."""
-        names = list(self.stages)
-        if stop_after not in (None, *names):
-            raise ValueError(f"Unknown stage {stop_after}; the stages are {', '.join(names)}")
-        calls = dict(self._progress().select("stage", "call_number").collect())
-        call_number = max(calls.values(), default=0) + 1
-        for name in names[: names.index(stop_after or names[-1]) + 1]:
-            _log.info("Refresh %s %s %s", self.refresh_id, "skips" if name in calls else "starts", name)
-            if name not in calls:
-                self._note_finished(name, call_number, self.stages[name]())
+    def run(self, stages: Collection[str] = STAGES) -> DataFrame:
+        """Run those of `stages` that are unfinished, in their fixed order, and list the tables written so far."""
+        if unknown := set(stages) - set(STAGES):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; the stages are {', '.join(STAGES)}")
+        jobs = (self._clean, self._build_features, self._recommend, self._predict_churn, self._forecast, self._register)
+        finished = dict(self._progress().select("stage", "call_number").collect())
+        call_number = max(finished.values(), default=0) + 1
+        for stage, job in zip(STAGES, jobs, strict=True):
+            if stage in stages and stage not in finished:
+                _log.info("Refresh %s starts %s", self.refresh_id, stage)
+                self._note_finished(stage, call_number, job())
         return self._progress().select("table_name", "stage", "call_number", "row_count")
 
     def _clean(self) -> list[Table]:
@@ -89,8 +82,8 @@ class FullRefresh:
         return [self.lake.gold.table(training.RECOMMENDATIONS_TABLE)]
 
     def _predict_churn(self) -> list[Table]:
-        run_id = self._run_id(churn.EXPERIMENT)
-        churn.refresh_predictions(self.lake.gold, RunLog.of(self.lake), valuable_spend=self.valuable_spend, run_id=run_id)
+        log, run_id = RunLog.of(self.lake), self._run_id(churn.EXPERIMENT)
+        churn.refresh_predictions(self.lake.gold, log, valuable_spend=self.valuable_spend, run_id=run_id)
         return [self.lake.gold.table(churn.PREDICTIONS_TABLE)]
 
     def _forecast(self) -> list[Table]:
@@ -126,6 +119,7 @@ class FullRefresh:
 
     def _note_finished(self, stage: str, call_number: int, tables: list[Table]) -> None:
         counts = concurrently(self.lake.spark, lambda table: table.read().count(), tables)
-        note = {"refresh_id": self.refresh_id, "stage": stage, "call_number": call_number, "finished_at": datetime.now(UTC)}
+        now = datetime.now(UTC)
+        note = {"refresh_id": self.refresh_id, "stage": stage, "call_number": call_number, "finished_at": now}
         rows = [{**note, "table_name": table.name, "row_count": count} for table, count in zip(tables, counts)]
         self.lake.operations.table(PROGRESS_TABLE).append(literal_rows(self.lake.spark, rows, _PROGRESS))

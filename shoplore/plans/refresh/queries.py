@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplore.functions.dates import midnight
-from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_360
+from shoplore.plans.customers.features import customer_360
 from shoplore.plans.engagement.queries import matrix_of
 from shoplore.plans.ingest.queries import landed_lakehouse
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.ingest.silver import CORE_TABLES, build_silver
+from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.refresh import gold, updates
-from shoplore.plans.refresh.full import FullRefresh
+from shoplore.plans.refresh.full import DATA_STAGES, FullRefresh
 from shoplore.plans.sales.forecasts import model_weeks
 from shoplore.plans.sales.totals import monday_weeks
 from shoplore.plans.tracking.registry import REGISTRY_TABLE
@@ -21,13 +22,19 @@ from shoplore.runtime import materialize
 from shoplore.sources.exports import Exports
 from shoplore.sources.lakehouse import Lakehouse
 
-_CORE_SOURCES = [table.source for table in CORE_TABLES]
+# Updates sent before this day form the first of two batches.
+_SECOND_BATCH_START = date(2018, 6, 1)
+
+
+def _orders_before_updates(shop: Shop) -> DataFrame:
+    """Each order once, with the columns that sales and customer features depend on."""
+    return materialize(updates.unversioned(shop.orders.select("order_id", "customer_id", PURCHASE_TIME)))
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then both gold feature tables from it, and report their control totals."""
-    lake = landed_lakehouse(spark, data_dir, *_CORE_SOURCES)
-    build_silver(lake.raw, lake.silver)
+    lake = Lakehouse.scratch(spark)
+    build_silver(Exports(spark, data_dir), lake.silver)
     gold.build_gold(lake.silver, lake.gold)
     return gold.describe_gold(lake.gold)
 
@@ -42,19 +49,19 @@ def training_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full refresh in two calls, the data stages and then the models, and list the tables that each wrote."""
     exports = Exports(spark, data_dir)
-    lake = landed_lakehouse(spark, data_dir, *_CORE_SOURCES)
+    lake = landed_lakehouse(spark, data_dir, *[table.source for table in CORE_TABLES])
     RunLog.of(lake).add(exports.read("model_runs"))
     lake.operations.table(REGISTRY_TABLE).overwrite(exports.read("model_registry"))
-    FullRefresh(lake, "initial").run(stop_after="silver_to_gold")
+    FullRefresh(lake, "initial").run(DATA_STAGES)
     return FullRefresh(lake, "initial").run()
 
 
-def order_updates_merge(spark: SparkSession, data_dir: str, *, first_batch_before: date = date(2018, 6, 1)) -> DataFrame:
+def order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders, merge the updates into them in two batches, and return the stored table."""
     shop = Shop(spark, data_dir)
     book = updates.OrderBook(Lakehouse.scratch(spark).silver, shop.grain("raw_orders"))
     book.start(shop.orders)
-    is_early = F.col("exported_at") < midnight(first_batch_before)
+    is_early = F.col("exported_at") < midnight(_SECOND_BATCH_START)
     for batch in (shop.order_updates.where(is_early), shop.order_updates.where(~is_early)):
         book.apply(book.change_by(batch))
     return book.read()
@@ -63,8 +70,8 @@ def order_updates_merge(spark: SparkSession, data_dir: str, *, first_batch_befor
 def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer features, bring them up to date after the order updates, and return the stored table."""
     shop = Shop(spark, data_dir)
-    orders = materialize(updates.unversioned(shop.orders))
-    table = Lakehouse.scratch(spark).gold.table(CUSTOMER_360_TABLE)
+    orders = _orders_before_updates(shop)
+    table = Lakehouse.scratch(spark).gold.table(updates.CUSTOMERS_TABLE)
     table.overwrite(customer_360(orders, shop.items))
     updates.update_customer_360(table, updates.OrderChange.of(orders, shop.order_updates), shop.items)
     return table.read()
@@ -73,7 +80,7 @@ def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly revenue, restate it after the order updates, and show each week before and after."""
     shop = Shop(spark, data_dir)
-    orders = materialize(updates.unversioned(shop.orders))
+    orders = _orders_before_updates(shop)
     table = Lakehouse.scratch(spark).gold.table(updates.WEEKS_TABLE)
     before = materialize(monday_weeks(orders, shop.items))
     table.overwrite(before)

@@ -1,8 +1,4 @@
-"""Applying changed and late orders to stored tables instead of rebuilding them.
-
-Work out the `OrderChange` of a batch, bring the derived tables up to date, and merge the orders themselves last. Until
-then the same batch gives the same change, so a job that stops anywhere can simply be run again.
-"""
+"""Applying changed and late orders to stored tables instead of rebuilding them."""
 
 from dataclasses import dataclass
 
@@ -10,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.functions.dates import Grain, week_start
-from shoplore.operators.keys import latest_per_key, with_keys, without_keys
-from shoplore.plans.customers.features import customer_spending, with_recency
+from shoplore.operators.keys import latest_per_key, narrowed, with_keys, without_keys
+from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_360, customer_spending, with_recency
 from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.sales.totals import monday_weeks
 from shoplore.rules import CHURN_DAYS
@@ -21,15 +17,13 @@ from shoplore.sources.tables import Database, Table
 from shoplore.sources.upserts import merge
 
 ORDERS_TABLE = "current_orders"
-WEEKS_TABLE = "weekly_revenue"
-
-_VERSIONED = [*ORDER_COLUMNS, "last_update_id"]
+CUSTOMERS_TABLE = f"current_{CUSTOMER_360_TABLE}"
+WEEKS_TABLE = "current_weekly_revenue"
 
 
 def unversioned(orders: DataFrame) -> DataFrame:
     """Silver orders as they stand before any update: one row per id, with a null `last_update_id`."""
-    once = orders.select(*ORDER_COLUMNS).where("order_id IS NOT NULL").dropDuplicates(["order_id"])
-    return once.withColumn("last_update_id", F.lit(None).cast("bigint"))
+    return orders.where("order_id IS NOT NULL").distinct().withColumn("last_update_id", F.lit(None).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -43,12 +37,12 @@ class OrderChange:
     @classmethod
     def of(cls, stored: DataFrame, updates: DataFrame) -> "OrderChange":
         """The change by `updates`. Per order the highest update id wins, so replayed and overtaken ones do nothing."""
-        images = updates.withColumnRenamed("update_id", "last_update_id").select(_VERSIONED).dropna(subset="order_id")
-        newest = latest_per_key(images, ["order_id"], "last_update_id")
-        addressed = stored.join(images.select("order_id").distinct(), "order_id", "left_semi")
+        images = updates.withColumnRenamed("update_id", "last_update_id").where("order_id IS NOT NULL")
+        newest = latest_per_key(images.select(stored.columns), ["order_id"], "last_update_id")
+        addressed = with_keys(stored, images, ["order_id"])
         changes = materialize(
-            newest.select("order_id", F.struct(_VERSIONED).alias("after"))
-            .join(addressed.select("order_id", F.struct(_VERSIONED).alias("before")), "order_id", "left")
+            newest.select("order_id", F.struct(stored.columns).alias("after"))
+            .join(addressed.select("order_id", F.struct(stored.columns).alias("before")), "order_id", "left")
             .where("before.last_update_id IS NULL OR before.last_update_id < after.last_update_id")
         )
         return cls(stored, changes.where("before IS NOT NULL").select("before.*"), changes.select("after.*"))
@@ -82,11 +76,11 @@ class OrderBook:
 
     def start(self, orders: DataFrame) -> None:
         """Replace the table by silver orders to which no update has been applied."""
-        self.table.overwrite(self._with_period(unversioned(orders)))
+        self.table.overwrite(self.table.clustered(self._with_period(unversioned(orders.select(*ORDER_COLUMNS)))))
 
     def read(self) -> DataFrame:
         """One row per order, with the update that last changed it."""
-        return self.table.read().select(_VERSIONED)
+        return self.table.read().select(*ORDER_COLUMNS, "last_update_id")
 
     def change_by(self, updates: DataFrame) -> OrderChange:
         """What `updates` would change. A merge that was cut short is completed first."""
@@ -95,7 +89,8 @@ class OrderBook:
 
     def apply(self, change: OrderChange) -> None:
         """Store a change. An order that moves to another status or period leaves its old partition."""
-        merge(self.table, self._with_period(change.after), ["order_id"], outdated=self._with_period(change.before))
+        touched = self._with_period(change.touched).select("order_id", *self.table.partition_by)
+        merge(self.table, self._with_period(change.after), touched)
 
     def _with_period(self, orders: DataFrame) -> DataFrame:
         return orders.select("*", self.grain.of(PURCHASE_TIME))
@@ -108,11 +103,12 @@ def update_customer_360(table: Table, change: OrderChange, items: DataFrame, *,
     from the shop's latest purchase and so moves for everyone, but that takes a mere pass over the stored rows.
     """
     table.recover()
-    affected = change.touched.select("customer_id").distinct()
-    their_orders = materialize(with_keys(change.orders, affected, ["customer_id"]).select("order_id", "customer_id", PURCHASE_TIME))
-    recomputed = customer_spending(their_orders, items.join(their_orders, "order_id", "left_semi"))
-    untouched = without_keys(table.read(), affected, ["customer_id"]).select(recomputed.columns)
-    table.replace(with_recency(untouched.unionByName(recomputed), change.orders, churn_days=churn_days))
+    orders = change.orders.select("order_id", "customer_id", PURCHASE_TIME)
+    their_orders = materialize(with_keys(orders, change.touched, ["customer_id"]))
+    recomputed = customer_spending(their_orders, narrowed(items, their_orders, "order_id"))
+    untouched = without_keys(table.read(), change.touched.select("customer_id").distinct(), ["customer_id"])
+    spending = untouched.select(recomputed.columns).unionByName(recomputed)
+    table.replace(with_recency(spending, orders, churn_days=churn_days))
 
 
 def restate_weeks(table: Table, change: OrderChange, items: DataFrame) -> None:
@@ -120,8 +116,8 @@ def restate_weeks(table: Table, change: OrderChange, items: DataFrame) -> None:
     table.recover()
     week = week_start(PURCHASE_TIME).alias("week_start")
     affected = change.touched.select(week).distinct()
-    their_orders = change.orders.select("*", week).join(affected, "week_start", "left_semi")
-    merge(table, materialize(monday_weeks(their_orders, items)), ["week_start"], outdated=affected)
+    their_orders = with_keys(change.orders.select("*", week), affected, ["week_start"])
+    merge(table, monday_weeks(their_orders, items), affected)
 
 
 def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -130,3 +126,29 @@ def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
     later = after.selectExpr("week_start", "line_count AS lines_after", "total_sales AS sales_after")
     both = earlier.join(later, "week_start", "full").fillna(0)
     return both.select("week_start", "lines_before", "lines_after", "sales_before", "sales_after")
+
+
+def apply_updates(
+    updates: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    book: OrderBook,
+    gold: Database,
+    *,
+    churn_days: int = CHURN_DAYS,
+) -> None:
+    """The update job: bring the current orders, customer features and weekly revenue up to date with one batch.
+
+    The first call starts all three from the silver `orders`. The orders themselves are always written last. Until
+    then the same batch gives the same change, so a job that stops anywhere can simply be run again.
+    """
+    customers, weeks = gold.table(CUSTOMERS_TABLE), gold.table(WEEKS_TABLE)
+    if not book.table.exists():
+        once = unversioned(orders.select("order_id", "customer_id", PURCHASE_TIME))
+        customers.overwrite(customer_360(once, items, churn_days=churn_days))
+        weeks.overwrite(monday_weeks(once, items))
+        book.start(orders)
+    change = book.change_by(updates)
+    update_customer_360(customers, change, items, churn_days=churn_days)
+    restate_weeks(weeks, change, items)
+    book.apply(change)

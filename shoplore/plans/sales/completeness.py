@@ -37,7 +37,8 @@ def incomplete_tail(daily: DataFrame, *, baseline_days: int = 28, thin_share: fl
     # A day with this many orders is as likely at the usual rate as at the thin one.
     borderline = F.col("usual_daily_orders") * (1 - thin_share) / -math.log(thin_share)
     shortfall = borderline * F.col("tail_days") - F.col("tail_orders")
-    return tails.agg(F.max_by(F.struct("*"), shortfall).alias("tail"), F.max("incomplete_from").alias("last")).selectExpr(
+    likeliest = tails.agg(F.max_by(F.struct("*"), shortfall).alias("tail"), F.max("incomplete_from").alias("last"))
+    return likeliest.selectExpr(
         "trunc(coalesce(tail.incomplete_from, last + 1), 'week') AS forecast_cutoff", "last AS last_sale_date", "tail.*"
     )
 

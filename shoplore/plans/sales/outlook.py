@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.functions.dates import WEEK
+from shoplore.operators.metrics import rmse
 from shoplore.operators.sampling import time_split
 from shoplore.operators.series import along, fill_gaps
 from shoplore.plans.sales.forecasts import TREE_SETTINGS, boosted_sales
@@ -50,12 +52,16 @@ def _with_lags(
     )
 
 
-def revenue_features(weeks: DataFrame, *, cutoff: date = SALES_CUTOFF, holdout_start: date = HOLDOUT_START) -> DataFrame:
+def revenue_features(
+    weeks: DataFrame, *, cutoff: date = SALES_CUTOFF, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
     """`monday_weeks` up to `cutoff` and four weeks beyond, with the sales of 4 to 7 weeks before and a `split`."""
     return _with_lags(weeks, "total_sales", "sales", (), cutoff, holdout_start)
 
 
-def category_features(weeks: DataFrame, *, cutoff: date = SALES_CUTOFF, holdout_start: date = HOLDOUT_START) -> DataFrame:
+def category_features(
+    weeks: DataFrame, *, cutoff: date = SALES_CUTOFF, holdout_start: date = HOLDOUT_START
+) -> DataFrame:
     """The same for the units in `category_weeks`."""
     return _with_lags(weeks, "units", "units", ["category"], cutoff, holdout_start)
 
@@ -63,7 +69,8 @@ def category_features(weeks: DataFrame, *, cutoff: date = SALES_CUTOFF, holdout_
 def forecast_revenue(features: DataFrame, gold: Database, log: RunLog) -> DataFrame:
     """Predict every row of `revenue_features` with boosted trees, and store the weeks still to come."""
     regression = boosted_sales(["week_of_year", *_lag_names("sales")], "week_start")
-    predicted = regression.run(materialize(features), log, Run(REVENUE_OUTLOOK, "boosted_lags", TREE_SETTINGS), ARTIFACT)
+    run = Run(REVENUE_OUTLOOK, "boosted_lags", TREE_SETTINGS)
+    predicted = regression.run(materialize(features), log, run, ARTIFACT)
     gold.table(REVENUE_OUTLOOK).overwrite(predicted.where("split = 'future'").select("week_start", "prediction"))
     return predicted.select("week_start", "split", "total_sales", "prediction")
 
@@ -88,3 +95,22 @@ def forecast_categories(features: DataFrame, gold: Database, log: RunLog, *, rid
     future = predicted.where("split = 'future'").select("category", "week_start", "predicted_units")
     gold.table(CATEGORY_OUTLOOK).overwrite(future)
     return predicted.select("category", "week_start", "split", "units", "predicted_units")
+
+
+def stock_levels(forecasts: DataFrame, *, service_level: float = 0.95) -> DataFrame:
+    """The units per category that cover the future weeks of `forecast_categories` with the chance `service_level`.
+
+    The safety stock takes the errors of the category's test weeks as normal and independent of each other. Without
+    test weeks it is null, and the stock is the forecast alone.
+    """
+    is_future = F.col("split") == "future"
+    spread = rmse("tested_units", "predicted_units") * F.sqrt(F.count_if(is_future))
+    return (
+        forecasts.withColumn("tested_units", F.expr("if(split = 'test', units, NULL)"))
+        .groupBy("category")
+        .agg(
+            F.sum(F.when(is_future, F.col("predicted_units"))).alias("expected_units"),
+            (spread * NormalDist().inv_cdf(service_level)).alias("safety_units"),
+        )
+        .withColumn("stock_units", F.expr("ceil(expected_units + zeroifnull(safety_units))"))
+    )

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplore.operators.sampling import exact_sample
-from shoplore.plans.ingest.queries import landed_lakehouse
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.ingest.silver import ORDER_ITEMS, ORDERS, build_silver
 from shoplore.plans.orders import PURCHASE_TIME
-from shoplore.plans.sales import completeness, forecasts, outlook, totals
+from shoplore.plans.sales import completeness, deliveries, forecasts, outlook, totals
 from shoplore.plans.tracking.runs import RunLog
 from shoplore.rules import SALES_CUTOFF
 from shoplore.sources.lakehouse import Lakehouse
@@ -15,8 +14,8 @@ from shoplore.sources.lakehouse import Lakehouse
 
 def _forecast_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse in which orders and lines have been cleaned and the forecasting job has run."""
-    lake = landed_lakehouse(spark, data_dir, ORDERS.source, ORDER_ITEMS.source)
-    build_silver(lake.raw, lake.silver, [ORDERS, ORDER_ITEMS])
+    lake = Lakehouse.scratch(spark)
+    build_silver(Shop(spark, data_dir), lake.silver, [ORDERS, ORDER_ITEMS])
     forecasts.refresh_forecasts(lake.silver, lake.gold, RunLog.of(lake))
     return lake
 
@@ -62,6 +61,17 @@ def sales_tail_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.incomplete_tail(daily_sales(spark, data_dir))
 
 
+def sales_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sales jump between days, weeks and four-week periods, for choosing what to forecast."""
+    return totals.volatility(daily_sales(spark, data_dir))
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from purchase to approval, carrier and door, and late deliveries, by month and state."""
+    shop = Shop(spark, data_dir)
+    return deliveries.delivery_times(shop.orders, shop.customers)
+
+
 def weekly_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly features that are known four weeks in advance, split into training, test and future weeks."""
     shop = Shop(spark, data_dir)
@@ -97,3 +107,8 @@ def category_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     features = outlook.category_features(category_weekly_demand(spark, data_dir))
     return outlook.forecast_categories(features, lake.gold, RunLog.of(lake))
+
+
+def category_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that each category needs for the next four weeks: its forecast plus a margin for its errors."""
+    return outlook.stock_levels(category_demand_forecasts(spark, data_dir))

@@ -1,5 +1,6 @@
 """Sales by day, week and month. Orders without a readable purchase time count nowhere."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -49,7 +50,9 @@ def by_year_and_week(sales: DataFrame, *, iso_year: bool = False) -> DataFrame:
     )
 
 
-def weekly_sales(orders: DataFrame, items: DataFrame, *, cutoff: date = SALES_CUTOFF, iso_year: bool = False) -> DataFrame:
+def weekly_sales(
+    orders: DataFrame, items: DataFrame, *, cutoff: date = SALES_CUTOFF, iso_year: bool = False
+) -> DataFrame:
     """The input of the weekly forecast: sales per year and ISO week number.
 
     `total_orders` counts lines, and `week_start_date` is the first day with a sale. The year is the calendar year, so
@@ -89,6 +92,30 @@ def weekly_trend(orders: DataFrame, items: DataFrame, *, cutoff: date = SALES_CU
     )
 
 
+def volatility(daily: DataFrame, *, cutoff: date = SALES_CUTOFF, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """How far sales move from one period to the next, for periods of each of the `spans` in days.
+
+    `relative_change` is the mean absolute move as a share of mean sales: the error of repeating the period before.
+    It shows how coarse a series has to be before it can be forecast. Periods are whole and end at the cutoff.
+    """
+    known = daily.select("sale_date", "total_sales").where(F.col("sale_date") < cutoff)
+    periods_back = F.floor(F.datediff(F.lit(cutoff - DAY), "sale_date") / F.col("span_days"))
+    return (
+        fill_gaps(known, "sale_date", DAY, through=cutoff - DAY)
+        .withColumn("span_days", F.explode(F.lit(list(spans))))
+        .groupBy("span_days", (-periods_back).alias("period"))
+        .agg(F.expr("count(*) AS days"), F.expr("sum(total_sales) AS sales"))
+        .where("days = span_days")
+        .withColumn("move", F.col("sales") - F.lag("sales").over(along("period", ["span_days"])))
+        .groupBy("span_days")
+        .agg(
+            F.expr("count(*) AS periods"),
+            F.expr("avg(sales) AS mean_sales"),
+            F.expr("try_divide(avg(abs(move)), avg(sales)) AS relative_change"),
+        )
+    )
+
+
 def complete_months(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly sales and average order value, without the unfinished month of the latest purchase."""
     return (
@@ -100,7 +127,9 @@ def complete_months(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def category_weeks(orders: DataFrame, items: DataFrame, products: DataFrame, *, cutoff: date = SALES_CUTOFF) -> DataFrame:
+def category_weeks(
+    orders: DataFrame, items: DataFrame, products: DataFrame, *, cutoff: date = SALES_CUTOFF
+) -> DataFrame:
     """Units and sales per product category, for every week from the category's first sale to the cutoff."""
     order_weeks = (
         dated_orders(orders, cutoff)

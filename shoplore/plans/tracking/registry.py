@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplore.plans.tracking.runs import RunLog, newest_first
 from shoplore.runtime import literal_rows
 from shoplore.sources import schemas
+from shoplore.sources.files import MissingSourceError
 from shoplore.sources.tables import Table
 
 REGISTRY_TABLE = "model_registry"
@@ -59,5 +60,6 @@ def registered_folder(registry: DataFrame, log: RunLog, model_name: str, version
         versions = versions.where(F.col("model_version") == version)
     uri = versions.agg(F.max_by("model_uri", "model_version")).first()[0]
     if uri is None:
-        raise LookupError(f"The registry has no {'version' if version is None else f'version {version}'} of {model_name}")
+        wanted = "version" if version is None else f"version {version}"
+        raise MissingSourceError(f"The registry has no {wanted} of {model_name}")
     return log.model_folder(*uri.removeprefix(_URI_SCHEME).split("/", 1))

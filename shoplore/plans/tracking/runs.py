@@ -133,7 +133,7 @@ def latest_and_best(runs: DataFrame, registry: DataFrame) -> DataFrame:
             F.count("*").alias("scored_runs"),
             F.min_by(F.struct("run_id", "value"), F.struct(F.expr("sign * value"), newest_first())).alias("best"),
         )
-        .selectExpr("experiment", "metric_name", "scored_runs", "best.run_id AS best_run_id", "best.value AS best_value")
+        .selectExpr("* EXCEPT (best)", "best.run_id AS best_run_id", "best.value AS best_value")
     )
     latest = runs.groupBy("experiment").agg(F.min_by("run_id", newest_first()).alias("latest_run_id"))
     registered = registry.selectExpr("run_id AS best_run_id", "true AS is_registered").distinct()

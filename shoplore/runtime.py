@@ -11,11 +11,19 @@ from typing import Any, TypeVar
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplore.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that cannot change once Spark runs.
+_START_SETTINGS = {
+    # Let Spark remove what `materialize` wrote as soon as nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
@@ -26,8 +34,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(app_name: str = "shoplore", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. What `settings` or spark-submit configure takes precedence."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """A session tuned for these jobs. `settings` and spark-submit take precedence over the `SESSION_DEFAULTS`."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
     configured: SparkConf = spark.sparkContext.getConf()
     for name, value in SESSION_DEFAULTS.items():
         if not configured.contains(name):
@@ -58,13 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def set_aside(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the length of a block, so that a job that never ends leaves nothing behind."""
+    with files.working_folder(spark, f"{shared_folder(spark)}/set_aside") as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -20,17 +20,13 @@ class Exports:
         """Where an export lies."""
         return f"{self.folder}/{export}.parquet"
 
-    def require(self, *exports: str) -> None:
-        """Fail with one error that names all of `exports` that are absent."""
-        files.require(self.spark, {export: self.path(export) for export in exports})
-
     def read(self, export: str) -> DataFrame:
         """An export in its declared schema, which reads times without a zone as UTC."""
         return self.spark.read.schema(EXPORT_SCHEMAS[export]).parquet(self.path(export))
 
     def sources(self, *sources: str) -> dict[str, DataFrame]:
         """The raw rows of shop sources by name, after making sure that none is absent."""
-        self.require(*[SOURCE_EXPORTS[source] for source in sources])
+        files.require(self.spark, {source: self.path(SOURCE_EXPORTS[source]) for source in sources})
         return {source: self.read(SOURCE_EXPORTS[source]) for source in sources}
 
     def grain(self, export: str) -> Grain:

@@ -35,6 +35,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path that a URI names, without the URI's escapes."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or folder, 0 if it is absent."""
     system, location = _locate(spark, path)

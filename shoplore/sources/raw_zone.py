@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplore.runtime import concurrently
 from shoplore.sources import files
 from shoplore.sources.schemas import SOURCE_COLUMNS, text_schema
 
@@ -42,9 +43,14 @@ class RawZone:
         """Where a source lies."""
         return f"{self.base_path}/{self.locations.get(source, source)}"
 
-    def require(self, *sources: str) -> None:
-        """Fail with one error that names all of `sources` that are absent."""
+    def sources(self, *sources: str) -> dict[str, DataFrame]:
+        """The raw rows of some sources by name. An absent source or an incomplete header fails before any is used."""
         files.require(self.spark, {source: self.path(source) for source in sources})
+        return dict(zip(sources, concurrently(self.spark, self.read, sources)))
+
+    def land(self, sources: Mapping[str, DataFrame]) -> None:
+        """Replace the content of several sources."""
+        concurrently(self.spark, lambda source: self.write(source, sources[source]), sources)
 
     def write(self, source: str, rows: DataFrame) -> None:
         """Replace a source's content."""

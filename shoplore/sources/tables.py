@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from shoplore.functions.parsing import quoted
 from shoplore.sources import files
 
+# Notes beside the data: a table's columns, a change whose rows are complete, and one that needs no more attention.
 _LAYOUT = "_layout.json"
 _STAGED = "_staged.json"
-_PUBLISHED = "_published"
+_CLOSED = "_closed"
 
 
 class SchemaMismatchError(ValueError):
@@ -44,7 +45,7 @@ class Database:
         if self.location:
             return files.absolute(self.spark, self.location)
         self.create()
-        return self.spark.catalog.getDatabase(self.name).locationUri
+        return files.from_uri(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> "Table":
         """A table of this database, stored or not. Only writers need to state `partition_by`."""
@@ -96,6 +97,18 @@ class Table:
         self._attach()
         return self.spark.readStream.table(self.identifier)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Keys of the partitions that `rows` belong in."""
+        return {key for (key,) in rows.select(*self.partition_by).distinct().select(self._partition_key()).collect()}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions. No file of another partition is opened."""
+        return self.read().where(self._partition_key().isin(*partitions))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files. Unlike `repartition`, this splits a dominant partition."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Replace the table by `rows`, which must not be read from it, and return the stored rows.
 
@@ -103,29 +116,17 @@ class Table:
         """
         if not replace_schema and self.exists():
             self._conform(rows)
-        self.database.create()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
-        writer = rows.write.format(self.database.file_format).option("partitionOverwriteMode", "static")
-        writer.save(self.folder, mode="overwrite", partitionBy=list(self.partition_by))
-        layout = {"columns": rows.schema.toNullable().toDDL(), "partition_by": self.partition_by}
-        files.write_note(self.spark, f"{self.folder}/{_LAYOUT}", json.dumps(layout))
-        self._register(**layout)
+        for overtaken in self._open_stages():
+            files.write_note(self.spark, f"{overtaken}/{_CLOSED}", "")
+        self._write_anew(rows)
         return self.spark.table(self.identifier).selectExpr(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
         if self.exists():
-            self._clustered(self._conform(rows)).write.insertInto(self.identifier)
+            self.clustered(self._conform(rows)).write.insertInto(self.identifier)
         else:
-            self.overwrite(self._clustered(rows))
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Keys of the partitions that `rows` belong in."""
-        return {key for (key,) in rows.select(self._partition_key()).distinct().collect()}
-
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions. No file of another partition is opened."""
-        return self.read().where(self._partition_key().isin(*partitions))
+            self._write_anew(self.clustered(rows))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows`, which may be read from this table, its whole content or that of some `partitions`.
@@ -133,45 +134,57 @@ class Table:
         Files cannot be swapped in one step, so the rows are staged beside the table first. A stop before staging
         ends leaves the table as it was; after a later stop `recover` completes the change.
         """
+        rows = self._conform(rows)
+        change = {"columns": _as_ddl(rows.schema), "partitions": None if partitions is None else list(partitions)}
         with files.working_folder(self.spark, self._staging_folder) as stage:
-            self._conform(rows).write.parquet(f"{stage}/rows")
-            change = {"columns": rows.schema.toNullable().toDDL(), "partitions": None if partitions is None else list(partitions)}
+            rows.write.parquet(f"{stage}/rows")
             files.write_note(self.spark, f"{stage}/{_STAGED}", json.dumps(change))
             self._publish(stage, **change)
 
     def recover(self) -> None:
         """Complete a `replace` that was cut short. A writer calls this before it reads the table."""
-        for stage in files.children(self.spark, self._staging_folder):
-            if files.exists(self.spark, f"{stage}/{_STAGED}") and not files.exists(self.spark, f"{stage}/{_PUBLISHED}"):
-                self._publish(stage, **json.loads(files.read_note(self.spark, f"{stage}/{_STAGED}")))
+        for stage in self._open_stages():
+            self._publish(stage, **json.loads(files.read_note(self.spark, f"{stage}/{_STAGED}")))
 
     @property
     def _staging_folder(self) -> str:
         return f"{self.database.folder}/_staging/{self.name}"
 
+    def _open_stages(self) -> list[str]:
+        return [
+            stage
+            for stage in files.children(self.spark, self._staging_folder)
+            if files.exists(self.spark, f"{stage}/{_STAGED}") and not files.exists(self.spark, f"{stage}/{_CLOSED}")
+        ]
+
     def _publish(self, stage: str, columns: str, partitions: list[str] | None) -> None:
         rows = self.spark.read.schema(columns).parquet(f"{stage}/rows")
-        if partitions is not None:
-            self._clustered(self._conform(rows)).write.insertInto(self.identifier, overwrite=True)
+        if partitions is None:
+            self._write_anew(self.clustered(rows))
+        else:
+            self.clustered(self._conform(rows)).write.insertInto(self.identifier, overwrite=True)
             for emptied in set(partitions) - self.partitions_of(rows):
                 self._clear(emptied)
-        else:
-            self.overwrite(rows, replace_schema=True)
-        files.write_note(self.spark, f"{stage}/{_PUBLISHED}", "")
+        files.write_note(self.spark, f"{stage}/{_CLOSED}", "")
+
+    def _write_anew(self, rows: DataFrame) -> None:
+        self.database.create()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        writer = rows.write.format(self.database.file_format).option("partitionOverwriteMode", "static")
+        writer.save(self.folder, mode="overwrite", partitionBy=list(self.partition_by))
+        layout = {"columns": _as_ddl(rows.schema), "partition_by": self.partition_by}
+        files.write_note(self.spark, f"{self.folder}/{_LAYOUT}", json.dumps(layout))
+        self._register(**layout)
 
     def _clear(self, partition: str) -> None:
         spec = ", ".join(f"{quoted(name)} = ?" for name in self.partition_by)
-        blanks = ", ".join("NULL" for name in self.spark.table(self.identifier).columns if name not in self.partition_by)
+        blanks = ", ".join("NULL" for _ in self.spark.table(self.identifier).drop(*self.partition_by).columns)
         statement = f"INSERT OVERWRITE {self.identifier} PARTITION ({spec}) SELECT {blanks} WHERE false"
         self.spark.sql(statement, json.loads(partition))
 
     def _partition_key(self) -> Column:
         return F.to_json(F.array(*self.partition_by))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files. Unlike `repartition`, this splits a dominant partition."""
-        return rows.hint("rebalance", *self.partition_by)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         self._attach()
         stored, given = _column_types(self.spark.table(self.identifier).schema), _column_types(rows.schema)
@@ -198,5 +211,9 @@ class Table:
             self.spark.catalog.recoverPartitions(self.identifier)
 
 
+def _as_ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -28,66 +28,63 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.append(not_yet_stored(table, rows, keys))
 
 
-def merge(table: Table, rows: DataFrame, keys: Sequence[str], *, outdated: DataFrame | None = None) -> None:
-    """Insert `rows` or let them replace the stored rows of the same key. Null keys are equal.
+def merge(table: Table, rows: DataFrame, touched: DataFrame) -> None:
+    """Delete the stored rows that equal a row of `touched` in all its columns, and insert `rows`. Nulls are equal.
 
-    `outdated` are stored rows to delete, among them those whose new version belongs in another partition. Only the
-    partitions that `rows` and `outdated` belong in are read and rewritten.
+    For a partitioned table, `touched` has the partition columns and names every partition that `rows` belong in. Only
+    those partitions are read and rewritten.
     """
     if not table.exists():
         table.append(rows)
-        return
-    address = list(dict.fromkeys([*keys, *table.partition_by]))
-    touched = rows.select(address)
-    if outdated is not None:
-        touched = touched.unionByName(outdated.select(address))
-    if not table.partition_by:
-        table.replace(without_keys(table.read(), touched, keys).unionByName(rows))
+    elif not table.partition_by:
+        table.replace(without_keys(table.read(), touched, touched.columns).unionByName(rows))
     elif partitions := table.partitions_of(touched):
-        table.replace(without_keys(table.read_partitions(partitions), touched, keys).unionByName(rows), partitions)
+        kept = without_keys(table.read_partitions(partitions), touched, touched.columns)
+        table.replace(kept.unionByName(rows), partitions)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that is upserted often, with keys that no partitioning keeps together.
 
-    Every merge rewrites such a table whole. That is done per batch while it is below `rewrite_below_bytes`. A larger
-    one collects changed rows in a companion table until they reach `pending_share` of its size, so that the bytes
-    written stay proportional to the changes. `read` always gives the current rows.
+    Every merge would rewrite such a table whole. So an upsert appends its rows to a companion table of changes, which
+    `read` lays over the settled rows. Every `settle_every` batches the changes are merged in if they have reached
+    `settle_share` of the table's size, which keeps the bytes written proportional to the changes.
     """
 
     table: Table
     keys: tuple[str, ...]
-    rewrite_below_bytes: int = 1 << 30
-    pending_share: float = 0.2
+    settle_every: int = 10
+    settle_share: float = 0.2
 
     def read(self) -> DataFrame:
         """The current rows."""
-        settled = self.table.read()
-        if not self._pending.exists():
-            return settled
-        changes = self._pending.read()
-        return without_keys(settled, changes, self.keys).unionByName(self._newest(changes))
+        if not self._changes.exists():
+            return self.table.read()
+        changes = self._changes.read()
+        newest = latest_per_key(changes, self.keys, "batch_id").drop("batch_id")
+        if not self.table.exists():
+            return newest
+        return without_keys(self.table.read(), changes, self.keys).unionByName(newest)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new values of some keys. Batch ids rise; the last batch may come again."""
         self.table.recover()
-        changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if not self._worth_rewriting():
-            self._pending.append(changes)
-        elif self._pending.exists():
-            merge(self.table, self._newest(self._pending.read().unionByName(changes)), self.keys)
-            self._pending.overwrite(changes.limit(0))
-        else:
-            merge(self.table, rows, self.keys)
+        self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % self.settle_every == 0:
+            settled, changed = (files.size_of(table.spark, table.folder) for table in (self.table, self._changes))
+            if changed >= self.settle_share * settled:
+                self.settle()
+
+    def settle(self) -> None:
+        """Merge all changes in, so that the plain table holds the current rows."""
+        self.table.recover()
+        if not self._changes.exists():
+            return
+        store = self.table.replace if self.table.exists() else self.table.overwrite
+        store(self.read())
+        self._changes.overwrite(self.table.spark.createDataFrame([], self._changes.read().schema))
 
     @property
-    def _pending(self) -> Table:
-        return self.table.database.table(f"{self.table.name}_pending")
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.keys, "batch_id").drop("batch_id")
-
-    def _worth_rewriting(self) -> bool:
-        settled, pending = (files.size_of(table.spark, table.folder) for table in (self.table, self._pending))
-        return settled < self.rewrite_below_bytes or pending >= self.pending_share * settled
+    def _changes(self) -> Table:
+        return self.table.database.table(f"{self.table.name}_changes")

@@ -10,7 +10,7 @@ from shoplore.functions.dates import Grain, hour_start, shifted
 from shoplore.operators.temporal import merge_spans
 from shoplore.plans.engagement.interactions import event_score
 from shoplore.plans.ingest.cleaning import clean_events
-from shoplore.runtime import cached
+from shoplore.runtime import set_aside
 from shoplore.sources.tables import Database, Table
 from shoplore.sources.upserts import append_new, merge, not_yet_stored
 from shoplore.streaming.runner import Runner
@@ -42,9 +42,10 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
     def update(batch: DataFrame, _: int) -> None:
         hours.recover()
         append_new(seen, batch, ["event_id"])
+        touched = batch.select("hour_start").distinct()
         counts = (
             seen.read_partitions(seen.partitions_of(batch))
-            .join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
+            .join(touched, "hour_start", "left_semi")
             .groupBy("hour_start", "event_type")
             .agg(
                 F.count("*").alias("event_count"),
@@ -52,12 +53,11 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
                 F.sum(event_score()).alias("total_score"),
             )
         )
-        with cached(counts):
-            merge(hours, counts, ["hour_start", "event_type"])
+        merge(hours, counts, touched)
 
-    hour = hour_start("event_timestamp").alias("hour_start")
+    hour, period = hour_start("event_timestamp").alias("hour_start"), grain.of("event_timestamp")
     events = clean_events(raw).where("event_timestamp IS NOT NULL")
-    return runner.start(events.select("event_id", hour, "event_type", "customer_unique_id", grain.of("event_timestamp")), update)
+    return runner.start(events.select("event_id", hour, "event_type", "customer_unique_id", period), update)
 
 
 def track_visits(
@@ -68,12 +68,13 @@ def track_visits(
     `cart_left` marks a visit whose last cart addition is not followed by a checkout. New events are merged with the
     stored visits near them, so a late one can extend a visit or unite two, and earlier events are never read again.
     """
-    seen, visits = database.table(f"{VISITS_TABLE}_events", [grain.column]), database.table(VISITS_TABLE, [grain.column])
+    visits = database.table(VISITS_TABLE, [grain.column])
+    seen = database.table(f"{VISITS_TABLE}_events", [grain.column])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         visits.recover()
-        with cached(not_yet_stored(seen, batch, ["event_id"])) as new_events:
-            _absorb(visits, new_events, batch_id, gap, grain)
+        with set_aside(database.spark, not_yet_stored(seen, batch, ["event_id"])) as new_events:
+            _absorb(visits, _as_visits(new_events, batch_id, grain), batch_id, gap, grain)
             seen.append(new_events.select("event_id", grain.column))
 
     columns = ["event_id", "customer_unique_id", "event_timestamp"]
@@ -81,8 +82,9 @@ def track_visits(
     return runner.start(events, update)
 
 
-def _absorb(visits: Table, events: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
-    spans = events.selectExpr(
+def _as_visits(events: DataFrame, batch_id: int, grain: Grain) -> DataFrame:
+    """Each event as a visit of its own."""
+    return events.selectExpr(
         "customer_unique_id",
         "event_timestamp AS visit_start",
         "event_timestamp AS visit_end",
@@ -90,22 +92,26 @@ def _absorb(visits: Table, events: DataFrame, batch_id: int, gap: timedelta, gra
         "if(event_type = 'add_to_cart', event_timestamp, NULL) AS last_cart_at",
         "if(event_type = 'checkout_start', event_timestamp, NULL) AS last_checkout_at",
         f"{batch_id}L AS batch_id",
+        grain.column,
     )
-    nearby = _visits_near(visits, events, gap, grain) if visits.exists() else None
-    if nearby is not None:
+
+
+def _absorb(visits: Table, pieces: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
+    if visits.exists():
+        nearby = _visits_near(visits, pieces, gap, grain)
         if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
             return  # This batch was absorbed before a stop.
-        spans = spans.unionByName(nearby.select(spans.columns))
+        pieces = pieces.unionByName(nearby.select(pieces.columns))
 
-    united = merge_spans(spans, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
+    united = merge_spans(pieces, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
     cart_left = F.expr("last_cart_at IS NOT NULL AND (last_checkout_at >= last_cart_at) IS NOT TRUE AS cart_left")
-    with cached(united.select("*", cart_left, grain.of("visit_end"))) as current:
-        merge(visits, current, ["customer_unique_id", "visit_start"], outdated=nearby)
+    superseded = pieces.select("customer_unique_id", "visit_start", grain.column).distinct()
+    merge(visits, united.select("*", cart_left, grain.of("visit_end")), superseded)
 
 
-def _visits_near(visits: Table, events: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
-    """The stored visits that `events` may touch. Visits are stored by their end, so older periods stay unread."""
-    micros = events.agg(F.unix_micros(shifted(F.min("event_timestamp"), -gap))).first()[0]
+def _visits_near(visits: Table, pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
+    """The stored visits that `pieces` may touch. Visits are stored by their end, so older periods stay unread."""
+    micros = pieces.agg(F.unix_micros(shifted(F.min("visit_start"), -gap))).first()[0]
     earliest_end = F.timestamp_micros(F.lit(micros).cast("bigint"))
     recent = visits.read().where((F.col(grain.column) >= grain.of(earliest_end)) & (F.col("visit_end") >= earliest_end))
-    return recent.join(events.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")
+    return recent.join(pieces.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")

@@ -9,21 +9,28 @@ from shoplore.sources.schemas import EXPORT_SCHEMAS
 
 BACKFILL_BATCHES = 3
 
+# A stop costs the work of one batch, so a long backlog is taken in portions.
+FILES_PER_BATCH = 2_000
 
-def watch_folder(spark: SparkSession, folder: str, export: str, *, files_per_batch: int | None = None) -> DataFrame:
+_ROWS_WORTH_A_TASK = 20_000
+
+
+def watch_folder(spark: SparkSession, folder: str, export: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the files that lie in or later arrive in `folder`, laid out like `export`."""
-    reader = spark.readStream.schema(EXPORT_SCHEMAS[export])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(EXPORT_SCHEMAS[export]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def backfill(exports: Exports, export: str, inbox: str, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A finished export as a stream of about `batches` batches.
+    """A finished export as a stream of about `batches` batches, or of more if they would be too large.
 
     A batch takes whole files. An export with enough files is read where it lies; any other is first cut into files in
-    the new folder `inbox`, in its own order.
+    the new folder `inbox`.
     """
-    rows, folder = exports.read(export), exports.path(export)
+    spark, rows, folder = exports.spark, exports.read(export), exports.path(export)
     if len(rows.inputFiles()) < max(batches, 2):
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-        rows, folder = exports.spark.read.schema(rows.schema).parquet(inbox), inbox
-    return watch_folder(exports.spark, folder, export, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
+        batch_rows = math.ceil(rows.count() / batches)
+        tasks = min(spark.sparkContext.defaultParallelism, 1 + batch_rows // _ROWS_WORTH_A_TASK)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(inbox)
+        rows, folder = spark.read.schema(rows.schema).parquet(inbox), inbox
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
+    return watch_folder(spark, folder, export, files_per_batch=files_per_batch)

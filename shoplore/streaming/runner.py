@@ -3,12 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplore.runtime import cached
+from shoplore.runtime import set_aside
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -18,8 +18,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a further lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -33,32 +37,23 @@ class Runner:
     every: str | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Call `handle` with each batch of new rows, or of changed totals if `stream` aggregates, and the batch's id."""
+        """Call `handle` with each batch of new rows, or of changed totals if `stream` aggregates, and the batch's id.
+
+        A batch is set aside first. So state is updated once however often `handle` reads the rows, their true size
+        decides how they are joined, and the joins can split hot keys, which a stateful stream's own session cannot.
+        """
         spark = stream.sparkSession
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            # Counting computes every partition, which a stateful stream needs in order to commit its state.
-            with cached(batch), _in_session(spark, batch) as rows:
-                if batch.count() or batch_id == 0:
-                    handle(rows, batch_id)
+            with set_aside(spark, batch) as rows:
+                handle(rows, batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
-        with _defaults(spark, _STATE_DEFAULTS):
+        with _starting, _defaults(spark, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
 
-@contextmanager
-def _in_session(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch as a DataFrame of `spark`. The stream's own session plans without adaptive execution and skew joins."""
-    view = f"batch_{uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as it takes a starting stream to copy them."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplore.functions.dates import Grain
 from shoplore.plans.recommendations.model import FactorModel
 from shoplore.plans.recommendations.serving import answer, parse_requests
-from shoplore.runtime import cached, materialize
+from shoplore.runtime import materialize, set_aside
 from shoplore.sources.tables import Database
 from shoplore.sources.upserts import not_yet_stored
 from shoplore.streaming.runner import Runner
@@ -25,7 +25,7 @@ def answer_requests(
     loaded = FactorModel(materialize(model.persons), materialize(model.products), model.rank)
 
     def respond(batch: DataFrame, _: int) -> None:
-        with cached(not_yet_stored(responses, batch, ["request_id"])) as unanswered:
+        with set_aside(database.spark, not_yet_stored(responses, batch, ["request_id"])) as unanswered:
             responses.append(answer(unanswered, loaded))
 
     return runner.start(parse_requests(requests).select("*", grain.of("received_at")), respond)

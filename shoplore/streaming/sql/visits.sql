@@ -11,6 +11,7 @@ WITH marked AS (
 SELECT customer_unique_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS visit_end,
        count(*) AS event_count,
        coalesce(max(event_timestamp) FILTER (event_type = 'add_to_cart')
-                > coalesce(max(event_timestamp) FILTER (event_type = 'checkout_start'), '-infinity'), false) AS cart_left
+                > coalesce(max(event_timestamp) FILTER (event_type = 'checkout_start'), '-infinity'),
+                false) AS cart_left
 FROM numbered
 GROUP BY customer_unique_id, visit

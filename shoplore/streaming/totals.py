@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplore.functions.dates import Grain, utc_date
-from shoplore.operators.keys import latest_per_key
+from shoplore.operators.keys import latest_per_key, with_keys
 from shoplore.plans.customers.value import value_of
 from shoplore.plans.engagement.interactions import PAIR, event_scores, strengths
 from shoplore.plans.ingest.cleaning import clean_events, clean_items, clean_orders
 from shoplore.plans.orders import PURCHASE_TIME, distinct_orders, with_person
 from shoplore.plans.sales.totals import by_year_and_week, dated_orders
 from shoplore.rules import SALES_CUTOFF
-from shoplore.runtime import cached
+from shoplore.runtime import set_aside
 from shoplore.sources.tables import Database
 from shoplore.sources.upserts import KeyedTable, merge
 from shoplore.streaming.runner import Runner
@@ -32,7 +32,9 @@ def live_customer_value(database: Database) -> KeyedTable:
     return KeyedTable(database.table("live_customer_value"), ("customer_unique_id",))
 
 
-def track_interactions(raw_events: DataFrame, purchase_scores: DataFrame, matrix: KeyedTable, runner: Runner) -> StreamingQuery:
+def track_interactions(
+    raw_events: DataFrame, purchase_scores: DataFrame, matrix: KeyedTable, runner: Runner
+) -> StreamingQuery:
     """Keep the interaction matrix current as site events arrive.
 
     On the first start the matrix is filled with `purchase_scores`. They also enter the first batch, so the running
@@ -52,28 +54,29 @@ def track_customer_value(
     """Keep each person's lifetime value current as the lines of known orders arrive.
 
     The stream totals the lines per order, so an order counts once in however many batches its lines come. Each new
-    total is noted under its buyer, and the persons of a batch are added up from their orders' fullest totals.
+    total is noted under its buyer, and the persons of a batch are added up from their orders' newest totals.
     """
-    buyers, noted = (values.table.database.table(f"{values.table.name}_{part}") for part in ("buyers", "orders"))
+    database = values.table.database
+    buyers, noted = (database.table(f"{values.table.name}_{part}") for part in ("buyers", "orders"))
     buyers.overwrite(with_person(distinct_orders(orders), customers).drop("customer_id"))
 
     def update(order_sales: DataFrame, batch_id: int) -> None:
-        bought = order_sales.join(buyers.read(), "order_id").withColumn("sales", F.expr("sales * copies"))
-        noted.append(bought.drop("copies").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        history = noted.read()
-        persons = history.where(F.col("batch_id") == batch_id).select("customer_unique_id").distinct()
-        totals = (
-            latest_per_key(history.join(persons, "customer_unique_id", "left_semi"), ["order_id"], "batch_id")
-            .groupBy("customer_unique_id")
-            .agg(
-                F.expr("count(*) AS orders"),
-                F.expr("sum(sales) AS sales"),
-                F.expr("min(purchased_at) AS first_purchase"),
-                F.expr("max(purchased_at) AS last_purchase"),
-            )
+        with_buyers = order_sales.join(buyers.read(), "order_id").selectExpr(
+            "order_id", "customer_unique_id", "purchased_at", "sales * copies AS sales", f"{batch_id}L AS batch_id"
         )
-        with cached(value_of(totals)) as changed:
-            values.upsert(changed, batch_id)
+        with set_aside(database.spark, with_buyers) as bought:
+            noted.append(bought)
+            totals = (
+                latest_per_key(with_keys(noted.read(), bought, ["customer_unique_id"]), ["order_id"], "batch_id")
+                .groupBy("customer_unique_id")
+                .agg(
+                    F.expr("count(*) AS orders"),
+                    F.expr("sum(sales) AS sales"),
+                    F.expr("min(purchased_at) AS first_purchase"),
+                    F.expr("max(purchased_at) AS last_purchase"),
+                )
+            )
+            values.upsert(value_of(totals), batch_id)
 
     return runner.start(clean_items(raw_items).groupBy("order_id").agg(F.sum("price").alias("sales")), update)
 
@@ -90,25 +93,17 @@ def track_weekly_sales(
     """Keep `weekly_sales` current from a stream of orders and one of lines, whichever of the two comes first.
 
     A join of the streams would keep every row of both as state. Totalling their union per order keeps one row per
-    order. Each new total is noted under its purchase period, the days of a batch are added up from their orders'
-    newest totals, and the weeks follow from the days.
+    order. Each new total is noted under its week, and the weeks of a batch are added up from their orders' newest
+    totals.
     """
-    noted = database.table(f"{WEEKS_TABLE}_orders", [grain.column])
-    days, weeks = database.table(f"{WEEKS_TABLE}_days"), database.table(WEEKS_TABLE)
+    weeks, noted = database.table(WEEKS_TABLE), database.table(f"{WEEKS_TABLE}_orders", [grain.column])
 
     def update(sold: DataFrame, _: int) -> None:
-        days.recover()
+        weeks.recover()
         noted.append(sold)
         history = noted.read_partitions(noted.partitions_of(sold))
-        touched = history.join(sold.select("sale_date").distinct(), "sale_date", "left_semi")
-        totals = (
-            latest_per_key(touched, ["order_id"], "line_count")
-            .groupBy("sale_date")
-            .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(total_sales) AS total_sales"))
-        )
-        with cached(totals):
-            merge(days, totals, ["sale_date"])
-        weeks.overwrite(by_year_and_week(days.read()))
+        newest = latest_per_key(with_keys(history, sold, ["week_mark"]), ["order_id"], "line_count")
+        merge(weeks, by_year_and_week(newest), by_year_and_week(sold).select("year", "week_of_year"))
 
     orders = dated_orders(clean_orders(raw_orders), cutoff).select("order_id", PURCHASE_TIME)
     lines = clean_items(raw_items).select("order_id", "price")
@@ -117,11 +112,13 @@ def track_weekly_sales(
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
-            F.expr(f"max({PURCHASE_TIME}) AS purchased_at"),
+            utc_date(F.max(PURCHASE_TIME)).alias("sale_date"),
             F.expr(f"count({PURCHASE_TIME}) * count_if({PURCHASE_TIME} IS NULL) AS line_count"),
             F.expr(f"count({PURCHASE_TIME}) * sum(price) AS total_sales"),
         )
         .where("line_count > 0")
-        .select("order_id", utc_date("purchased_at").alias("sale_date"), "line_count", "total_sales", grain.of("purchased_at"))
+        # One date that stands for the year and week number, so that no week is spread over two periods.
+        .withColumn("week_mark", F.expr("trunc(sale_date, 'year') + 7 * (weekofyear(sale_date) - 1)"))
+        .select("*", grain.of_day(F.col("week_mark")))
     )
     return runner.start(order_sales, update)

@@ -8,6 +8,12 @@ from shoplore.runtime import build_session
 from shoplore.sources.lakehouse import Lakehouse
 from tests.odd_shop import odd_exports, write_exports
 
+# Keeps small data spread over several partitions and joined by shuffle, as large data would be.
+_LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -39,15 +45,22 @@ def configure(spark):
         spark.conf.set(name, value)
 
     yield set_option
-    for name, value in earlier.items():
+    for name, value in reversed(earlier.items()):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small data spread over several partitions and joined by shuffle, as large data would be."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in _LIKE_A_CLUSTER.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="session")
+def cluster_like_spark(spark):
+    session = spark.newSession()
+    for name, value in _LIKE_A_CLUSTER.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture

@@ -168,8 +168,8 @@ class _Dice(random.Random):
             event = self.event(f"{number}-{line}") | {"device": self.choice(['"tablet, 10"""', '""', 'a 5" screen'])}
             text = ",".join(event.get(name) or "" for name in header)
             lines.append(self.mostly(text, ["", " ", text + ",", text.rpartition(",")[0], text + ',"open', '"' + text]))
-        text = self.choice(["\n", "\r\n"]).join(lines + [""] * self.randrange(2))
-        return {"file_name": f"drop-{number}.csv", "landed_at": self.moment(), "csv_text": self.mostly(text, [None, ""])}
+        text = self.mostly(self.choice(["\n", "\r\n"]).join(lines + [""] * self.randrange(2)), [None, ""])
+        return {"file_name": f"drop-{number}.csv", "landed_at": self.moment(), "csv_text": text}
 
     def vectors(self, number_column, id_column, ids):
         vectors = [[self.choice([0, 0, 0.25, 0.5, 1]) for _ in range(10)] for _ in ids]

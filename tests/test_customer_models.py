@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from shoplore.plans.customers import churn, queries
 from shoplore.plans.customers.future_spend import predict_spend
@@ -24,7 +25,8 @@ def scores(spark, large_shop):
 
 
 def auc_of(scored):
-    return BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol=churn.LABEL, numBins=0).evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol=churn.LABEL, numBins=0)
+    return evaluator.evaluate(scored)
 
 
 def test_churn_model_ranks_held_out_customers_better_than_chance(scores):
@@ -36,7 +38,8 @@ def test_churn_model_ranks_held_out_customers_better_than_chance(scores):
 
 def test_churn_job_stores_the_valuable_customers_that_the_same_model_flags(spark, large_shop, scores):
     valuable = scores.where("total_monetary > 100")
-    flagged = valuable.where("prediction = 1").select("customer_id", "total_monetary", "recency_days", "churn_probability")
+    columns = ["customer_id", "total_monetary", "recency_days", "churn_probability"]
+    flagged = valuable.where("prediction = 1").select(columns)
     assert_rows(queries.churn_predictions(spark, large_shop), rows_of(flagged))
     flagged_share = dict(valuable.groupBy(churn.LABEL).avg("prediction").collect())
     assert flagged_share[0] < 0.9 < flagged_share[1]
@@ -77,7 +80,8 @@ def test_stratified_split_holds_out_a_fifth_of_each_label(spark, request, shop,
 @pytest.mark.parametrize("shop", ["odd_shop", "small_shop", "medium_shop", "large_shop"])
 def test_segments_are_tight_and_ordered_by_spend(spark, request, shop):
     customers = queries.customer_segments(spark, request.getfixturevalue(shop)).toPandas()
-    points = np.column_stack([customers.recency_days, np.log(customers.frequency), np.log1p(customers.total_monetary.clip(0))])
+    spend = customers.total_monetary.clip(0)
+    points = np.column_stack([customers.recency_days, np.log(customers.frequency), np.log1p(spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0, ddof=1)
     centres = np.stack([points[customers.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -88,7 +92,7 @@ def test_segments_are_tight_and_ordered_by_spend(spark, request, shop):
 
 @pytest.mark.parametrize("points", [1, 3, 5, 6])
 def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, points):
-    rows = [(f"c{number}-{copy}", 10, 1, 3.0**number) for number in range(points) for copy in range(1 + 50 * (number == 0))]
+    rows = [(f"c{n}-{copy}", 10, 1, 3.0**n) for n in range(points) for copy in range(1 + 50 * (n == 0))]
     segmented = segment_customers(spark.createDataFrame([*rows, (None, 1, 1, 1.0), ("x", None, 1, 1.0)], CUSTOMERS))
     assert segmented.count() == len(rows)
     assert_rows(segmented.select("segment").distinct(), [(segment,) for segment in range(min(points, 5))])
@@ -107,13 +111,13 @@ def test_future_spend_is_predicted_better_than_by_its_mean(spark, request, shop)
 
 def test_held_out_spend_does_not_influence_predictions(spark, odd_shop, lake):
     snapshots = materialize(queries.churn_snapshots(spark, odd_shop))
-    altered = snapshots.withColumn("future_spend", snapshots.future_spend + 1000 * (snapshots.snapshot_date == "2018-04-01").cast("int"))
+    altered = snapshots.withColumn("future_spend", F.expr("future_spend + 1000 * int(snapshot_date = '2018-04-01')"))
     one, other = (predict_spend(rows, RunLog.of(lake)).drop("future_spend") for rows in (snapshots, altered))
     assert_rows(one, rows_of(other))
     assert ["rmse" in dict(run.run_metrics) for run in RunLog.of(lake).table.read().collect()] == [True, True]
 
 
 def test_future_spend_copes_with_buyers_who_never_return(spark, odd_shop, lake):
-    snapshots = queries.churn_snapshots(spark, odd_shop)
-    predicted = predict_spend(materialize(snapshots.withColumn("future_spend", snapshots.future_spend * 0)), RunLog.of(lake))
+    snapshots = queries.churn_snapshots(spark, odd_shop).withColumn("future_spend", F.lit(0.0))
+    predicted = predict_spend(materialize(snapshots), RunLog.of(lake))
     assert_rows(predicted.select("predicted_spend").distinct(), [(0.0,)])

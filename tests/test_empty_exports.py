@@ -3,6 +3,7 @@
 import pytest
 
 from shoplore.queries import all_queries
+from tests.side_by_side import started
 
 QUERIES = all_queries()
 
@@ -25,6 +26,12 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_shop):
+    with started(request, lambda name: QUERIES[name](spark, empty_shop).toArrow()) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_exports(spark, empty_shop, name):
-    assert QUERIES[name](spark, empty_shop).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_query_on_empty_exports(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)

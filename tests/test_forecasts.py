@@ -54,7 +54,8 @@ def test_held_out_weeks_are_forecast_better_than_by_the_mean(weeks, stored_forec
 
 def test_quality_agrees_with_mllib_on_the_stored_forecasts(spark, large_shop, weeks, stored_forecasts):
     past = weeks.where("week_start_date < '2018-06-01'").toPandas()
-    compared = stored_forecasts.withColumn("baseline", F.col("total_orders") * (past.total_sales.sum() / past.total_orders.sum()))
+    mean_price = past.total_sales.sum() / past.total_orders.sum()
+    compared = stored_forecasts.withColumn("baseline", F.col("total_orders") * mean_price)
     errors = [
         RegressionEvaluator(labelCol="total_sales", predictionCol=column, metricName=metric).evaluate(compared)
         for column in ("prediction", "baseline")
@@ -67,7 +68,9 @@ def test_quality_agrees_with_mllib_on_the_stored_forecasts(spark, large_shop, we
 def test_chart_sets_every_week_beside_its_stored_forecast(spark, large_shop, weeks, stored_forecasts):
     predictions = dict(stored_forecasts.select("week_start_date", "prediction").collect())
     expected = [
-        (day, sales, True, predictions[day], predictions[day] - sales) if day in predictions else (day, sales, False, None, None)
+        (day, sales, True, predictions[day], predictions[day] - sales)
+        if day in predictions
+        else (day, sales, False, None, None)
         for day, sales in weeks.select("week_start_date", "total_sales").collect()
     ]
     assert_rows(queries.revenue_actual_vs_forecast(spark, large_shop), expected)
@@ -76,7 +79,8 @@ def test_chart_sets_every_week_beside_its_stored_forecast(spark, large_shop, wee
 def test_no_training_weeks_give_no_forecasts(spark, tmp_path):
     shop = shop_selling_on(spark, tmp_path, ["2018-06-01", "2018-07-01"])
     assert queries.demand_forecasts(spark, shop.folder).isEmpty()
-    assert_rows(forecasts.weekly_quality(forecasts.model_weeks(shop.orders, shop.items)), [(0, 2, None, None, None, None)])
+    quality = forecasts.weekly_quality(forecasts.model_weeks(shop.orders, shop.items))
+    assert_rows(quality, [(0, 2, None, None, None, None)])
 
 
 def test_revenue_outlook_fits_the_past_and_stores_the_future(spark, medium_shop, lake):
@@ -84,7 +88,8 @@ def test_revenue_outlook_fits_the_past_and_stores_the_future(spark, medium_shop,
     predicted = outlook.forecast_revenue(features, lake.gold, log)
     assert_rows(predicted.drop("prediction"), rows_of(features.select("week_start", "split", "total_sales")))
     past = predicted.where("split = 'train'").toPandas()
-    assert squared_error(past.total_sales, past.prediction) < squared_error(past.total_sales, past.total_sales.mean()) / 2
+    sales = past.total_sales
+    assert squared_error(sales, past.prediction) < squared_error(sales, sales.mean()) / 2
 
     (run,) = log.table.read().collect()
     reloaded = log.load_model(run.run_id, outlook.ARTIFACT).transform(features.where("split = 'future'"))
@@ -95,7 +100,8 @@ def test_revenue_outlook_fits_the_past_and_stores_the_future(spark, medium_shop,
 @pytest.mark.parametrize("shop", ["odd_shop", "small_shop", "large_shop"])
 def test_category_outlook_beats_the_mean_and_repeating_the_past(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
-    units = {(row.category, row.week_start): row.units for row in queries.category_weekly_demand(spark, data_dir).collect()}
+    demand = queries.category_weekly_demand(spark, data_dir).collect()
+    units = {(row.category, row.week_start): row.units for row in demand}
     predicted = queries.category_demand_forecasts(spark, data_dir)
     due = [(name, week + timedelta(weeks=7)) for name, week in units if week + timedelta(weeks=7) <= date(2018, 9, 10)]
     assert_rows(predicted.select("category", "week_start", "units"), [(*key, units.get(key)) for key in due])
@@ -110,9 +116,17 @@ def test_category_outlook_beats_the_mean_and_repeating_the_past(spark, request,
         assert squared_error(held_out.units, held_out.predicted_units) < squared_error(held_out.units, past.units.mean())
 
 
+def test_stock_covers_the_forecast_and_its_test_errors(spark):
+    tested = [("toys", "train", 100, 0.0), ("toys", "test", 13, 10.0), ("toys", "test", 7, 10.0)]
+    future = [("toys", "future", None, 10.0), ("new", "future", None, 0.3)] * 4
+    rows = spark.createDataFrame(tested + future, "category string, split string, units bigint, predicted_units double")
+    assert_rows(outlook.stock_levels(rows), [("toys", 40.0, 1.644853626951 * 3 * 2, 50), ("new", 1.2, None, 2)])
+
+
 def tail_of(spark, orders_per_day):
-    days = [(date(2018, 1, 1) + timedelta(day), count, 10.0 * count) for day, count in enumerate(orders_per_day) if count]
-    return incomplete_tail(spark.createDataFrame(days, "sale_date date, order_count bigint, total_sales double")).first()
+    days = [(date(2018, 1, 1) + timedelta(day), n, 10.0 * n) for day, n in enumerate(orders_per_day) if n]
+    daily = spark.createDataFrame(days, "sale_date date, order_count bigint, total_sales double")
+    return incomplete_tail(daily).first()
 
 
 def test_tail_starts_at_the_drop_and_the_cutoff_at_its_monday(spark):

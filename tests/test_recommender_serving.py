@@ -1,6 +1,7 @@
 """Answers, shortlists and folded-in persons against brute force."""
 
 import json
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -30,7 +31,8 @@ BODIES = [
     *[f'{{"user_id": {value}}}' for value in ("1.0", "1e2", "01", "+1", "-0", '"1"', "true", "null", "[1]", "NaN")],
     *['{"user_id": 1}' + rest for rest in (" x", "]", "}", ",", ", {}", '{"user_id": 2}', "] {}", " // note")],
     *[f'{{"user_id": 1, {rest}}}' for rest in ("", '"a": NaN', '"a": "\t"', '"a": [1,', "a: 1", '"_checksum": 3')],
-    *["{'user_id': 1}", '{"User_Id": 1}', '[{"user_id": 1}]', '{"user_id": 1', "user_id=1", "1", "null", "{}", "", None],
+    *["{'user_id': 1}", '{"User_Id": 1}', '[{"user_id": 1}]', '{"user_id": 1'],
+    *["user_id=1", "1", "null", "{}", "", None],
 ]
 
 
@@ -86,12 +88,27 @@ def test_a_model_without_products_answers_with_errors(spark, odd_shop):
     assert_rows(answers.select("status").distinct(), [("error",)])
 
 
+@pytest.mark.parametrize("shop", ["odd_shop", "medium_shop"])
+def test_service_health_counts_each_days_requests_by_their_fate(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    known, days = sound_vectors(data_dir, "served_user_factors", "user_int"), defaultdict(list)
+    for row in read_export(data_dir, "score_requests"):
+        days[row["received_at"].date()].append((row["request_id"], user_in(row["request_body"])))
+    expected = []
+    for day, deliveries in days.items():
+        users = [user for _, user in set(deliveries)]
+        retries, unknown = len(deliveries) - len(users), sum(user not in known for user in users if user is not None)
+        expected.append((day, len(users), retries, len(set(users) - {None}), users.count(None), unknown))
+    assert_rows(queries.scoring_service_health(spark, data_dir), expected)
+
+
 def share_of_good_entries(lists, persons, products):
     catalog = np.stack(list(products.values()))
     assert len(lists) == 10 * len(persons) and not lists.duplicated(["customer_unique_id", "product_id"]).any()
     good = 0
     for person, entries in lists.sort_values("rec_rank").groupby("customer_unique_id"):
-        np.testing.assert_allclose(entries.prediction, [persons[person] @ products[name] for name in entries.product_id])
+        true_scores = [persons[person] @ products[name] for name in entries.product_id]
+        np.testing.assert_allclose(entries.prediction, true_scores)
         assert entries.prediction.is_monotonic_decreasing
         good += (entries.prediction >= np.sort(catalog @ persons[person])[-10] - 1e-12).sum()
     return good / len(lists)
@@ -101,7 +118,8 @@ def test_shortlist_is_short_and_finds_nearly_all_of_the_best(spark, large_shop):
     persons = sound_vectors(large_shop, "served_user_factors", "customer_unique_id")
     products = sound_vectors(large_shop, "served_item_factors", "product_id")
     assert serving.shortlisted(queries.deployed_model(Exports(spark, large_shop))).products.count() < len(products) / 10
-    assert share_of_good_entries(queries.approx_served_recommendations(spark, large_shop).toPandas(), persons, products) > 0.95
+    lists = queries.approx_served_recommendations(spark, large_shop).toPandas()
+    assert share_of_good_entries(lists, persons, products) > 0.95
 
 
 def test_shortlist_grows_when_tastes_have_little_in_common(spark):
@@ -109,10 +127,12 @@ def test_shortlist_grows_when_tastes_have_little_in_common(spark):
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("float32").astype(float)
     rows = [(number, str(number), vector.tolist()) for number, vector in enumerate(vectors)]
     model = FactorModel(
-        spark.createDataFrame(rows[:2000], schemas.PERSON_FACTORS), spark.createDataFrame(rows[2000:], schemas.PRODUCT_FACTORS)
+        spark.createDataFrame(rows[:2000], schemas.PERSON_FACTORS),
+        spark.createDataFrame(rows[2000:], schemas.PRODUCT_FACTORS),
     )
     persons, products = ({name: np.array(vector) for _, name, vector in part} for part in (rows[:2000], rows[2000:]))
-    assert share_of_good_entries(serving.shortlisted(model, pilot_size=10).recommend().toPandas(), persons, products) > 0.95
+    lists = serving.shortlisted(model, pilot_size=10).recommend().toPandas()
+    assert share_of_good_entries(lists, persons, products) > 0.95
 
 
 def test_folded_in_vectors_reach_the_least_loss(spark, odd_shop, like_a_cluster):
@@ -124,11 +144,12 @@ def test_folded_in_vectors_reach_the_least_loss(spark, odd_shop, like_a_cluster)
             likes.setdefault(person, {})[name] = strength
 
     folded = queries.new_person_fold_in(spark, odd_shop).collect()
-    assert {row.customer_unique_id: row.liked_products for row in folded} == {p: len(liked) for p, liked in likes.items()}
+    assert {row.customer_unique_id: row.liked_products for row in folded} == {p: len(likes[p]) for p in likes}
     for row in folded:
         strengths = np.array([likes[row.customer_unique_id].get(name, 0) for name in products])
         weights = np.sqrt(1 + strengths)
-        design = np.vstack([np.stack(list(products.values())) * weights[:, None], np.sqrt(0.1 * row.liked_products) * np.eye(10)])
+        ridge = np.sqrt(0.1 * row.liked_products) * np.eye(10)
+        design = np.vstack([np.stack(list(products.values())) * weights[:, None], ridge])
         target = np.concatenate([weights * (strengths > 0), np.zeros(10)])
         fits = [np.linalg.lstsq(design * free, target)[0] * free for free in product([0, 1], repeat=10)]
         least = min(((design @ fit - target) ** 2).sum() for fit in fits if fit.min() >= 0)

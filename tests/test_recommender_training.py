@@ -121,7 +121,8 @@ def test_held_out_interests_score_far_above_chance(spark, medium_shop):
     assert_rows(scores.drop("prediction", "rmse"), map(tuple, held_out[warm].drop(columns="split").to_numpy()))
 
     scored, factors = scores.toPandas(), queries.recommender_factors(spark, medium_shop)
-    person, product = (vectors_of(factors.where(factors.side == side), "entity_id")[1] for side in ("person", "product"))
+    _, person = vectors_of(factors.where("side = 'person'"), "entity_id")
+    _, product = vectors_of(factors.where("side = 'product'"), "entity_id")
     assert scored[scored.interaction_strength > 0].prediction.mean() > 3 * person.mean(0) @ product.mean(0)
     np.testing.assert_allclose(scored.rmse, math.sqrt(((scored.prediction - scored.interaction_strength) ** 2).mean()))
 
