@@ -9,8 +9,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def integer_field(document: Column, key: str) -> Column:
     """The top-level `key` of a strict JSON object if it is an integer literal within 64 bits, else null.
 
-    Spark stops reading after the first value and would overlook anything behind it. So the document is read as the
-    head of an array whose second element, its own checksum, is only reached if nothing else follows.
+    A document that holds nothing but that number, as most do, is read without starting a JSON parser.
+    """
+    alone = F.regexp_extract(document, rf'^\{{"{key}": ?(0|[1-9]\d*)\}}\z', 1).try_cast("bigint")
+    return F.coalesce(alone, _parsed_integer(document, key))
+
+
+def _parsed_integer(document: Column, key: str) -> Column:
+    """Spark stops reading after the first value and would overlook anything behind it.
+
+    So the document is read as the head of an array whose second element, its own checksum, is only reached if nothing
+    else follows.
     """
     checksum = F.md5(document)
     framed = F.concat(F.lit("["), document, F.lit(',{"_checksum":"'), checksum, F.lit('"}]'))

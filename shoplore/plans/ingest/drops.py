@@ -30,7 +30,7 @@ def validate_drops(drops: DataFrame) -> DataFrame:
     """
     positions = [f"array_position(header, '{name}')" for name in EVENT_COLUMNS]
     lines = (
-        drops.select("file_name", F.split("csv_text", r"\r?\n").alias("lines"))
+        drops.select("file_name", F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
         .withColumn("header", F.transform(split_fields(F.get("lines", 0)), unquote))
         .selectExpr(
             "file_name",
@@ -39,9 +39,9 @@ def validate_drops(drops: DataFrame) -> DataFrame:
             f"array({', '.join(positions)})::array<int> AS positions",
             "lines",
         )
-        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line_text)")
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, line_text)")
         .where("line_index > 0 AND line_text != ''")
-        .hint("rebalance")  # Lets many tasks parse one large file.
+        .hint("rebalance", "file_name", "line_index")  # Lets many tasks parse one large file.
     )
     fault = """CASE WHEN sound_header IS NOT TRUE THEN 'bad_header'
                     WHEN fields IS NULL OR size(fields) != width THEN 'bad_line' END AS fault"""
@@ -61,18 +61,15 @@ def validate_drops(drops: DataFrame) -> DataFrame:
 def load_drops(drops: DataFrame, silver: Database) -> None:
     """Append the accepted events of new files to one table and their other lines to a quarantine table.
 
-    A ledger notes each file before and after it is loaded. Finished files are skipped unread, and only after an
+    A ledger notes each file before and after it is loaded. Finished files are skipped, and only after an
     interrupted load are the two tables searched for lines that they hold already.
     """
     ledger = silver.table(LEDGER_TABLE)
-    resuming = False
-    if ledger.exists():
+    is_first_load = not ledger.exists()
+    if not is_first_load:
         drops = drops.join(ledger.read().where("is_loaded"), "file_name", "left_anti")
     names = materialize(drops.select("file_name"))
-    if names.isEmpty() and ledger.exists():
-        return
-    if ledger.exists():
-        resuming = not ledger.read().join(names, "file_name", "left_semi").isEmpty()
+    resuming = not is_first_load and not ledger.read().join(names, "file_name", "left_semi").isEmpty()
 
     lines = materialize(validate_drops(drops))
     loads = {
@@ -82,7 +79,10 @@ def load_drops(drops: DataFrame, silver: Database) -> None:
 
     def append(table: Table) -> None:
         rows = loads[table]
-        table.append(rows.join(table.read(), _LINE_KEY, "left_anti") if resuming and table.exists() else rows)
+        if resuming and table.exists():
+            table.recover()
+            rows = rows.join(table.read(), _LINE_KEY, "left_anti")
+        table.append(rows)
 
     ledger.append(names.withColumn("is_loaded", F.lit(False)))
     concurrently(silver.spark, append, loads)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shoplore.functions.draws import uniform
 from shoplore.functions.strict_json import integer_field
 from shoplore.operators.keys import with_keys
-from shoplore.operators.ranking import with_position
-from shoplore.operators.top_items import one_row_per_item
+from shoplore.operators.top_items import ItemRanker, one_row_per_item
 from shoplore.plans.recommendations.model import LIST_LENGTH, FactorModel
 from shoplore.rules import SEED
 from shoplore.runtime import materialize
@@ -53,37 +52,23 @@ def cross_sell(model: FactorModel, audience: DataFrame, bought: DataFrame, k: in
     kept as one list of the model's item numbers, so it is never longer than the catalog.
     """
     owned = materialize(bought.join(model.products, "product_id").select("customer_unique_id", "item_int"))
-    buyers = model.products.select("item_int").join(owned.groupBy("item_int").count(), "item_int", "left")
-    bestsellers = with_position(
-        buyers.selectExpr("item_int", "double(zeroifnull(count)) AS score"), [F.desc("score"), "item_int"], "place"
-    )
+    purchases = owned.groupBy("customer_unique_id").agg(F.collect_list("item_int").alias("excluded"))
     persons = materialize(
-        audience.selectExpr("customer_unique_id", "true AS is_addressed")
+        audience.select("customer_unique_id")
         .dropna()
-        .unionByName(owned.join(bestsellers, "item_int"), allowMissingColumns=True)
-        .groupBy("customer_unique_id")
-        .agg(
-            F.expr("collect_list(item_int) AS excluded"),
-            F.expr("collect_list(place) AS places"),
-            F.expr("any(is_addressed) AS is_addressed"),
-        )
-        .where("is_addressed")
-        .drop("is_addressed")
+        .distinct()
+        .join(purchases, "customer_unique_id", "left")
         .join(model.persons.drop("user_int"), "customer_unique_id", "left")
+        .withColumn("basis", F.expr("if(features IS NULL, 'popular', 'model')"))
     )
+    # Popularity is a model too, with one factor: each product's number of buyers, which everybody values alike.
+    buyers = model.products.select("item_int").join(owned.groupBy("item_int").count(), "item_int", "left")
+    popularity = ItemRanker(buyers.selectExpr("item_int", "array(double(zeroifnull(count))) AS features"))
+    by_popularity = popularity.best(persons.where("basis = 'popular'").withColumn("features", F.lit([1.0])), k)
+    by_model = model.ranker.best(persons.where("basis = 'model'"), k)
 
-    ranked = model.ranker.best(persons.where("features IS NOT NULL").drop("places"), k)
-    by_model = one_row_per_item(ranked).withColumnRenamed("prediction", "score").withColumn("basis", F.lit("model"))
-    # Someone who owns n products finds k others among the first n + k best sellers.
-    free_places = f"slice(array_except(sequence(0L, size(places) + {k - 1}), places), 1, {k})"
-    by_popularity = (
-        persons.where("features IS NULL")
-        .selectExpr("customer_unique_id", f"posexplode({free_places}) AS (position, place)")
-        .join(bestsellers, "place")
-        .selectExpr("customer_unique_id", "position + 1 AS rec_rank", "item_int", "score", "'popular' AS basis")
-    )
-    lists = model.with_product_ids(by_model.unionByName(by_popularity))
-    return lists.select("customer_unique_id", "rec_rank", "product_id", "basis", "score")
+    lists = model.with_product_ids(one_row_per_item(by_model.unionByName(by_popularity)))
+    return lists.selectExpr("customer_unique_id", "rec_rank", "product_id", "basis", "prediction AS score")
 
 
 def shortlisted(

@@ -14,6 +14,8 @@ from shoplore.operators.series import along, fill_gaps
 
 # A log-likelihood ratio of this size is a drop of about three standard deviations.
 _ENOUGH_EVIDENCE = 4.5
+# Log-likelihoods this close to the best one form the usual 95% interval.
+_ABOUT_AS_LIKELY = 1.92
 
 
 def incomplete_tail(daily: DataFrame, *, baseline_days: int = 28, thin_share: float = 0.5) -> DataFrame:
@@ -21,8 +23,9 @@ def incomplete_tail(daily: DataFrame, *, baseline_days: int = 28, thin_share: fl
 
     There is a tail if the order rate drops by more than chance explains and no later week reaches `thin_share` of the
     rate in the `baseline_days` before; a slump that recovers is therefore no tail. `incomplete_from` is the likeliest
-    day of the change from the usual to the thin rate (Page, 1954). Without a tail it is null, like the figures that
-    describe one. `forecast_cutoff` is the Monday that ends the last complete week.
+    day of the change from the usual to the thin rate (Page, 1954). With few orders a quiet weekend can pass for its
+    start, so `surely_from` is the last day that fits about as well. Without a tail both are null, like the figures
+    that describe one. `forecast_cutoff` is the Monday of the first week that is surely incomplete.
     """
     days = fill_gaps(daily.select("sale_date", "order_count", "total_sales"), "sale_date", DAY)
     to_the_end = Window.orderBy(F.desc("sale_date"))
@@ -34,12 +37,18 @@ def incomplete_tail(daily: DataFrame, *, baseline_days: int = 28, thin_share: fl
         "usual_daily_orders",
         F.avg("order_count").over(to_the_end).alias("tail_daily_orders"),
     )
-    # A day with this many orders is as likely at the usual rate as at the thin one.
-    borderline = F.col("usual_daily_orders") * (1 - thin_share) / -math.log(thin_share)
-    shortfall = borderline * F.col("tail_days") - F.col("tail_orders")
-    likeliest = tails.agg(F.max_by(F.struct("*"), shortfall).alias("tail"), F.max("incomplete_from").alias("last"))
-    return likeliest.selectExpr(
-        "trunc(coalesce(tail.incomplete_from, last + 1), 'week') AS forecast_cutoff", "last AS last_sale_date", "tail.*"
+    # The log-likelihood ratio of the thin rate against the usual one, over all days from this one on.
+    missing_orders = (1 - thin_share) * F.col("usual_daily_orders") * F.col("tail_days")
+    fit = missing_orders + math.log(thin_share) * F.col("tail_orders")
+    return (
+        tails.withColumn("is_plausible", fit >= F.max(fit).over(Window.partitionBy()) - _ABOUT_AS_LIKELY)
+        .agg(
+            F.max_by(F.struct(tails.columns), fit).alias("tail"),
+            F.expr("max(incomplete_from) FILTER (WHERE is_plausible) AS surely_from"),
+            F.expr("max(incomplete_from) AS last_sale_date"),
+        )
+        .withColumn("forecast_cutoff", F.expr("trunc(coalesce(surely_from, last_sale_date + 1), 'week')"))
+        .select("forecast_cutoff", "tail.*", "surely_from", "last_sale_date")
     )
 
 

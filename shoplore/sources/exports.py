@@ -22,6 +22,7 @@ class Exports:
 
     def read(self, export: str) -> DataFrame:
         """An export in its declared schema, which reads times without a zone as UTC."""
+        files.require(self.spark, {export: self.path(export)})
         return self.spark.read.schema(EXPORT_SCHEMAS[export]).parquet(self.path(export))
 
     def sources(self, *sources: str) -> dict[str, DataFrame]:

@@ -76,9 +76,14 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`. It is removed when the block succeeds and kept for recovery when it fails."""
+def working_folder(spark: SparkSession, parent: str, *, keep_on_failure: bool = False) -> Iterator[str]:
+    """Make a new folder under `parent` for the length of a block. Only that folder is ever removed."""
     folder = f"{parent}/{uuid4().hex}"
-    yield folder
     system, location = _locate(spark, folder)
-    system.delete(location, True)
+    finished = False
+    try:
+        yield folder
+        finished = True
+    finally:
+        if finished or not keep_on_failure:
+            system.delete(location, True)

@@ -41,11 +41,16 @@ class Database:
 
     @cached_property
     def folder(self) -> str:
-        """The folder that holds the tables."""
-        if self.location:
-            return files.absolute(self.spark, self.location)
-        self.create()
-        return files.from_uri(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
+        """The folder that holds the tables. A name that the catalog knows for another folder is refused."""
+        wanted = self.location and files.absolute(self.spark, self.location)
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            if wanted:
+                return wanted
+            self.create()
+        known = files.from_uri(self.spark, self.spark.catalog.getDatabase(quoted(self.name)).locationUri)
+        if wanted and wanted != known:
+            raise ValueError(f"The database {self.name} lies at {known}; choose another name for {wanted}")
+        return known
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> "Table":
         """A table of this database, stored or not. Only writers need to state `partition_by`."""
@@ -83,8 +88,8 @@ class Table:
         return f"{self.database.folder}/{self.name}"
 
     def exists(self) -> bool:
-        """Whether the table is stored. One whose first write or overwrite was cut short is not."""
-        return files.exists(self.spark, f"{self.folder}/{_LAYOUT}")
+        """Whether the table is stored, by whomever. One whose first write or overwrite was cut short is not."""
+        return files.exists(self.spark, f"{self.folder}/{_LAYOUT}") or self.spark.catalog.tableExists(self.identifier)
 
     def read(self) -> DataFrame:
         """The rows stored now."""
@@ -136,13 +141,17 @@ class Table:
         """
         rows = self._conform(rows)
         change = {"columns": _as_ddl(rows.schema), "partitions": None if partitions is None else list(partitions)}
-        with files.working_folder(self.spark, self._staging_folder) as stage:
+        with files.working_folder(self.spark, self._staging_folder, keep_on_failure=True) as stage:
             rows.write.parquet(f"{stage}/rows")
             files.write_note(self.spark, f"{stage}/{_STAGED}", json.dumps(change))
             self._publish(stage, **change)
 
     def recover(self) -> None:
-        """Complete a `replace` that was cut short. A writer calls this before it reads the table."""
+        """Complete writes that were cut short. A job that starts calls this before it reads a table it changes."""
+        if self.partition_by and self.exists():
+            # A write may have stopped after its files arrived but before the catalog learned of their partitions.
+            self._attach()
+            self.spark.catalog.recoverPartitions(self.identifier)
         for stage in self._open_stages():
             self._publish(stage, **json.loads(files.read_note(self.spark, f"{stage}/{_STAGED}")))
 
@@ -193,12 +202,11 @@ class Table:
         return rows.selectExpr(*map(quoted, stored))
 
     def _attach(self) -> None:
-        if self.spark.catalog.tableExists(self.identifier):
-            return
         if not self.exists():
             raise files.MissingSourceError(f"Missing table: {self.identifier} ({self.folder})")
-        self.database.create()
-        self._register(**json.loads(files.read_note(self.spark, f"{self.folder}/{_LAYOUT}")))
+        if not self.spark.catalog.tableExists(self.identifier):
+            self.database.create()
+            self._register(**json.loads(files.read_note(self.spark, f"{self.folder}/{_LAYOUT}")))
 
     def _register(self, columns: str, partition_by: Sequence[str]) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""

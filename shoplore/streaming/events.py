@@ -28,6 +28,7 @@ _VISIT_MEMORY = {"event_count": F.sum, "last_cart_at": F.max, "last_checkout_at"
 def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grain = Grain.DAY) -> StreamingQuery:
     """Clean arriving events and append each once to a table partitioned by type and period."""
     table = database.table(EVENTS_TABLE, ["event_type", grain.column])
+    table.recover()
     events = clean_events(raw).select("*", grain.of("event_timestamp"))
     return runner.start(events, lambda batch, _: append_new(table, batch, ["event_id"]))
 
@@ -38,9 +39,10 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
     Distinct counts cannot be added to, so the hours that a batch touches are counted again from the stored events.
     """
     seen, hours = database.table(f"{HOURS_TABLE}_events", [grain.column]), database.table(HOURS_TABLE)
+    seen.recover()
+    hours.recover()
 
     def update(batch: DataFrame, _: int) -> None:
-        hours.recover()
         append_new(seen, batch, ["event_id"])
         touched = batch.select("hour_start").distinct()
         counts = (
@@ -70,9 +72,10 @@ def track_visits(
     """
     visits = database.table(VISITS_TABLE, [grain.column])
     seen = database.table(f"{VISITS_TABLE}_events", [grain.column])
+    visits.recover()
+    seen.recover()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        visits.recover()
         with set_aside(database.spark, not_yet_stored(seen, batch, ["event_id"])) as new_events:
             _absorb(visits, _as_visits(new_events, batch_id, grain), batch_id, gap, grain)
             seen.append(new_events.select("event_id", grain.column))

@@ -22,6 +22,7 @@ def answer_requests(
     The model is loaded once, at the start, so all answers of a run come from the same model even if its files change.
     """
     responses = database.table(RESPONSES_TABLE, [grain.column])
+    responses.recover()
     loaded = FactorModel(materialize(model.persons), materialize(model.products), model.rank)
 
     def respond(batch: DataFrame, _: int) -> None:

@@ -97,9 +97,10 @@ def track_weekly_sales(
     totals.
     """
     weeks, noted = database.table(WEEKS_TABLE), database.table(f"{WEEKS_TABLE}_orders", [grain.column])
+    weeks.recover()
+    noted.recover()
 
     def update(sold: DataFrame, _: int) -> None:
-        weeks.recover()
         noted.append(sold)
         history = noted.read_partitions(noted.partitions_of(sold))
         newest = latest_per_key(with_keys(history, sold, ["week_mark"]), ["order_id"], "line_count")

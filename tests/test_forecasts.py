@@ -113,7 +113,8 @@ def test_category_outlook_beats_the_mean_and_repeating_the_past(spark, request,
     for naive in (past.units.mean(), past.earlier):
         assert squared_error(past.units, past.predicted_units) < squared_error(past.units, naive)
     if shop == "large_shop":
-        assert squared_error(held_out.units, held_out.predicted_units) < squared_error(held_out.units, past.units.mean())
+        sold = held_out.units
+        assert squared_error(sold, held_out.predicted_units) < squared_error(sold, past.units.mean())
 
 
 def test_stock_covers_the_forecast_and_its_test_errors(spark):
@@ -135,6 +136,13 @@ def test_tail_starts_at_the_drop_and_the_cutoff_at_its_monday(spark):
     assert (tail.tail_days, tail.tail_orders, tail.tail_sales, tail.usual_daily_orders) == (6, 18, 180, 100)
 
 
+def test_week_is_given_up_for_a_thin_weekend_only_if_chance_cannot_explain_it(spark):
+    few, many = (tail_of(spark, [3 * scale] * 61 + [scale] * 2 + [0] * 13 + [1]) for scale in (1, 100))
+    assert few.incomplete_from == many.incomplete_from == many.surely_from == date(2018, 3, 3)
+    assert many.forecast_cutoff == date(2018, 2, 26)
+    assert few.forecast_cutoff == few.surely_from == date(2018, 3, 5)
+
+
 def test_stray_late_order_does_not_move_the_tail(spark):
     assert tail_of(spark, [100] * 59 + [10] * 5 + [0] * 900 + [1]).incomplete_from == date(2018, 3, 1)
 

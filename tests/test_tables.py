@@ -51,6 +51,14 @@ def test_other_columns_are_refused_unless_the_schema_may_be_replaced(database, f
     assert table.overwrite(narrower, replace_schema=True).columns == ["key", "amount"]
 
 
+def test_table_that_someone_else_made_is_read_and_not_overwritten_by_other_columns(spark, database, frame):
+    database.create()
+    spark.range(2).write.saveAsTable(f"{database.name}.things")
+    with pytest.raises(SchemaMismatchError):
+        database.table("things").overwrite(frame(ROWS))
+    assert_rows(database.read("things"), [(0,), (1,)])
+
+
 def test_catalog_that_has_forgotten_a_table_finds_it_in_its_folder(spark, database, frame):
     database.table("things", ["state"]).overwrite(frame(ROWS))
     spark.sql(f"DROP TABLE {database.name}.things")
@@ -59,6 +67,22 @@ def test_catalog_that_has_forgotten_a_table_finds_it_in_its_folder(spark, databa
         database.read("others")
 
 
+def test_database_name_cannot_stand_for_two_folders(spark, database, frame, tmp_path):
+    database.table("things").overwrite(frame(ROWS))
+    assert_rows(Database(spark, database.name, f"{database.location}/").read("things"), ROWS)
+    with pytest.raises(ValueError, match="another name"):
+        Database(spark, database.name, str(tmp_path / "elsewhere")).read("things")
+
+
+def test_recovery_finds_partitions_that_the_catalog_never_heard_of(database, frame):
+    table = database.table("things", ["state"])
+    table.overwrite(frame(ROWS[:1]))
+    frame(ROWS[1:3]).write.parquet(table.folder, mode="append", partitionBy="state")
+    table.recover()
+    append_new(table, frame(ROWS[:3]), ["key"])
+    assert_rows(table.read(), ROWS[:3])
+
+
 def test_merge_rewrites_only_touched_partitions_and_clears_emptied_ones(database, frame):
     table = database.table("things", ["state"])
     table.overwrite(frame(ROWS))
