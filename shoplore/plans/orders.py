@@ -50,13 +50,13 @@ def with_person(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def purchased_lines(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per line of a listed customer's order, with the person (or null), time and `copies` of the order."""
-    buyers = (
-        orders.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-        .groupBy("order_id", "customer_unique_id", F.col(PURCHASE_TIME).alias("purchased_at"))
-        .agg(F.count("*").alias("copies"))
-    )
-    return items.select("order_id", "product_id").join(buyers, "order_id")
+    """One row per line of a listed customer's order, with the person (or null), time and `copies` of the order.
+
+    Copies of an order are counted before any join. Each join has a unique key on one side and shuffles of its own on
+    both, which lets adaptive execution split a dominant customer or order.
+    """
+    buyers = distinct_orders(orders).join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return items.select("order_id", "product_id").join(buyers.drop("customer_id"), "order_id")
 
 
 def bought_products(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoplore.runtime import build_session
 from shoplore.sources.lakehouse import Lakehouse
 from tests.odd_shop import odd_exports, write_exports
+from tests.stopping import stoppable
 
 # Keeps small data spread over several partitions and joined by shuffle, as large data would be.
 _LIKE_A_CLUSTER = {
@@ -63,6 +65,14 @@ def cluster_like_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "insertInto"):
+            patch.setattr(DataFrameWriter, method, stoppable(getattr(DataFrameWriter, method)))
+        yield
+
+
 @pytest.fixture
 def lake(spark):
     return Lakehouse.scratch(spark)

@@ -1,10 +1,14 @@
-"""Running the queries of a parametrized test at the same time. On small tables each mostly waits for Spark."""
+"""Running the queries of several tests at the same time. On small tables each mostly waits for Spark."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from shoplore.queries import Query
+from shoplore.runtime import concurrently
 
 
 @contextmanager
@@ -20,3 +24,8 @@ def started(request: pytest.FixtureRequest, work: Callable[[str], object]) -> It
         yield {name: pool.submit(work, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def results_of(spark: SparkSession, *calls: tuple[Query, str]) -> dict[tuple[Query, str], DataFrame]:
+    """What some queries return, each on its folder of exports."""
+    return dict(zip(calls, concurrently(spark, lambda call: call[0](spark, call[1]), calls)))

@@ -1,42 +1,45 @@
-"""Stopping a job at its writes, as a lost cluster would."""
+"""Stopping a job at its writes, as a lost cluster would. The fixture `stoppable_writes` makes that possible."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+
+# For the name of each lakehouse or database that is to fail, the writes that it has left.
+_countdowns: dict[str, Iterator[int]] = {}
 
 
 class Stopped(Exception):
     """The made-up failure."""
 
 
-@contextmanager
-def stopping_after(table_writes: int) -> Iterator[None]:
-    """Fail as soon as so many writes have reached a table's folder, before anything takes note of the last."""
-    written = count(1)
+def stoppable(write: Callable) -> Callable:
+    """A method of `DataFrameWriter` that fails when its target's time is up."""
 
-    def stopping(write: Callable) -> Callable:
-        def write_and_stop(*arguments, **options):
-            write(*arguments, **options)
-            if next(written) == table_writes:
-                raise Stopped
+    def write_and_stop(writer, target, *arguments, **options):
+        write(writer, target, *arguments, **options)
+        if any(name in target and next(left) == 0 for name, left in _countdowns.copy().items()):
+            raise Stopped
 
-        return write_and_stop
+    return write_and_stop
 
-    with pytest.MonkeyPatch.context() as patch:
-        for name in ("save", "insertInto"):
-            patch.setattr(DataFrameWriter, name, stopping(getattr(DataFrameWriter, name)))
+
+@contextmanager
+def stopping_after(table_writes: int, name: str) -> Iterator[None]:
+    """Fail as soon as so many writes have reached the tables under `name`, before anything takes note of the last."""
+    _countdowns[name] = count(table_writes - 1, -1)
+    try:
         yield
+    finally:
+        del _countdowns[name]
 
 
-def run_with_stops(job: Callable[[], object]) -> int:
+def run_with_stops(job: Callable[[], object], name: str) -> int:
     """Stop `job` after its first write, then after its second, and so on until it ends. Returns the number of stops."""
     for stops in count():
         try:
-            with stopping_after(stops + 1):
+            with stopping_after(stops + 1, name):
                 job()
             return stops
         except Stopped:

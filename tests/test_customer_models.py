@@ -1,6 +1,7 @@
 """The churn, segment and future-spend models."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,14 +14,25 @@ from shoplore.plans.customers.segments import segment_customers
 from shoplore.plans.tracking.runs import RunLog
 from shoplore.runtime import materialize
 from tests.comparing import assert_rows, rows_of
+from tests.side_by_side import results_of
 
 CUSTOMERS = "customer_id string, recency_days int, frequency bigint, total_monetary double"
 
 
 @pytest.fixture(scope="module")
-def scores(spark, large_shop):
+def fitted(spark, odd_shop, small_shop, medium_shop, large_shop):
+    shops = [odd_shop, small_shop, medium_shop, large_shop]
+    return results_of(
+        spark,
+        *product([queries.churn_scores, queries.churn_predictions, queries.churn_model_report], [large_shop]),
+        *product([queries.customer_segments, queries.future_spend_model], shops),
+    )
+
+
+@pytest.fixture(scope="module")
+def scores(spark, fitted, large_shop):
     features = queries.customer_360(spark, large_shop).drop(churn.LABEL).withColumnRenamed("customer_id", "id")
-    scored = queries.churn_scores(spark, large_shop)
+    scored = fitted[queries.churn_scores, large_shop]
     return materialize(scored.join(features, scored.customer_id.eqNullSafe(features.id)))
 
 
@@ -36,17 +48,17 @@ def test_churn_model_ranks_held_out_customers_better_than_chance(scores):
     assert auc_of(held_out) > 0.6 and auc_of(scores.where("split = 'train'")) > 0.6
 
 
-def test_churn_job_stores_the_valuable_customers_that_the_same_model_flags(spark, large_shop, scores):
+def test_churn_job_stores_the_valuable_customers_that_the_same_model_flags(fitted, large_shop, scores):
     valuable = scores.where("total_monetary > 100")
     columns = ["customer_id", "total_monetary", "recency_days", "churn_probability"]
     flagged = valuable.where("prediction = 1").select(columns)
-    assert_rows(queries.churn_predictions(spark, large_shop), rows_of(flagged))
+    assert_rows(fitted[queries.churn_predictions, large_shop], rows_of(flagged))
     flagged_share = dict(valuable.groupBy(churn.LABEL).avg("prediction").collect())
     assert flagged_share[0] < 0.9 < flagged_share[1]
 
 
-def test_churn_report_describes_the_same_model(spark, large_shop, scores):
-    report, held_out = queries.churn_model_report(spark, large_shop), scores.where("split = 'test'")
+def test_churn_report_describes_the_same_model(fitted, large_shop, scores):
+    report, held_out = fitted[queries.churn_model_report, large_shop], scores.where("split = 'test'")
     importances = dict(report.select("feature", "importance").collect())
     assert set(importances) == set(churn.FEATURES) and sum(importances.values()) == pytest.approx(1)
     assert_rows(report.drop("feature", "importance").distinct(), [(scores.count(), held_out.count(), auc_of(held_out))])
@@ -78,8 +90,8 @@ def test_stratified_split_holds_out_a_fifth_of_each_label(spark, request, shop,
 
 
 @pytest.mark.parametrize("shop", ["odd_shop", "small_shop", "medium_shop", "large_shop"])
-def test_segments_are_tight_and_ordered_by_spend(spark, request, shop):
-    customers = queries.customer_segments(spark, request.getfixturevalue(shop)).toPandas()
+def test_segments_are_tight_and_ordered_by_spend(fitted, request, shop):
+    customers = fitted[queries.customer_segments, request.getfixturevalue(shop)].toPandas()
     spend = customers.total_monetary.clip(0)
     points = np.column_stack([customers.recency_days, np.log(customers.frequency), np.log1p(spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0, ddof=1)
@@ -99,8 +111,8 @@ def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, points):
 
 
 @pytest.mark.parametrize("shop", ["odd_shop", "small_shop", "medium_shop", "large_shop"])
-def test_future_spend_is_predicted_better_than_by_its_mean(spark, request, shop):
-    rows = queries.future_spend_model(spark, request.getfixturevalue(shop)).toPandas()
+def test_future_spend_is_predicted_better_than_by_its_mean(fitted, request, shop):
+    rows = fitted[queries.future_spend_model, request.getfixturevalue(shop)].toPandas()
     assert (rows.predicted_spend >= 0).all()
     assert ((rows.split == "test") == (rows.snapshot_date.astype(str) == "2018-04-01")).all()
     mean = rows[rows.split == "train"].future_spend.mean()

@@ -14,6 +14,7 @@ from shoplore.plans.tracking.runs import RunLog
 from shoplore.runtime import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.odd_shop import write_exports
+from tests.side_by_side import results_of
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +23,14 @@ def weeks(spark, large_shop):
 
 
 @pytest.fixture(scope="module")
-def stored_forecasts(spark, large_shop):
-    return queries.demand_forecasts(spark, large_shop)
+def fitted(spark, large_shop):
+    separate_fits = (queries.demand_forecasts, queries.forecast_quality, queries.revenue_actual_vs_forecast)
+    return results_of(spark, *[(query, large_shop) for query in separate_fits])
+
+
+@pytest.fixture(scope="module")
+def stored_forecasts(fitted, large_shop):
+    return fitted[queries.demand_forecasts, large_shop]
 
 
 def squared_error(actual, predicted):
@@ -52,7 +59,7 @@ def test_held_out_weeks_are_forecast_better_than_by_the_mean(weeks, stored_forec
     assert squared_error(forecast.total_sales, forecast.prediction) < squared_error(forecast.total_sales, mean)
 
 
-def test_quality_agrees_with_mllib_on_the_stored_forecasts(spark, large_shop, weeks, stored_forecasts):
+def test_quality_agrees_with_mllib_on_the_stored_forecasts(fitted, large_shop, weeks, stored_forecasts):
     past = weeks.where("week_start_date < '2018-06-01'").toPandas()
     mean_price = past.total_sales.sum() / past.total_orders.sum()
     compared = stored_forecasts.withColumn("baseline", F.col("total_orders") * mean_price)
@@ -61,11 +68,11 @@ def test_quality_agrees_with_mllib_on_the_stored_forecasts(spark, large_shop, we
         for column in ("prediction", "baseline")
         for metric in ("rmse", "r2")
     ]
-    assert_rows(queries.forecast_quality(spark, large_shop), [(len(past), compared.count(), *errors)])
+    assert_rows(fitted[queries.forecast_quality, large_shop], [(len(past), compared.count(), *errors)])
     assert errors[1] > 0
 
 
-def test_chart_sets_every_week_beside_its_stored_forecast(spark, large_shop, weeks, stored_forecasts):
+def test_chart_sets_every_week_beside_its_stored_forecast(fitted, large_shop, weeks, stored_forecasts):
     predictions = dict(stored_forecasts.select("week_start_date", "prediction").collect())
     expected = [
         (day, sales, True, predictions[day], predictions[day] - sales)
@@ -73,7 +80,7 @@ def test_chart_sets_every_week_beside_its_stored_forecast(spark, large_shop, wee
         else (day, sales, False, None, None)
         for day, sales in weeks.select("week_start_date", "total_sales").collect()
     ]
-    assert_rows(queries.revenue_actual_vs_forecast(spark, large_shop), expected)
+    assert_rows(fitted[queries.revenue_actual_vs_forecast, large_shop], expected)
 
 
 def test_no_training_weeks_give_no_forecasts(spark, tmp_path):

@@ -3,6 +3,7 @@
 import csv
 import random
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -61,7 +62,7 @@ def test_event_time_may_be_headed_timestamp_but_no_column_may_be_missing(spark,
 
 def test_cleaning_again_after_a_stop_gives_the_same_tables(spark, odd_shop):
     lake = queries.landed_lakehouse(spark, odd_shop, *[table.source for table in silver.CORE_TABLES])
-    with stopping_after(2), pytest.raises(Stopped):
+    with stopping_after(2, lake.name), pytest.raises(Stopped):
         silver.build_silver(lake.raw, lake.silver)
     silver.build_silver(lake.raw, lake.silver)
     assert_as_defined(silver.describe_silver(lake.silver), "bronze_to_silver", odd_shop)
@@ -118,10 +119,12 @@ def test_stops_and_repeated_loads_add_no_line_twice(spark, odd_shop, tmp_path, l
     folder = tmp_path / "drops"
     folder.mkdir()
     arrivals = read_export(odd_shop, "clickstream_drops")
-    for new_files in (arrivals[:15], arrivals[15:], []):
+    for new_files in (arrivals[:15], arrivals[15:]):
         for drop in new_files:
             Path(folder, drop["file_name"]).write_bytes((drop["csv_text"] or "").encode())
-        run_with_stops(lambda: drops.load_drops(drops.read_drop_folder(spark, str(folder)), lake.silver))
+        load = partial(drops.load_drops, drops.read_drop_folder(spark, str(folder)), lake.silver)
+        assert run_with_stops(load, lake.name) > 0
+    load()
     assert_rows(drops.loaded_lines(lake.silver), expected_lines(odd_shop, tmp_path))
 
     texts = {drop["file_name"]: re.split(r"\r?\n", drop["csv_text"] or "") for drop in arrivals}

@@ -8,85 +8,109 @@ from shoplore.functions.dates import Grain
 from shoplore.plans.engagement.interactions import purchase_scores
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.recommendations.queries import answer_score_requests, deployed_model
+from shoplore.sources.lakehouse import Lakehouse
 from shoplore.sources.schemas import EVENT_COLUMNS
 from shoplore.streaming import events, scoring, totals
 from shoplore.streaming.inputs import backfill, watch_folder
 from shoplore.streaming.runner import Runner
 from tests.comparing import assert_as_defined, assert_rows, rows_of
-from tests.odd_shop import read_export, write_export
+from tests.odd_shop import write_export
+from tests.side_by_side import started
 from tests.stopping import run_with_stops
 
 VISIT_COLUMNS = ["customer_unique_id", "visit_start", "visit_end", "event_count", "cart_left"]
 
 
-@pytest.fixture
-def shop(spark, odd_shop):
-    return Shop(spark, odd_shop)
+class Feed:
+    """Delivers a shop's exports to one stream in a lakehouse of its own."""
 
+    def __init__(self, shop):
+        self.shop, self.lake = shop, Lakehouse.scratch(shop.spark)
+        self.gold, self.runner = self.lake.gold, Runner(self.lake.checkpoint_folder("test"))
 
-@pytest.fixture
-def runner(lake):
-    return Runner(lake.checkpoint_folder("test"))
+    def deliver(self, start, *exports):
+        """Deliver in two portions. While the stream works on the second, it is stopped again and again."""
+        folders = {export: f"{self.lake.root}/inbox/{export}" for export in exports}
 
-
-@pytest.fixture
-def feed(spark, odd_shop, tmp_path):
-    """Deliver some exports in two portions. While it works on the second, the stream is stopped again and again."""
-
-    def deliver(start, *exports):
         def run():
-            start(*[watch_folder(spark, str(tmp_path / export), export) for export in exports]).awaitTermination()
+            start(*[watch_folder(self.shop.spark, folders[export], export) for export in exports]).awaitTermination()
 
-        for portion in range(2):
+        def arrive(half):
             for export in exports:
-                rows = read_export(odd_shop, export)[portion::2]
-                write_export(tmp_path / export / f"{portion}.parquet", export, rows)
-            if portion == 0:
-                run()
-        assert run_with_stops(run) > 0
+                rows = self.shop.read(export).where(f"_metadata.row_index % 2 = {half}")
+                rows.write.parquet(folders[export], mode="append")
+
+        arrive(0)
+        run()
+        arrive(1)
+        assert run_with_stops(run, self.lake.name) > 0
 
-    return deliver
+    def assert_as_defined(self, rows, definition):
+        assert_as_defined(rows, definition, self.shop.folder)
 
 
-def test_each_event_is_stored_once(feed, lake, runner, odd_shop):
-    feed(lambda raw: events.store_events(raw, lake.silver, runner, Grain.YEAR), "raw_clickstream")
-    assert_as_defined(lake.silver.read(events.EVENTS_TABLE).select(*EVENT_COLUMNS), "unique_events", odd_shop)
+def each_event_is_stored_once(feed):
+    feed.deliver(lambda raw: events.store_events(raw, feed.gold, feed.runner, Grain.YEAR), "raw_clickstream")
+    feed.assert_as_defined(feed.gold.read(events.EVENTS_TABLE).select(*EVENT_COLUMNS), "unique_events")
 
 
-def test_late_events_count_in_their_own_hour(feed, lake, runner, odd_shop):
-    feed(lambda raw: events.count_hours(raw, lake.gold, runner), "raw_clickstream")
-    assert_as_defined(lake.gold.read(events.HOURS_TABLE), "hourly_activity", odd_shop)
+def late_events_count_in_their_own_hour(feed):
+    feed.deliver(lambda raw: events.count_hours(raw, feed.gold, feed.runner), "raw_clickstream")
+    feed.assert_as_defined(feed.gold.read(events.HOURS_TABLE), "hourly_activity")
 
 
-def test_visits_do_not_depend_on_batches(feed, lake, runner, odd_shop):
-    feed(lambda raw: events.track_visits(raw, lake.gold, runner), "raw_clickstream")
-    assert_as_defined(lake.gold.read(events.VISITS_TABLE).select(VISIT_COLUMNS), "visits", odd_shop)
+def visits_do_not_depend_on_batches(feed):
+    feed.deliver(lambda raw: events.track_visits(raw, feed.gold, feed.runner), "raw_clickstream")
+    feed.assert_as_defined(feed.gold.read(events.VISITS_TABLE).select(VISIT_COLUMNS), "visits")
 
 
-def test_purchases_and_events_enter_the_matrix_once(feed, lake, runner, shop):
-    matrix, purchases = totals.live_matrix(lake.gold), purchase_scores(shop.orders, shop.items, shop.customers)
-    feed(lambda raw: totals.track_interactions(raw, purchases, matrix, runner), "raw_clickstream")
-    assert_as_defined(matrix.read(), "interaction_matrix", shop.folder)
+def purchases_and_events_enter_the_matrix_once(feed):
+    matrix = totals.live_matrix(feed.gold)
+    purchases = purchase_scores(feed.shop.orders, feed.shop.items, feed.shop.customers)
+    feed.deliver(lambda raw: totals.track_interactions(raw, purchases, matrix, feed.runner), "raw_clickstream")
+    feed.assert_as_defined(matrix.read(), "interaction_matrix")
     matrix.settle()
-    assert_as_defined(matrix.table.read(), "interaction_matrix", shop.folder)
+    feed.assert_as_defined(matrix.table.read(), "interaction_matrix")
+
+
+def order_whose_lines_come_apart_counts_once(feed):
+    values, standing = totals.live_customer_value(feed.gold), (feed.shop.orders, feed.shop.customers)
+    feed.deliver(lambda raw: totals.track_customer_value(raw, *standing, values, feed.runner), "raw_order_items")
+    feed.assert_as_defined(values.read(), "customer_lifetime_value")
+
+
+def lines_may_come_before_or_after_their_order(feed):
+    feed.deliver(lambda *raw: totals.track_weekly_sales(*raw, feed.gold, feed.runner), "raw_orders", "raw_order_items")
+    feed.assert_as_defined(feed.gold.read(totals.WEEKS_TABLE), "weekly_sales")
+
+
+def retried_requests_are_answered_once(feed):
+    model = deployed_model(feed.shop)
+    feed.deliver(lambda requests: scoring.answer_requests(requests, model, feed.gold, feed.runner), "score_requests")
+    expected = answer_score_requests(feed.shop.spark, feed.shop.folder)
+    assert_rows(feed.gold.read(scoring.RESPONSES_TABLE).select(expected.columns), rows_of(expected))
 
 
-def test_order_whose_lines_come_apart_counts_once(feed, lake, runner, shop):
-    values = totals.live_customer_value(lake.gold)
-    feed(lambda raw: totals.track_customer_value(raw, shop.orders, shop.customers, values, runner), "raw_order_items")
-    assert_as_defined(values.read(), "customer_lifetime_value", shop.folder)
+SCENARIOS = {
+    "events": each_event_is_stored_once,
+    "hours": late_events_count_in_their_own_hour,
+    "visits": visits_do_not_depend_on_batches,
+    "interactions": purchases_and_events_enter_the_matrix_once,
+    "customer-value": order_whose_lines_come_apart_counts_once,
+    "weekly-sales": lines_may_come_before_or_after_their_order,
+    "responses": retried_requests_are_answered_once,
+}
 
 
-def test_lines_may_come_before_or_after_their_order(feed, lake, runner, odd_shop):
-    feed(lambda *raw: totals.track_weekly_sales(*raw, lake.gold, runner), "raw_orders", "raw_order_items")
-    assert_as_defined(lake.gold.read(totals.WEEKS_TABLE), "weekly_sales", odd_shop)
+@pytest.fixture(scope="module")
+def scenarios(request, spark, odd_shop):
+    with started(request, lambda name: SCENARIOS[name](Feed(Shop(spark, odd_shop)))) as futures:
+        yield futures
 
 
-def test_retried_requests_are_answered_once(feed, lake, runner, shop):
-    model = deployed_model(shop)
-    feed(lambda requests: scoring.answer_requests(requests, model, lake.gold, runner), "score_requests")
-    expected = answer_score_requests(shop.spark, shop.folder)
-    assert_rows(lake.gold.read(scoring.RESPONSES_TABLE).select(expected.columns), rows_of(expected))
+@pytest.mark.parametrize("name", SCENARIOS)
+def test_stream_ends_with_the_batch_result_despite_stops(scenarios, name):
+    scenarios[name].result()
 
 
 def test_late_event_unites_two_visits_of_a_running_stream_across_midnight(spark, tmp_path, lake):
@@ -115,8 +139,8 @@ def test_late_event_unites_two_visits_of_a_running_stream_across_midnight(spark,
         stream.stop()
 
 
-def test_backfill_delivers_every_row_in_several_batches(shop, runner, tmp_path):
-    sizes = []
+def test_backfill_delivers_every_row_in_several_batches(spark, odd_shop, lake, tmp_path):
+    shop, runner, sizes = Shop(spark, odd_shop), Runner(lake.checkpoint_folder("test")), []
     stream = backfill(shop, "raw_clickstream", str(tmp_path / "inbox"), batches=4)
     runner.start(stream, lambda batch, _: sizes.append(batch.count())).awaitTermination()
     assert len(sizes) == 4 and sum(sizes) == shop.read("raw_clickstream").count()

@@ -1,10 +1,12 @@
 """Stored tables: replacing, merging, and coming back after a stop."""
 
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from shoplore.runtime import literal_rows
 from shoplore.sources.files import MissingSourceError
 from shoplore.sources.tables import Database, SchemaMismatchError
 from shoplore.sources.upserts import KeyedTable, append_new, merge
@@ -16,12 +18,17 @@ ROWS = [("a", 1, "new"), ("b", 2, "007"), ("c", 3, None), (None, 4, "a/b=c%20")]
 
 @pytest.fixture
 def database(spark, tmp_path):
-    return Database(spark, f"test_{uuid4().hex}", str(tmp_path / "a folder"))
+    name = f"test_{uuid4().hex}"
+    return Database(spark, name, str(tmp_path / f"folder of {name}"))
 
 
 @pytest.fixture
 def frame(spark):
-    return lambda rows: spark.createDataFrame(rows, "key string, amount int, state string").coalesce(2)
+    def of(rows):
+        named = [{"key": key, "amount": amount, "state": state} for key, amount, state in rows]
+        return literal_rows(spark, named, "key string, amount int, state string")
+
+    return of
 
 
 def data_files(folder):
@@ -99,7 +106,7 @@ def test_merge_that_was_cut_short_is_completed(database, frame, partition_by):
     table = database.table("things", partition_by)
     table.overwrite(frame(ROWS))
     moved = [("a", 10, "done")]
-    with stopping_after(1), pytest.raises(Stopped):
+    with stopping_after(1, database.name), pytest.raises(Stopped):
         merge(table, frame(moved), frame(ROWS[:1] + moved).select("key", "state"))
     table.recover()
     assert_rows(table.read(), ROWS[1:] + moved)
@@ -112,7 +119,7 @@ def test_merge_that_was_cut_short_is_completed(database, frame, partition_by):
 def test_merge_that_was_cut_short_does_not_undo_a_later_rebuild(database, frame):
     table = database.table("things")
     table.overwrite(frame(ROWS))
-    with stopping_after(1), pytest.raises(Stopped):
+    with stopping_after(1, database.name), pytest.raises(Stopped):
         table.replace(table.read().where("amount > 2"))
     table.overwrite(frame(ROWS[:1]))
     table.recover()
@@ -130,7 +137,7 @@ def test_each_key_is_appended_once(database, frame, partition_by):
 def test_keyed_table_is_current_before_and_after_its_changes_settle(database, frame):
     keyed, current = KeyedTable(database.table("things"), ("key",), settle_every=2), {}
     for batch_id, rows in enumerate([ROWS, [("a", 10, None)], [(None, 40, "x"), ("d", 5, "x")], [("d", 50, "y")]]):
-        run_with_stops(lambda: keyed.upsert(frame(rows), batch_id))
+        assert run_with_stops(partial(keyed.upsert, frame(rows), batch_id), database.name) > 0
         current |= {row[0]: row for row in rows}
         assert_rows(keyed.read(), current.values())
     assert_rows(keyed.table.read(), current.values())

@@ -14,7 +14,7 @@ def test_update_job_survives_overtaken_replayed_and_interrupted_batches(spark, o
         updates.apply_updates(shop.order_updates.where(which), shop.orders, shop.items, book, lake.gold)
 
     apply("update_id >= 50")
-    assert run_with_stops(lambda: apply("update_id < 60")) >= 3
+    assert run_with_stops(lambda: apply("update_id < 60"), lake.name) >= 3
 
     assert_as_defined(book.read(), "order_updates_merge", odd_shop)
     assert_as_defined(lake.gold.read(updates.CUSTOMERS_TABLE), "customer_360_incremental", odd_shop)
