@@ -1,55 +1,21 @@
 """Vectors for persons who arrived after a model was trained."""
 
-from collections.abc import Iterator
-from itertools import combinations_with_replacement
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplore.functions.vectors import component
-from shoplore.operators.kernels import solve_nonnegative
+from shoplore.operators.least_squares import best_vectors
 from shoplore.plans.engagement.interactions import liked
 from shoplore.plans.recommendations.model import FactorModel
 from shoplore.plans.recommendations.training import Settings
 
-_RESULT = "customer_unique_id string, liked_products bigint, features array<double>, loss double"
-
 
 def fold_in(model: FactorModel, matrix: DataFrame, *, regularization: float = Settings.regularization) -> DataFrame:
     """The best non-negative vector, and its loss, for each person without one who likes a product of the model.
 
-    This is the person half of one training step, with the products held still. The loss is the sum of
-    (1 + strength) * (1 - prediction)^2 over liked products and prediction^2 over all others, plus `regularization`
-    times the number of liked products times the vector's squared length.
-
-    All products enter through one small matrix that every person shares. Liked products enter through sums, which
-    Spark adds up before the shuffle, so the busiest person costs the solver no more than any other.
+    This is the person half of one training step, with the products held still.
     """
-    values = [component("features", position) for position in range(model.rank)]
-    products = [f"{one} * {other}" for one, other in combinations_with_replacement(values, 2)]
-
-    def sums(terms: list[str], weight: str) -> str:
-        return f"array({', '.join(f'zeroifnull(sum({weight} * {term}))' for term in terms)})"
-
-    all_products = np.array(model.products.selectExpr(sums(products, "1")).first()[0])
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (solve_nonnegative(batch, all_products) for batch in batches if batch.num_rows)
-
-    return (
-        liked(matrix)
-        .where("customer_unique_id IS NOT NULL")
-        .join(model.persons, "customer_unique_id", "left_anti")
-        .join(model.products, "product_id")
-        .groupBy("customer_unique_id")
-        .agg(
-            F.expr("count(*) AS liked_products"),
-            F.expr(f"{sums(products, 'interaction_strength')} AS quadratic"),
-            F.expr(f"{sums(values, '(1 + interaction_strength)')} AS linear"),
-            F.expr("double(sum(1 + interaction_strength)) AS constant"),
-            (F.count("*") * regularization).alias("ridge"),
-        )
-        .mapInArrow(solve, _RESULT)
+    person = "customer_unique_id"
+    newcomers = liked(matrix).dropna(subset=person).join(model.persons, person, "left_anti")
+    vectors = best_vectors(
+        newcomers, person, model.products, "product_id", rank=model.rank, regularization=regularization
     )
+    return vectors.withColumnRenamed("liked", "liked_products")

@@ -40,6 +40,20 @@ def vectors_of(rows, id_column):
     return {name: row for row, name in enumerate(frame[id_column])}, np.stack(frame.features).astype(float)
 
 
+def share_of_loss_left(person_side, product_side, split):
+    """The implicit loss on the training pairs, as a share of that of all-zero vectors."""
+    (person_rows, persons), (product_rows, products) = person_side, product_side
+    trained = split.where("split = 'train'").toPandas()
+    assert set(person_rows) == set(trained.customer_unique_id) and set(product_rows) == set(trained.product_id)
+    assert persons.shape[1] == products.shape[1] == 10 and persons.min() >= 0 and products.min() >= 0
+
+    likes = trained[trained.interaction_strength > 0]
+    scores = (persons[likes.customer_unique_id.map(person_rows)] * products[likes.product_id.map(product_rows)]).sum(1)
+    confidence = 1 + likes.interaction_strength
+    loss = ((persons.T @ persons) * (products.T @ products)).sum() + (confidence * (1 - scores) ** 2 - scores**2).sum()
+    return loss / confidence.sum()
+
+
 def test_split_keeps_all_complete_pairs(spark, odd_shop):
     assert_as_defined(queries.interaction_split(spark, odd_shop).drop("split"), "complete_pairs", odd_shop)
 
@@ -93,15 +107,21 @@ def test_run_records_parameters_counts_and_error(job, pairs):
 def test_factors_lower_the_implicit_loss(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     factors = queries.recommender_factors(spark, data_dir)
-    person_rows, persons = vectors_of(factors.where("side = 'person'"), "entity_id")
-    product_rows, products = vectors_of(factors.where("side = 'product'"), "entity_id")
-    assert persons.shape[1] == products.shape[1] == 10 and persons.min() >= 0 and products.min() >= 0
-
-    likes = queries.interaction_split(spark, data_dir).where("split = 'train' AND interaction_strength > 0").toPandas()
-    scores = (persons[likes.customer_unique_id.map(person_rows)] * products[likes.product_id.map(product_rows)]).sum(1)
-    confidence = 1 + likes.interaction_strength
-    loss = ((persons.T @ persons) * (products.T @ products)).sum() + (confidence * (1 - scores) ** 2 - scores**2).sum()
-    assert loss < 0.85 * confidence.sum()
+    sides = [vectors_of(factors.where(factors.side == side), "entity_id") for side in ("person", "product")]
+    assert share_of_loss_left(*sides, queries.interaction_split(spark, data_dir)) < 0.85
+
+
+def test_fit_that_spreads_busy_keys_is_as_good_as_that_of_mllib(spark, medium_shop, monkeypatch):
+    split = materialize(queries.interaction_split(spark, medium_shop))
+    in_blocks = training.Trainer(split, max_pairs_per_key=5000).fit()
+    monkeypatch.delattr(training, "ALS")
+    by_joins = training.Trainer(split, max_pairs_per_key=50).fit()
+    usual, spread = (
+        share_of_loss_left(vectors_of(model.persons, PAIR[0]), vectors_of(model.products, PAIR[1]), split)
+        for model in (in_blocks, by_joins)
+    )
+    assert by_joins.persons.dtypes == in_blocks.persons.dtypes
+    assert spread == pytest.approx(usual, rel=0.02)
 
 
 def test_held_out_pairs_do_not_influence_the_fit(spark, odd_shop):
