@@ -22,8 +22,7 @@ from shoplore.sources.exports import Exports
 from shoplore.sources.files import MissingSourceError
 from shoplore.sources.lakehouse import Lakehouse
 from shoplore.sources.raw_zone import RawZone
-from shoplore.sources.schemas import SOURCE_COLUMNS
-from shoplore.sources.tables import SchemaMismatchError
+from shoplore.sources.schemas import SOURCE_COLUMNS, SchemaMismatchError
 from shoplore.streaming.live import STREAMS, LiveShop
 
 Command = Callable[[argparse.Namespace], None]
@@ -47,8 +46,8 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of exports."""
-    result = all_queries()[options.name](_session(options), options.exports)
+    """Run a ready-made query on a folder of exports or on a lakehouse's silver tables."""
+    result = all_queries()[options.name](_session(options), options.folder)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -63,17 +62,25 @@ def _land(options: argparse.Namespace) -> None:
 
 def _augment(options: argparse.Namespace) -> None:
     """Replace the raw zone's clickstream by one made up from its orders."""
-    raw = _lake(options).raw
+    raw = _raw_zone(_lake(options), options)
     land_made_up_clickstream(raw, raw, Traffic(min_events=options.min_events, sampled_orders=options.sampled_orders))
 
 
+def _clean(options: argparse.Namespace) -> None:
+    """Rebuild silver tables from the raw zone."""
+    lake = _lake(options)
+    tables = [table for table in silver.ALL_TABLES if table.name in options.tables]
+    silver.build_silver(_raw_zone(lake, options), lake.silver, tables)
+    silver.describe_silver(lake.silver, tables).orderBy("table_name", "partition_value").show(100, truncate=False)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild tables and models from the raw zone. The same id again resumes."""
     lake = _lake(options)
     refresh = FullRefresh(
         lake,
         options.id,
-        raw=RawZone(lake.spark, options.raw or lake.raw.base_path, dict(options.source), tuple(options.single_line)),
+        raw=_raw_zone(lake, options),
         churn_days=options.churn_days,
         valuable_spend=options.valuable_spend,
         sales_cutoff=options.sales_cutoff,
@@ -125,6 +132,10 @@ def _lake(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(_session(options), options.lake, options.lake_name)
 
 
+def _raw_zone(lake: Lakehouse, options: argparse.Namespace) -> RawZone:
+    return RawZone(lake.spark, options.raw or lake.raw.base_path, dict(options.source), tuple(options.single_line))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -139,12 +150,16 @@ def _parser() -> argparse.ArgumentParser:
         "exports": {"help": "folder of Parquet exports"},
         "--conf": {**repeatable, "metavar": "NAME=VALUE", "help": "a Spark setting"},
         "--lake-name": {"default": Lakehouse.name, "help": "prefix of the lakehouse's databases"},
+        "--raw": {"help": "folder of the CSV sources, if not the lakehouse's own"},
+        "--source": {**repeatable, "metavar": "SOURCE=PATH", "help": "where a source lies in that folder"},
+        "--single-line": {"nargs": "+", "default": [], "metavar": "SOURCE", "help": "no value of these spans lines"},
         "--model-name": {"default": training.MODEL_NAME, "help": "the recommender's name in the registry"},
         "--churn-days": {"type": int, "default": rules.CHURN_DAYS, "help": "days of absence that mean churn"},
         "--sales-cutoff": {"type": date.fromisoformat, "default": rules.SALES_CUTOFF, "help": "first day left out"},
         "--holdout-start": {"type": date.fromisoformat, "default": rules.HOLDOUT_START, "help": "first test day"},
     }
     in_lake, dates = ("lake", "--lake-name", "--conf"), ("--sales-cutoff", "--holdout-start")
+    from_csv = (*in_lake, "--raw", "--source", "--single-line")
 
     def command(name: str, run: Command, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -157,23 +172,23 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--conf")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `list` shows")
-    query.add_argument("exports", **shared["exports"])
+    query.add_argument("folder", help="folder of Parquet exports, or root of a lakehouse")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show when there is no output folder")
 
     land = command("land", _land, *in_lake, "exports")
     land.add_argument("--sources", nargs="+", choices=SOURCE_COLUMNS, default=list(SOURCE_COLUMNS))
 
-    augment = command("augment", _augment, *in_lake)
+    augment = command("augment", _augment, *from_csv)
     augment.add_argument("--min-events", type=int, default=Traffic.min_events)
     augment.add_argument("--sampled-orders", type=int, help="orders that get a session, by default all")
 
-    refresh = command("refresh", _refresh, *in_lake, "--model-name", "--churn-days", *dates)
+    tables = [table.name for table in silver.ALL_TABLES]
+    command("clean", _clean, *from_csv).add_argument("--tables", nargs="+", choices=tables, default=tables)
+
+    refresh = command("refresh", _refresh, *from_csv, "--model-name", "--churn-days", *dates)
     refresh.add_argument("id", help="a name for this refresh, such as the date")
     refresh.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, metavar="STAGE", help="%(choices)s")
-    refresh.add_argument("--raw", help="folder of the CSV sources, if not the lakehouse's own")
-    refresh.add_argument("--source", **repeatable, metavar="SOURCE=PATH", help="where a source lies in that folder")
-    refresh.add_argument("--single-line", nargs="+", default=[], metavar="SOURCE", help="no value spans lines")
     refresh.add_argument("--valuable-spend", type=float, default=rules.VALUABLE_SPEND)
 
     command("dashboards", _dashboards, *in_lake, *dates)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# This many ids take about 100 MB in each executor.
-MAX_BROADCAST_KEYS = 1_000_000
+# This many ids take about 25 MB in each executor.
+MAX_BROADCAST_KEYS = 250_000
 
 
 def _match(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,20 +1,26 @@
-"""Silver rows straight from a folder of exports, for analyses that need no stored tables."""
+"""A shop's silver rows, wherever they come from."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from shoplore.plans.ingest import cleaning
+from shoplore.plans.ingest import cleaning, silver
 from shoplore.sources.exports import Exports
+from shoplore.sources.lakehouse import Lakehouse
+from shoplore.sources.schemas import SOURCE_COLUMNS, SOURCE_EXPORTS
 
 
 class Shop(Exports):
-    """A shop's exports, cleaned as they are read."""
+    """A folder of exports, cleaned as they are read.
+
+    If the folder is the root of a lakehouse, its stored silver tables are read instead. That spares every analysis
+    the parsing and lets its filters skip files, so it is the way to run several of them on a large shop.
+    """
 
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order, and more where the export repeats it."""
-        return cleaning.clean_orders(self.read("raw_orders"))
+        return self._silver(silver.ORDERS)
 
     @cached_property
     def order_updates(self) -> DataFrame:
@@ -24,19 +30,28 @@ class Shop(Exports):
     @cached_property
     def items(self) -> DataFrame:
         """One line per unit bought."""
-        return cleaning.clean_items(self.read("raw_order_items"))
+        return self._silver(silver.ORDER_ITEMS)
 
     @cached_property
     def customers(self) -> DataFrame:
         """The person (`customer_unique_id`) behind each order-side `customer_id`."""
-        return cleaning.clean_customers(self.read("raw_customers"))
+        return self._silver(silver.CUSTOMERS)
 
     @cached_property
     def products(self) -> DataFrame:
         """The listed products."""
-        return cleaning.clean_products(self.read("raw_products"))
+        return self._silver(silver.PRODUCTS)
 
     @cached_property
     def events(self) -> DataFrame:
         """The usable site events."""
-        return cleaning.clean_events(self.read("raw_clickstream"))
+        return self._silver(silver.CLICKSTREAM)
+
+    @cached_property
+    def _lake(self) -> Lakehouse | None:
+        return Lakehouse.found_at(self.spark, self.folder)
+
+    def _silver(self, table: silver.SilverTable) -> DataFrame:
+        if self._lake is not None:
+            return self._lake.silver.read(table.name).select(*SOURCE_COLUMNS[table.source])
+        return table.clean(self.read(SOURCE_EXPORTS[table.source]))

@@ -33,6 +33,7 @@ PRODUCTS = SilverTable("products", "products", cleaning.clean_products, "product
 
 # The tables that the features and models are built from.
 CORE_TABLES = (ORDERS, ORDER_ITEMS, CUSTOMERS, CLICKSTREAM)
+ALL_TABLES = (*CORE_TABLES, PRODUCTS)
 
 
 def build_silver(

@@ -66,7 +66,7 @@ class FullRefresh:
             if stage in stages and stage not in finished:
                 _log.info("Refresh %s starts %s", self.refresh_id, stage)
                 self._note_finished(stage, call_number, job())
-        return self._progress().select("table_name", "stage", "call_number", "row_count")
+        return self._progress().orderBy("finished_at").select("table_name", "stage", "call_number", "row_count")
 
     def _clean(self) -> list[Table]:
         build_silver(self.raw or self.lake.raw, self.lake.silver)

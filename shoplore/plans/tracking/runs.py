@@ -71,7 +71,7 @@ class RunLog:
 
     def add(self, runs: DataFrame) -> None:
         """Append the runs whose id is new. Stored runs never change."""
-        append_new(self.table, runs, ["run_id"])
+        append_new(self.table, runs, "run_id")
 
     def record(self, *runs: Run) -> None:
         """Append runs that have just finished."""

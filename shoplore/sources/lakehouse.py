@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from shoplore.runtime import shared_folder
+from shoplore.sources import files
 from shoplore.sources.raw_zone import RawZone
 from shoplore.sources.tables import Database
 
@@ -22,9 +23,14 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """A new, empty lakehouse in the cluster's shared folder, which disturbs no other run."""
-        name = f"shop_{uuid4().hex[:12]}"
+        name = _new_name()
         return cls(spark, f"{shared_folder(spark)}/{name}", name)
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, folder: str) -> "Lakehouse | None":
+        """The lakehouse whose root is `folder`, if it has silver tables, under a name that is this reader's own."""
+        return cls(spark, folder, _new_name()) if files.exists(spark, f"{folder}/silver") else None
+
     @property
     def raw(self) -> RawZone:
         """The sources as CSV."""
@@ -56,3 +62,7 @@ class Lakehouse:
 
     def _database(self, layer: str) -> Database:
         return Database(self.spark, f"{self.name}_{layer}", f"{self.root}/{layer}")
+
+
+def _new_name() -> str:
+    return f"shop_{uuid4().hex[:12]}"

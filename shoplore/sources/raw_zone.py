@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplore.runtime import concurrently
 from shoplore.sources import files
-from shoplore.sources.schemas import SOURCE_COLUMNS, text_schema
+from shoplore.sources.schemas import SOURCE_COLUMNS, SchemaMismatchError, text_schema
 
 # RFC 4180 quoting, with white space left alone, so that any text survives writing and reading.
 _DIALECT = {
@@ -25,6 +26,9 @@ _ROWS_PER_FILE = 500_000
 # Other header names under which a declared column may arrive.
 _ALSO_KNOWN_AS = {"event_timestamp": "timestamp"}
 
+# Declared columns that no job depends on. A source may go without them, and they are then null.
+_OPTIONAL = ("customer_zip_code_prefix", "product_weight_g", "product_description")
+
 
 @dataclass(frozen=True)
 class RawZone:
@@ -65,14 +69,13 @@ class RawZone:
         """
         reader = self.spark.read.options(**_DIALECT, multiLine=source not in self.single_line, enforceSchema=False)
         header = reader.csv(self.path(source)).columns
-        names = self._column_names(source, header)
         schema = None if infer_types else text_schema(header)
-        return reader.csv(self.path(source), schema=schema, inferSchema=infer_types).toDF(*names)
-
-    def _column_names(self, source: str, header: list[str]) -> list[str]:
-        absent = [name for name in SOURCE_COLUMNS[source] if name not in header]
-        missing = [name for name in absent if _ALSO_KNOWN_AS.get(name) not in header]
-        if missing:
-            raise ValueError(f"The header of {self.path(source)} lacks {', '.join(missing)}")
-        renamed = {_ALSO_KNOWN_AS[name]: name for name in absent}
-        return [renamed.get(name, name) for name in header]
+        return self._as_declared(source, reader.csv(self.path(source), schema=schema, inferSchema=infer_types))
+
+    def _as_declared(self, source: str, rows: DataFrame) -> DataFrame:
+        absent = [name for name in SOURCE_COLUMNS[source] if name not in rows.columns]
+        renamed = {_ALSO_KNOWN_AS[name]: name for name in absent if _ALSO_KNOWN_AS.get(name) in rows.columns}
+        blank = {name: F.lit(None).cast("string") for name in absent if name in _OPTIONAL}
+        if missing := [name for name in absent if name not in (*renamed.values(), *blank)]:
+            raise SchemaMismatchError(f"The header of {self.path(source)} lacks {', '.join(missing)}")
+        return rows.withColumnsRenamed(renamed).withColumns(blank)

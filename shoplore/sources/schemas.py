@@ -45,6 +45,10 @@ SOURCE_EXPORTS = {
 }
 
 
+class SchemaMismatchError(ValueError):
+    """Rows do not have the columns of the source or table that they are meant for."""
+
+
 def text_schema(columns: Iterable[str]) -> str:
     """A schema in which all `columns` are strings."""
     return ", ".join(f"{quoted(name)} string" for name in columns)

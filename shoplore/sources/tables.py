@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shoplore.functions.parsing import quoted
 from shoplore.sources import files
+from shoplore.sources.schemas import SchemaMismatchError
 
 # Notes beside the data: a table's columns, a change whose rows are complete, and one that needs no more attention.
 _LAYOUT = "_layout.json"
@@ -18,10 +19,6 @@ _STAGED = "_staged.json"
 _CLOSED = "_closed"
 
 
-class SchemaMismatchError(ValueError):
-    """Rows do not have the columns of the table that they are meant for."""
-
-
 @dataclass(frozen=True)
 class Database:
     """A catalog database. Without a `location`, its tables lie where the catalog puts the database."""
@@ -60,6 +57,12 @@ class Database:
         """The rows of a stored table."""
         return self.table(name).read()
 
+    def create_view(self, name: str, query: str, tables: Sequence["Table"]) -> None:
+        """Create or replace a view of some stored `tables` as they are now."""
+        for table in tables:
+            table.read()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name).identifier} AS {query}")
+
 
 @dataclass(frozen=True)
 class Table:

@@ -1,31 +1,30 @@
 """Changing stored tables by key. Every operation here may be repeated after a stop without harm."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.operators.keys import latest_per_key, without_keys
+from shoplore.operators.keys import narrowed, without_keys
 from shoplore.sources import files
-from shoplore.sources.tables import Table
+from shoplore.sources.tables import Database, Table
 
 
-def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key of `rows` that the table lacks.
+def not_yet_stored(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """One row for each `key` of `rows` that the table lacks.
 
     Rows with equal keys must belong in the same partition, as copies do: only those partitions are searched.
     """
-    unique = rows.dropDuplicates(list(keys))
+    unique = rows.dropDuplicates([key])
     if not table.exists():
         return unique
     stored = table.read_partitions(table.partitions_of(rows)) if table.partition_by else table.read()
-    return unique.join(stored, list(keys), "left_anti")
+    return unique.join(narrowed(stored, rows, key), key, "left_anti")
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+def append_new(table: Table, rows: DataFrame, key: str) -> None:
     """Append the rows whose (non-null) key is not stored yet, each once."""
-    table.append(not_yet_stored(table, rows, keys))
+    table.append(not_yet_stored(table, rows, key))
 
 
 def merge(table: Table, rows: DataFrame, touched: DataFrame) -> None:
@@ -45,46 +44,64 @@ def merge(table: Table, rows: DataFrame, touched: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that is upserted often, with keys that no partitioning keeps together.
+    """A table that is upserted often, with keys that no partitioning keeps together. The keys are its first columns.
 
-    Every merge would rewrite such a table whole. So an upsert appends its rows to a companion table of changes, which
-    `read` lays over the settled rows. Every `settle_every` batches the changes are merged in if they have reached
-    `settle_share` of the table's size, which keeps the bytes written proportional to the changes.
+    Every merge would rewrite such a table whole. So an upsert appends its rows to a table of changes, and `name` is a
+    view that lays them over the settled rows. Every `settle_every` batches the changes are merged in if they have
+    reached `settle_share` of the settled size, which keeps the bytes written proportional to the changes.
     """
 
-    table: Table
+    database: Database
+    name: str
     keys: tuple[str, ...]
     settle_every: int = 10
     settle_share: float = 0.2
 
+    @property
+    def settled(self) -> Table:
+        """The rows as of the last merge."""
+        return self.database.table(f"{self.name}_settled")
+
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self._changes.exists():
-            return self.table.read()
-        changes = self._changes.read()
-        newest = latest_per_key(changes, self.keys, "batch_id").drop("batch_id")
-        if not self.table.exists():
-            return newest
-        return without_keys(self.table.read(), changes, self.keys).unionByName(newest)
+        self._declare_view()
+        return self.database.read(self.name)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new values of some keys. Batch ids rise; the last batch may come again."""
-        self.table.recover()
+        self.settled.recover()
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if (batch_id + 1) % self.settle_every == 0:
-            settled, changed = (files.size_of(table.spark, table.folder) for table in (self.table, self._changes))
-            if changed >= self.settle_share * settled:
-                self.settle()
+        if (batch_id + 1) % self.settle_every == 0 and self._is_worth_settling():
+            self.settle()
+        self._declare_view()
 
     def settle(self) -> None:
-        """Merge all changes in, so that the plain table holds the current rows."""
-        self.table.recover()
-        if not self._changes.exists():
-            return
-        store = self.table.replace if self.table.exists() else self.table.overwrite
-        store(self.read())
-        self._changes.overwrite(self.table.spark.createDataFrame([], self._changes.read().schema))
+        """Merge all changes in, so that reading costs a mere scan."""
+        self.settled.recover()
+        if self._changes.exists():
+            store = self.settled.replace if self.settled.exists() else self.settled.overwrite
+            store(self.read())
+            self._declare_view()
+            self._changes.overwrite(self.database.spark.createDataFrame([], self._changes.read().schema))
 
     @property
     def _changes(self) -> Table:
-        return self.table.database.table(f"{self.table.name}_changes")
+        return self.database.table(f"{self.name}_changes")
+
+    def _is_worth_settling(self) -> bool:
+        settled, changed = (files.size_of(table.spark, table.folder) for table in (self.settled, self._changes))
+        return changed >= self.settle_share * settled
+
+    def _declare_view(self) -> None:
+        keys, changes = ", ".join(self.keys), self._changes.identifier
+        same_key = " AND ".join(f"settled.{key} <=> changed.{key}" for key in self.keys)
+        latest = f"max_by(struct(* EXCEPT ({keys}, batch_id)), batch_id) AS latest"
+        settled = f"SELECT * FROM {self.settled.identifier} AS settled"
+        changed = f"SELECT {keys}, latest.* FROM (SELECT {keys}, {latest} FROM {changes} GROUP BY {keys})"
+        if not self._changes.exists():
+            self.database.create_view(self.name, settled, [self.settled])
+        elif not self.settled.exists():
+            self.database.create_view(self.name, changed, [self._changes])
+        else:
+            both = f"{settled} ANTI JOIN {changes} AS changed ON {same_key} UNION ALL {changed}"
+            self.database.create_view(self.name, both, [self.settled, self._changes])

@@ -30,7 +30,7 @@ def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grai
     table = database.table(EVENTS_TABLE, ["event_type", grain.column])
     table.recover()
     events = clean_events(raw).select("*", grain.of("event_timestamp"))
-    return runner.start(events, lambda batch, _: append_new(table, batch, ["event_id"]))
+    return runner.start(events, lambda batch, _: append_new(table, batch, "event_id"))
 
 
 def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain = Grain.DAY) -> StreamingQuery:
@@ -43,7 +43,7 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
     hours.recover()
 
     def update(batch: DataFrame, _: int) -> None:
-        append_new(seen, batch, ["event_id"])
+        append_new(seen, batch, "event_id")
         touched = batch.select("hour_start").distinct()
         counts = (
             seen.read_partitions(seen.partitions_of(batch))
@@ -76,7 +76,7 @@ def track_visits(
     seen.recover()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with set_aside(database.spark, not_yet_stored(seen, batch, ["event_id"])) as new_events:
+        with set_aside(database.spark, not_yet_stored(seen, batch, "event_id")) as new_events:
             _absorb(visits, _as_visits(new_events, batch_id, grain), batch_id, gap, grain)
             seen.append(new_events.select("event_id", grain.column))
 
@@ -100,16 +100,17 @@ def _as_visits(events: DataFrame, batch_id: int, grain: Grain) -> DataFrame:
 
 
 def _absorb(visits: Table, pieces: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
+    touched = pieces.selectExpr("string(NULL) AS customer_unique_id", grain.column).distinct()  # Periods, no visits.
     if visits.exists():
         nearby = _visits_near(visits, pieces, gap, grain)
         if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
             return  # This batch was absorbed before a stop.
         pieces = pieces.unionByName(nearby.select(pieces.columns))
+        touched = touched.unionByName(nearby.select(*touched.columns, "visit_start"), allowMissingColumns=True)
 
     united = merge_spans(pieces, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
     cart_left = F.expr("last_cart_at IS NOT NULL AND (last_checkout_at >= last_cart_at) IS NOT TRUE AS cart_left")
-    superseded = pieces.select("customer_unique_id", "visit_start", grain.column).distinct()
-    merge(visits, united.select("*", cart_left, grain.of("visit_end")), superseded)
+    merge(visits, united.select("*", cart_left, grain.of("visit_end")), touched)
 
 
 def _visits_near(visits: Table, pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:

@@ -26,7 +26,7 @@ def answer_requests(
     loaded = FactorModel(materialize(model.persons), materialize(model.products), model.rank)
 
     def respond(batch: DataFrame, _: int) -> None:
-        with set_aside(database.spark, not_yet_stored(responses, batch, ["request_id"])) as unanswered:
+        with set_aside(database.spark, not_yet_stored(responses, batch, "request_id")) as unanswered:
             responses.append(answer(unanswered, loaded))
 
     return runner.start(parse_requests(requests).select("*", grain.of("received_at")), respond)

@@ -24,12 +24,12 @@ WEEKS_TABLE = "live_weekly_sales"
 
 def live_matrix(database: Database) -> KeyedTable:
     """The table that `track_interactions` keeps."""
-    return KeyedTable(database.table("live_interaction_matrix"), PAIR)
+    return KeyedTable(database, "live_interaction_matrix", PAIR)
 
 
 def live_customer_value(database: Database) -> KeyedTable:
     """The table that `track_customer_value` keeps."""
-    return KeyedTable(database.table("live_customer_value"), ("customer_unique_id",))
+    return KeyedTable(database, "live_customer_value", ("customer_unique_id",))
 
 
 def track_interactions(
@@ -40,10 +40,10 @@ def track_interactions(
     On the first start the matrix is filled with `purchase_scores`. They also enter the first batch, so the running
     totals are whole strengths and no batch has to look anything up.
     """
-    opening = matrix.table.database.table(f"{matrix.table.name}_opening")
-    matrix.table.recover()
-    if not matrix.table.exists():
-        matrix.table.overwrite(opening.overwrite(strengths(purchase_scores)))
+    opening = matrix.database.table(f"{matrix.name}_opening")
+    matrix.settled.recover()
+    if not matrix.settled.exists():
+        matrix.settled.overwrite(opening.overwrite(strengths(purchase_scores)))
     opening_scores = opening.read_stream().withColumnRenamed("interaction_strength", "score")
     return runner.start(strengths(opening_scores.unionByName(event_scores(clean_events(raw_events)))), matrix.upsert)
 
@@ -56,8 +56,8 @@ def track_customer_value(
     The stream totals the lines per order, so an order counts once in however many batches its lines come. Each new
     total is noted under its buyer, and the persons of a batch are added up from their orders' newest totals.
     """
-    database = values.table.database
-    buyers, noted = (database.table(f"{values.table.name}_{part}") for part in ("buyers", "orders"))
+    database = values.database
+    buyers, noted = (database.table(f"{values.name}_{part}") for part in ("buyers", "orders"))
     buyers.overwrite(with_person(distinct_orders(orders), customers).drop("customer_id"))
 
     def update(order_sales: DataFrame, batch_id: int) -> None:

@@ -63,6 +63,13 @@ def test_single_stage_runs_with_its_own_threshold(lake, odd_shop):
     assert_rows(labels.distinct(), [(True, 1), (False, 0)])
 
 
+def test_queries_read_the_silver_tables_of_a_lakehouse(lake, odd_shop):
+    run_in(lake, "land", odd_shop)
+    run_in(lake, "clean")
+    for name in ("category_weekly_demand", "abandoned_carts"):
+        assert_as_defined(all_queries()[name](lake.spark, lake.root), name, odd_shop)
+
+
 def test_dashboard_tables_are_built_from_the_stored_tables(refreshed, odd_shop, capsys):
     run_in(refreshed, "dashboards")
     *exact, chart = capsys.readouterr().out.split()

@@ -50,7 +50,7 @@ def test_columns_are_found_by_header_and_unknown_ones_pass_through(spark, tmp_pa
     assert dict(raw.read("items", infer_types=True).dtypes)["price"] == "double"
 
 
-def test_event_time_may_be_headed_timestamp_but_no_column_may_be_missing(spark, tmp_path):
+def test_event_time_may_be_headed_timestamp_but_no_needed_column_may_be_missing(spark, tmp_path):
     header = ",".join(EVENT_COLUMNS).replace("event_timestamp", "timestamp")
     for source in ("clickstream", "orders"):
         (tmp_path / source).write_text(header + "\n")
@@ -60,6 +60,11 @@ def test_event_time_may_be_headed_timestamp_but_no_column_may_be_missing(spark,
         raw.read("orders")
 
 
+def test_descriptive_columns_may_be_absent(spark, tmp_path):
+    (tmp_path / "products").write_text("product_id,product_category_name,product_weight_g\np,toys,12\n")
+    assert_rows(cleaning.clean_products(RawZone(spark, str(tmp_path)).read("products")), [("p", "toys", 12, None)])
+
+
 def test_cleaning_again_after_a_stop_gives_the_same_tables(spark, odd_shop):
     lake = queries.landed_lakehouse(spark, odd_shop, *[table.source for table in silver.CORE_TABLES])
     with stopping_after(2, lake.name), pytest.raises(Stopped):

@@ -70,7 +70,7 @@ def purchases_and_events_enter_the_matrix_once(feed):
     feed.deliver(lambda raw: totals.track_interactions(raw, purchases, matrix, feed.runner), "raw_clickstream")
     feed.assert_as_defined(matrix.read(), "interaction_matrix")
     matrix.settle()
-    feed.assert_as_defined(matrix.table.read(), "interaction_matrix")
+    feed.assert_as_defined(matrix.settled.read(), "interaction_matrix")
 
 
 def order_whose_lines_come_apart_counts_once(feed):

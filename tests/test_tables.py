@@ -8,7 +8,8 @@ import pytest
 
 from shoplore.runtime import literal_rows
 from shoplore.sources.files import MissingSourceError
-from shoplore.sources.tables import Database, SchemaMismatchError
+from shoplore.sources.schemas import SchemaMismatchError
+from shoplore.sources.tables import Database
 from shoplore.sources.upserts import KeyedTable, append_new, merge
 from tests.comparing import assert_rows
 from tests.stopping import Stopped, run_with_stops, stopping_after
@@ -86,7 +87,7 @@ def test_recovery_finds_partitions_that_the_catalog_never_heard_of(database, fra
     table.overwrite(frame(ROWS[:1]))
     frame(ROWS[1:3]).write.parquet(table.folder, mode="append", partitionBy="state")
     table.recover()
-    append_new(table, frame(ROWS[:3]), ["key"])
+    append_new(table, frame(ROWS[:3]), "key")
     assert_rows(table.read(), ROWS[:3])
 
 
@@ -130,23 +131,24 @@ def test_merge_that_was_cut_short_does_not_undo_a_later_rebuild(database, frame)
 def test_each_key_is_appended_once(database, frame, partition_by):
     table = database.table("things", partition_by)
     for rows in (ROWS[:2] * 2, [], ROWS[1:3] * 2):
-        append_new(table, frame(rows), ["key"])
+        append_new(table, frame(rows), "key")
     assert_rows(table.read(), ROWS[:3])
 
 
-def test_keyed_table_is_current_before_and_after_its_changes_settle(database, frame):
-    keyed, current = KeyedTable(database.table("things"), ("key",), settle_every=2), {}
+def test_keyed_table_is_current_before_and_after_its_changes_settle(spark, database, frame):
+    keyed, current = KeyedTable(database, "things", ("key",), settle_every=2), {}
     for batch_id, rows in enumerate([ROWS, [("a", 10, None)], [(None, 40, "x"), ("d", 5, "x")], [("d", 50, "y")]]):
         assert run_with_stops(partial(keyed.upsert, frame(rows), batch_id), database.name) > 0
         current |= {row[0]: row for row in rows}
-        assert_rows(keyed.read(), current.values())
-    assert_rows(keyed.table.read(), current.values())
+        assert_rows(spark.sql(f"SELECT * FROM {database.name}.things"), current.values())
+    assert_rows(keyed.settled.read(), current.values())
+    assert_rows(KeyedTable(Database(spark, "later", database.location), "things", ("key",)).read(), current.values())
 
 
 def test_few_changes_do_not_rewrite_a_large_keyed_table(spark, database, frame):
-    keyed = KeyedTable(database.table("things"), ("key",), settle_every=1)
-    keyed.table.overwrite(spark.range(5000).selectExpr("md5(string(id)) AS key", "int(id) AS amount", "'' AS state"))
-    before = data_files(Path(database.location, "things"))
+    keyed = KeyedTable(database, "things", ("key",), settle_every=1)
+    keyed.settled.overwrite(spark.range(5000).selectExpr("md5(string(id)) AS key", "int(id) AS amount", "'' AS state"))
+    before = data_files(Path(database.location, "things_settled"))
     keyed.upsert(frame(ROWS), 0)
-    assert data_files(Path(database.location, "things")) == before
+    assert before and data_files(Path(database.location, "things_settled")) == before
     assert keyed.read().count() == 5000 + len(ROWS)
