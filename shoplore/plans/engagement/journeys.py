@@ -68,7 +68,8 @@ def cart_outcomes(
         .dropna(subset=[*PAIR, "added_at"])
         .distinct()
     )
-    purchases = purchased_lines(orders, items, customers).select(*PAIR, "purchased_at", "order_id").dropna().distinct()
+    baskets = items.select("order_id", "product_id").distinct()
+    purchases = purchased_lines(orders, baskets, customers).select(*PAIR, "purchased_at", "order_id").dropna()
     matched = with_next_match(additions, purchases, PAIR, "added_at", "purchased_at", within=within)
     return matched.selectExpr(*additions.columns, "order_id", "order_id IS NULL AS abandoned")
 

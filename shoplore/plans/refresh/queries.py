@@ -63,7 +63,8 @@ def order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     book.start(shop.orders)
     is_early = F.col("exported_at") < midnight(_SECOND_BATCH_START)
     for batch in (shop.order_updates.where(is_early), shop.order_updates.where(~is_early)):
-        book.apply(book.change_by(batch))
+        with book.change_by(batch) as change:
+            book.apply(change)
     return book.read()
 
 
@@ -73,7 +74,8 @@ def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders_before_updates(shop)
     table = Lakehouse.scratch(spark).gold.table(updates.CUSTOMERS_TABLE)
     table.overwrite(customer_360(orders, shop.items))
-    updates.update_customer_360(table, updates.OrderChange.of(orders, shop.order_updates), shop.items)
+    with updates.order_change(orders, shop.order_updates) as change:
+        updates.update_customer_360(table, change, shop.items)
     return table.read()
 
 
@@ -84,5 +86,6 @@ def weekly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Lakehouse.scratch(spark).gold.table(updates.WEEKS_TABLE)
     before = materialize(monday_weeks(orders, shop.items))
     table.overwrite(before)
-    updates.restate_weeks(table, updates.OrderChange.of(orders, shop.order_updates), shop.items)
+    with updates.order_change(orders, shop.order_updates) as change:
+        updates.restate_weeks(table, change, shop.items)
     return updates.compare_weeks(before, table.read())

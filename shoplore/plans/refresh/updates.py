@@ -1,5 +1,7 @@
 """Applying changed and late orders to stored tables instead of rebuilding them."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_360,
 from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.sales.totals import monday_weeks
 from shoplore.rules import CHURN_DAYS
-from shoplore.runtime import materialize
+from shoplore.runtime import set_aside
 from shoplore.sources.schemas import ORDER_COLUMNS
 from shoplore.sources.tables import Database, Table
 from shoplore.sources.upserts import merge
@@ -34,19 +36,6 @@ class OrderChange:
     before: DataFrame
     after: DataFrame
 
-    @classmethod
-    def of(cls, stored: DataFrame, updates: DataFrame) -> "OrderChange":
-        """The change by `updates`. Per order the highest update id wins, so replayed and overtaken ones do nothing."""
-        images = updates.withColumnRenamed("update_id", "last_update_id").where("order_id IS NOT NULL")
-        newest = latest_per_key(images.select(stored.columns), ["order_id"], "last_update_id")
-        addressed = with_keys(stored, images, ["order_id"])
-        changes = materialize(
-            newest.select("order_id", F.struct(stored.columns).alias("after"))
-            .join(addressed.select("order_id", F.struct(stored.columns).alias("before")), "order_id", "left")
-            .where("before.last_update_id IS NULL OR before.last_update_id < after.last_update_id")
-        )
-        return cls(stored, changes.where("before IS NOT NULL").select("before.*"), changes.select("after.*"))
-
     @property
     def touched(self) -> DataFrame:
         """The old and the new rows. Whatever either belongs to has to be worked out anew."""
@@ -58,6 +47,24 @@ class OrderChange:
         return self.stored.join(self.after, "order_id", "left_anti").unionByName(self.after)
 
 
+@contextmanager
+def order_change(stored: DataFrame, updates: DataFrame) -> Iterator[OrderChange]:
+    """The change by `updates`. Per order the highest update id wins, so replayed and overtaken ones do nothing.
+
+    The change is set aside for the block. Spark then knows its size and joins a small one without moving the orders.
+    """
+    images = updates.withColumnRenamed("update_id", "last_update_id").where("order_id IS NOT NULL")
+    newest = latest_per_key(images.select(stored.columns), ["order_id"], "last_update_id")
+    addressed = with_keys(stored, images, ["order_id"])
+    pairs = (
+        newest.select("order_id", F.struct(stored.columns).alias("after"))
+        .join(addressed.select("order_id", F.struct(stored.columns).alias("before")), "order_id", "left")
+        .where("before.last_update_id IS NULL OR before.last_update_id < after.last_update_id")
+    )
+    with set_aside(stored.sparkSession, pairs) as changes:
+        yield OrderChange(stored, changes.where("before IS NOT NULL").select("before.*"), changes.select("after.*"))
+
+
 @dataclass(frozen=True)
 class OrderBook:
     """The stored current orders, partitioned by status.
@@ -82,10 +89,10 @@ class OrderBook:
         """One row per order, with the update that last changed it."""
         return self.table.read().select(*ORDER_COLUMNS, "last_update_id")
 
-    def change_by(self, updates: DataFrame) -> OrderChange:
+    def change_by(self, updates: DataFrame) -> AbstractContextManager[OrderChange]:
         """What `updates` would change. A merge that was cut short is completed first."""
         self.table.recover()
-        return OrderChange.of(self.read(), updates)
+        return order_change(self.read(), updates)
 
     def apply(self, change: OrderChange) -> None:
         """Store a change. An order that moves to another status or period leaves its old partition."""
@@ -104,19 +111,19 @@ def update_customer_360(table: Table, change: OrderChange, items: DataFrame, *,
     """
     table.recover()
     orders = change.orders.select("order_id", "customer_id", PURCHASE_TIME)
-    their_orders = materialize(with_keys(orders, change.touched, ["customer_id"]))
-    recomputed = customer_spending(their_orders, narrowed(items, their_orders, "order_id"))
     untouched = without_keys(table.read(), change.touched.select("customer_id").distinct(), ["customer_id"])
-    spending = untouched.select(recomputed.columns).unionByName(recomputed)
-    table.replace(with_recency(spending, orders, churn_days=churn_days))
+    with set_aside(table.spark, with_keys(orders, change.touched, ["customer_id"])) as their_orders:
+        recomputed = customer_spending(their_orders, narrowed(items, their_orders, "order_id"))
+        spending = untouched.select(recomputed.columns).unionByName(recomputed)
+        table.replace(with_recency(spending, orders, churn_days=churn_days))
 
 
 def restate_weeks(table: Table, change: OrderChange, items: DataFrame) -> None:
     """Bring stored `monday_weeks` up to date. Only weeks that gain or lose an order are added up again."""
     table.recover()
     week = week_start(PURCHASE_TIME).alias("week_start")
-    affected = change.touched.select(week).distinct()
-    their_orders = with_keys(change.orders.select("*", week), affected, ["week_start"])
+    affected = change.touched.select(week).distinct()  # The calendar keeps these few.
+    their_orders = change.orders.select("*", week).join(F.broadcast(affected), "week_start", "left_semi")
     merge(table, monday_weeks(their_orders, items), affected)
 
 
@@ -148,7 +155,7 @@ def apply_updates(
         customers.overwrite(customer_360(once, items, churn_days=churn_days))
         weeks.overwrite(monday_weeks(once, items))
         book.start(orders)
-    change = book.change_by(updates)
-    update_customer_360(customers, change, items, churn_days=churn_days)
-    restate_weeks(weeks, change, items)
-    book.apply(change)
+    with book.change_by(updates) as change:
+        update_customer_360(customers, change, items, churn_days=churn_days)
+        restate_weeks(weeks, change, items)
+        book.apply(change)

@@ -44,10 +44,10 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
 
     def update(batch: DataFrame, _: int) -> None:
         append_new(seen, batch, "event_id")
-        touched = batch.select("hour_start").distinct()
+        touched = batch.select("hour_start").distinct()  # The calendar keeps these few.
         counts = (
             seen.read_partitions(seen.partitions_of(batch))
-            .join(touched, "hour_start", "left_semi")
+            .join(F.broadcast(touched), "hour_start", "left_semi")
             .groupBy("hour_start", "event_type")
             .agg(
                 F.count("*").alias("event_count"),

@@ -103,7 +103,8 @@ def track_weekly_sales(
     def update(sold: DataFrame, _: int) -> None:
         noted.append(sold)
         history = noted.read_partitions(noted.partitions_of(sold))
-        newest = latest_per_key(with_keys(history, sold, ["week_mark"]), ["order_id"], "line_count")
+        touched = F.broadcast(sold.select("week_mark").distinct())  # The calendar keeps these few.
+        newest = latest_per_key(history.join(touched, "week_mark", "left_semi"), ["order_id"], "line_count")
         merge(weeks, by_year_and_week(newest), by_year_and_week(sold).select("year", "week_of_year"))
 
     orders = dated_orders(clean_orders(raw_orders), cutoff).select("order_id", PURCHASE_TIME)

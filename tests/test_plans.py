@@ -82,6 +82,10 @@ def test_joins_on_a_hot_customer_and_a_hot_order_are_split(lopsided):
     assert split_joins_in(resolve_persons(orders, customers)) == 1
 
 
+def test_joins_behind_cart_outcomes_are_split(lopsided, stored):
+    assert split_joins_in(journeys.cart_outcomes(*lopsided, stored[-1])) >= 3
+
+
 def test_selecting_the_rows_of_a_hot_key_is_split(lopsided):
     orders, _, customers = lopsided
     chosen = with_keys(orders, customers, ["customer_id"])
