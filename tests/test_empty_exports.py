@@ -1,4 +1,7 @@
-"""No query may fail on a shop without any rows."""
+"""No query may fail on a shop without any rows, or lose a column."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +9,7 @@ from shoplore.queries import all_queries
 from tests.side_by_side import started
 
 QUERIES = all_queries()
+DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 # The reports that have rows even then. All others are empty.
 FIXED_ROWS = {
@@ -34,4 +38,7 @@ def results(request, spark, empty_shop):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_on_empty_exports(results, name):
-    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
+    result = results[name].result()
+    documented = re.search(rf"^### {name}$.*?^Returns ([^.]*)", DOCUMENTATION, re.MULTILINE | re.DOTALL).group(1)
+    assert result.column_names == re.findall(r"`(\w+)`", documented)
+    assert result.num_rows == FIXED_ROWS.get(name, 0)
