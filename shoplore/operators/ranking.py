@@ -8,6 +8,7 @@ so the slices are materialized before their two uses.
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,24 +19,15 @@ from shoplore.runtime import materialize
 _POSITION_BITS = 33
 
 
-def _sum_before(weight: Column | str, window: WindowSpec) -> Column:
-    return F.coalesce(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _with_slice_start(slices: DataFrame, weight: Column, groups: Sequence[str]) -> DataFrame:
-    totals = slices.groupBy(*groups, "_slice").agg(F.sum(weight).alias("_total"))
-    start = _sum_before("_total", Window.partitionBy(*groups).orderBy("_slice"))
-    # Groups are contiguous, so there are no more starts than slices plus groups.
-    return slices.join(F.broadcast(totals.select(*groups, "_slice", start.alias("_start"))), [*groups, "_slice"])
-
-
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, *, first: int = 0) -> DataFrame:
     """Number all rows from `first` without gaps. `order` must tell every two rows apart."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     within = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
     slices = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_within": within}))
-    position = F.col("_start") + F.col("_within") + first
-    return _with_slice_start(slices, F.lit(1), ()).select(*rows.columns, position.alias(name))
+    sizes = dict(slices.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    position = F.expr(f"array({', '.join(map(str, starts))})[_slice] + _within")
+    return slices.select(*rows.columns, position.alias(name))
 
 
 def with_total_below(counts: DataFrame, value: str, weight: str, name: str, *, groups: Sequence[str]) -> DataFrame:
@@ -44,8 +36,19 @@ def with_total_below(counts: DataFrame, value: str, weight: str, name: str, *, g
     `counts` has one row per group and `value`. There are few groups, of any size.
     """
     slices = materialize(counts.repartitionByRange(*groups, value).withColumn("_slice", F.spark_partition_id()))
-    below = F.col("_start") + _sum_before(weight, Window.partitionBy(*groups, "_slice").orderBy(value))
-    return _with_slice_start(slices, F.col(weight), groups).select(*counts.columns, below.alias(name))
+    part = [*groups, "_slice"]
+    # Groups are contiguous, so there are no more starts than slices plus groups.
+    starts = (
+        slices.groupBy(part)
+        .agg(F.sum(weight).alias(weight))
+        .select(*part, _sum_before(weight, Window.partitionBy(*groups).orderBy("_slice")).alias("_start"))
+    )
+    below = F.col("_start") + _sum_before(weight, Window.partitionBy(part).orderBy(value))
+    return slices.join(F.broadcast(starts), part).select(*counts.columns, below.alias(name))
+
+
+def _sum_before(weight: str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def stack_values(rows: DataFrame, columns: Sequence[str], *, keep: Sequence[str] = ()) -> DataFrame:
