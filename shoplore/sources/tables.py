@@ -118,15 +118,16 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
-        """Replace the table by `rows`, which must not be read from it, and return the stored rows.
+        """Create the table from `rows` or replace it by them, and return the stored rows.
 
-        Rows with other columns are refused, and the table is kept, unless `replace_schema` is set.
+        A stored table refuses other columns and keeps its rows until the new ones are complete. With `replace_schema`
+        it is cleared first instead, which spares a large table the second write; `rows` must then not be read from it.
         """
-        if not replace_schema and self.exists():
-            self._conform(rows)
-        for overtaken in self._open_stages():
-            files.write_note(self.spark, f"{overtaken}/{_CLOSED}", "")
-        self._write_anew(rows)
+        if self.exists() and not replace_schema:
+            self.replace(rows)
+        else:
+            self._abandon_stages()
+            self._write_anew(rows)
         return self.spark.table(self.identifier).selectExpr(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame) -> None:
@@ -146,6 +147,8 @@ class Table:
         change = {"columns": _as_ddl(rows.schema), "partitions": None if partitions is None else list(partitions)}
         with files.working_folder(self.spark, self._staging_folder, keep_on_failure=True) as stage:
             rows.write.parquet(f"{stage}/rows")
+            if partitions is None:
+                self._abandon_stages()
             files.write_note(self.spark, f"{stage}/{_STAGED}", json.dumps(change))
             self._publish(stage, **change)
 
@@ -169,6 +172,10 @@ class Table:
             if files.exists(self.spark, f"{stage}/{_STAGED}") and not files.exists(self.spark, f"{stage}/{_CLOSED}")
         ]
 
+    def _abandon_stages(self) -> None:
+        for overtaken in self._open_stages():
+            files.write_note(self.spark, f"{overtaken}/{_CLOSED}", "")
+
     def _publish(self, stage: str, columns: str, partitions: list[str] | None) -> None:
         rows = self.spark.read.schema(columns).parquet(f"{stage}/rows")
         if partitions is None:

@@ -79,10 +79,9 @@ class KeyedTable:
         """Merge all changes in, so that reading costs a mere scan."""
         self.settled.recover()
         if self._changes.exists():
-            store = self.settled.replace if self.settled.exists() else self.settled.overwrite
-            store(self.read())
+            self.settled.overwrite(self.read())
             self._declare_view()
-            self._changes.overwrite(self.database.spark.createDataFrame([], self._changes.read().schema))
+            self._changes.overwrite(self._changes.read().limit(0))
 
     @property
     def _changes(self) -> Table:

@@ -99,18 +99,24 @@ def _as_visits(events: DataFrame, batch_id: int, grain: Grain) -> DataFrame:
     )
 
 
-def _absorb(visits: Table, pieces: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
-    touched = pieces.selectExpr("string(NULL) AS customer_unique_id", grain.column).distinct()  # Periods, no visits.
-    if visits.exists():
-        nearby = _visits_near(visits, pieces, gap, grain)
-        if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
-            return  # This batch was absorbed before a stop.
-        pieces = pieces.unionByName(nearby.select(pieces.columns))
-        touched = touched.unionByName(nearby.select(*touched.columns, "visit_start"), allowMissingColumns=True)
-
+def _absorb(visits: Table, new: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
+    if not visits.exists():
+        visits.append(_united(new, gap, grain))
+        return
+    nearby = _visits_near(visits, new, gap, grain)
+    if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
+        return  # This batch was absorbed before a stop.
+    pieces = new.unionByName(nearby.select(new.columns))
+    # A united visit ends where one of its pieces does, so no other period can change.
+    if periods := visits.partitions_of(pieces):
+        kept = visits.read_partitions(periods).join(nearby, ["customer_unique_id", "visit_start"], "left_anti")
+        visits.replace(kept.unionByName(_united(pieces, gap, grain)), periods)
+
+
+def _united(pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
     united = merge_spans(pieces, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
     cart_left = F.expr("last_cart_at IS NOT NULL AND (last_checkout_at >= last_cart_at) IS NOT TRUE AS cart_left")
-    merge(visits, united.select("*", cart_left, grain.of("visit_end")), touched)
+    return united.select("*", cart_left, grain.of("visit_end"))
 
 
 def _visits_near(visits: Table, pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:

@@ -58,7 +58,7 @@ def track_customer_value(
     """
     database = values.database
     buyers, noted = (database.table(f"{values.name}_{part}") for part in ("buyers", "orders"))
-    buyers.overwrite(with_person(distinct_orders(orders), customers).drop("customer_id"))
+    buyers.overwrite(with_person(distinct_orders(orders), customers).drop("customer_id"), replace_schema=True)
 
     def update(order_sales: DataFrame, batch_id: int) -> None:
         with_buyers = order_sales.join(buyers.read(), "order_id").selectExpr(

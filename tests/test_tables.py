@@ -5,6 +5,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shoplore.runtime import literal_rows
 from shoplore.sources.files import MissingSourceError
@@ -49,6 +50,15 @@ def test_overwrite_leaves_no_earlier_partition(database, frame):
     assert_rows(table.overwrite(frame(ROWS[:1])), ROWS[:1])
 
 
+def test_table_keeps_its_rows_when_computing_the_new_ones_fails(spark, database):
+    table = database.table("things")
+    table.overwrite(spark.range(2))
+    with pytest.raises(PySparkException, match="made-up fault"):
+        table.overwrite(spark.range(9).where("assert_true(id < 5, 'made-up fault') IS NULL"))
+    table.recover()
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_other_columns_are_refused_unless_the_schema_may_be_replaced(database, frame):
     table, narrower = database.table("things"), frame(ROWS).drop("state")
     table.overwrite(frame(ROWS))
@@ -117,11 +127,12 @@ def test_merge_that_was_cut_short_is_completed(database, frame, partition_by):
     assert_rows(table.read(), ROWS + moved)
 
 
-def test_merge_that_was_cut_short_does_not_undo_a_later_rebuild(database, frame):
-    table = database.table("things")
+@pytest.mark.parametrize("partition_by", [[], ["state"]])
+def test_merge_that_was_cut_short_does_not_undo_a_later_rebuild(database, frame, partition_by):
+    table = database.table("things", partition_by)
     table.overwrite(frame(ROWS))
     with stopping_after(1, database.name), pytest.raises(Stopped):
-        table.replace(table.read().where("amount > 2"))
+        merge(table, frame(ROWS[1:]), frame(ROWS).select("key", "state"))
     table.overwrite(frame(ROWS[:1]))
     table.recover()
     assert_rows(table.read(), ROWS[:1])
