@@ -116,7 +116,7 @@ def _answer(options: argparse.Namespace) -> None:
     lake = _lake(options)
     model = training.registered_model(lake, options.model_name, options.model_version)
     requests = serving.parse_requests(Exports(lake.spark, options.exports).read("score_requests")).distinct()
-    serving.answer(materialize(requests), model).write.parquet(options.output)
+    serving.answer(materialize(requests), model, product_ids=True).write.parquet(options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -23,24 +23,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "received_at", user)
 
 
-def answer(parsed: DataFrame, model: FactorModel, k: int = ANSWER_LENGTH) -> DataFrame:
+def answer(parsed: DataFrame, model: FactorModel, k: int = ANSWER_LENGTH, *, product_ids: bool = False) -> DataFrame:
     """Add `status`, the best `item_ints` and the JSON `response` to parsed requests, which are read twice.
 
-    Each user is scored once, however often they ask. A bad or unknown user gets an error and fails nothing.
+    Each user is scored once, however often they ask. A bad or unknown user gets an error and fails nothing. Item
+    numbers change with every training, so `product_ids` adds a column of the same products by their lasting ids.
     """
     asking = with_keys(model.persons.select("user_int", "features"), parsed, ["user_int"])
+    lists = model.ranker.best(asking, k).where("size(best) > 0")
+    listed = {"item_ints": F.col("best.item_int")}
+    if product_ids:
+        in_order = F.expr("array_sort(collect_list(struct(rec_rank, item_int, prediction, product_id))) AS best")
+        lists = model.with_product_ids(one_row_per_item(lists)).groupBy("user_int").agg(in_order)
+        listed["product_ids"] = F.col("best.product_id")
+
     entries = "array_join(transform(best, entry -> concat('[', entry.item_int, ', ', entry.prediction, ']')), ', ')"
-    answers = model.ranker.best(asking, k).where("size(best) > 0").selectExpr(
-        "user_int",
-        "best.item_int AS item_ints",
-        f"""concat('{{"status": "success", "recommendations": [', {entries}, ']}}') AS response""",
-    )
+    success = F.expr(f"""concat('{{"status": "success", "recommendations": [', {entries}, ']}}')""")
     message = F.when(F.col("user_int").isNull(), _BAD_REQUEST).otherwise(_UNKNOWN_USER)
     error = F.to_json(F.struct(F.lit("error").alias("status"), message.alias("message")))
-    return parsed.join(answers, "user_int", "left").select(
+    return parsed.join(lists.withColumns({**listed, "response": success}), "user_int", "left").select(
         *parsed.columns,
-        F.expr("if(item_ints IS NULL, 'error', 'success') AS status"),
-        "item_ints",
+        F.expr("if(response IS NULL, 'error', 'success') AS status"),
+        *listed,
         F.coalesce("response", error).alias("response"),
     )
 

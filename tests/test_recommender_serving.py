@@ -12,7 +12,7 @@ from shoplore.plans.recommendations.model import FactorModel
 from shoplore.sources import schemas
 from shoplore.sources.exports import Exports
 from shoplore.streaming.queries import stream_score_requests
-from tests.comparing import assert_rows, defined_rows
+from tests.comparing import assert_rows, defined_rows, rows_of
 from tests.odd_shop import read_export
 
 # Made-up request bodies, many of them broken on purpose.
@@ -80,6 +80,16 @@ def test_every_request_is_answered_once(spark, request, shop, query):
             assert response["message"]
 
 
+def test_answers_can_name_products_by_their_ids(spark, odd_shop):
+    exports = Exports(spark, odd_shop)
+    requests, model = serving.parse_requests(exports.read("score_requests")), queries.deployed_model(exports)
+    named = serving.answer(requests, model, product_ids=True)
+    assert_rows(named.drop("product_ids"), rows_of(serving.answer(requests, model)))
+    id_of = {row["item_int"]: row["product_id"] for row in read_export(odd_shop, "served_item_factors")}
+    for item_ints, product_ids in named.select("item_ints", "product_ids").collect():
+        assert product_ids == (item_ints and [id_of[item] for item in item_ints])
+
+
 def test_a_model_without_products_answers_with_errors(spark, odd_shop):
     exports = Exports(spark, odd_shop)
     model = queries.deployed_model(exports)
