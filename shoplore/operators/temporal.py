@@ -73,14 +73,16 @@ def with_trailing_aggregates(
 
     `aggregates` maps event columns to `F.sum`, `F.min` or `F.max`; they are null without events. Probes must differ
     from each other, and keys and times must not be null. With slots as long as the interval, each probe needs the
-    head of its own slot and the tail of the one before, and both are running aggregates.
+    head of its own slot and the tail of the one before, and both are running aggregates. Events of the same moment are
+    combined first, so that a burst does not fill one slot.
     """
+    combined = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     edges = F.array(
         F.struct(F.col(probe_time).alias("_time"), F.lit(True).alias("_is_end")),
         F.struct(shifted(probe_time, -length).alias("_time"), F.lit(False).alias("_is_end")),
     )
     points = probes.select(*keys, _rest(probes, keys).alias("_probe"), F.inline(edges)).unionByName(
-        events.select(*keys, F.col(event_time).alias("_time"), *aggregates), allowMissingColumns=True
+        events.groupBy(*keys, F.col(event_time).alias("_time")).agg(*combined), allowMissingColumns=True
     )
     slots = Window.partitionBy(*keys, "_slot")
     head, tail = slots.orderBy("_time"), slots.orderBy(F.desc("_time"))
@@ -93,7 +95,7 @@ def with_trailing_aggregates(
         .withColumns(parts)
         .where("_probe IS NOT NULL")
         .groupBy(*keys, "_probe")
-        .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+        .agg(*combined)
         .select(*keys, "_probe.*", *aggregates)
     )
 
