@@ -49,7 +49,7 @@ def write_index(lines: DataFrame, folder: str, block_lines: int) -> None:
         yield pa.record_batch([[value] for value in entry], ["first", "last", "filename", "offset", "length"])
 
     ordered = lines.repartitionByRange("line").sortWithinPartitions("line")
-    write_table(ordered.mapInArrow(write, _RANGE), f"{folder}/manifest")
+    write_table(ordered.mapInArrow(write, _RANGE).repartition(1), f"{folder}/manifest")
 
 
 def search_index(prefixes: DataFrame, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, store: Store, *, links_per_task: int
             yield _stars(np.concatenate(held))
 
     while True:
-        edges = store(edges.coalesce(tasks).mapInArrow(contract, "node long, root long"))
+        edges = store(edges.coalesce(tasks).mapInArrow(contract, "node long, root long"), shuffled=False)
         ends = edges.union(edges.select("root", "root")).groupBy("node")
         if ends.agg(F.expr("min(root) < max(root) AS undecided")).where("undecided").isEmpty():
             return store(edges.distinct())

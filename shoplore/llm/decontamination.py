@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplore.llm.frames import Store, ascii_lower, broadcast_within, scratch_tables, unused_name, write_table
-from shoplore.runtime import materialize
+from shoplore.llm.frames import Store, ascii_lower, broadcast_within, lasting, scratch_tables, unused_name, write_table
 
 # This many words of phrases take about 50 MB when they are broadcast.
 MAX_BROADCAST_TERMS = 1_000_000
@@ -49,7 +48,7 @@ class PositionalIndex:
             ranked = store(search.by_rarity(words))
             seconded = search.intersected(store(search.starts(ranked.where("rarity = 1"))), ranked.where("rarity = 2"))
             seconded = store(seconded)
-            return materialize(search.intersected(seconded, ranked.where("rarity > 2")))
+            return lasting(search.intersected(seconded, ranked.where("rarity > 2")))
 
 
 @dataclass(frozen=True)
@@ -107,9 +106,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     documents give no rows, no items give no hits, and other columns are ignored.
     """
     with scratch_tables(docs.sparkSession) as store:
-        index = PositionalIndex(store(_postings(docs)))
+        index = PositionalIndex(store(_postings(docs), shuffled=False))
         lengths = index.postings.groupBy("doc").agg((F.max("position") + 1).cast("long").alias("n_words"))
-        found = materialize(lengths.join(_hits(index, benchmark, window_words, store), "doc", "left"))
+        found = lasting(lengths.join(_hits(index, benchmark, window_words, store), "doc", "left"))
     return docs.select("doc_id", document_name().alias("doc")).join(found, "doc", "left").select(
         "doc_id",
         F.zeroifnull("n_words").alias("n_words"),
@@ -121,8 +120,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     """The rows of `docs`, with all their columns, in which `benchmark_overlap` finds no hit."""
     name = unused_name(docs, "doc")
     with scratch_tables(docs.sparkSession) as store:
-        hits = _hits(PositionalIndex(store(_postings(docs))), benchmark, window_words, store)
-        contaminated = materialize(hits.select(F.col("doc").alias(name)))
+        hits = _hits(PositionalIndex(store(_postings(docs), shuffled=False)), benchmark, window_words, store)
+        contaminated = lasting(hits.select(F.col("doc").alias(name)))
     return docs.withColumn(name, document_name()).join(contaminated, name, "left_anti").drop(name)
 
 

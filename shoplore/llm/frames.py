@@ -9,10 +9,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplore.runtime import shared_folder
+from shoplore.runtime import materialize, shared_folder
 from shoplore.sources import files
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,10 +40,30 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function that stores intermediate tables in the cluster's shared folder until the block ends."""
+    """A function that stores intermediate tables in the cluster's shared folder until the block ends.
+
+    Rows that come straight from a scan are passed with `shuffled=False` and keep their partitions.
+    """
     numbers = count()
     with files.working_folder(spark, f"{shared_folder(spark)}/corpus") as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+        def store(rows: DataFrame, *, shuffled: bool = True) -> DataFrame:
+            return write_table(_in_few_files(rows) if shuffled else rows, f"{folder}/{next(numbers)}")
+
+        yield store
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """Checkpoint a result, so that it outlives the scratch tables that it was computed from."""
+    return materialize(_in_few_files(rows))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark does not merge small shuffle partitions itself, write a file per core and not one for each of them."""
+    spark = rows.sparkSession
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    merges = all(spark.conf.get(name).lower() == "true" for name in settings)
+    return rows if merges else rows.repartition(spark.sparkContext.defaultParallelism)
 
 
 def task_uri(spark: SparkSession, path: str) -> str:

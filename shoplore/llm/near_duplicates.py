@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from shoplore.llm import minhash
 from shoplore.llm.batches import Texts, bounds_of, changes, expand, pieces, slices_within, text_function, whole_groups
 from shoplore.llm.components import connected_components
-from shoplore.llm.frames import Store, row_key, scratch_tables, unused_name
+from shoplore.llm.frames import Store, lasting, row_key, scratch_tables, unused_name, with_fields
 from shoplore.operators.kernels import as_lists
-from shoplore.runtime import materialize, task_count
+from shoplore.runtime import task_count
 
 _PAIRS_AT_ONCE = 8192
 
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, ti
 def _groups(docs: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
     docs = docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession) as store:
-        sketches = store(docs.select("key", "doc_id", _sketcher(likeness)("text").alias("sketch")).select("key", "doc_id", "sketch.*"))
+        sketches = store(with_fields(docs, _sketcher(likeness)("text")).drop("text"), shuffled=False)
         linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
         firsts = store(linkable.groupBy("content").agg(F.min("doc_id").alias("first")))
         copies = linkable.join(firsts, "content").where("doc_id != first").select("doc_id", "first")
@@ -94,7 +94,7 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
         components = connected_components(links, store)
 
         joined = sketches.join(components, F.expr("doc_id = node AND size > 0"), "left")
-        return materialize(
+        return lasting(
             joined.selectExpr(
                 "key", "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
             )

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplore.llm.batches import GOLDEN, Texts, changes, expand, octets, pieces, scramble, whole_groups
-from shoplore.llm.frames import Store, row_key, scratch_tables, task_uri, utf8
+from shoplore.llm.frames import Store, lasting, row_key, scratch_tables, task_uri, utf8
 from shoplore.llm.suffix_columns import SYMBOL_BYTES, repeated_windows
-from shoplore.runtime import materialize, shared_folder, task_count
+from shoplore.runtime import shared_folder, task_count
 
 MAX_WINDOW_BYTES = 30_000
 
@@ -51,14 +51,14 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, max_group: int = 25
     choices = min_bytes - max(SYMBOL_BYTES, min_bytes // 4) + 1
     with scratch_tables(docs.sparkSession) as store:
         spans = _repeated_spans(texts.select("key", "data", F.lit(1).alias("copies")), min_bytes, choices, max_group, store)
-        removed = materialize(_merged(spans))
+        removed = lasting(_merged(spans))
     joined = texts.join(removed, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
     return joined.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "removed", _kept().alias("kept"))
 
 
 def _repeated_spans(texts: DataFrame, width: int, choices: int, max_group: int, store: Store) -> DataFrame:
     """The repeated spans (`key`, `start`, `end`) of `texts` (`key`, `data`, `copies`), with `choices` anchors per window."""
-    cuts = store(_cuts(texts, width, choices))
+    cuts = store(_cuts(texts, width, choices), shuffled=False)
     shared = store(cuts.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor"))
     occurrences = store(cuts.join(shared, "anchor", "left_semi"))
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shoplore.llm import warc
 from shoplore.llm.capture_index import search_index, write_index
-from shoplore.llm.frames import ascii_lower, scratch_tables, task_uri
+from shoplore.llm.frames import ascii_lower, lasting, scratch_tables, task_uri
 from shoplore.llm.urls import host_of, path_of, query_of
-from shoplore.runtime import materialize, task_count
+from shoplore.runtime import task_count
 from shoplore.sources import files
 
 _CAPTURE = "struct<id string, filename string, offset long, length long, original string>"
@@ -60,7 +60,7 @@ class WebArchive:
         capture = F.to_json(F.struct(F.col("record_id").alias("id"), "filename", "offset", "length", original))
         with scratch_tables(spark) as store:
             records = warc.with_originals(pages, min_revisit_bytes, store)
-            written = store(warc.write_records(records, task_uri(spark, f"{folder}/warc"), captured_at))
+            written = store(warc.write_records(records, task_uri(spark, f"{folder}/warc"), captured_at), shuffled=False)
             write_index(written.select(F.concat(line_start("url"), capture).alias("line")), f"{folder}/index", block_lines)
         return cls(spark, folder)
 
@@ -74,9 +74,9 @@ class WebArchive:
         return self._fetch(endings.select(F.concat(_reversed(ascii_lower(F.col("domain"))), "ending").alias("prefix")))
 
     def _fetch(self, prefixes: DataFrame) -> DataFrame:
-        captures = materialize(self._captures(prefixes).drop("prefix"))
+        captures = lasting(self._captures(prefixes).drop("prefix"))
         originals = self._captures(captures.selectExpr("original AS prefix").dropna())
-        originals = materialize(originals.groupBy("prefix").agg(F.min("place").alias("original")))
+        originals = lasting(originals.groupBy("prefix").agg(F.min("place").alias("original")))
         places = captures.withColumnRenamed("original", "prefix")
         revisits = places.dropna().join(originals, "prefix", "left")
         places = revisits.unionByName(places.where("prefix IS NULL"), allowMissingColumns=True).drop("prefix")
