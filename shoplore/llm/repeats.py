@@ -50,14 +50,18 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, max_group: int = 25
     texts = docs.select("doc_id", row_key().alias("key"), utf8("text").alias("data"))
     choices = min_bytes - max(SYMBOL_BYTES, min_bytes // 4) + 1
     with scratch_tables(docs.sparkSession) as store:
-        spans = _repeated_spans(texts.select("key", "data", F.lit(1).alias("copies")), min_bytes, choices, max_group, store)
-        removed = lasting(_merged(spans))
+        once = texts.select("key", "data", F.lit(1).alias("copies"))
+        spans = _repeated_spans(once, min_bytes, choices, max_group, store).groupBy("key")
+        removed = lasting(spans.agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed")))
     joined = texts.join(removed, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
     return joined.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "removed", _kept().alias("kept"))
 
 
 def _repeated_spans(texts: DataFrame, width: int, choices: int, max_group: int, store: Store) -> DataFrame:
-    """The repeated spans (`key`, `start`, `end`) of `texts` (`key`, `data`, `copies`), with `choices` anchors per window."""
+    """The maximal repeated spans (`key`, `start`, `end`) of `texts` (`key`, `data`, `copies`).
+
+    A window picks its anchor among `choices` strings, so fewer choices mean longer anchors.
+    """
     cuts = store(_cuts(texts, width, choices), shuffled=False)
     shared = store(cuts.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor"))
     occurrences = store(cuts.join(shared, "anchor", "left_semi"))
@@ -80,9 +84,10 @@ def _repeated_spans(texts: DataFrame, width: int, choices: int, max_group: int,
     found = store(_sorted_repeats(stretches.where("NOT crowded"), width))
     if not crowded.isEmpty():
         again = stretches.where("crowded").select("key", "data", "copies")
-        found = found.unionByName(_repeated_spans(again, width, max(1, choices // _REFINEMENT), max_group, store))
+        finer = _repeated_spans(again, width, max(1, choices // _REFINEMENT), max_group, store)
+        found = found.unionByName(store(finer))
     placed = occurrences.join(found.toDF("stretch", "low", "high"), "stretch")
-    return placed.selectExpr("key", "start + low AS start", "start + high AS end")
+    return _merged(placed.selectExpr("key", "start + low AS start", "start + high AS end"))
 
 
 def _cuts(texts: DataFrame, width: int, choices: int) -> DataFrame:
@@ -169,13 +174,12 @@ def _sorted_repeats(stretches: DataFrame, width: int) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each text's spans as one sorted array, with those that touch or overlap joined."""
+    """Each text's spans, with those that touch or overlap joined."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.distinct().withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
     runs = opened.withColumn("run", F.sum("opens").over(in_order)).groupBy("key", "run")
-    joined = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return joined.groupBy("key").agg(F.array_sort(F.collect_list("span")).alias("removed"))
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _kept() -> Column:
