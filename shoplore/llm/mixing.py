@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplore.llm.frames import BLANK, WORD, broadcast_within, row_key
 from shoplore.operators.ranking import with_total_below
-from shoplore.runtime import materialize
+from shoplore.runtime import materialize, task_count
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -171,14 +171,15 @@ def _shard_counts(sources: DataFrame, slot_count: int, blocks_per_shard: int, se
     first = F.expr(f"explode(sequence(first_ticket, first_ticket + tickets - 1, {_TICKETS_PER_ROW})) AS first")
     ranges = sources.where("tickets > 0").select("number", F.expr("first_ticket + tickets AS stop"), first)
     each = F.expr(f"explode(sequence(first, least(first + {_TICKETS_PER_ROW}, stop) - 1)) AS ticket")
-    tickets = ranges.repartition("first").select("number", each)
+    tickets = ranges.repartition(task_count(sources.sparkSession), "first").select("number", each)
     place = permuted(F.col("ticket"), F.lit(max(slot_count, 1)).cast("long"), F.lit(seed))
     return tickets.withColumn("place", place).groupBy("number", F.expr(f"place div {blocks_per_shard} AS shard")).count()
 
 
 def _slots(counts: DataFrame, seed: int) -> DataFrame:
     """One row per slot, with its source and which `draw` from that source it is."""
-    started = with_total_below(counts, "shard", "count", "first", groups=["number"]).repartition("shard")
+    started = with_total_below(counts, "shard", "count", "first", groups=["number"])
+    started = started.repartition(task_count(counts.sparkSession), "shard")
     draws = started.selectExpr("shard", "number", "explode(sequence(first, first + count - 1)) AS draw")
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "number", "draw"), "number", "draw")
     return draws.withColumn("slot", F.row_number().over(interleaved) - 1)
@@ -189,6 +190,8 @@ def _with_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     slots = slots.withColumns({"epoch": F.expr("draw div blocks"), "place": F.expr("draw % blocks")})
     full, place = F.expr(f"source_size div {block_words}"), F.col("place")
     block = F.when(place < full, permuted(place, full, F.xxhash64(F.lit(seed), "number", "epoch"))).otherwise(place)
+    # Spark would work the permutation out again to test a nullable join key for null.
+    block = F.zeroifnull(block)
     room = F.expr(f"least({block_words}, quota - epoch * source_size - place * {block_words})")
     return slots.select("shard", "slot", "number", "epoch", block.alias("block"), room.alias("room"))
 
