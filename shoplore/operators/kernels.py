@@ -11,6 +11,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_ITEMS = 256
 _LOWEST_IDS = 32
+_SOLVED_AT_ONCE = 10_000
 _NO_ITEM = np.iinfo(np.int64).max
 
 # Item ids in ascending order, their vectors as columns, and the greatest length and lowest id from this chunk on.
@@ -121,11 +122,43 @@ def solve_nonnegative(problems: pa.RecordBatch, shared: np.ndarray) -> pa.Record
     """
     linear = as_matrix(problems["linear"])
     count, size = linear.shape
-    rows, columns = np.triu_indices(size)
-    quadratic = np.empty((count, size, size))
-    quadratic[:, rows, columns] = quadratic[:, columns, rows] = as_matrix(problems["quadratic"]) + shared
-    quadratic += problems["ridge"].to_numpy()[:, None, None] * np.eye(size)
+    quadratic = _symmetric(as_matrix(problems["quadratic"]) + shared, problems["ridge"].to_numpy(), size)
     x = nonnegative_minimum(quadratic, linear)
     loss = np.einsum("ni,nij,nj->n", x, quadratic, x) - 2 * (linear * x).sum(axis=1) + problems["constant"].to_numpy()
     solved = problems.append_column("features", as_lists(pa.array(x.ravel()), np.full(count, size)))
     return solved.append_column("loss", pa.array(loss)).drop_columns(["quadratic", "linear", "constant", "ridge"])
+
+
+def _symmetric(triangles: np.ndarray, ridges: np.ndarray, size: int) -> np.ndarray:
+    rows, columns = np.triu_indices(size)
+    matrices = np.empty((len(triangles), size, size))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    return matrices + ridges[:, None, None] * np.eye(size)
+
+
+def block_terms(ratings: pa.Table, vectors: pa.Table, blocks: int) -> pa.Table:
+    """For each `key` of some ratings, its home block and its terms: the quadratic ones, the linear ones and a count."""
+    vectors = vectors.sort_by("key")
+    partners = as_matrix(vectors["features"]).T[:, np.searchsorted(vectors["key"], ratings["partner"])].copy()
+    keys, owners = np.unique(ratings["key"], return_inverse=True)
+    strengths = ratings["strength"].to_numpy().astype(np.float64)
+    pairs = zip(*np.triu_indices(len(partners)))
+    quadratic = [np.bincount(owners, strengths * partners[one] * partners[other]) for one, other in pairs]
+    linear = [np.bincount(owners, (1 + strengths) * values) for values in partners]
+    terms = np.column_stack([*quadratic, *linear, np.bincount(owners)])
+    lists = as_lists(pa.array(terms.ravel()), np.full(len(keys), terms.shape[1]))
+    return pa.table({"block": (keys % blocks).astype(np.int32), "key": keys, "terms": lists})
+
+
+def solve_block(terms: pa.Table, routes: pa.Table, shared: np.ndarray, regularization: float) -> pa.Table:
+    """Add to the `routes` of a home block, one per key, the best non-negative `features` for the keys' `block_terms`."""
+    terms = terms.sort_by("key")
+    sums = np.add.reduceat(as_matrix(terms["terms"]), np.unique(terms["key"], return_index=True)[1])
+    size = sums.shape[1] - len(shared) - 1
+    solved = []
+    for part in np.array_split(sums, len(sums) // _SOLVED_AT_ONCE + 1):
+        quadratic = _symmetric(part[:, : len(shared)] + shared, regularization * part[:, -1], size)
+        solved.append(nonnegative_minimum(quadratic, part[:, len(shared) : -1]))
+    features = as_lists(pa.array(np.concatenate(solved).ravel().astype(np.float32)), np.full(len(sums), size))
+    keys, needed_in = routes.sort_by("key").select(["key", "needed_in"]).columns
+    return pa.table({"key": keys, "features": features, "needed_in": needed_in.cast(pa.list_(pa.int32()))})

@@ -1,10 +1,15 @@
 """Training, saving and tuning the recommender, judged on held-out interactions."""
 
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
+from shoplore.operators.alternating import Ratings
+from shoplore.operators.least_squares import best_vectors
 from shoplore.plans.engagement.interactions import MATRIX_TABLE, PAIR
 from shoplore.plans.engagement.queries import matrix_of
 from shoplore.plans.ingest.shop import Shop
@@ -111,17 +116,54 @@ def test_factors_lower_the_implicit_loss(spark, request, shop):
     assert share_of_loss_left(*sides, queries.interaction_split(spark, data_dir)) < 0.85
 
 
-def test_fit_that_spreads_busy_keys_is_as_good_as_that_of_mllib(spark, medium_shop, monkeypatch):
+def test_fit_is_as_good_as_that_of_mllib(spark, medium_shop):
     split = materialize(queries.interaction_split(spark, medium_shop))
-    in_blocks = training.Trainer(split, max_pairs_per_key=5000).fit()
-    monkeypatch.delattr(training, "ALS")
-    by_joins = training.Trainer(split, max_pairs_per_key=50).fit()
-    usual, spread = (
+    numbering = Numbering.of(split.where("split = 'train'"))
+    settings = {"userCol": "user_int", "itemCol": "item_int", "ratingCol": "interaction_strength"}
+    als = ALS(**training.Settings().params, **settings, implicitPrefs=True, nonnegative=True, seed=42)
+    fitted = als.setNumBlocks(1).fit(numbering.apply(split.where("split = 'train'")))
+    yardstick = FactorModel(
+        numbering.persons.join(fitted.userFactors, F.expr("user_int = id")),
+        numbering.products.join(fitted.itemFactors, F.expr("item_int = id")),
+    )
+    usual, own = (
         share_of_loss_left(vectors_of(model.persons, PAIR[0]), vectors_of(model.products, PAIR[1]), split)
-        for model in (in_blocks, by_joins)
+        for model in (yardstick, training.Trainer(split).fit())
     )
-    assert by_joins.persons.dtypes == in_blocks.persons.dtypes
-    assert spread == pytest.approx(usual, rel=0.02)
+    assert own == pytest.approx(usual, rel=0.02)
+
+
+@pytest.fixture(scope="module")
+def lopsided_likes(spark):
+    """Person 0 and product 0 have a third of the pairs each."""
+    keys = "if(id % 3 = 0, 0, 1 + id % 997) AS person", "if(id % 3 = 1, 0, 1 + id % 1009) AS product"
+    return materialize(spark.range(2900).selectExpr(*keys, "1 + id % 5 AS interaction_strength"))
+
+
+def test_busy_keys_are_split_over_blocks_and_get_the_same_vectors(spark, lopsided_likes):
+    ratings = Ratings(lopsided_likes, 6, pairs_per_part=170)
+    for layout in ratings.layouts:
+        parts = [row["count"] for row in layout.where("key = 0").groupBy(F.spark_partition_id()).count().collect()]
+        assert len(parts) == 6 and max(parts) < 200
+    start = lopsided_likes.selectExpr("person", "array(sin(person), cos(person), 0.5) AS features").distinct()
+    _, products = ratings.factorize(start, rank=3, iterations=1, regularization=0.1)
+    joined = best_vectors(lopsided_likes, "product", start, "person", rank=3, regularization=0.1)
+    one, other = (vectors_of(rows.orderBy(key), key) for rows, key in ((products, "key"), (joined, "product")))
+    assert one[0] == other[0]
+    np.testing.assert_allclose(one[1], other[1], atol=1e-6)
+
+
+def test_a_half_step_shuffles_only_vectors_and_sums(spark, lopsided_likes, capsys):
+    ratings = Ratings(lopsided_likes, 3)
+    fixed = spark.range(1010).selectExpr("id AS key", "array(1F, 2F) AS features", "array(0, 1, 2) AS needed_in")
+    for side in (0, 1):
+        ratings.half_step(side, fixed, 2, 0.1).explain()
+        shuffles, cache_depth = 0, math.inf
+        for indent, node in re.findall(r"^([ :+*()\d-]*)(\w+)", capsys.readouterr().out, re.MULTILINE):
+            if len(indent) <= cache_depth and "-" in indent:
+                cache_depth = len(indent) if node == "InMemoryTableScan" else math.inf
+                shuffles += node == "Exchange"
+        assert shuffles == 2
 
 
 def test_held_out_pairs_do_not_influence_the_fit(spark, odd_shop):
