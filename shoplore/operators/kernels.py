@@ -64,8 +64,7 @@ def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int) -> pa.RecordB
         unfinished = (bound > last) | ((bound == last) & (lowest_id < best_ids[:, -1]))
         if not unfinished.any():
             break
-        # Unlike BLAS, einsum adds every product's terms in the same order, so equal vectors tie exactly.
-        scores = np.einsum("uf,fi->ui", vectors[unfinished], columns)
+        scores = _dot_products(vectors[unfinished], columns)
         barred = unfinished[barred_rows] & np.isin(barred_ids, ids)
         scores[np.cumsum(unfinished)[barred_rows[barred]] - 1, np.searchsorted(ids, barred_ids[barred])] = -np.inf
 
@@ -82,6 +81,16 @@ def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int) -> pa.RecordB
     return users.append_column("best", as_lists(entries, found.sum(axis=1))).drop_columns(["features", "excluded"])
 
 
+def _dot_products(vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this adds every score's terms in the same order, so equal vectors tie exactly."""
+    scores = np.zeros((len(vectors), columns.shape[1]))
+    for start in range(0, len(vectors), _CHUNK_ITEMS):
+        rows = slice(start, start + _CHUNK_ITEMS)
+        for tastes, traits in zip(vectors[rows].T, columns):
+            scores[rows] += tastes[:, None] * traits
+    return scores
+
+
 def _take_highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     rows = np.arange(len(scores))
     places, values = np.empty((len(scores), k), np.intp), np.empty((len(scores), k))

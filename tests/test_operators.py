@@ -210,3 +210,13 @@ def test_best_items_are_exact_whether_broadcast_or_sharded(spark, dice, item_cou
     asking = spark.createDataFrame(users, "user int, features array<float>, excluded array<bigint>")
     ranker = ItemRanker(catalog, max_items_in_memory=max_items_in_memory)
     assert_rows(one_row_per_item(ranker.best(asking, 5)), expected)
+
+
+@pytest.mark.parametrize("item_count", [1, 256, 257, 513])
+@pytest.mark.parametrize("max_items_in_memory", [1000, 129])
+def test_equal_vectors_tie_exactly_at_full_precision(spark, item_count, max_items_in_memory):
+    traits, *tastes = np.random.default_rng(0).random((201, 10), np.float32).tolist()
+    catalog = spark.range(item_count).select(F.col("id").alias("item_int"), F.lit(traits).alias("features"))
+    asking = spark.createDataFrame(enumerate(tastes), "user int, features array<float>")
+    lists = ItemRanker(catalog, max_items_in_memory=max_items_in_memory).best(asking, 5)
+    assert_rows(lists.select("best.item_int").distinct(), [(list(range(min(item_count, 5))),)])
