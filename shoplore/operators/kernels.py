@@ -47,14 +47,14 @@ def chunk_items(items: pa.Table) -> list[Chunk]:
     return chunks
 
 
-def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int) -> pa.RecordBatch:
+def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int, slack: float = 0.0) -> pa.RecordBatch:
     """Replace the users' `features` and `excluded` items by their `k` `best` items, ties to the lower id.
 
     A dot product cannot exceed the product of the two lengths, so a user is finished as soon as no remaining item is
-    long enough to enter the list.
+    long enough to enter the list. With a `slack`, that bound is lowered by this share of itself.
     """
     vectors = as_matrix(users["features"])
-    reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12)
+    reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12 - slack)
     barred_ids = users["excluded"].flatten().to_numpy()
     barred_rows = users["excluded"].value_parent_indices().to_numpy()
     best_ids, best_scores = np.full((len(vectors), k), _NO_ITEM), np.full((len(vectors), k), -np.inf)

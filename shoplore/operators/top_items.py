@@ -34,26 +34,27 @@ class ItemRanker:
         if self._shards <= 1:
             self._chunks = items.sparkSession.sparkContext.broadcast(chunk_items(self._items.toArrow()))
 
-    def best(self, users: DataFrame, k: int) -> DataFrame:
+    def best(self, users: DataFrame, k: int, *, slack: float = 0.0) -> DataFrame:
         """Replace the users' `features` by `best`: up to `k` (`item_int`, `prediction`), ties to the lower number.
 
-        Items in the optional array column `excluded` are skipped. The other columns must identify a user.
+        Items in the optional array column `excluded` are skipped. The other columns must identify a user. A
+        `slack` ends the search earlier: the last item of a list then scores at least 1 - `slack` times any missed one.
         """
         if "excluded" not in users.columns:
             users = users.withColumn("excluded", F.lit(None).cast("array<bigint>"))
         identity = users.drop("features", "excluded")
         schema = f"{identity.schema.toNullable().toDDL()}, {_BEST}"
         if self._chunks is None:
-            return self._best_of_shards(users, identity.columns, schema, k)
+            return self._best_of_shards(users, identity.columns, schema, k, slack)
 
         chunks = self._chunks
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (best_items(batch, chunks.value, k) for batch in batches if batch.num_rows)
+            return (best_items(batch, chunks.value, k, slack) for batch in batches if batch.num_rows)
 
         return users.repartition(task_count(users.sparkSession), *identity.columns).mapInArrow(rank, schema)
 
-    def _best_of_shards(self, users: DataFrame, identity: list[str], schema: str, k: int) -> DataFrame:
+    def _best_of_shards(self, users: DataFrame, identity: list[str], schema: str, k: int, slack: float) -> DataFrame:
         blocks, shards = max(1, math.ceil(users.count() / _USERS_PER_BLOCK)), self._shards
         user_cells = users.selectExpr("*", _one_of(blocks, identity, "_block"), _each_of(shards, "_shard"))
         item_cells = self._items.selectExpr("*", _one_of(shards, ["item_int"], "_shard"), _each_of(blocks, "_block"))
@@ -61,7 +62,7 @@ class ItemRanker:
         def rank(block: pa.Table, shard: pa.Table) -> pa.Table:
             chunks = chunk_items(shard)
             batches = block.drop_columns(["_block", "_shard"]).to_batches(_USERS_PER_BATCH)
-            ranked = [best_items(batch, chunks, k) for batch in batches if batch.num_rows]
+            ranked = [best_items(batch, chunks, k, slack) for batch in batches if batch.num_rows]
             return pa.Table.from_batches(ranked) if ranked else pa.table({})
 
         cells = user_cells.groupBy("_block", "_shard").cogroup(item_cells.groupBy("_block", "_shard"))

@@ -59,10 +59,13 @@ class FactorModel:
             .selectExpr(*pairs.columns, "prediction", "taste IS NOT NULL AS is_known_person")
         )
 
-    def recommend(self, k: int = LIST_LENGTH, *, among: DataFrame | None = None) -> DataFrame:
-        """The `k` best products of every person, or only of those that `among` names. Ties go to the lower number."""
+    def recommend(self, k: int = LIST_LENGTH, *, among: DataFrame | None = None, slack: float = 0.0) -> DataFrame:
+        """The `k` best products of every person, or only of those that `among` names. Ties go to the lower number.
+
+        With a `slack`, fewer products are scored, and each entry has at least 1 - `slack` of the best possible score.
+        """
         persons = self.persons if among is None else self.persons.join(among, "customer_unique_id", "left_semi")
-        best = one_row_per_item(self.ranker.best(persons.select("customer_unique_id", "features"), k))
+        best = one_row_per_item(self.ranker.best(persons.select("customer_unique_id", "features"), k, slack=slack))
         return self.with_product_ids(best).select("customer_unique_id", "rec_rank", "product_id", "prediction")
 
     def with_product_ids(self, rows: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def served_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployed_model(Exports(spark, data_dir)).recommend()
 
 
-def approx_served_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the ten best products per person, found among a shortlist instead of the whole catalog."""
-    return serving.shortlisted(deployed_model(Exports(spark, data_dir))).recommend()
+def approx_served_recommendations(spark: SparkSession, data_dir: str, *, slack: float = 0.2) -> DataFrame:
+    """Nearly the ten best products per person, without scoring those that could improve a list only slightly."""
+    return deployed_model(Exports(spark, data_dir)).recommend(slack=slack)
 
 
 def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

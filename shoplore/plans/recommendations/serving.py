@@ -1,14 +1,12 @@
-"""Serving a factor model: answers to JSON requests, cross-selling lists and shortlisted search."""
+"""Serving a factor model: answers to JSON requests and cross-selling lists."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.functions.draws import uniform
 from shoplore.functions.strict_json import integer_field
 from shoplore.operators.keys import with_keys
 from shoplore.operators.top_items import ItemRanker, one_row_per_item
-from shoplore.plans.recommendations.model import LIST_LENGTH, FactorModel
-from shoplore.rules import SEED
+from shoplore.plans.recommendations.model import FactorModel
 from shoplore.runtime import materialize
 
 ANSWER_LENGTH = 5
@@ -73,24 +71,3 @@ def cross_sell(model: FactorModel, audience: DataFrame, bought: DataFrame, k: in
 
     lists = model.with_product_ids(one_row_per_item(by_model.unionByName(by_popularity)))
     return lists.selectExpr("customer_unique_id", "rec_rank", "product_id", "basis", "prediction AS score")
-
-
-def shortlisted(
-    model: FactorModel, k: int = LIST_LENGTH, *, recall: float = 0.97, pilot_size: int = 1000
-) -> FactorModel:
-    """The model with only the products that fill about `recall` of all top-`k` lists, which is far quicker to search.
-
-    A random pilot group is ranked exactly, and the products it is offered are the shortlist. The share of its entries
-    that no other pilot's list holds estimates what the shortlist misses for anyone else (Good, 1953). While that is
-    too much the pilot grows; if it would take in everybody, the whole model is returned.
-    """
-    person_count = model.persons.count()
-    while pilot_size < person_count:
-        pilots = model.persons.where(uniform("pilot", SEED, "user_int") < pilot_size / person_count)
-        lists = one_row_per_item(model.ranker.best(pilots.select("user_int", "features"), k))
-        offered = materialize(lists.groupBy("item_int").count())
-        missed = offered.selectExpr("count_if(count = 1) / sum(count)").first()[0]
-        if missed is not None and missed <= 1 - recall:
-            return FactorModel(model.persons, model.products.join(offered, "item_int", "left_semi"), model.rank)
-        pilot_size *= 8
-    return model

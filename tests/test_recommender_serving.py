@@ -1,4 +1,4 @@
-"""Answers, shortlists and folded-in persons against brute force."""
+"""Answers, approximate lists and folded-in persons against brute force."""
 
 import json
 from collections import defaultdict
@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from shoplore.operators import kernels
 from shoplore.plans.recommendations import queries, serving
 from shoplore.plans.recommendations.model import FactorModel
 from shoplore.sources import schemas
@@ -124,15 +125,28 @@ def share_of_good_entries(lists, persons, products):
     return good / len(lists)
 
 
-def test_shortlist_is_short_and_finds_nearly_all_of_the_best(spark, large_shop):
-    persons = sound_vectors(large_shop, "served_user_factors", "customer_unique_id")
-    products = sound_vectors(large_shop, "served_item_factors", "product_id")
-    assert serving.shortlisted(queries.deployed_model(Exports(spark, large_shop))).products.count() < len(products) / 10
-    lists = queries.approx_served_recommendations(spark, large_shop).toPandas()
+@pytest.mark.parametrize("shop", ["small_shop", "medium_shop", "large_shop"])
+def test_slack_scores_fewer_pairs_and_finds_nearly_all_of_the_best(spark, request, monkeypatch, shop):
+    data_dir = request.getfixturevalue(shop)
+    persons = sound_vectors(data_dir, "served_user_factors", "customer_unique_id")
+    products = sound_vectors(data_dir, "served_item_factors", "product_id")
+    lists = queries.approx_served_recommendations(spark, data_dir).toPandas()
     assert share_of_good_entries(lists, persons, products) > 0.95
 
+    model, scored = queries.deployed_model(Exports(spark, data_dir)), defaultdict(int)
+    [users] = model.persons.selectExpr("features", "array(-1L) AS excluded").toArrow().combine_chunks().to_batches()
+
+    def counted_products(vectors, columns):
+        scored[slack] += len(vectors) * columns.shape[1]
+        return vectors @ columns
+
+    monkeypatch.setattr(kernels, "_dot_products", counted_products)
+    for slack in (0.0, 0.2):
+        kernels.best_items(users, kernels.chunk_items(model.products.toArrow()), 10, slack)
+    assert scored[0.2] < scored[0.0] < len(persons) * len(products) / 10
+
 
-def test_shortlist_grows_when_tastes_have_little_in_common(spark):
+def test_slack_loses_little_when_tastes_have_little_in_common(spark):
     vectors = np.random.default_rng(1).normal(size=(3000, 10))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("float32").astype(float)
     rows = [(number, str(number), vector.tolist()) for number, vector in enumerate(vectors)]
@@ -141,7 +155,7 @@ def test_shortlist_grows_when_tastes_have_little_in_common(spark):
         spark.createDataFrame(rows[2000:], schemas.PRODUCT_FACTORS),
     )
     persons, products = ({name: np.array(vector) for _, name, vector in part} for part in (rows[:2000], rows[2000:]))
-    lists = serving.shortlisted(model, pilot_size=10).recommend().toPandas()
+    lists = model.recommend(slack=0.2).toPandas()
     assert share_of_good_entries(lists, persons, products) > 0.95
 
 
