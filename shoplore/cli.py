@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shoplore import rules
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain
 from shoplore.plans.engagement.augmentation import Traffic, land_made_up_clickstream
 from shoplore.plans.ingest import drops, silver
 from shoplore.plans.ingest.shop import Shop
@@ -102,7 +103,8 @@ def _update(options: argparse.Namespace) -> None:
     lake = _lake(options)
     orders, items = lake.silver.read(silver.ORDERS.name), lake.silver.read(silver.ORDER_ITEMS.name)
     updates = Shop(lake.spark, options.exports).order_updates
-    apply_updates(updates, orders, items, OrderBook(lake.silver), lake.gold, churn_days=options.churn_days)
+    book = OrderBook(lake.silver, Grain[options.grain])
+    apply_updates(updates, orders, items, book, lake.gold, churn_days=options.churn_days)
 
 
 def _drops(options: argparse.Namespace) -> None:
@@ -121,7 +123,8 @@ def _answer(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in an inbox."""
-    LiveShop(_lake(options), options.inbox, options.every, options.model_name).start(options.name).awaitTermination()
+    shop = LiveShop(_lake(options), options.inbox, options.every, options.model_name, Grain[options.grain])
+    shop.start(options.name).awaitTermination()
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -153,6 +156,12 @@ def _parser() -> argparse.ArgumentParser:
         "--raw": {"help": "folder of the CSV sources, if not the lakehouse's own"},
         "--source": {**repeatable, "metavar": "SOURCE=PATH", "help": "where a source lies in that folder"},
         "--single-line": {"nargs": "+", "default": [], "metavar": "SOURCE", "help": "no value of these spans lines"},
+        "--grain": {
+            "type": str.upper,
+            "choices": Grain.__members__,
+            "default": DEFAULT_GRAIN.name,
+            "help": "the time that one partition spans; a table keeps the grain that it was created with",
+        },
         "--model-name": {"default": training.MODEL_NAME, "help": "the recommender's name in the registry"},
         "--churn-days": {"type": int, "default": rules.CHURN_DAYS, "help": "days of absence that mean churn"},
         "--sales-cutoff": {"type": date.fromisoformat, "default": rules.SALES_CUTOFF, "help": "first day left out"},
@@ -192,14 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--valuable-spend", type=float, default=rules.VALUABLE_SPEND)
 
     command("dashboards", _dashboards, *in_lake, *dates)
-    command("update", _update, *in_lake, "exports", "--churn-days")
+    command("update", _update, *in_lake, "exports", "--churn-days", "--grain")
     command("drops", _drops, *in_lake).add_argument("folder", help="folder of CSV files")
 
     answer = command("answer", _answer, *in_lake, "exports", "--model-name")
     answer.add_argument("output", help="new folder for the responses as Parquet")
     answer.add_argument("--model-version", type=int, help="by default the highest")
 
-    stream = command("stream", _stream, *in_lake, "--model-name")
+    stream = command("stream", _stream, *in_lake, "--model-name", "--grain")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder with one folder of Parquet files per export")
     stream.add_argument("--every", help='such as "5 minutes"; without it the stream ends when the inbox is done')

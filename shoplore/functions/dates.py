@@ -58,13 +58,6 @@ class Grain(Enum):
     MONTH = 7
     DAY = 10
 
-    @classmethod
-    def for_size(cls, table_bytes: int) -> "Grain":
-        """The finest grain that does not cut a few years of data into tiny files."""
-        if table_bytes < 2 << 30:
-            return cls.YEAR
-        return cls.MONTH if table_bytes < 64 << 30 else cls.DAY
-
     @property
     def column(self) -> str:
         """The name of the partition column."""
@@ -77,3 +70,7 @@ class Grain(Enum):
     def of_day(self, day: Column) -> Column:
         """The period of a date."""
         return F.substring(day.cast("string"), 1, self.value).alias(self.column)
+
+
+# A shop whose months are too large to search or rewrite for a batch chooses days when it creates its tables.
+DEFAULT_GRAIN = Grain.MONTH

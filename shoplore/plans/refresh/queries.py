@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import midnight
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain, midnight
 from shoplore.plans.customers.features import customer_360
 from shoplore.plans.engagement.queries import matrix_of
 from shoplore.plans.ingest.queries import landed_lakehouse
@@ -56,10 +56,10 @@ def full_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return FullRefresh(lake, "initial").run()
 
 
-def order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_updates_merge(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """Store the orders, merge the updates into them in two batches, and return the stored table."""
     shop = Shop(spark, data_dir)
-    book = updates.OrderBook(Lakehouse.scratch(spark).silver, shop.grain("raw_orders"))
+    book = updates.OrderBook(Lakehouse.scratch(spark).silver, grain)
     book.start(shop.orders)
     is_early = F.col("exported_at") < midnight(_SECOND_BATCH_START)
     for batch in (shop.order_updates.where(is_early), shop.order_updates.where(~is_early)):

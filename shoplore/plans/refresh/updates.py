@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import Grain, week_start
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain, week_start
 from shoplore.operators.keys import latest_per_key, narrowed, with_keys, without_keys
 from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_360, customer_spending, with_recency
 from shoplore.plans.orders import PURCHASE_TIME
@@ -74,7 +74,7 @@ class OrderBook:
     """
 
     database: Database
-    grain: Grain = Grain.MONTH
+    grain: Grain = DEFAULT_GRAIN
 
     @property
     def table(self) -> Table:

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplore.functions.dates import Grain
 from shoplore.sources import files
 from shoplore.sources.schemas import EXPORT_SCHEMAS, SOURCE_EXPORTS
 
@@ -29,7 +28,3 @@ class Exports:
         """The raw rows of shop sources by name, after making sure that none is absent."""
         files.require(self.spark, {source: self.path(SOURCE_EXPORTS[source]) for source in sources})
         return {source: self.read(SOURCE_EXPORTS[source]) for source in sources}
-
-    def grain(self, export: str) -> Grain:
-        """The partition grain that suits a table of this export's size."""
-        return Grain.for_size(files.size_of(self.spark, self.path(export)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplore.functions.dates import Grain, hour_start, shifted
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain, hour_start, shifted
 from shoplore.operators.temporal import merge_spans
 from shoplore.plans.engagement.interactions import event_score
 from shoplore.plans.ingest.cleaning import clean_events
@@ -25,7 +25,7 @@ VISIT_GAP = timedelta(minutes=30)
 _VISIT_MEMORY = {"event_count": F.sum, "last_cart_at": F.max, "last_checkout_at": F.max, "batch_id": F.max}
 
 
-def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grain = Grain.DAY) -> StreamingQuery:
+def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grain = DEFAULT_GRAIN) -> StreamingQuery:
     """Clean arriving events and append each once to a table partitioned by type and period."""
     table = database.table(EVENTS_TABLE, ["event_type", grain.column])
     table.recover()
@@ -33,7 +33,7 @@ def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grai
     return runner.start(events, lambda batch, _: append_new(table, batch, "event_id"))
 
 
-def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain = Grain.DAY) -> StreamingQuery:
+def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain = DEFAULT_GRAIN) -> StreamingQuery:
     """Keep the events, distinct visitors and interaction weight of every hour and event type.
 
     Distinct counts cannot be added to, so the hours that a batch touches are counted again from the stored events.
@@ -63,7 +63,7 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
 
 
 def track_visits(
-    raw: DataFrame, database: Database, runner: Runner, grain: Grain = Grain.DAY, *, gap: timedelta = VISIT_GAP
+    raw: DataFrame, database: Database, runner: Runner, grain: Grain = DEFAULT_GRAIN, *, gap: timedelta = VISIT_GAP
 ) -> StreamingQuery:
     """Keep each person's visits: runs of events at most `gap` apart.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain
 from shoplore.plans.engagement.interactions import purchase_scores
 from shoplore.plans.ingest.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, SilverTable
 from shoplore.plans.recommendations.training import MODEL_NAME, registered_model
@@ -24,6 +25,7 @@ class LiveShop:
     inbox: str
     every: str | None = None
     model_name: str = MODEL_NAME
+    grain: Grain = DEFAULT_GRAIN
 
     def start(self, name: str) -> StreamingQuery:
         """Start one of the `STREAMS` where it last stopped."""
@@ -41,15 +43,15 @@ class LiveShop:
 
 
 def _events(shop: LiveShop, runner: Runner) -> StreamingQuery:
-    return events.store_events(shop.arriving("raw_clickstream"), shop.lake.silver, runner)
+    return events.store_events(shop.arriving("raw_clickstream"), shop.lake.silver, runner, shop.grain)
 
 
 def _hours(shop: LiveShop, runner: Runner) -> StreamingQuery:
-    return events.count_hours(shop.arriving("raw_clickstream"), shop.lake.gold, runner)
+    return events.count_hours(shop.arriving("raw_clickstream"), shop.lake.gold, runner, shop.grain)
 
 
 def _visits(shop: LiveShop, runner: Runner) -> StreamingQuery:
-    return events.track_visits(shop.arriving("raw_clickstream"), shop.lake.gold, runner)
+    return events.track_visits(shop.arriving("raw_clickstream"), shop.lake.gold, runner, shop.grain)
 
 
 def _interactions(shop: LiveShop, runner: Runner) -> StreamingQuery:
@@ -66,12 +68,12 @@ def _customer_value(shop: LiveShop, runner: Runner) -> StreamingQuery:
 
 def _weekly_sales(shop: LiveShop, runner: Runner) -> StreamingQuery:
     orders, items = shop.arriving("raw_orders"), shop.arriving("raw_order_items")
-    return totals.track_weekly_sales(orders, items, shop.lake.gold, runner, cutoff=None)
+    return totals.track_weekly_sales(orders, items, shop.lake.gold, runner, shop.grain, cutoff=None)
 
 
 def _responses(shop: LiveShop, runner: Runner) -> StreamingQuery:
     model = registered_model(shop.lake, shop.model_name)
-    return scoring.answer_requests(shop.arriving("score_requests"), model, shop.lake.gold, runner)
+    return scoring.answer_requests(shop.arriving("score_requests"), model, shop.lake.gold, runner, shop.grain)
 
 
 STREAMS: dict[str, Callable[[LiveShop, Runner], StreamingQuery]] = {

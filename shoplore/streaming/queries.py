@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain
 from shoplore.plans.engagement.interactions import purchase_scores
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.recommendations.queries import deployed_model
@@ -20,27 +21,27 @@ def _prepare(exports: Exports, *streamed: str) -> tuple[Lakehouse, Runner, list[
     return lake, Runner(lake.checkpoint_folder("backfill")), streams
 
 
-def stream_silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_clickstream(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """The usable site events, cleaned as they arrive and each stored once."""
     shop = Shop(spark, data_dir)
     lake, runner, (raw,) = _prepare(shop, "raw_clickstream")
-    events.store_events(raw, lake.silver, runner, shop.grain("raw_clickstream")).awaitTermination()
+    events.store_events(raw, lake.silver, runner, grain).awaitTermination()
     return lake.silver.read(events.EVENTS_TABLE).select(*EVENT_COLUMNS)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """Events, visitors and interaction weight per hour and event type, with late events in their own hour."""
     shop = Shop(spark, data_dir)
     lake, runner, (raw,) = _prepare(shop, "raw_clickstream")
-    events.count_hours(raw, lake.gold, runner, shop.grain("raw_clickstream")).awaitTermination()
+    events.count_hours(raw, lake.gold, runner, grain).awaitTermination()
     return lake.gold.read(events.HOURS_TABLE)
 
 
-def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visits(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """Each person's visits, flagged where they end with a cart and no checkout."""
     shop = Shop(spark, data_dir)
     lake, runner, (raw,) = _prepare(shop, "raw_clickstream")
-    events.track_visits(raw, lake.gold, runner, shop.grain("raw_clickstream")).awaitTermination()
+    events.track_visits(raw, lake.gold, runner, grain).awaitTermination()
     visits = lake.gold.read(events.VISITS_TABLE)
     return visits.select("customer_unique_id", "visit_start", "visit_end", "event_count", "cart_left")
 
@@ -63,18 +64,17 @@ def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.read()
 
 
-def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_sales(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """Weekly revenue, kept current from separate streams of orders and order lines."""
     shop = Shop(spark, data_dir)
     lake, runner, (orders, items) = _prepare(shop, "raw_orders", "raw_order_items")
-    totals.track_weekly_sales(orders, items, lake.gold, runner, shop.grain("raw_orders")).awaitTermination()
+    totals.track_weekly_sales(orders, items, lake.gold, runner, grain).awaitTermination()
     return lake.gold.read(totals.WEEKS_TABLE)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """The deployed model's responses to a stream of requests, each answered once."""
     exports = Exports(spark, data_dir)
     lake, runner, (requests,) = _prepare(exports, "score_requests")
-    grain = exports.grain("score_requests")
     scoring.answer_requests(requests, deployed_model(exports), lake.gold, runner, grain).awaitTermination()
     return lake.gold.read(scoring.RESPONSES_TABLE).drop(grain.column)

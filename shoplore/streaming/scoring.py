@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplore.functions.dates import Grain
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain
 from shoplore.plans.recommendations.model import FactorModel
 from shoplore.plans.recommendations.serving import answer, parse_requests
 from shoplore.runtime import materialize, set_aside
@@ -15,7 +15,7 @@ RESPONSES_TABLE = "score_responses"
 
 
 def answer_requests(
-    requests: DataFrame, model: FactorModel, database: Database, runner: Runner, grain: Grain = Grain.DAY
+    requests: DataFrame, model: FactorModel, database: Database, runner: Runner, grain: Grain = DEFAULT_GRAIN
 ) -> StreamingQuery:
     """Append one response per request id, however late or often the request comes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplore.functions.dates import Grain, utc_date
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain, utc_date
 from shoplore.operators.keys import latest_per_key, with_keys
 from shoplore.plans.customers.value import value_of
 from shoplore.plans.engagement.interactions import PAIR, event_scores, strengths
@@ -86,7 +86,7 @@ def track_weekly_sales(
     raw_items: DataFrame,
     database: Database,
     runner: Runner,
-    grain: Grain = Grain.DAY,
+    grain: Grain = DEFAULT_GRAIN,
     *,
     cutoff: date | None = SALES_CUTOFF,
 ) -> StreamingQuery:

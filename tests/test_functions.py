@@ -74,10 +74,6 @@ def test_calendar_follows_utc_and_not_the_session(spark):
     )
 
 
-def test_larger_tables_get_finer_partitions():
-    assert [dates.Grain.for_size(size) for size in (10**6, 10**10, 10**14)] == list(dates.Grain)
-
-
 def test_draws_are_even_and_independent_between_purposes(spark):
     digits = [draws.integer_between(draws.uniform(purpose, 42, "id"), 1, 4) for purpose in ("one", "other")]
     cells = spark.range(32_000).groupBy(digits).count().collect()
