@@ -4,11 +4,15 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Similarities that agree at this precision are ties.
+SIMILARITY_PRECISION = 1e-9
+
 _CHUNK_ITEMS = 256
 _LOWEST_IDS = 32
 _SOLVED_AT_ONCE = 10_000
@@ -101,6 +105,44 @@ def _take_highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return places, values
 
 
+def nearest_by_giants(members: pa.Table, others: pa.Table, k: int) -> pa.Table:
+    """For each of `members` (`member`, `size`, `giants`), the `k` `others` with the highest cosine by shared giants.
+
+    Two members share no more giants than either has. So the others are taken in chunks, the most promising first, and
+    a member passes over every chunk that cannot beat its list, ties included.
+    """
+    others = others.sort_by([("member", "descending")])
+    count, itself = others.num_rows, pc.index_in(members["member"], others["member"]).fill_null(-1).to_numpy()
+    sizes, other_sizes = (side["size"].to_numpy().astype(np.float64) for side in (members, others))
+    giants, other_giants = (pc.list_value_length(side["giants"]).to_numpy() for side in (members, others))
+    used = pc.unique(pc.list_flatten(members["giants"]))
+    flags, promise = _indicators(members["giants"], used), other_giants / np.sqrt(other_sizes)
+
+    def merit(similarity: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.floor(similarity / SIMILARITY_PRECISION + 0.5).astype(np.int64) * count + places
+
+    best, order = np.full((members.num_rows, k), -1), np.argsort(promise, kind="stable")[::-1]
+    for start in range(0, count, _CHUNK_ITEMS):
+        chunk = order[start : start + _CHUNK_ITEMS]
+        bound = np.minimum(promise[chunk[0]], giants / np.sqrt(other_sizes[chunk].min())) / np.sqrt(sizes)
+        rows = np.flatnonzero(merit(bound * (1 + 1e-12), chunk.max()) > best.min(axis=1))
+        if len(rows):
+            shared = flags[rows] @ _indicators(others["giants"].take(chunk), used).T
+            merits = merit(shared / np.sqrt(sizes[rows, None] * other_sizes[chunk]), chunk)
+            merits[(shared == 0) | (itself[rows, None] == chunk)] = -1
+            best[rows] = np.partition(np.hstack([best[rows], merits]), -k, axis=1)[:, -k:]
+    rows, ranks = np.nonzero(best >= 0)
+    return pa.table({"member": members["member"].take(rows), "other": others["member"].take(best[rows, ranks] % max(count, 1))})
+
+
+def _indicators(lists: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+    """Which of `values` each list holds, as a matrix of zeros and ones."""
+    lists = lists.combine_chunks()
+    flags = np.zeros((len(lists), len(values) + 1), np.float32)
+    flags[lists.value_parent_indices(), pc.index_in(lists.flatten(), values).fill_null(len(values))] = 1
+    return flags[:, :-1]
+
+
 def nonnegative_minimum(quadratic: np.ndarray, linear: np.ndarray) -> np.ndarray:
     """For each positive definite A and vector b of a stack, the x >= 0 that minimizes x'Ax - 2b'x.
 

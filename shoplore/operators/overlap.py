@@ -5,17 +5,21 @@ Both operators take `memberships`: distinct, non-null rows of `group` and `membe
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from shoplore.operators.kernels import SIMILARITY_PRECISION, nearest_by_giants
 from shoplore.runtime import materialize, task_count
 
 TILE_SIZE = 256
 
-# Similarities that agree at this precision are ties.
-_PRECISION = 1e-9
-# The largest groups are kept as the bits of one non-negative 64-bit number.
-_MASK_BITS = 63
+# So many of the largest groups are broadcast and never expanded into pairs. Further large ones are cut into tiles.
+MAX_GIANTS = 2048
+
+# Members are searched for in shards and ask in blocks of these sizes. With all giants each, a shard takes 130 MB.
+_SHARD_MEMBERS = 32_000
+_BLOCK_MEMBERS = 2_000
 
 
 def shared_groups(memberships: DataFrame, *, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -51,76 +55,49 @@ def most_similar(memberships: DataFrame, k: int, *, giant_size: int = TILE_SIZE)
     """Each member's `k` nearest by the cosine of their groups: `member`, `rank`, `other`, `shared`, `similarity`.
 
     Ties go to the smaller `other`. The result is exact, yet the largest groups above `giant_size` are never expanded
-    into pairs: each member carries a mask of the giants it is in, and two masks tell how many giants are shared.
+    into pairs. Each member carries the list of its giants, and a partner that shares no other group with it can be
+    among its nearest only if it is so by giants alone. Those `k` are searched for inside tasks, so they are the only
+    rows that giants cause.
     """
-    giants = F.broadcast(_giant_bits(memberships, giant_size))
-    flagged = memberships.join(giants, "group", "left")
-    profiles = materialize(
-        flagged.groupBy("member").agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-    )
-    others = profiles.toDF("other", "other_size", "other_mask")
-    in_ordinary_groups = shared_groups(flagged.where("bit IS NULL").drop("bit"), tile_size=giant_size)
-    best_first = Window.partitionBy("member").orderBy(F.floor(F.col("similarity") / _PRECISION + 0.5).desc(), "other")
+    flagged = memberships.join(F.broadcast(_giants(memberships, giant_size)), "group", "left")
+    profiles = materialize(flagged.groupBy("member").agg(F.expr("count(*) AS size"), F.expr("collect_list(giant) AS giants")))
+    in_ordinary_groups = shared_groups(flagged.where("giant IS NULL").drop("giant"), tile_size=giant_size)
+    rounded = F.floor(F.col("similarity") / SIMILARITY_PRECISION + 0.5)
+    best_first = Window.partitionBy("member").orderBy(rounded.desc(), "other")
     return (
-        in_ordinary_groups.unionByName(_partners_through_giants(profiles, others, k).withColumn("shared", F.lit(0)))
+        in_ordinary_groups.unionByName(partners_through_giants(profiles, k).withColumn("shared", F.lit(0)))
         .groupBy("member", "other")
         .agg(F.max("shared").alias("shared"))
-        .join(others, "other")
+        .join(profiles.toDF("other", "other_size", "other_giants"), "other")
         .join(profiles, "member")
-        .withColumn("shared", F.expr("shared + bit_count(mask & other_mask)"))
+        .withColumn("shared", F.expr("shared + size(array_intersect(giants, other_giants))"))
         .withColumn("similarity", F.expr("shared / sqrt(double(size) * other_size)"))
         .select("member", F.row_number().over(best_first).alias("rank"), "other", "shared", "similarity")
         .where(F.col("rank") <= k)
     )
 
 
-def _giant_bits(memberships: DataFrame, giant_size: int) -> DataFrame:
+def _giants(memberships: DataFrame, giant_size: int) -> DataFrame:
     largest_first = [F.desc("count"), "group"]
     giants = memberships.groupBy("group").count().where(F.col("count") > giant_size)
-    numbered = giants.orderBy(*largest_first).limit(_MASK_BITS)
-    numbered = numbered.withColumn("number", F.row_number().over(Window.orderBy(*largest_first)))
-    return numbered.selectExpr("group", "shiftleft(1L, number - 1) AS bit")
+    number = F.row_number().over(Window.orderBy(*largest_first)) - 1
+    return giants.orderBy(*largest_first).limit(MAX_GIANTS).select("group", number.cast("short").alias("giant"))
 
 
-def _partners_through_giants(profiles: DataFrame, others: DataFrame, k: int) -> DataFrame:
-    """The few partners that can reach a member's list by shared giants alone.
+def partners_through_giants(profiles: DataFrame, k: int) -> DataFrame:
+    """For `profiles` (`member`, `size`, `giants`), the `k` nearest `other` of each shard if only giants were shared."""
+    in_giants = profiles.where("size(giants) > 0")
+    count, kind = in_giants.count(), dict(profiles.dtypes)["member"]
+    blocks, shards = (max(1, math.ceil(count / size)) for size in (_BLOCK_MEMBERS, _SHARD_MEMBERS))
 
-    Of partners with equal masks only the smallest can, and members with equal masks prefer the same ones. So masks
-    are matched with each mask's smallest members, instead of members with members.
-    """
-    largest = profiles.agg(F.max("size")).first()[0] or 0
-    tie_margin = 2 * _PRECISION * math.sqrt(largest)
-    tasks = task_count(profiles.sparkSession)
-
-    def bits(mask: str) -> str:
-        return f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit({mask}, bit) = 1)) AS bit"
-
-    in_giants = others.where("other_mask > 0").withColumn("strength", F.expr("1 / sqrt(other_size)"))
-    smallest = (
-        _strongest(in_giants, "other_mask", k + 1, tie_margin)
-        .selectExpr("*", bits("other_mask"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    )
-    masks = profiles.select("mask").distinct().selectExpr("mask", f"pmod(hash(mask), {tasks}) AS salt", bits("mask"))
-    matched = (
-        masks.repartition(tasks, "bit", "salt")
-        .join(smallest, ["bit", "salt"])
-        .where("(mask & other_mask & (shiftleft(1L, bit) - 1)) = 0")  # Once per match: at the lowest shared bit.
-        .selectExpr("mask", "other", "bit_count(mask & other_mask) / sqrt(other_size) AS strength")
-    )
-    partners = _strongest(matched, "mask", k + 1, tie_margin)
-    return profiles.join(materialize(partners), "mask").where("member != other").select("member", "other")
+    def cells(own: str, own_count: int, every: str, every_count: int) -> GroupedData:
+        placed = f"pmod(hash(member), {own_count}) AS {own}", f"explode(sequence(0, {every_count - 1})) AS {every}"
+        spread = in_giants.selectExpr("*", *placed).repartition(blocks * shards, "block", "shard")
+        # Both sides are cut from one table, and a cogroup needs columns that it can tell apart.
+        return spread.toDF(*spread.columns).groupBy("block", "shard")
 
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return nearest_by_giants(block, shard, k)
 
-def _strongest(rows: DataFrame, by: str, count: int, tie_margin: float) -> DataFrame:
-    """Per `by`, the `count` rows of highest `strength` and those close enough to win a tie against them."""
-    among_equals = Window.partitionBy(by, "strength").orderBy("other")
-    whole = Window.partitionBy(by).orderBy(F.desc("strength"))
-    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.withColumn("place", F.row_number().over(among_equals))
-        .where(F.col("place") <= count)
-        .withColumn("weakest_needed", F.nth_value("strength", count).over(whole))
-        .where(F.col("strength") >= F.zeroifnull("weakest_needed") - tie_margin)
-        .drop("place", "weakest_needed", "strength")
-    )
+    met = cells("block", blocks, "shard", shards).cogroup(cells("shard", shards, "block", blocks))
+    return met.applyInArrow(search, f"member {kind}, other {kind}")

@@ -165,8 +165,8 @@ def test_spans_unite_when_they_overlap_or_nearly_touch(spark, dice):
     assert_rows(temporal.merge_spans(rows, ["key"], "first", "last", gap=gap, aggregates={"parts": F.sum}), expected)
 
 
-def memberships_of(spark, dice, sizes):
-    groups = [dice.sample(range(40), size) for size in sizes]
+def memberships_of(spark, dice, sizes, members=40):
+    groups = [dice.sample(range(members), size) for size in sizes]
     rows = [(number, member) for number, members in enumerate(groups) for member in members]
     shared = Counter(pair for members in groups for pair in permutations(members, 2))
     return spark.createDataFrame(rows, "group int, member int"), shared, Counter(member for _, member in rows)
@@ -177,18 +177,39 @@ def test_tiling_a_large_group_changes_no_count(spark, dice):
     assert_rows(overlap.shared_groups(memberships, tile_size=4), [(*pair, count) for pair, count in shared.items()])
 
 
-@pytest.mark.parametrize("sizes", [[2, 3, 1] * 20, [40], [40, 25, 12] + [2, 3, 1] * 20, [6, 7, 2] * 40])
-def test_most_similar_is_exact_with_any_number_of_giant_groups(spark, dice, sizes):
-    memberships, shared, size = memberships_of(spark, dice, sizes)
+def plain_nearest(shared, size, k):
     partners = defaultdict(list)
     for (member, other), count in shared.items():
         partners[member].append((other, count, count / math.sqrt(size[member] * size[other])))
-    expected = [
+    return [
         (member, rank, *partner)
         for member, all_partners in partners.items()
-        for rank, partner in enumerate(sorted(all_partners, key=lambda each: (-round(each[2], 9), each[0]))[:3], 1)
+        for rank, partner in enumerate(sorted(all_partners, key=lambda each: (-round(each[2], 9), each[0]))[:k], 1)
     ]
-    assert_rows(overlap.most_similar(memberships, 3, giant_size=4), expected)
+
+
+@pytest.mark.parametrize("sizes", [[2, 3, 1] * 20, [40], [40, 25, 12] + [2, 3, 1] * 20, [6, 7, 2] * 40])
+def test_most_similar_is_exact_with_any_number_of_giant_groups(spark, dice, monkeypatch, sizes):
+    for limit, value in {"MAX_GIANTS": 63, "_SHARD_MEMBERS": 15, "_BLOCK_MEMBERS": 9}.items():
+        monkeypatch.setattr(overlap, limit, value)
+    memberships, shared, size = memberships_of(spark, dice, sizes)
+    assert_rows(overlap.most_similar(memberships, 3, giant_size=4), plain_nearest(shared, size, 3))
+
+
+@pytest.mark.parametrize("giants", [1, 63, 200])
+def test_giant_groups_cause_only_k_rows_per_member(spark, dice, configure, monkeypatch, giants):
+    memberships, shared, size = memberships_of(spark, dice, [550] + [90] * (giants - 1) + [2, 3] * 100, members=600)
+    search, caused = overlap.partners_through_giants, []
+
+    def counted(profiles, k):
+        for partitions in ("200", "4"):
+            configure("spark.sql.shuffle.partitions", partitions)
+            caused.append(search(profiles, k).count())
+        return search(profiles, k)
+
+    monkeypatch.setattr(overlap, "partners_through_giants", counted)
+    assert_rows(overlap.most_similar(memberships, 10, giant_size=20), plain_nearest(shared, size, 10))
+    assert caused[0] == caused[1] <= 10 * len(size)
 
 
 @pytest.mark.parametrize("item_count, max_items_in_memory", [(900, 1000), (900, 200), (3, 1000), (3, 1)])
@@ -215,7 +236,7 @@ def test_best_items_are_exact_whether_broadcast_or_sharded(spark, dice, item_cou
 @pytest.mark.parametrize("item_count", [1, 256, 257, 513])
 @pytest.mark.parametrize("max_items_in_memory", [1000, 129])
 def test_equal_vectors_tie_exactly_at_full_precision(spark, item_count, max_items_in_memory):
-    traits, *tastes = np.random.default_rng(0).random((201, 10), np.float32).tolist()
+    traits, *tastes = np.random.default_rng(0).lognormal(size=(201, 10)).astype(np.float32).tolist()
     catalog = spark.range(item_count).select(F.col("id").alias("item_int"), F.lit(traits).alias("features"))
     asking = spark.createDataFrame(enumerate(tastes), "user int, features array<float>")
     lists = ItemRanker(catalog, max_items_in_memory=max_items_in_memory).best(asking, 5)
