@@ -62,6 +62,20 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed. Nothing beyond its first block is read."""
+    hadoop = spark._jvm.org.apache.hadoop
+    system, location = _locate(spark, path)
+    codec = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream, line = system.open(location), hadoop.io.Text()
+    reader = hadoop.util.LineReader(stream if codec is None else codec.createInputStream(stream))
+    try:
+        reader.readLine(line)
+        return line.toString()
+    finally:
+        reader.close()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
     system, location = _locate(spark, path)

@@ -1,7 +1,10 @@
 """The raw (bronze) zone: each shop source as CSV with a header."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +67,26 @@ class RawZone:
     def read(self, source: str, *, infer_types: bool = False) -> DataFrame:
         """A source's declared columns and any further ones, as text.
 
-        Every file's header is checked against the schema. `infer_types` lets Spark guess types instead, which costs
-        a further pass and is meant for exploring.
+        Files may differ in the order of their columns and in their further ones, which are null where a file lacks
+        them. `infer_types` lets Spark guess types instead, which costs a further pass and is meant for exploring.
         """
-        reader = self.spark.read.options(**_DIALECT, multiLine=source not in self.single_line, enforceSchema=False)
-        header = reader.csv(self.path(source)).columns
-        schema = None if infer_types else text_schema(header)
-        return self._as_declared(source, reader.csv(self.path(source), schema=schema, inferSchema=infer_types))
+
+        def alike(paths: list[str]) -> DataFrame:
+            reader = self.spark.read.options(**_DIALECT, enforceSchema=False)
+            schema = None if infer_types else text_schema(reader.csv(paths).columns)
+            rows = reader.csv(paths, schema=schema, inferSchema=infer_types, multiLine=source not in self.single_line)
+            return self._as_declared(source, rows)
+
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(alike, self._by_header(source)))
+
+    def _by_header(self, source: str) -> list[list[str]]:
+        """Path patterns for the source's files, grouped by their header line."""
+        paths = sorted(files.from_uri(self.spark, uri) for uri in self.spark.read.text(self.path(source)).inputFiles())
+        groups = defaultdict(list)
+        for path, header in zip(paths, concurrently(self.spark, partial(files.first_line, self.spark), paths)):
+            if header or files.size_of(self.spark, path):
+                groups[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+        return list(groups.values()) if len(groups) > 1 else [[self.path(source)]]
 
     def _as_declared(self, source: str, rows: DataFrame) -> DataFrame:
         absent = [name for name in SOURCE_COLUMNS[source] if name not in rows.columns]
