@@ -24,6 +24,7 @@ from shoplore.sources.files import MissingSourceError
 from shoplore.sources.lakehouse import Lakehouse
 from shoplore.sources.raw_zone import RawZone
 from shoplore.sources.schemas import SOURCE_COLUMNS, SchemaMismatchError
+from shoplore.sources.upserts import BUCKETS
 from shoplore.streaming.live import STREAMS, LiveShop
 
 Command = Callable[[argparse.Namespace], None]
@@ -104,7 +105,7 @@ def _update(options: argparse.Namespace) -> None:
     orders, items = lake.silver.read(silver.ORDERS.name), lake.silver.read(silver.ORDER_ITEMS.name)
     updates = Shop(lake.spark, options.exports).order_updates
     book = OrderBook(lake.silver, Grain[options.grain])
-    apply_updates(updates, orders, items, book, lake.gold, churn_days=options.churn_days)
+    apply_updates(updates, orders, items, book, lake.gold, churn_days=options.churn_days, buckets=options.buckets)
 
 
 def _drops(options: argparse.Namespace) -> None:
@@ -123,7 +124,8 @@ def _answer(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in an inbox."""
-    shop = LiveShop(_lake(options), options.inbox, options.every, options.model_name, Grain[options.grain])
+    layout = Grain[options.grain], options.buckets
+    shop = LiveShop(_lake(options), options.inbox, options.every, options.model_name, *layout)
     shop.start(options.name).awaitTermination()
 
 
@@ -162,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
             "default": DEFAULT_GRAIN.name,
             "help": "the time that one partition spans; a table keeps the grain that it was created with",
         },
+        "--buckets": {"type": int, "default": BUCKETS, "help": "partitions of tables by key; fixed once they exist"},
         "--model-name": {"default": training.MODEL_NAME, "help": "the recommender's name in the registry"},
         "--churn-days": {"type": int, "default": rules.CHURN_DAYS, "help": "days of absence that mean churn"},
         "--sales-cutoff": {"type": date.fromisoformat, "default": rules.SALES_CUTOFF, "help": "first day left out"},
@@ -201,14 +204,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--valuable-spend", type=float, default=rules.VALUABLE_SPEND)
 
     command("dashboards", _dashboards, *in_lake, *dates)
-    command("update", _update, *in_lake, "exports", "--churn-days", "--grain")
+    command("update", _update, *in_lake, "exports", "--churn-days", "--grain", "--buckets")
     command("drops", _drops, *in_lake).add_argument("folder", help="folder of CSV files")
 
     answer = command("answer", _answer, *in_lake, "exports", "--model-name")
     answer.add_argument("output", help="new folder for the responses as Parquet")
     answer.add_argument("--model-version", type=int, help="by default the highest")
 
-    stream = command("stream", _stream, *in_lake, "--model-name", "--grain")
+    stream = command("stream", _stream, *in_lake, "--model-name", "--grain", "--buckets")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="folder with one folder of Parquet files per export")
     stream.add_argument("--every", help='such as "5 minutes"; without it the stream ends when the inbox is done')

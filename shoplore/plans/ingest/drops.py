@@ -72,8 +72,9 @@ def load_drops(drops: DataFrame, silver: Database) -> None:
     resuming = not is_first_load and not ledger.read().join(names, "file_name", "left_semi").isEmpty()
 
     lines = materialize(validate_drops(drops))
+    accepted = silver.table(ACCEPTED_TABLE, ["event_type"], raw_text=True)
     loads = {
-        silver.table(ACCEPTED_TABLE, ["event_type"]): lines.where("outcome = 'accepted'").drop("outcome", "line_text"),
+        accepted: lines.where("outcome = 'accepted'").drop("outcome", "line_text"),
         silver.table(QUARANTINE_TABLE): lines.where("outcome != 'accepted'"),
     }
 

@@ -45,7 +45,7 @@ def build_silver(
 
     def store(table: SilverTable) -> DataFrame:
         rows = table.clean(sources[table.source])
-        return silver.table(table.name, table.partition_by).overwrite(rows, replace_schema=True)
+        return silver.table(table.name, table.partition_by, raw_text=True).overwrite(rows, replace_schema=True)
 
     return concurrently(silver.spark, store, tables)
 

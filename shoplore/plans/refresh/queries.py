@@ -72,11 +72,11 @@ def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer features, bring them up to date after the order updates, and return the stored table."""
     shop = Shop(spark, data_dir)
     orders = _orders_before_updates(shop)
-    table = Lakehouse.scratch(spark).gold.table(updates.CUSTOMERS_TABLE)
-    table.overwrite(customer_360(orders, shop.items))
+    book = updates.CustomerBook(Lakehouse.scratch(spark).gold)
+    book.start(orders, shop.items)
     with updates.order_change(orders, shop.order_updates) as change:
-        updates.update_customer_360(table, change, shop.items)
-    return table.read()
+        book.apply(change, shop.items)
+    return book.read()
 
 
 def weekly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

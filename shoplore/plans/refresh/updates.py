@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import DEFAULT_GRAIN, Grain, week_start
+from shoplore.functions.dates import DEFAULT_GRAIN, Grain, utc_date, week_start
 from shoplore.operators.keys import latest_per_key, narrowed, with_keys, without_keys
-from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_360, customer_spending, with_recency
+from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_spending
 from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.sales.totals import monday_weeks
 from shoplore.rules import CHURN_DAYS
 from shoplore.runtime import set_aside
 from shoplore.sources.schemas import ORDER_COLUMNS
 from shoplore.sources.tables import Database, Table
-from shoplore.sources.upserts import merge
+from shoplore.sources.upserts import BUCKETS, bucket_column, bucket_of, merge
 
 ORDERS_TABLE = "current_orders"
 CUSTOMERS_TABLE = f"current_{CUSTOMER_360_TABLE}"
@@ -48,14 +48,15 @@ class OrderChange:
 
 
 @contextmanager
-def order_change(stored: DataFrame, updates: DataFrame) -> Iterator[OrderChange]:
+def order_change(stored: DataFrame, updates: DataFrame, *, within: DataFrame | None = None) -> Iterator[OrderChange]:
     """The change by `updates`. Per order the highest update id wins, so replayed and overtaken ones do nothing.
 
     The change is set aside for the block. Spark then knows its size and joins a small one without moving the orders.
+    `within` is a part of the stored orders that is known to hold all that are addressed.
     """
     images = updates.withColumnRenamed("update_id", "last_update_id").where("order_id IS NOT NULL")
     newest = latest_per_key(images.select(stored.columns), ["order_id"], "last_update_id")
-    addressed = with_keys(stored, images, ["order_id"])
+    addressed = with_keys(stored if within is None else within, images, ["order_id"])
     pairs = (
         newest.select("order_id", F.struct(stored.columns).alias("after"))
         .join(addressed.select("order_id", F.struct(stored.columns).alias("before")), "order_id", "left")
@@ -79,7 +80,7 @@ class OrderBook:
     @property
     def table(self) -> Table:
         """The underlying table."""
-        return self.database.table(ORDERS_TABLE, ["order_status", self.grain.column])
+        return self.database.table(ORDERS_TABLE, ["order_status", self.grain.column], raw_text=True)
 
     def start(self, orders: DataFrame) -> None:
         """Replace the table by silver orders to which no update has been applied."""
@@ -90,9 +91,15 @@ class OrderBook:
         return self.table.read().select(*ORDER_COLUMNS, "last_update_id")
 
     def change_by(self, updates: DataFrame) -> AbstractContextManager[OrderChange]:
-        """What `updates` would change. A merge that was cut short is completed first."""
-        self.table.recover()
-        return order_change(self.read(), updates)
+        """What `updates` would change. A merge that was cut short is completed first.
+
+        Only the ids of all orders are scanned. They tell which partitions have to be read in full.
+        """
+        table = self.table
+        table.recover()
+        stored, places = self.read(), table.read().select("order_id", *table.partition_by)
+        holding = table.partitions_of(with_keys(narrowed(places, updates, "order_id"), updates, ["order_id"]))
+        return order_change(stored, updates, within=table.read_partitions(holding).select(stored.columns))
 
     def apply(self, change: OrderChange) -> None:
         """Store a change. An order that moves to another status or period leaves its old partition."""
@@ -103,28 +110,69 @@ class OrderBook:
         return orders.select("*", self.grain.of(PURCHASE_TIME))
 
 
-def update_customer_360(table: Table, change: OrderChange, items: DataFrame, *, churn_days: int = CHURN_DAYS) -> None:
-    """Bring stored customer features up to date, with the result of a rebuild.
+@dataclass(frozen=True)
+class CustomerBook:
+    """The stored current customer features.
 
-    Only customers who gain or lose an order are added up again; those left without a line disappear. Recency counts
-    from the shop's latest purchase and so moves for everyone, but that takes a mere pass over the stored rows.
+    Recency counts from the shop's latest purchase and so moves for everyone. Only what a customer's own orders decide
+    is therefore stored, in `buckets` partitions by id, beside that one time. A view puts the two together.
     """
-    table.recover()
-    orders = change.orders.select("order_id", "customer_id", PURCHASE_TIME)
-    untouched = without_keys(table.read(), change.touched.select("customer_id").distinct(), ["customer_id"])
-    with set_aside(table.spark, with_keys(orders, change.touched, ["customer_id"])) as their_orders:
-        recomputed = customer_spending(their_orders, narrowed(items, their_orders, "order_id"))
-        spending = untouched.select(recomputed.columns).unionByName(recomputed)
-        table.replace(with_recency(spending, orders, churn_days=churn_days))
+
+    database: Database
+    churn_days: int = CHURN_DAYS
+    buckets: int = BUCKETS
+
+    @property
+    def spending(self) -> Table:
+        """The underlying table of customers."""
+        return self.database.table(f"{CUSTOMERS_TABLE}_spending", [bucket_column(self.buckets)])
+
+    def start(self, orders: DataFrame, items: DataFrame) -> None:
+        """Replace the features by those of `orders`, which has each order once."""
+        self.spending.overwrite(self.spending.clustered(self._with_bucket(customer_spending(orders, items))))
+        self._publish(orders)
+
+    def read(self) -> DataFrame:
+        """The rows of `customer_360`."""
+        self._declare_view()
+        return self.database.read(CUSTOMERS_TABLE)
+
+    def apply(self, change: OrderChange, items: DataFrame) -> None:
+        """Add up again the customers who gain or lose an order. Those left without a line disappear."""
+        self.spending.recover()
+        orders = change.orders.select("order_id", "customer_id", PURCHASE_TIME)
+        with set_aside(self.database.spark, with_keys(orders, change.touched, ["customer_id"])) as their_orders:
+            recomputed = customer_spending(their_orders, narrowed(items, their_orders, "order_id"))
+            touched = change.touched.select("customer_id").distinct()
+            merge(self.spending, self._with_bucket(recomputed), self._with_bucket(touched))
+        self._publish(orders)
+
+    @property
+    def _anchor(self) -> Table:
+        return self.database.table(f"{CUSTOMERS_TABLE}_anchor")
+
+    def _with_bucket(self, customers: DataFrame) -> DataFrame:
+        return customers.select("*", bucket_of("customer_id", self.buckets))
+
+    def _publish(self, orders: DataFrame) -> None:
+        self._anchor.overwrite(orders.agg(utc_date(F.max(PURCHASE_TIME)).alias("latest_day")))
+        self._declare_view()
+
+    def _declare_view(self) -> None:
+        last_day = "date_from_unix_date(int(floor(unix_seconds(last_purchase_date) / 86400)))"
+        recency = f"datediff((SELECT max(latest_day) FROM {self._anchor.identifier}), {last_day}) AS recency_days"
+        dated = f"SELECT * EXCEPT ({bucket_column(self.buckets)}), {recency} FROM {self.spending.identifier}"
+        labelled = f"SELECT *, if(recency_days > {self.churn_days:d}, 1, 0) AS churn_risk_label FROM ({dated})"
+        self.database.create_view(CUSTOMERS_TABLE, labelled, [self.spending, self._anchor])
 
 
 def restate_weeks(table: Table, change: OrderChange, items: DataFrame) -> None:
     """Bring stored `monday_weeks` up to date. Only weeks that gain or lose an order are added up again."""
-    table.recover()
     week = week_start(PURCHASE_TIME).alias("week_start")
     affected = change.touched.select(week).distinct()  # The calendar keeps these few.
-    their_orders = change.orders.select("*", week).join(F.broadcast(affected), "week_start", "left_semi")
-    merge(table, monday_weeks(their_orders, items), affected)
+    dated = change.orders.select("order_id", "customer_id", PURCHASE_TIME, week)
+    with set_aside(table.spark, dated.join(F.broadcast(affected), "week_start", "left_semi")) as their_orders:
+        merge(table, monday_weeks(their_orders, narrowed(items, their_orders, "order_id")), affected)
 
 
 def compare_weeks(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -143,19 +191,20 @@ def apply_updates(
     gold: Database,
     *,
     churn_days: int = CHURN_DAYS,
+    buckets: int = BUCKETS,
 ) -> None:
     """The update job: bring the current orders, customer features and weekly revenue up to date with one batch.
 
     The first call starts all three from the silver `orders`. The orders themselves are always written last. Until
     then the same batch gives the same change, so a job that stops anywhere can simply be run again.
     """
-    customers, weeks = gold.table(CUSTOMERS_TABLE), gold.table(WEEKS_TABLE)
+    customers, weeks = CustomerBook(gold, churn_days, buckets), gold.table(WEEKS_TABLE)
     if not book.table.exists():
         once = unversioned(orders.select("order_id", "customer_id", PURCHASE_TIME))
-        customers.overwrite(customer_360(once, items, churn_days=churn_days))
+        customers.start(once, items)
         weeks.overwrite(monday_weeks(once, items))
         book.start(orders)
     with book.change_by(updates) as change:
-        update_customer_360(customers, change, items, churn_days=churn_days)
+        customers.apply(change, items)
         restate_weeks(weeks, change, items)
         book.apply(change)

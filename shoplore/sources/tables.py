@@ -1,9 +1,11 @@
 """Catalog tables on plain files. Each table has one writer at a time."""
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,13 @@ _LAYOUT = "_layout.json"
 _STAGED = "_staged.json"
 _CLOSED = "_closed"
 
+# Raw text names a partition only if any file system takes it. Other text is kept in a column, in one common partition.
+_FIT_FOR_A_FOLDER = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
+_OTHER_TEXT = "__other__"
+_EXACT_TEXT = "_partition_text"
+
+_attaching = defaultdict(Lock)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -49,9 +58,9 @@ class Database:
             raise ValueError(f"The database {self.name} lies at {known}; choose another name for {wanted}")
         return known
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> "Table":
-        """A table of this database, stored or not. Only writers need to state `partition_by`."""
-        return Table(self, name, tuple(partition_by))
+    def table(self, name: str, partition_by: Sequence[str] = (), *, raw_text: bool = False) -> "Table":
+        """A table of this database, stored or not. Only writers need to state `partition_by` and `raw_text`."""
+        return Table(self, name, tuple(partition_by), raw_text and bool(partition_by))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table."""
@@ -68,12 +77,18 @@ class Database:
 class Table:
     """A table whose partition columns, if any, are strings with few values.
 
-    Its folder records its columns, so a session whose catalog does not know the table attaches it on first use.
+    It has two folders and is always replaced into the one that is not in use. The last thing written there is a note
+    with the columns and a rising generation, so at any moment either the old or the new rows are complete and current.
+    A session whose catalog is behind that note catches up on first use.
+
+    With `raw_text`, the first partition column may hold any text. What cannot name a folder is stored under `__other__`,
+    with its exact text in a column `_partition_text`, from which `read` restores it.
     """
 
     database: Database
     name: str
     partition_by: tuple[str, ...] = ()
+    raw_text: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -87,31 +102,25 @@ class Table:
 
     @property
     def folder(self) -> str:
-        """The folder that holds the table's files."""
-        return f"{self.database.folder}/{self.name}"
+        """The folder that holds the table's current files."""
+        return self._folder_of(self._layout().get("generation", 0))
 
     def exists(self) -> bool:
-        """Whether the table is stored, by whomever. One whose first write or overwrite was cut short is not."""
-        return files.exists(self.spark, f"{self.folder}/{_LAYOUT}") or self.spark.catalog.tableExists(self.identifier)
+        """Whether the table is stored, by whomever. One whose first write was cut short is not."""
+        return bool(self._layout()) or self.spark.catalog.tableExists(self.identifier)
 
     def read(self) -> DataFrame:
         """The rows stored now."""
-        self._attach()
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
-
-    def read_stream(self) -> DataFrame:
-        """The rows stored now and those appended later, as a stream."""
-        self._attach()
-        return self.spark.readStream.table(self.identifier)
+        return self._restored(self._stored())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Keys of the partitions that `rows` belong in."""
-        return {key for (key,) in rows.select(*self.partition_by).distinct().select(self._partition_key()).collect()}
+        values = self._as_stored(rows).select(*self.partition_by).distinct()
+        return {key for (key,) in values.select(self._partition_key()).collect()}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. No file of another partition is opened."""
-        return self.read().where(self._partition_key().isin(*partitions))
+        return self._restored(self._stored().where(self._partition_key().isin(*partitions)))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files. Unlike `repartition`, this splits a dominant partition."""
@@ -120,35 +129,32 @@ class Table:
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False) -> DataFrame:
         """Create the table from `rows` or replace it by them, and return the stored rows.
 
-        A stored table refuses other columns and keeps its rows until the new ones are complete. With `replace_schema`
-        it is cleared first instead, which spares a large table the second write; `rows` must then not be read from it.
+        The rows, which may be read from this table, are written once, and the old ones stay readable until then. A
+        stored table refuses other columns unless `replace_schema` is given.
         """
-        if self.exists() and not replace_schema:
-            self.replace(rows)
-        else:
-            self._abandon_stages()
-            self._write_anew(rows)
-        return self.spark.table(self.identifier).selectExpr(*map(quoted, rows.columns))
+        self._write_anew(self._conform(rows) if self.exists() and not replace_schema else self._as_stored(rows))
+        return self._restored(self.spark.table(self.identifier)).selectExpr(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if it is absent."""
         if self.exists():
             self.clustered(self._conform(rows)).write.insertInto(self.identifier)
         else:
-            self._write_anew(self.clustered(rows))
+            self._write_anew(self.clustered(self._as_stored(rows)))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make `rows`, which may be read from this table, its whole content or that of some `partitions`.
 
-        Files cannot be swapped in one step, so the rows are staged beside the table first. A stop before staging
-        ends leaves the table as it was; after a later stop `recover` completes the change.
+        Several partitions cannot be swapped in one step, so their rows are staged beside the table first. A stop before
+        staging ends leaves the table as it was; after a later stop `recover` completes the change.
         """
-        rows = self._conform(rows)
-        change = {"columns": _as_ddl(rows.schema), "partitions": None if partitions is None else list(partitions)}
+        if partitions is None:
+            self._write_anew(self.clustered(self._conform(rows)))
+            return
+        self._conform(rows)
+        change = {"columns": _as_ddl(rows.schema), "partitions": list(partitions)}
         with files.working_folder(self.spark, self._staging_folder, keep_on_failure=True) as stage:
             rows.write.parquet(f"{stage}/rows")
-            if partitions is None:
-                self._abandon_stages()
             files.write_note(self.spark, f"{stage}/{_STAGED}", json.dumps(change))
             self._publish(stage, **change)
 
@@ -163,7 +169,8 @@ class Table:
 
     @property
     def _staging_folder(self) -> str:
-        return f"{self.database.folder}/_staging/{self.name}"
+        """Each generation has its own, so a change that was cut short never undoes a later replacement."""
+        return f"{self.database.folder}/_staging/{self.name}.{self._layout().get('generation', 0)}"
 
     def _open_stages(self) -> list[str]:
         return [
@@ -172,28 +179,51 @@ class Table:
             if files.exists(self.spark, f"{stage}/{_STAGED}") and not files.exists(self.spark, f"{stage}/{_CLOSED}")
         ]
 
-    def _abandon_stages(self) -> None:
-        for overtaken in self._open_stages():
-            files.write_note(self.spark, f"{overtaken}/{_CLOSED}", "")
-
-    def _publish(self, stage: str, columns: str, partitions: list[str] | None) -> None:
+    def _publish(self, stage: str, columns: str, partitions: list[str]) -> None:
         rows = self.spark.read.schema(columns).parquet(f"{stage}/rows")
-        if partitions is None:
-            self._write_anew(self.clustered(rows))
-        else:
-            self.clustered(self._conform(rows)).write.insertInto(self.identifier, overwrite=True)
-            for emptied in set(partitions) - self.partitions_of(rows):
-                self._clear(emptied)
+        self.clustered(self._conform(rows)).write.insertInto(self.identifier, overwrite=True)
+        for emptied in set(partitions) - self.partitions_of(rows):
+            self._clear(emptied)
         files.write_note(self.spark, f"{stage}/{_CLOSED}", "")
 
+    def _folder_of(self, generation: int) -> str:
+        return f"{self.database.folder}/{self.name}.{generation % 2}"
+
+    def _layout(self) -> dict:
+        """The note of the current generation, empty if there is none."""
+        paths = [f"{self._folder_of(generation)}/{_LAYOUT}" for generation in (0, 1)]
+        notes = [json.loads(files.read_note(self.spark, path)) for path in paths if files.exists(self.spark, path)]
+        return max(notes, key=lambda note: note["generation"], default={})
+
     def _write_anew(self, rows: DataFrame) -> None:
         self.database.create()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        generation = self._layout().get("generation", -1) + 1
+        layout = {"generation": generation, "columns": _as_ddl(rows.schema), "partition_by": list(self.partition_by)}
+        folder = self._folder_of(generation)
         writer = rows.write.format(self.database.file_format).option("partitionOverwriteMode", "static")
-        writer.save(self.folder, mode="overwrite", partitionBy=list(self.partition_by))
-        layout = {"columns": _as_ddl(rows.schema), "partition_by": self.partition_by}
-        files.write_note(self.spark, f"{self.folder}/{_LAYOUT}", json.dumps(layout))
-        self._register(**layout)
+        writer.save(folder, mode="overwrite", partitionBy=list(self.partition_by))
+        files.write_note(self.spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
+        self._attach()
+
+    def _stored(self) -> DataFrame:
+        self._attach()
+        self.spark.catalog.refreshTable(self.identifier)
+        return self.spark.table(self.identifier)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if not self.raw_text:
+            return rows
+        name = self.partition_by[0]
+        unfit = ~F.col(name).rlike(_FIT_FOR_A_FOLDER)
+        return rows.withColumns({name: F.when(unfit, _OTHER_TEXT).otherwise(rows[name]), _EXACT_TEXT: F.when(unfit, rows[name])})
+
+    def _restored(self, stored: DataFrame) -> DataFrame:
+        """Two scans instead of one conditional column, so that a filter on the text still skips partitions."""
+        if _EXACT_TEXT not in stored.columns:
+            return stored
+        name = self._layout()["partition_by"][0]
+        is_other = F.col(name).eqNullSafe(_OTHER_TEXT)
+        return stored.where(~is_other).union(stored.where(is_other).withColumn(name, F.col(_EXACT_TEXT))).drop(_EXACT_TEXT)
 
     def _clear(self, partition: str) -> None:
         spec = ", ".join(f"{quoted(name)} = ?" for name in self.partition_by)
@@ -206,29 +236,40 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         self._attach()
+        rows = self._as_stored(rows)
         stored, given = _column_types(self.spark.table(self.identifier).schema), _column_types(rows.schema)
         if stored != given:
             raise SchemaMismatchError(f"{self.identifier} has the columns {stored}, not {given}")
         return rows.selectExpr(*map(quoted, stored))
 
     def _attach(self) -> None:
-        if not self.exists():
-            raise files.MissingSourceError(f"Missing table: {self.identifier} ({self.folder})")
-        if not self.spark.catalog.tableExists(self.identifier):
-            self.database.create()
-            self._register(**json.loads(files.read_note(self.spark, f"{self.folder}/{_LAYOUT}")))
-
-    def _register(self, columns: str, partition_by: Sequence[str]) -> None:
+        """Make the catalog name the current generation. Jobs read one table from several threads, hence the lock."""
+        with _attaching[self.identifier]:
+            layout, catalog = self._layout(), self.spark.catalog
+            is_listed = catalog.tableExists(self.identifier)
+            if not layout and not is_listed:
+                raise files.MissingSourceError(f"Missing table: {self.identifier} ({self.database.folder})")
+            listed_as = is_listed and catalog.getTable(self.identifier).description
+            if layout and listed_as != _label(layout["generation"]):
+                self.database.create()
+                self._register(**layout)
+
+    def _register(self, generation: int, columns: str, partition_by: Sequence[str]) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({columns}) USING {self.database.file_format} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION :folder",
-            {"folder": self.folder},
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION :folder COMMENT :label",
+            {"folder": self._folder_of(generation), "label": _label(generation)},
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.identifier)
 
 
+def _label(generation: int) -> str:
+    return f"generation {generation}"
+
+
 def _as_ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 

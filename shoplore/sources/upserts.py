@@ -2,13 +2,41 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplore.operators.keys import narrowed, without_keys
+from shoplore.operators.keys import latest_per_key, narrowed, without_keys
 from shoplore.sources import files
 from shoplore.sources.tables import Database, Table
 
+# Tables that are looked up by key have this many partitions unless their job is told otherwise. A batch reads those
+# that hold its keys, so a large shop with small batches chooses more.
+BUCKETS = 16
+
+COMPACT_EVERY = 10
+
+
+def bucket_column(buckets: int) -> str:
+    """The partition column of a table by key. Its name holds the count, so that rows of another count are refused."""
+    return f"bucket_of_{buckets}"
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The partition of each `key`."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string").alias(bucket_column(buckets))
+
+
+def note_versions(table: Table, rows: DataFrame, key: str, version: str, batch_id: int) -> DataFrame:
+    """Append newer versions of some keys, and return all rows of the partitions that they went to.
+
+    Every `COMPACT_EVERY` batches, the superseded versions in these partitions are dropped.
+    """
+    table.append(rows)
+    partitions = table.partitions_of(rows)
+    if partitions and (batch_id + 1) % COMPACT_EVERY == 0:
+        table.replace(latest_per_key(table.read_partitions(partitions), [key], version), partitions)
+    return table.read_partitions(partitions)
+
 
 def not_yet_stored(table: Table, rows: DataFrame, key: str) -> DataFrame:
     """One row for each `key` of `rows` that the table lacks.
@@ -69,7 +97,6 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new values of some keys. Batch ids rise; the last batch may come again."""
-        self.settled.recover()
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % self.settle_every == 0 and self._is_worth_settling():
             self.settle()
@@ -77,7 +104,6 @@ class KeyedTable:
 
     def settle(self) -> None:
         """Merge all changes in, so that reading costs a mere scan."""
-        self.settled.recover()
         if self._changes.exists():
             self.settled.overwrite(self.read())
             self._declare_view()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplore.functions.dates import DEFAULT_GRAIN, Grain, hour_start, shifted
+from shoplore.functions.dates import DAY, DEFAULT_GRAIN, Grain, hour_start, shifted, utc_date
 from shoplore.operators.temporal import merge_spans
 from shoplore.plans.engagement.interactions import event_score
 from shoplore.plans.ingest.cleaning import clean_events
@@ -21,13 +21,17 @@ VISITS_TABLE = "visits"
 
 VISIT_GAP = timedelta(minutes=30)
 
+# A visit is stored under the period of its end. The rare ones of more than a day have a partition of their own, so an
+# event can touch only those and the visits that end within a day after it.
+_LONG_VISITS = "long"
+
 # What a visit has to remember to be merged with later events and other visits.
 _VISIT_MEMORY = {"event_count": F.sum, "last_cart_at": F.max, "last_checkout_at": F.max, "batch_id": F.max}
 
 
 def store_events(raw: DataFrame, database: Database, runner: Runner, grain: Grain = DEFAULT_GRAIN) -> StreamingQuery:
     """Clean arriving events and append each once to a table partitioned by type and period."""
-    table = database.table(EVENTS_TABLE, ["event_type", grain.column])
+    table = database.table(EVENTS_TABLE, ["event_type", grain.column], raw_text=True)
     table.recover()
     events = clean_events(raw).select("*", grain.of("event_timestamp"))
     return runner.start(events, lambda batch, _: append_new(table, batch, "event_id"))
@@ -40,7 +44,6 @@ def count_hours(raw: DataFrame, database: Database, runner: Runner, grain: Grain
     """
     seen, hours = database.table(f"{HOURS_TABLE}_events", [grain.column]), database.table(HOURS_TABLE)
     seen.recover()
-    hours.recover()
 
     def update(batch: DataFrame, _: int) -> None:
         append_new(seen, batch, "event_id")
@@ -103,25 +106,25 @@ def _absorb(visits: Table, new: DataFrame, batch_id: int, gap: timedelta, grain:
     if not visits.exists():
         visits.append(_united(new, gap, grain))
         return
-    nearby = _visits_near(visits, new, gap, grain)
-    if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
-        return  # This batch was absorbed before a stop.
-    pieces = new.unionByName(nearby.select(new.columns))
-    # A united visit ends where one of its pieces does, so no other period can change.
-    if periods := visits.partitions_of(pieces):
-        kept = visits.read_partitions(periods).join(nearby, ["customer_unique_id", "visit_start"], "left_anti")
-        visits.replace(kept.unionByName(_united(pieces, gap, grain)), periods)
+    with set_aside(visits.spark, _visits_near(visits, new, gap, grain)) as nearby:
+        if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # This batch was absorbed before a stop.
+        with set_aside(visits.spark, _united(new.unionByName(nearby.select(new.columns)), gap, grain)) as united:
+            if periods := visits.partitions_of(nearby.unionByName(united)):
+                kept = visits.read_partitions(periods).join(nearby, ["customer_unique_id", "visit_start"], "left_anti")
+                visits.replace(kept.unionByName(united), periods)
 
 
 def _united(pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
     united = merge_spans(pieces, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
     cart_left = F.expr("last_cart_at IS NOT NULL AND (last_checkout_at >= last_cart_at) IS NOT TRUE AS cart_left")
-    return united.select("*", cart_left, grain.of("visit_end"))
+    is_long = shifted("visit_start", DAY) < F.col("visit_end")
+    return united.select("*", cart_left, F.when(is_long, _LONG_VISITS).otherwise(grain.of("visit_end")).alias(grain.column))
 
 
-def _visits_near(visits: Table, pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
-    """The stored visits that `pieces` may touch. Visits are stored by their end, so older periods stay unread."""
-    micros = pieces.agg(F.unix_micros(shifted(F.min("visit_start"), -gap))).first()[0]
-    earliest_end = F.timestamp_micros(F.lit(micros).cast("bigint"))
-    recent = visits.read().where((F.col(grain.column) >= grain.of(earliest_end)) & (F.col("visit_end") >= earliest_end))
-    return recent.join(pieces.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")
+def _visits_near(visits: Table, events: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
+    """The stored visits of the persons of `events`, from the periods in which one that touches an event can end."""
+    days = F.sequence(*(utc_date(shifted("visit_start", by)) for by in (-gap, gap + DAY)))
+    periods = F.array_append(F.transform(days, lambda day: grain.of_day(day)), _LONG_VISITS)
+    candidates = visits.read_partitions(visits.partitions_of(events.select(F.explode(periods).alias(grain.column))))
+    return candidates.join(events.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")

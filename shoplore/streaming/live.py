@@ -12,6 +12,7 @@ from shoplore.plans.ingest.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, SilverT
 from shoplore.plans.recommendations.training import MODEL_NAME, registered_model
 from shoplore.sources import files
 from shoplore.sources.lakehouse import Lakehouse
+from shoplore.sources.upserts import BUCKETS
 from shoplore.streaming import events, scoring, totals
 from shoplore.streaming.inputs import watch_folder
 from shoplore.streaming.runner import Runner
@@ -26,6 +27,7 @@ class LiveShop:
     every: str | None = None
     model_name: str = MODEL_NAME
     grain: Grain = DEFAULT_GRAIN
+    buckets: int = BUCKETS
 
     def start(self, name: str) -> StreamingQuery:
         """Start one of the `STREAMS` where it last stopped."""
@@ -57,13 +59,14 @@ def _visits(shop: LiveShop, runner: Runner) -> StreamingQuery:
 def _interactions(shop: LiveShop, runner: Runner) -> StreamingQuery:
     purchases = purchase_scores(*shop.stored(ORDERS, ORDER_ITEMS, CUSTOMERS))
     matrix = totals.live_matrix(shop.lake.gold)
-    return totals.track_interactions(shop.arriving("raw_clickstream"), purchases, matrix, runner)
+    return totals.track_interactions(shop.arriving("raw_clickstream"), purchases, matrix, runner, shop.buckets)
 
 
 def _customer_value(shop: LiveShop, runner: Runner) -> StreamingQuery:
     orders, customers = shop.stored(ORDERS, CUSTOMERS)
     values = totals.live_customer_value(shop.lake.gold)
-    return totals.track_customer_value(shop.arriving("raw_order_items"), orders, customers, values, runner)
+    lines = shop.arriving("raw_order_items")
+    return totals.track_customer_value(lines, orders, customers, values, runner, shop.buckets)
 
 
 def _weekly_sales(shop: LiveShop, runner: Runner) -> StreamingQuery:

@@ -16,7 +16,7 @@ from shoplore.plans.sales.totals import by_year_and_week, dated_orders
 from shoplore.rules import SALES_CUTOFF
 from shoplore.runtime import set_aside
 from shoplore.sources.tables import Database
-from shoplore.sources.upserts import KeyedTable, merge
+from shoplore.sources.upserts import BUCKETS, KeyedTable, bucket_column, bucket_of, merge, note_versions
 from shoplore.streaming.runner import Runner
 
 WEEKS_TABLE = "live_weekly_sales"
@@ -33,41 +33,59 @@ def live_customer_value(database: Database) -> KeyedTable:
 
 
 def track_interactions(
-    raw_events: DataFrame, purchase_scores: DataFrame, matrix: KeyedTable, runner: Runner
+    raw_events: DataFrame, purchase_scores: DataFrame, matrix: KeyedTable, runner: Runner, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep the interaction matrix current as site events arrive.
 
-    On the first start the matrix is filled with `purchase_scores`. They also enter the first batch, so the running
-    totals are whole strengths and no batch has to look anything up.
+    On the first start the matrix is filled with `purchase_scores`, which are also kept in `buckets` partitions by
+    person. The stream totals only events, and each batch adds the purchases of the pairs that it touches.
     """
-    opening = matrix.database.table(f"{matrix.name}_opening")
-    matrix.settled.recover()
+    purchases = matrix.database.table(f"{matrix.name}_purchases", [bucket_column(buckets)])
+    bucket = bucket_of("customer_unique_id", buckets)
     if not matrix.settled.exists():
-        matrix.settled.overwrite(opening.overwrite(strengths(purchase_scores)))
-    opening_scores = opening.read_stream().withColumnRenamed("interaction_strength", "score")
-    return runner.start(strengths(opening_scores.unionByName(event_scores(clean_events(raw_events)))), matrix.upsert)
+        stored = purchases.overwrite(purchases.clustered(strengths(purchase_scores).select("*", bucket)))
+        matrix.settled.overwrite(stored.drop(bucket_column(buckets)))
+
+    def update(events: DataFrame, batch_id: int) -> None:
+        nearby = purchases.read_partitions(purchases.partitions_of(events.select(bucket)))
+        bought = nearby.selectExpr(f"struct({', '.join(PAIR)}) AS pair", "interaction_strength AS bought")
+        both = events.join(bought, F.struct(*PAIR) == F.col("pair"), "left")
+        total = F.col("interaction_strength") + F.zeroifnull("bought")
+        matrix.upsert(both.select(*PAIR, total.alias("interaction_strength")), batch_id)
+
+    return runner.start(strengths(event_scores(clean_events(raw_events))), update)
 
 
 def track_customer_value(
-    raw_items: DataFrame, orders: DataFrame, customers: DataFrame, values: KeyedTable, runner: Runner
+    raw_items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    values: KeyedTable,
+    runner: Runner,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep each person's lifetime value current as the lines of known orders arrive.
 
     The stream totals the lines per order, so an order counts once in however many batches its lines come. Each new
-    total is noted under its buyer, and the persons of a batch are added up from their orders' newest totals.
+    total is noted under its buyer, and the persons of a batch are added up from their orders' newest totals. Buyers
+    and totals lie in `buckets` partitions each, of which a batch reads those that hold its orders and persons.
     """
-    database = values.database
-    buyers, noted = (database.table(f"{values.name}_{part}") for part in ("buyers", "orders"))
-    buyers.overwrite(with_person(distinct_orders(orders), customers).drop("customer_id"), replace_schema=True)
+    database, partition_by = values.database, [bucket_column(buckets)]
+    buyers, noted = (database.table(f"{values.name}_{part}", partition_by) for part in ("buyers", "orders"))
+    by_order, by_person = (bucket_of(key, buckets) for key in ("order_id", "customer_unique_id"))
+    known = with_person(distinct_orders(orders), customers).drop("customer_id")
+    buyers.overwrite(buyers.clustered(known.select("*", by_order)), replace_schema=True)
+    noted.recover()
 
     def update(order_sales: DataFrame, batch_id: int) -> None:
-        with_buyers = order_sales.join(buyers.read(), "order_id").selectExpr(
+        their_buyers = buyers.read_partitions(buyers.partitions_of(order_sales.select(by_order)))
+        with_buyers = order_sales.join(their_buyers, "order_id").selectExpr(
             "order_id", "customer_unique_id", "purchased_at", "sales * copies AS sales", f"{batch_id}L AS batch_id"
         )
-        with set_aside(database.spark, with_buyers) as bought:
-            noted.append(bought)
+        with set_aside(database.spark, with_buyers.select("*", by_person)) as bought:
+            history = note_versions(noted, bought, "order_id", "batch_id", batch_id)
             totals = (
-                latest_per_key(with_keys(noted.read(), bought, ["customer_unique_id"]), ["order_id"], "batch_id")
+                latest_per_key(with_keys(history, bought, ["customer_unique_id"]), ["order_id"], "batch_id")
                 .groupBy("customer_unique_id")
                 .agg(
                     F.expr("count(*) AS orders"),
@@ -97,12 +115,10 @@ def track_weekly_sales(
     totals.
     """
     weeks, noted = database.table(WEEKS_TABLE), database.table(f"{WEEKS_TABLE}_orders", [grain.column])
-    weeks.recover()
     noted.recover()
 
-    def update(sold: DataFrame, _: int) -> None:
-        noted.append(sold)
-        history = noted.read_partitions(noted.partitions_of(sold))
+    def update(sold: DataFrame, batch_id: int) -> None:
+        history = note_versions(noted, sold, "order_id", "line_count", batch_id)
         touched = F.broadcast(sold.select("week_mark").distinct())  # The calendar keeps these few.
         newest = latest_per_key(history.join(touched, "week_mark", "left_semi"), ["order_id"], "line_count")
         merge(weeks, by_year_and_week(newest), by_year_and_week(sold).select("year", "week_of_year"))

@@ -1,6 +1,7 @@
 """The raw zone, the cleaning job and the loading of dropped files."""
 
 import csv
+import gzip
 import random
 import re
 from functools import partial
@@ -50,6 +51,27 @@ def test_columns_are_found_by_header_and_unknown_ones_pass_through(spark, tmp_pa
     assert dict(raw.read("items", infer_types=True).dtypes)["price"] == "double"
 
 
+def test_files_of_one_source_may_have_different_headers(spark, tmp_path):
+    folder = tmp_path / "products"
+    folder.mkdir()
+    (folder / "a.csv").write_text("product_id,product_category_name\np,toys\n")
+    (folder / "b [new].csv").write_text("colour,product_category_name,product_id\nred,tools,q\n")
+    (folder / "c.csv.gz").write_bytes(gzip.compress(b"product_id,product_category_name\r\nr,\r\n"))
+    (folder / "empty.csv").touch()
+    rows = RawZone(spark, str(tmp_path)).read("products").select("product_id", "product_category_name", "colour")
+    assert_rows(rows, [("p", "toys", None), ("q", "tools", "red"), ("r", None, None)])
+
+
+def test_overlong_statuses_and_types_are_loaded_with_their_exact_text(spark, tmp_path):
+    # Made-up values of a broken tracker.
+    texts = ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "usual"]
+    orders = [{"order_id": text, "order_status": text} for text in texts]
+    events = [{"event_id": text, "event_type": text, "product_id": "p"} for text in texts]
+    folder = write_exports(tmp_path, raw_orders=orders, raw_clickstream=events)
+    assert_rows(queries.silver_orders(spark, folder).select("order_id", "order_status"), zip(texts, texts))
+    assert_rows(queries.silver_clickstream(spark, folder).select("event_id", "event_type"), zip(texts, texts))
+
+
 def test_event_time_may_be_headed_timestamp_but_no_needed_column_may_be_missing(spark, tmp_path):
     header = ",".join(EVENT_COLUMNS).replace("event_timestamp", "timestamp")
     for source in ("clickstream", "orders"):

@@ -1,22 +1,26 @@
 """Streams that are fed in portions, with late and repeated rows, and are stopped at every write."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplore.functions.dates import Grain
 from shoplore.plans.engagement.interactions import purchase_scores
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.recommendations.queries import answer_score_requests, deployed_model
+from shoplore.sources import upserts
 from shoplore.sources.lakehouse import Lakehouse
 from shoplore.sources.schemas import EVENT_COLUMNS
 from shoplore.streaming import events, scoring, totals
 from shoplore.streaming.inputs import backfill, watch_folder
 from shoplore.streaming.runner import Runner
 from tests.comparing import assert_as_defined, assert_rows, rows_of
-from tests.odd_shop import write_export
+from tests.odd_shop import read_export, write_export
 from tests.side_by_side import started
 from tests.stopping import run_with_stops
+from tests.watching import changed_partitions, data_files, spoil
 
 VISIT_COLUMNS = ["customer_unique_id", "visit_start", "visit_end", "event_count", "cart_left"]
 
@@ -45,6 +49,18 @@ class Feed:
         arrive(1)
         assert run_with_stops(run, self.lake.name) > 0
 
+    def deliver_rows(self, start, export, rows):
+        """Deliver one more file and let the stream work through it."""
+        folder = Path(self.lake.root.removeprefix("file:"), "inbox", export)
+        folder.mkdir(parents=True, exist_ok=True)
+        write_export(folder / f"{len(list(folder.iterdir()))}.parquet", export, rows)
+        start(watch_folder(self.shop.spark, str(folder), export)).awaitTermination()
+
+    def spoil_other_buckets(self, table, key):
+        """Make all partitions of a table unreadable but that of `key`."""
+        own = self.shop.spark.range(1).select(F.lit(key).alias("key")).select(upserts.bucket_of("key", upserts.BUCKETS))
+        spoil({path for path in data_files(self.lake, table) if not path.parent.name.endswith(f"={own.first()[0]}")})
+
     def assert_as_defined(self, rows, definition):
         assert_as_defined(rows, definition, self.shop.folder)
 
@@ -117,7 +133,7 @@ def test_late_event_unites_two_visits_of_a_running_stream_across_midnight(spark,
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     runner = Runner(lake.checkpoint_folder("test"), every="100 milliseconds")
-    stream = events.track_visits(watch_folder(spark, str(inbox), "raw_clickstream"), lake.gold, runner)
+    stream = events.track_visits(watch_folder(spark, str(inbox), "raw_clickstream"), lake.gold, runner, Grain.DAY)
 
     def visits_after(name, event_type, *times):
         event = {"customer_unique_id": "ann", "event_type": event_type, "product_id": "p"}
@@ -139,6 +155,56 @@ def test_late_event_unites_two_visits_of_a_running_stream_across_midnight(spark,
         stream.stop()
 
 
+def test_late_event_reads_only_the_periods_around_it_and_the_long_visits(spark, odd_shop):
+    feed, start = Feed(Shop(spark, odd_shop)), datetime(2018, 3, 1)
+
+    def deliver(*times):
+        event = {"customer_unique_id": "ann", "event_type": "page_view"}
+        rows = [event | {"event_id": str(time), "event_timestamp": str(time)} for time in times]
+        feed.deliver_rows(lambda raw: events.track_visits(raw, feed.gold, feed.runner, Grain.DAY), "raw_clickstream", rows)
+
+    four_days = [start + step * timedelta(minutes=30) for step in range(200)]
+    deliver(*four_days, datetime(2018, 2, 20), datetime(2018, 3, 20), datetime(2018, 4, 20))
+    spoil({path for name in ("visits", "visits_events") for path in data_files(feed.lake, name) if "-20" in path.parent.name})
+    deliver(start - timedelta(minutes=5))
+    stored = feed.gold.read(events.VISITS_TABLE).where("period_day NOT LIKE '%-20'").select(VISIT_COLUMNS)
+    assert_rows(stored, [("ann", start - timedelta(minutes=5), four_days[-1], 201, False)])
+
+
+def test_one_line_reads_only_its_own_buckets_and_superseded_totals_are_dropped(spark, small_shop, monkeypatch):
+    feed = Feed(Shop(spark, small_shop))
+    values, standing = totals.live_customer_value(feed.gold), (feed.shop.orders, feed.shop.customers)
+
+    def deliver(rows):
+        feed.deliver_rows(lambda raw: totals.track_customer_value(raw, *standing, values, feed.runner), "raw_order_items", rows)
+
+    deliver(read_export(small_shop, "raw_order_items"))
+    noted = f"{values.name}_orders"
+    order = feed.gold.read(noted).dropna().orderBy("order_id").first()
+    feed.spoil_other_buckets(f"{values.name}_buyers", order.order_id)
+    feed.spoil_other_buckets(noted, order.customer_unique_id)
+    before = data_files(feed.lake, noted)
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    deliver([{"order_id": order.order_id, "price": "1000"}])
+    [bucket] = changed_partitions(before, data_files(feed.lake, noted))
+    kept = spark.read.parquet(str(bucket)).where(F.col("order_id") == order.order_id)
+    assert_rows(kept.select("batch_id", "sales"), [(1, order.sales + 1000)])
+
+
+def test_purchases_stay_out_of_the_stream_and_one_event_reads_one_bucket_of_them(spark, small_shop):
+    feed = Feed(Shop(spark, small_shop))
+    matrix, scores = totals.live_matrix(feed.gold), purchase_scores(feed.shop.orders, feed.shop.items, feed.shop.customers)
+
+    def deliver(rows):
+        feed.deliver_rows(lambda raw: totals.track_interactions(raw, scores, matrix, feed.runner), "raw_clickstream", rows)
+
+    deliver([])
+    person, product, strength = matrix.read().dropna().first()
+    feed.spoil_other_buckets(f"{matrix.name}_purchases", person)
+    deliver([{"event_id": "e", "customer_unique_id": person, "product_id": product, "event_type": "add_to_cart"}])
+    assert_rows(feed.gold.read(f"{matrix.name}_changes"), [(person, product, strength + 3, 1)])
+
+
 def test_backfill_delivers_every_row_in_several_batches(spark, odd_shop, lake, tmp_path):
     shop, runner, sizes = Shop(spark, odd_shop), Runner(lake.checkpoint_folder("test")), []
     stream = backfill(shop, "raw_clickstream", str(tmp_path / "inbox"), batches=4)

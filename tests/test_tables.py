@@ -6,11 +6,13 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from shoplore.runtime import literal_rows
+from shoplore.sources import files
 from shoplore.sources.files import MissingSourceError
 from shoplore.sources.schemas import SchemaMismatchError
-from shoplore.sources.tables import Database
+from shoplore.sources.tables import Database, Table
 from shoplore.sources.upserts import KeyedTable, append_new, merge
 from tests.comparing import assert_rows
 from tests.stopping import Stopped, run_with_stops, stopping_after
@@ -59,6 +61,47 @@ def test_table_keeps_its_rows_when_computing_the_new_ones_fails(spark, database)
     assert_rows(table.read(), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["state"]])
+def test_replacing_a_table_writes_its_rows_once(database, frame, monkeypatch, partition_by):
+    table, writes = database.table("things", partition_by), []
+    table.overwrite(frame(ROWS))
+    for method in ("save", "parquet", "insertInto"):
+        write = getattr(DataFrameWriter, method)
+        monkeypatch.setattr(DataFrameWriter, method, lambda *given, write=write, **named: writes.append(write(*given, **named)))
+    for rerun in (1, 2, 3):
+        assert_rows(table.overwrite(table.read().where(f"amount > {rerun}")), ROWS[rerun:])
+        assert len(writes) == rerun
+
+
+@pytest.mark.parametrize(
+    "owner, step, survivors", [(DataFrameWriter, "save", ROWS), (files, "write_note", ROWS), (Table, "_register", ROWS[:1])]
+)
+def test_stop_at_any_step_leaves_the_old_or_the_new_table(database, frame, owner, step, survivors):
+    def stop(*_, **__):
+        raise Stopped
+
+    table = database.table("things")
+    table.overwrite(table.overwrite(frame(ROWS)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stop)
+        table.overwrite(frame(ROWS[:1]))
+    with pytest.raises(SchemaMismatchError):
+        table.overwrite(frame(ROWS).drop("state"))
+    assert_rows(table.read(), survivors)
+
+
+def test_raw_text_that_cannot_name_a_folder_is_stored_merged_and_read_exactly(database, frame):
+    # Made-up values of a broken tracker.
+    states = ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "__other__", "", " new", "new\n", "é\x00", "new", None]
+    rows, table = [(f"k{at}", at, state) for at, state in enumerate(states)], database.table("things", ["state"], raw_text=True)
+    table.overwrite(frame(rows[:4]))
+    append_new(table, frame(rows), "key")
+    assert_rows(database.read("things"), rows)
+    moved = [("k0", 0, "new"), ("k1", 1, "y" * 300)]
+    merge(table, frame(moved), frame(rows[:2] + moved).select("key", "state"))
+    assert_rows(database.read("things"), moved + rows[2:])
+
+
 def test_other_columns_are_refused_unless_the_schema_may_be_replaced(database, frame):
     table, narrower = database.table("things"), frame(ROWS).drop("state")
     table.overwrite(frame(ROWS))
@@ -104,12 +147,12 @@ def test_recovery_finds_partitions_that_the_catalog_never_heard_of(database, fra
 def test_merge_rewrites_only_touched_partitions_and_clears_emptied_ones(database, frame):
     table = database.table("things", ["state"])
     table.overwrite(frame(ROWS))
-    untouched = data_files(Path(database.location, "things", "state=007"))
+    untouched = data_files(Path(database.location, "things.0", "state=007"))
     moved = [("c", 30, "new"), (None, 40, "done")]
     merge(table, frame(moved), frame(ROWS[2:] + moved).select("key", "state"))
     assert_rows(table.read(), ROWS[:2] + moved)
     assert untouched and untouched <= data_files(Path(database.location))
-    assert not list(Path(database.location, "_staging", "things").iterdir())
+    assert not list(Path(database.location, "_staging", "things.0").iterdir())
 
 
 @pytest.mark.parametrize("partition_by", [[], ["state"]])
@@ -120,6 +163,10 @@ def test_merge_that_was_cut_short_is_completed(database, frame, partition_by):
     with stopping_after(1, database.name), pytest.raises(Stopped):
         merge(table, frame(moved), frame(ROWS[:1] + moved).select("key", "state"))
     table.recover()
+    if not partition_by:
+        # A whole table is swapped in one step, which the merge had not reached.
+        assert_rows(table.read(), ROWS)
+        merge(table, frame(moved), frame(ROWS[:1] + moved).select("key", "state"))
     assert_rows(table.read(), ROWS[1:] + moved)
 
     table.append(frame(ROWS[:1]))
@@ -159,7 +206,8 @@ def test_keyed_table_is_current_before_and_after_its_changes_settle(spark, datab
 def test_few_changes_do_not_rewrite_a_large_keyed_table(spark, database, frame):
     keyed = KeyedTable(database, "things", ("key",), settle_every=1)
     keyed.settled.overwrite(spark.range(5000).selectExpr("md5(string(id)) AS key", "int(id) AS amount", "'' AS state"))
-    before = data_files(Path(database.location, "things_settled"))
+    before = data_files(Path(database.location, "things_settled.0"))
     keyed.upsert(frame(ROWS), 0)
-    assert before and data_files(Path(database.location, "things_settled")) == before
+    assert keyed.settled.folder.endswith(".0")
+    assert before and data_files(Path(database.location, "things_settled.0")) == before
     assert keyed.read().count() == 5000 + len(ROWS)

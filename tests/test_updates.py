@@ -1,10 +1,14 @@
 """Order updates in any batches, replayed and interrupted, give the tables of a rebuild."""
 
 from shoplore.functions.dates import Grain
+from shoplore.plans import orders
+from shoplore.plans.customers import features
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.refresh import updates
+from shoplore.plans.sales import totals
 from tests.comparing import assert_as_defined, assert_rows, defined_rows
 from tests.stopping import run_with_stops
+from tests.watching import changed_partitions, data_files
 
 
 def test_update_job_survives_overtaken_replayed_and_interrupted_batches(spark, odd_shop, lake):
@@ -23,3 +27,21 @@ def test_update_job_survives_overtaken_replayed_and_interrupted_batches(spark, o
         lake.gold.read(updates.WEEKS_TABLE).drop("order_count"),
         [(week, lines, sales) for week, _, lines, _, sales in restated if lines],
     )
+
+
+def test_update_of_one_order_leaves_other_partitions_and_most_lines_alone(spark, medium_shop, lake, monkeypatch):
+    shop, book, grouped = Shop(spark, medium_shop), updates.OrderBook(lake.silver), []
+    updates.apply_updates(shop.order_updates.limit(0), shop.orders, shop.items, book, lake.gold)
+    before = {name: data_files(lake, name) for name in (updates.ORDERS_TABLE, f"{updates.CUSTOMERS_TABLE}_spending")}
+
+    def counted_totals(their_orders, items):
+        grouped.append(items.count())
+        return orders.order_totals(their_orders, items)
+
+    for module in (features, totals):
+        monkeypatch.setattr(module, "order_totals", counted_totals)
+    updates.apply_updates(shop.order_updates.orderBy("update_id").limit(1), shop.orders, shop.items, book, lake.gold)
+    assert len(grouped) == 2 and max(grouped) < shop.items.count() / 20
+    for name, paths in before.items():
+        assert len({path.parent for path in paths}) >= 16
+        assert 1 <= len(changed_partitions(paths, data_files(lake, name))) <= 2
