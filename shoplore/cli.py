@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shoplore import rules
 from shoplore.functions.dates import DEFAULT_GRAIN, Grain
@@ -53,7 +54,8 @@ def _query(options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=False)
+        # All columns break ties, so the same data always gives the same preview.
+        result.orderBy(*map(F.desc, options.highest), *result.columns).show(options.rows, truncate=False)
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -187,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("folder", help="folder of Parquet exports, or root of a lakehouse")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show when there is no output folder")
+    query.add_argument("--highest", nargs="+", default=[], metavar="COLUMN", help="show the rows highest in these")
 
     land = command("land", _land, *in_lake, "exports")
     land.add_argument("--sources", nargs="+", choices=SOURCE_COLUMNS, default=list(SOURCE_COLUMNS))

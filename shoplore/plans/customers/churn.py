@@ -127,5 +127,6 @@ def refresh_predictions(
     training = train(gold.read(CUSTOMER_360_TABLE), log, run_id=run_id)
     at_risk = valuable_at_risk(score(training.model, training.customers), valuable_spend=valuable_spend)
     stored = gold.table(PREDICTIONS_TABLE).overwrite(at_risk)
-    _log.info("Highest spenders at risk: %s", highest_spenders(stored).collect())
+    for customer in highest_spenders(stored).collect():
+        _log.info("At risk: %s spent %.2f, last bought %s days ago, leaves with probability %.4f", *customer)
     return stored

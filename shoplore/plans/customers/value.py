@@ -1,6 +1,7 @@
 """What buyers are worth, each and over time."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from shoplore.functions.dates import month_start, utc_date
 from shoplore.operators.series import along
 from shoplore.plans.customers.features import customer_totals, person_totals
 from shoplore.plans.orders import latest_purchase, order_totals, with_person
+from shoplore.plans.sales.totals import dated_orders
+from shoplore.rules import SALES_CUTOFF
 
 
 def lifetime_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -89,15 +92,22 @@ def one_time_buyers(orders: DataFrame, items: DataFrame, customers: DataFrame) -
 
 
 def repurchase_rates(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, *, waits: Sequence[int] = (30, 60, 90, 180, 365)
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    *,
+    cutoff: date = SALES_CUTOFF,
+    waits: Sequence[int] = (30, 60, 90, 180, 365),
 ) -> DataFrame:
     """The share of persons who buy again on a later day, within each of the `waits` in days from their first purchase.
 
-    Where the share stops rising, absence may be called churn. A person counts only for waits that are over by the
-    shop's latest purchase, or recent buyers would pass for lost ones.
+    Where the share stops rising, absence may be called churn. Only purchases before `cutoff` are observed, since later
+    ones are incomplete. A person counts only for waits that are over by the latest of them, or recent buyers would pass
+    for lost ones.
     """
+    orders = dated_orders(orders, cutoff)
     return (
-        with_person(order_totals(orders, items).where("purchased_at IS NOT NULL"), customers)
+        with_person(order_totals(orders, items), customers)
         .select("customer_unique_id", utc_date("purchased_at").alias("day"))
         .distinct()
         .withColumn("turn", F.row_number().over(along("day", ["customer_unique_id"])))

@@ -84,8 +84,9 @@ def weekly_quality(weeks: DataFrame) -> DataFrame:
 
 
 def actual_vs_forecast(weeks: DataFrame, forecasts: DataFrame, *, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Every row of `weekly_sales` beside its stored forecast, where it has one."""
-    return weeks.join(forecasts.select("year", "week_of_year", "prediction"), ["year", "week_of_year"], "left").select(
+    """Every row of `weekly_sales` beside its stored forecast, where it has one, in the order of a chart."""
+    both = weeks.join(forecasts.select("year", "week_of_year", "prediction"), ["year", "week_of_year"], "left")
+    return both.orderBy("week_start_date").select(
         "week_start_date",
         F.expr("total_sales AS actual_sales"),
         (F.col("week_start_date") >= holdout_start).alias("is_held_out"),

@@ -33,9 +33,9 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per calendar year and week number before the cutoff: the forecasting model's input."""
+    """Revenue per calendar year and week number before the cutoff, in that order: the forecasting model's input."""
     shop = Shop(spark, data_dir)
-    return totals.weekly_sales(shop.orders, shop.items)
+    return totals.weekly_sales(shop.orders, shop.items).orderBy("year", "week_of_year")
 
 
 def weekly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,13 +92,17 @@ def weekly_trend(orders: DataFrame, items: DataFrame, *, cutoff: date = SALES_CU
     )
 
 
-def volatility(daily: DataFrame, *, cutoff: date = SALES_CUTOFF, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+def volatility(
+    daily: DataFrame, *, cutoff: date = SALES_CUTOFF, observed_days: int = 364, spans: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
     """How far sales move from one period to the next, for periods of each of the `spans` in days.
 
     `relative_change` is the mean absolute move as a share of mean sales: the error of repeating the period before.
-    It shows how coarse a series has to be before it can be forecast. Periods are whole and end at the cutoff.
+    It shows how coarse a series has to be before it can be forecast. Periods are whole and end at the cutoff. They
+    go back to the first sale of the last `observed_days`, so a stray early date adds no years of empty ones.
     """
-    known = daily.select("sale_date", "total_sales").where(F.col("sale_date") < cutoff)
+    observed = F.col("sale_date").between(cutoff - observed_days * DAY, cutoff - DAY)
+    known = daily.select("sale_date", "total_sales").where(observed)
     periods_back = F.floor(F.datediff(F.lit(cutoff - DAY), "sale_date") / F.col("span_days"))
     return (
         fill_gaps(known, "sale_date", DAY, through=cutoff - DAY)

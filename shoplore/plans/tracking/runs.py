@@ -77,7 +77,8 @@ class RunLog:
         """Append runs that have just finished."""
         self.add(literal_rows(self.table.spark, [run.finished_row() for run in runs], schemas.RUNS))
         for run in runs:
-            _log.info("Run %s of %s finished with %s", run.run_id, run.experiment, run.metrics)
+            shown = ", ".join(f"{name} {value and round(value, 4)}" for name, value in run.metrics.items())
+            _log.info("Run %s of %s finished with %s", run.run_id, run.experiment, shown)
 
     def model_folder(self, run_id: str, artifact: str) -> str:
         """Where a run keeps the model named `artifact`."""

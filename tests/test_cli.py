@@ -9,7 +9,7 @@ from shoplore.plans.refresh.full import PROGRESS_TABLE, STAGES, FullRefresh
 from shoplore.queries import all_queries
 from shoplore.sources.lakehouse import Lakehouse
 from shoplore.streaming.live import STREAMS
-from tests.comparing import assert_as_defined, assert_rows
+from tests.comparing import assert_as_defined, assert_rows, defined_rows
 from tests.odd_shop import read_export, write_export
 from tests.stopping import Stopped
 
@@ -132,3 +132,31 @@ def test_queries_are_listed_shown_and_written(spark, odd_shop, tmp_path, capsys)
     assert "one_time_share" in capsys.readouterr().out
     main(["query", "daily_sales", odd_shop, "--output", str(tmp_path / "days")])
     assert_as_defined(spark.read.parquet(str(tmp_path / "days")), "daily_sales", odd_shop)
+
+
+def test_preview_shows_the_same_rows_whatever_the_partitions(configure, odd_shop, capsys):
+    def preview(partitions, *arguments):
+        configure("spark.sql.shuffle.partitions", partitions)
+        main(["query", "daily_sales", odd_shop, "--rows", "3", *arguments])
+        return [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines()[3:6]]
+
+    _, days = defined_rows("daily_sales", odd_shop)
+    assert preview("3") == preview("7") == [str(day[0]) for day in sorted(days)[:3]]
+    busiest = sorted(days, key=lambda day: (-day[1], day[0]))[:3]
+    assert preview("3", "--highest", "line_count") == [str(day[0]) for day in busiest]
+
+
+def test_refresh_in_two_calls_reports_each_table_with_its_call_and_rows(spark, odd_shop, lake, monkeypatch):
+    monkeypatch.setattr(Lakehouse, "scratch", lambda _: lake)
+    report = all_queries()["full_refresh_with_restart"](spark, odd_shop)
+    written = [
+        *((lake.silver, name, "bronze_to_silver", 1) for name in ("orders", "order_items", "customers", "clickstream")),
+        *((lake.gold, name, "silver_to_gold", 1) for name in ("customer_360", "interaction_matrix")),
+        *((lake.gold, name, name, 2) for name in ("product_recommendations", "churn_predictions", "demand_forecasts")),
+        (lake.operations, "model_registry", "register_latest_model", 2),
+    ]
+    assert_rows(report, [(name, stage, call, layer.read(name).count()) for layer, name, stage, call in written])
+    counts = {row.table_name: row.row_count for row in report.collect()}
+    assert counts["model_registry"] == len(read_export(odd_shop, "model_registry")) + 1
+    for layer, name, _, _ in written[:6]:
+        assert counts[name] == len(defined_rows(f"silver_{name}" if layer is lake.silver else name, odd_shop)[1])

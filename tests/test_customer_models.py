@@ -133,3 +133,15 @@ def test_future_spend_copes_with_buyers_who_never_return(spark, odd_shop, lake):
     snapshots = queries.churn_snapshots(spark, odd_shop).withColumn("future_spend", F.lit(0.0))
     predicted = predict_spend(materialize(snapshots), RunLog.of(lake))
     assert_rows(predicted.select("predicted_spend").distinct(), [(0.0,)])
+
+
+@pytest.mark.parametrize("shop", ["odd_shop", "large_shop"])
+def test_approximate_whales_are_exact_for_a_threshold_near_the_top_tenth(spark, request, shop):
+    data_dir = request.getfixturevalue(shop)
+    whales = queries.approx_whale_detector(spark, data_dir).collect()
+    customers = queries.customer_360(spark, data_dir).dropna(subset=["customer_id", "total_monetary"])
+    totals, (threshold,) = customers.toPandas().total_monetary, {whale.spend_threshold for whale in whales}
+    assert (totals < threshold).sum() <= 0.901 * len(totals) + 1
+    assert (totals <= threshold).sum() >= 0.899 * len(totals) - 1
+    at_risk = customers.where((F.col("total_monetary") >= threshold) & (F.col(churn.LABEL) == 1))
+    assert_rows(at_risk.select("customer_id", "total_monetary", "recency_days"), [whale[:3] for whale in whales])

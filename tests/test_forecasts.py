@@ -1,13 +1,16 @@
 """The revenue and demand forecasts, and the cutoff that protects them."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from shoplore.plans.customers.value import repurchase_rates
 from shoplore.plans.ingest.shop import Shop
+from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.sales import forecasts, outlook, queries, totals
 from shoplore.plans.sales.completeness import incomplete_tail
 from shoplore.plans.tracking.runs import RunLog
@@ -164,3 +167,47 @@ def test_steady_recovering_and_sparse_sales_have_no_tail(spark, orders_per_day):
 def test_sample_export_is_cut_off_where_it_thins_out(spark, request, shop):
     tail = queries.sales_tail_detection(spark, request.getfixturevalue(shop)).first()
     assert tail.forecast_cutoff == date(2018, 8, 20)
+
+
+def test_one_stray_date_distorts_neither_volatility_nor_the_repurchase_curve(spark, medium_shop):
+    shop = Shop(spark, medium_shop)
+    times = f"explode(array(timestamp'1970-01-01', timestamp'2099-01-01')) AS {PURCHASE_TIME}"
+    strays = spark.range(1).selectExpr(times).selectExpr("*", f"string({PURCHASE_TIME}) AS order_id")
+    orders = shop.orders.unionByName(strays, allowMissingColumns=True)
+    items = shop.items.unionByName(strays.selectExpr("order_id", "9F AS price"), allowMissingColumns=True)
+    for report in (lambda *sales: totals.volatility(totals.daily_sales(*sales)), partial(repurchase_rates, customers=shop.customers)):
+        assert_rows(report(orders, items), rows_of(report(shop.orders, shop.items)))
+
+
+def test_forecast_job_saves_its_model_and_run_and_never_learns_from_held_out_weeks(spark, large_shop, lake, stored_forecasts):
+    shop, log = Shop(spark, large_shop), RunLog.of(lake)
+    late = shop.orders.where(f"{PURCHASE_TIME} >= '2018-06-11'").selectExpr("order_id", "9F AS factor").distinct()
+    inflated = shop.items.join(late, "order_id", "left").withColumn("price", F.expr("price * coalesce(factor, 1F)"))
+    lake.silver.table("orders").overwrite(shop.orders)
+    lake.silver.table("order_items").overwrite(inflated)
+    stored = forecasts.refresh_forecasts(lake.silver, lake.gold, log)
+
+    (run,) = log.table.read().collect()
+    reloaded = log.load_model(run.run_id, forecasts.ARTIFACT).transform(stored.drop("prediction"))
+    for same in (reloaded, stored_forecasts):
+        assert_rows(stored.select("week_start_date", "prediction"), rows_of(same.select("week_start_date", "prediction")))
+    assert run.experiment == forecasts.EXPERIMENT and {("maxIter", "50"), ("maxDepth", "5")} <= set(run.run_params)
+    for metric in ("rmse", "r2"):
+        error = RegressionEvaluator(labelCol="total_sales", metricName=metric)
+        assert error.evaluate(stored_forecasts) != dict(run.run_metrics)[metric] == pytest.approx(error.evaluate(stored))
+
+
+@pytest.mark.parametrize("name", [outlook.REVENUE_OUTLOOK, outlook.CATEGORY_OUTLOOK])
+def test_outlook_stores_its_future_and_its_run_and_never_learns_from_held_out_weeks(spark, medium_shop, lake, name):
+    if name == outlook.REVENUE_OUTLOOK:
+        forecast, label, features = outlook.forecast_revenue, "total_sales", queries.weekly_lag_features(spark, medium_shop)
+    else:
+        forecast, label = outlook.forecast_categories, "units"
+        features = outlook.category_features(queries.category_weekly_demand(spark, medium_shop))
+    inflated = features.withColumn(label, F.expr(f"if(split = 'test', {label} * 9, {label})"))
+    log = RunLog.of(lake)
+    usual, other = (forecast(rows, lake.gold, log).drop(label) for rows in (features, inflated))
+    assert_rows(other, rows_of(usual))
+    assert_rows(lake.gold.read(name), rows_of(usual.where("split = 'future'").drop("split")))
+    first, second = log.table.read().orderBy("start_time").collect()
+    assert first.experiment == name and 0 < dict(first.run_metrics)["rmse"] < dict(second.run_metrics)["rmse"]

@@ -38,3 +38,12 @@ def test_versions_rise_and_lead_back_to_their_saved_models(lake):
     assert registered_folder(registry.read(), log, "m", 1) == log.model_folder("earlier", "a")
     with pytest.raises(MissingSourceError, match="no version 4 of m"):
         registered_folder(registry.read(), log, "m", 4)
+
+
+def test_metrics_are_rounded_in_the_log_line_and_not_in_the_record(lake, caplog):
+    log, run = RunLog.of(lake), Run("churn_prediction", "trial", {})
+    run.metrics.update(auc=2 / 3, rows=12, r2=None)
+    with caplog.at_level("INFO", "shoplore"):
+        log.record(run)
+    assert caplog.messages[-1].endswith("auc 0.6667, rows 12, r2 None")
+    assert dict(log.table.read().first().run_metrics)["auc"] == 2 / 3
