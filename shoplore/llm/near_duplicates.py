@@ -2,21 +2,23 @@
 
 1. Every document is sketched. Those with equal sets of shingles go on as one.
 2. Each member of a bucket is compared with the bucket's centre, so m members give m - 1 candidates.
-3. Members can be close to each other and not to the centre. Where a bucket still spans several components, those
-   outside the largest become centres of further stars. These are drawn tile by tile, and an exact bound on the distance
-   discards nearly all of their edges before any becomes a row. No bucket is capped.
+3. Members can be close to each other and not to the centre. Where a bucket still spans several components, each member
+   outside the largest gets one more candidate: the nearest in its own tile of the bucket.
+4. What is still apart then gets the exact treatment, so that no bucket is capped. Shingles that a document shares with
+   no other rule most of them out at once. The rest become centres of stars over all tiles, and a bound on the distance
+   discards nearly all of those edges before any becomes a row.
 
 Every candidate is confirmed on the full sets, so there is no false link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.llm import minhash
@@ -26,6 +28,10 @@ from shoplore.llm.frames import Store, lasting, row_key, scratch_tables, unused_
 from shoplore.operators.kernels import as_lists
 from shoplore.runtime import task_count
 
+Sizes = int | np.ndarray | Column
+
+TILE_SIZE = 128
+
 _PAIRS_AT_ONCE = 8192
 
 
@@ -47,13 +53,17 @@ class Likeness:
         fitting = (rows for rows in range(1, 17) if (1 - self.threshold**rows) ** self.bands <= self.miss_rate)
         return max(fitting, default=1)
 
-    def holds(self, intersection, union):
-        """Whether these set sizes, as numbers, arrays or columns, reach the threshold. No rounding is involved."""
+    def margin(self, intersection: Sizes, union: Sizes) -> Sizes:
+        """A whole number that is negative just if these set sizes miss the threshold, and linear in both."""
         share = Fraction(str(self.threshold))
-        return intersection * share.denominator >= union * share.numerator
+        return intersection * share.denominator - union * share.numerator
+
+    def holds(self, intersection: Sizes, union: Sizes) -> Sizes:
+        """Whether these set sizes reach the threshold."""
+        return self.margin(intersection, union) >= 0
 
 
-def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, tile_size: int = 512) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, tile_size: int = TILE_SIZE) -> DataFrame:
     """Per row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest id that links between near copies lead to, and the row with that id is kept. Words
@@ -67,7 +77,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), *, t
     return _groups(docs, likeness, tile_size).drop("key")
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, tile_size: int = 512) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), *, tile_size: int = TILE_SIZE) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns, and one of those with equal id and text."""
     key = unused_name(docs, "key")
     dropped = _groups(docs, likeness, tile_size).where("NOT kept").select(F.col("key").alias(key)).distinct()
@@ -89,7 +99,13 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
         spokes = members.where((F.col("doc_id") != F.col("centre")) & close_in_size).select("doc_id", "centre")
         components = connected_components(_confirmed(spokes, texts, likeness, store), store)
 
-        spokes = _further_spokes(_tiles(members, components, texts, likeness, tile_size, store), likeness)
+        outlines = store(with_fields(texts, _outliner(likeness)("text")).drop("text"), shuffled=False)
+        apart = store(_apart(members, components, store))
+        spokes = _spokes(_cells(apart, outlines, tile_size, store, across=False), likeness, nearest_only=True)
+        components = connected_components(_confirmed(spokes, texts, likeness, store).union(components), store)
+
+        apart = store(_hopeful(store(_apart(apart, components, store)), texts, likeness, store))
+        spokes = _spokes(_cells(apart, outlines, tile_size, store, across=True), likeness, nearest_only=False)
         links = _confirmed(spokes, texts, likeness, store).union(components).union(copies)
         components = connected_components(links, store)
 
@@ -101,7 +117,7 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_size: int) -> DataFrame:
         )
 
 
-def _sketcher(likeness: Likeness):
+def _sketcher(likeness: Likeness) -> Callable[[str], Column]:
     probes = minhash.probe_orders(likeness.bands * likeness.band_rows).astype(np.int16)
 
     def sketch(texts: Texts) -> dict:
@@ -146,56 +162,98 @@ def _confirmed(spokes: DataFrame, texts: DataFrame, likeness: Likeness, store: S
     return pairs.mapInArrow(confirm, "doc_id long, centre long")
 
 
-def _tiles(
-    members: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness, tile_size: int, store: Store
-) -> DataFrame:
-    """The buckets that span several components, cut into tiles. A member is at home in one; a centre visits all."""
+def _outliner(likeness: Likeness) -> Callable[[str], Column]:
+    def outline(texts: Texts) -> dict:
+        sets = minhash.shingle_sets(texts, likeness.shingle_words)
+        return {"size": sets.sizes, "parity": [row.tobytes() for row in minhash.parities(sets)]}
+
+    return text_function(outline, "size long, parity binary")
+
+
+def _apart(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The members of buckets that span several components, each with its own and whether it is `outside` the largest."""
     placed = members.join(components, F.expr("doc_id = node"), "left")
-    placed = store(placed.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component").distinct())
+    placed = store(placed.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component"))
     buckets = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    divided = buckets.agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil(F.sum("count") / tile_size).alias("tiles"),
-        F.count("*").alias("parts"),
-    )
-    undecided = store(placed.join(store(divided.where("parts > 1")), "bucket"))
+    divided = buckets.agg(F.expr("max_by(component, count) AS largest"), F.expr("count(*) AS parts")).where("parts > 1")
+    return placed.join(store(divided), "bucket").selectExpr(*placed.columns, "component != largest AS outside")
+
+
+def _hopeful(apart: DataFrame, texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """The members that their private shingles leave a chance of a link in their bucket.
 
-    def outline(piece: Texts) -> dict:
+    At best, a set shares all but its private shingles with a partner. The margin of that pair is the set's own `room`
+    plus the partner's `load`, and a link needs it to reach zero in both directions. Each member is tested against the
+    most favourable values of those that it would have to be compared with.
+    """
+    sizes = _private_shingles(texts.join(apart.select("doc_id").distinct(), "doc_id"), likeness, store)
+    room = likeness.margin(F.col("size") - F.col("private"), F.col("private"))
+    ratings = sizes.groupBy("doc_id").agg(F.max(room), F.max(likeness.margin(0, F.col("size"))))
+    rated = store(apart.join(ratings.toDF("doc_id", "room", "load"), "doc_id").selectExpr("*", "room + load AS total"))
+
+    best = {
+        group: F.struct(*(F.expr(f"max({name}) FILTER (WHERE {among}) AS {name}") for name in ("room", "load", "total")))
+        for group, among in {"of_all": "true", "of_outside": "outside"}.items()
+    }
+    partners = store(rated.groupBy("bucket").agg(*(values.alias(group) for group, values in best.items())))
+    compared = rated.join(partners, "bucket").withColumn("best", F.expr("if(outside, of_all, of_outside)"))
+    return compared.where("least(room + best.load, load + best.room, total + best.total) >= 0").select(apart.columns)
+
+
+def _private_shingles(texts: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
+    """For each text, its `doc_id`, its `size`, and how many `private` shingles it has that none of the others has."""
+
+    def list_shingles(piece: Texts) -> dict:
         sets = minhash.shingle_sets(piece, likeness.shingle_words)
-        return {"size": sets.sizes, "parity": [row.tobytes() for row in minhash.parities(sets)]}
+        return {"shingles": as_lists(pa.array(sets.hashes.view(np.int64)), sets.sizes)}
 
-    outlined = text_function(outline, "size long, parity binary")("text").alias("outline")
-    outlines = texts.join(undecided.select("doc_id").distinct(), "doc_id").select("doc_id", outlined)
-    rows = undecided.join(outlines.select("doc_id", "outline.*"), "doc_id")
-    rows = rows.withColumns({"home": F.expr("pmod(xxhash64(doc_id), tiles)"), "is_centre": F.expr("component != largest")})
-    visits = rows.selectExpr("*", "explode(if(is_centre, sequence(0, tiles - 1), array(home))) AS visited")
-    return visits.selectExpr(
-        "xxhash64(bucket, visited) AS tile", "visited = home AS at_home", "is_centre", "doc_id", "component", "size", "parity"
+    shingles = text_function(list_shingles, "shingles array<long>")("text")["shingles"].alias("shingles")
+    listed = store(texts.select("doc_id", F.monotonically_increasing_id().alias("holder"), shingles))
+    holders = listed.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.expr("if(count(*) = 1, min(holder), NULL) AS holder")).dropna().groupBy("holder").count()
+    counted = listed.join(private, "holder", "left")
+    return counted.selectExpr("doc_id", "bigint(size(shingles)) AS size", "zeroifnull(count) AS private")
+
+
+def _cells(apart: DataFrame, outlines: DataFrame, tile_size: int, store: Store, *, across: bool) -> DataFrame:
+    """Cells of about `tile_size` members and at most as many centres, which are the members `outside`.
+
+    A centre is in one cell, or with `across` in as many as it takes to meet every member of its bucket.
+    """
+    counts = apart.groupBy("bucket").agg(
+        F.ceil(F.count("*") / tile_size).alias("tiles"), F.ceil(F.count_if("outside") / tile_size).alias("centre_tiles")
     )
+    rows = apart.join(store(counts.where("centre_tiles > 0")), "bucket").join(outlines, "doc_id")
+    rows = rows.selectExpr("*", "xxhash64(bucket, doc_id) AS draw", "explode(array_distinct(array(false, outside))) AS is_centre")
+    cell = "xxhash64(bucket, pmod(draw, tiles))"
+    if across:
+        rows = rows.selectExpr("*", "explode(sequence(0, if(is_centre, tiles, centre_tiles) - 1)) AS met")
+        cell = "if(is_centre, xxhash64(bucket, pmod(draw, centre_tiles), met), xxhash64(bucket, met, pmod(draw, tiles)))"
+    return rows.selectExpr(f"{cell} AS cell", "is_centre", "doc_id", "component", "size", "parity")
 
 
-def _further_spokes(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+def _spokes(cells: DataFrame, likeness: Likeness, *, nearest_only: bool) -> DataFrame:
     """The spokes from each centre to members of other components that neither size nor parity rules out."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "tile", 4096):
-            tile, at_home, is_centre, ids, component, size = (column.to_numpy() for column in rows.columns[:-1])
+        for rows in whole_groups(batches, "cell", _PAIRS_AT_ONCE):
+            cell, is_centre, ids, component, size = (column.to_numpy() for column in rows.columns[:-1])
             parity = np.frombuffer(b"".join(rows["parity"].to_pylist()), np.uint64).reshape(len(rows), -1)
-            number = np.cumsum(changes(tile)) - 1
-            centres, residents = np.flatnonzero(is_centre), np.flatnonzero(at_home)
-            resident_bounds = np.searchsorted(number[residents], np.arange(number[-1] + 2))
-            counts = np.diff(resident_bounds)[number[centres]]
-            for part in slices_within(bounds_of(counts), _PAIRS_AT_ONCE):
-                stars, steps = expand(counts[part])
-                hub = centres[part][stars]
-                rim = residents[resident_bounds[number[hub]] + steps]
-                open_pair = (component[hub] != component[rim]) & (~is_centre[rim] | (ids[hub] < ids[rim]))
-                open_pair &= likeness.holds(np.minimum(size[hub], size[rim]), np.maximum(size[hub], size[rim]))
-                hub, rim = hub[open_pair], rim[open_pair]
+            centres, members = np.flatnonzero(is_centre), np.flatnonzero(~is_centre)
+            firsts, ends = (np.searchsorted(cell[members], cell[centres], side) for side in ("left", "right"))
+            for part in slices_within(bounds_of(ends - firsts), _PAIRS_AT_ONCE):
+                stars, steps = expand((ends - firsts)[part])
+                hub, rim = centres[part][stars], members[firsts[part][stars] + steps]
+                fitting = likeness.holds(np.minimum(size[hub], size[rim]), np.maximum(size[hub], size[rim]))
+                hub, rim = (end[fitting & (component[hub] != component[rim])] for end in (hub, rim))
                 distance = np.bitwise_count(parity[hub] ^ parity[rim]).sum(axis=1, dtype=np.int64)
-                possible = likeness.holds(size[hub] + size[rim] - distance, size[hub] + size[rim] + distance)
-                if possible.any():
-                    yield pa.record_batch({"doc_id": ids[rim[possible]], "centre": ids[hub[possible]]})
-
-    grouped = tiles.repartition(task_count(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+                kept = np.flatnonzero(likeness.holds(size[hub] + size[rim] - distance, size[hub] + size[rim] + distance))
+                if nearest_only:
+                    kept = kept[np.lexsort((distance[kept], hub[kept]))]
+                    kept = kept[changes(hub[kept])]
+                if len(kept):
+                    pairs = ids[hub[kept]], ids[rim[kept]]
+                    yield pa.record_batch({"doc_id": np.maximum(*pairs), "centre": np.minimum(*pairs)})
+
+    grouped = cells.repartition(task_count(cells.sparkSession), "cell").sortWithinPartitions("cell")
     return grouped.mapInArrow(draw, "doc_id long, centre long")

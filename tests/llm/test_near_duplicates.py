@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplore.llm import minhash, queries
+from shoplore.llm import minhash, near_duplicates, queries
 from shoplore.llm.batches import pieces
 from shoplore.llm.components import connected_components
 from shoplore.llm.frames import scratch_tables
@@ -70,6 +70,25 @@ def test_links_that_miss_every_centre_are_found_in_tiled_buckets(spark, like_a_c
     assert bag(near_duplicate_groups(documents(spark, texts), tile_size=8)) == expected
 
 
+def test_candidates_grow_with_a_large_family_and_not_with_its_pairs(spark, monkeypatch):
+    base, footer, counts = prose("base", 300), prose("footer", 200), []
+    texts = [edited(base, 1 + seed % 14, seed) for seed in range(5, 605)]
+    texts += [f"{prose(seed, 35)} {footer}" for seed in range(400)]
+    confirm, draw = near_duplicates._confirmed, near_duplicates._spokes
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda rows, *rest: counts.append(rows.count()) or confirm(rows, *rest))
+    monkeypatch.setattr(near_duplicates, "_spokes", lambda rows, *rest, **named: counts.append(rows.count()) or draw(rows, *rest, **named))
+    assert bag(near_duplicate_groups(documents(spark, texts), tile_size=16)) == plain_groups(enumerate(texts), 5, 80)
+    *_, exhaustive_cell_rows, exhaustive_spokes = counts
+    assert max(counts) < 32 * len(texts) and exhaustive_cell_rows < 10 * len(texts) and exhaustive_spokes < len(texts)
+
+
+def test_exact_step_alone_finds_every_link(spark, monkeypatch):
+    texts = [edited(prose(seed % 3, 250), 2 + seed % 9, seed) for seed in range(120)]
+    confirm, sizes = near_duplicates._confirmed, iter([0, 0, 10**6])
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda rows, *rest: confirm(rows.limit(next(sizes)), *rest))
+    assert bag(near_duplicate_groups(documents(spark, texts), tile_size=4)) == plain_groups(enumerate(texts), 5, 80)
+
+
 def test_threshold_is_inclusive_and_dropping_keeps_other_columns(spark):
     words = [f"w{at}" for at in range(100)]
     docs = with_clashes(documents(spark, [" ".join(part) for part in (words, words[:85], words[16:], [], [])]))
