@@ -16,7 +16,6 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplore.llm.frames import task_uri, write_table
 from shoplore.llm.warc import RangeReader, gzip_member
@@ -95,7 +94,7 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
 
 
 def overlapping(ranges: Sequence[Sequence], prefix: str) -> Sequence[Sequence]:
-    """Those of the ascending `ranges`, each beginning with its first and last key, that can hold lines with `prefix`."""
+    """Which of the ascending `ranges` (first key, last key, ...) can hold lines with `prefix`."""
     prefix = prefix[:_KEY_CHARACTERS]
     start = bisect_left(ranges, prefix, key=lambda entry: entry[1])
     return ranges[start : bisect_right(ranges, prefix, start, key=lambda entry: entry[0][: len(prefix)])]

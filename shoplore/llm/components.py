@@ -40,7 +40,8 @@ def connected_components(links: DataFrame, store: Store, *, links_per_task: int
         siblings = edges.join(lowest, "node").where("root != lowest").select("root", "lowest")
         edges = store(lowest.union(siblings).toDF("node", "root").distinct())
         lowest = store(edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
-        edges = store(edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct())
+        hopped = edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+        edges = store(hopped.distinct())
 
 
 def _stars(pairs: np.ndarray) -> pa.RecordBatch:

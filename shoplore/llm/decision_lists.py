@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Features = dict[str, np.ndarray]
+
 
 class Condition(NamedTuple):
     """A feature is above a threshold, or not."""
@@ -48,22 +50,22 @@ class DecisionList:
 
 
 def learn_decision_list(
-    features: dict[str, np.ndarray], wanted: np.ndarray, for_pruning: np.ndarray, *, min_precision: float, min_cover: int
+    features: Features, wanted: np.ndarray, for_pruning: np.ndarray, *, min_precision: float, min_cover: int
 ) -> DecisionList:
     """Rules for the `wanted` examples, until the next would cover fewer than `min_cover` or miss `min_precision`."""
     rules, left = [], np.ones(len(wanted), bool)
     while rule := _grow(features, wanted, left & ~for_pruning):
         rule = _prune(rule, features, wanted, left & for_pruning)
         covered = left & _covers(rule, features)[-1]
-        hits = wanted[covered].sum()
-        if hits < min_cover or any(wanted[rows].sum() < min_precision * rows.sum() for rows in (covered, covered & for_pruning)):
+        precise = all(wanted[rows].sum() >= min_precision * rows.sum() for rows in (covered, covered & for_pruning))
+        if not precise or wanted[covered].sum() < min_cover:
             break
         rules.append(_tightest(rule))
         left &= ~covered
     return DecisionList(rules)
 
 
-def _grow(features: dict[str, np.ndarray], wanted: np.ndarray, covered: np.ndarray) -> list[Condition]:
+def _grow(features: Features, wanted: np.ndarray, covered: np.ndarray) -> list[Condition]:
     rule = []
     while wanted[covered].any() and not wanted[covered].all():
         splits = (_best_split(name, values[covered], wanted[covered]) for name, values in features.items())
@@ -93,7 +95,7 @@ def _round_between(low: float, high: float) -> float:
     return next((value for value in rounded if abs(value - middle) <= (high - low) / 4 and value < high), float(low))
 
 
-def _prune(rule: list[Condition], features: dict[str, np.ndarray], wanted: np.ndarray, rows: np.ndarray) -> list[Condition]:
+def _prune(rule: list[Condition], features: Features, wanted: np.ndarray, rows: np.ndarray) -> list[Condition]:
     """The shortest beginning of the rule that gets the most of these examples right."""
     if not wanted[rows].any():
         return rule
@@ -101,7 +103,7 @@ def _prune(rule: list[Condition], features: dict[str, np.ndarray], wanted: np.nd
     return rule[: int(np.argmax(merits)) + 1]
 
 
-def _covers(rule: list[Condition], features: dict[str, np.ndarray]) -> list[np.ndarray]:
+def _covers(rule: list[Condition], features: Features) -> list[np.ndarray]:
     return list(accumulate((condition.test(features.get) for condition in rule), operator.and_))
 
 

@@ -1,8 +1,8 @@
 """Finding benchmark passages in training data with a positional inverted index, in built-in functions only.
 
 The index stores a posting (term, document, position) for every word of the corpus, without a shuffle, and serves any
-number of benchmarks. A phrase is searched from its rarest term: those postings, moved back by the term's offset, are the
-only places where it can start. They are intersected with the moved postings of its second rarest term, which leaves
+number of benchmarks. A phrase is searched from its rarest term: those postings, moved back by the term's offset, are
+the only places where it can start. They are intersected with the moved postings of its second rarest term, which leaves
 few, and then with those of all other terms. Postings of common words thus never meet each other.
 """
 
@@ -32,28 +32,28 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
-        """Index `docs` (`doc_id`, `text`) in a new folder. `PositionalIndex(spark.read.parquet(path))` opens it again."""
+        """Index `docs` (`doc_id`, `text`) in a new Parquet folder, whose rows are the `postings`."""
         return cls(write_table(_postings(docs), path))
 
     def matches(self, phrases: DataFrame, *, slop: int = 0, max_broadcast: int = MAX_BROADCAST_TERMS) -> DataFrame:
-        """Every place (`phrase`, `doc`, `start`) where one of `phrases` (`phrase`, `terms`) occurs, and if it is `exact`.
+        """Every occurrence (`phrase`, `doc`, `start`, `length`, `exact`) of one of `phrases` (`phrase`, `terms`).
 
         With `slop`, each term may stand that many words from where the phrase's rarest term puts it. The phrases'
         words are counted, and broadcast if there are at most `max_broadcast`.
         """
         with scratch_tables(phrases.sparkSession) as store:
-            words = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+            words = phrases.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
             words = store(words.distinct())
             search = _Search(self.postings, store, slop, words.count(), max_broadcast)
             ranked = store(search.by_rarity(words))
-            seconded = search.intersected(store(search.starts(ranked.where("rarity = 1"))), ranked.where("rarity = 2"))
-            seconded = store(seconded)
+            starts = store(search.starts(ranked.where("rarity = 1")))
+            seconded = store(search.intersected(starts, ranked.where("rarity = 2")))
             return lasting(search.intersected(seconded, ranked.where("rarity > 2")))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search. Its candidates are places with the phrase's `length` and whether they are `exact` so far."""
+    """The steps of one search. Its candidates are places, with the phrase's `length` and `exact` so far."""
 
     postings: DataFrame
     store: Store
@@ -84,8 +84,9 @@ class _Search:
             F.size(F.collect_set("offset")).alias("near"), F.count_if(F.col("shift") == 0).alias("in_place")
         )
         needed = self._small(words.groupBy("phrase").agg(F.count("*").alias("needed")))
-        judged = candidates.join(counted, _PLACE, "left").join(needed, "phrase", "left").fillna(0, ["near", "in_place", "needed"])
-        return judged.where("near = needed").select(*_PLACE, "length", F.expr("exact AND in_place = needed AS exact"))
+        judged = candidates.join(counted, _PLACE, "left").join(needed, "phrase", "left")
+        complete = judged.fillna(0, ["near", "in_place", "needed"]).where("near = needed")
+        return complete.select(*_PLACE, "length", F.expr("exact AND in_place = needed AS exact"))
 
     def _postings_of(self, words: DataFrame) -> DataFrame:
         return self.postings.join(self._small(self.store(words.select("term").distinct())), "term", "left_semi")
@@ -95,10 +96,10 @@ class _Search:
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10) -> DataFrame:
-    """Per row of `docs` (`doc_id`, `text`): `doc_id`, `n_words`, its `hit_positions` and the `items` that they are from.
+    """Per row of `docs` (`doc_id`, `text`): `doc_id`, `n_words`, its `hit_positions` and their `items`.
 
-    A window is `window_words` consecutive words of an item of `benchmark` (`item_id`, `text`), or all of a shorter item.
-    A word is hit if it lies in an occurrence of a window. Words are runs of letters, digits and characters beyond
+    A window is `window_words` consecutive words of an item of `benchmark` (`item_id`, `text`), or all of a shorter
+    item. A word is hit if it lies in an occurrence of a window. Words are runs of letters, digits and characters beyond
     ASCII, with A-Z in lower case.
 
     Texts of any length count whole; null and empty ones have no words and match nothing. Repeated rows and rows without
@@ -169,4 +170,5 @@ def _maybe_in(postings: DataFrame, candidates: DataFrame) -> DataFrame:
     """Spare the shuffle most postings of documents without a candidate, by a Bloom filter of bounded size."""
     word, bit = F.pmod(F.shiftright("doc", 6), F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, int(doc & 63))")
     bitmap = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return postings.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return postings.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -32,13 +32,15 @@ WITH texts AS (
 ), runs AS (
     SELECT number, is_item, id, size, place, list(word) OVER (
         PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
-    FROM (SELECT number, is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(size)) AS place FROM worded)
+    FROM (SELECT number, is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(size)) AS place
+          FROM worded)
 ), found AS (
     SELECT cut.number, item.id::VARCHAR AS item_id, unnest(range(cut.place, cut.place + len(cut.run))) AS hit
     FROM (SELECT number, place, run[:width] AS run FROM runs, widths WHERE NOT is_item) cut
     JOIN runs item ON item.run = cut.run AND item.is_item AND len(item.run) = least(item.size, 10)
 ), hits AS (
-    SELECT number, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items FROM found GROUP BY ALL
+    SELECT number, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
+    FROM found GROUP BY number
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.number IS NOT NULL AS contaminated

@@ -59,7 +59,7 @@ def lasting(rows: DataFrame) -> DataFrame:
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:
-    """Where Spark does not merge small shuffle partitions itself, write a file per core and not one for each of them."""
+    """Where Spark does not merge small shuffle partitions itself, write a file per core instead of one for each."""
     spark = rows.sparkSession
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
     merges = all(spark.conf.get(name).lower() == "true" for name in settings)

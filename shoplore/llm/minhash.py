@@ -53,7 +53,8 @@ def signatures(sets: Sets, probes: np.ndarray) -> np.ndarray:
     hashing", 2017).
     """
     bins, sizes = len(probes), sets.sizes
-    cells = np.repeat(np.arange(len(sizes)) * bins, sizes) + ((sets.hashes >> 32) * np.uint64(bins) >> 32).view(np.int64)
+    own_bins = ((sets.hashes >> 32) * np.uint64(bins) >> 32).view(np.int64)
+    cells = np.repeat(np.arange(len(sizes)) * bins, sizes) + own_bins
     smallest = np.flatnonzero(changes(cells))
     values, filled = np.zeros(len(sizes) * bins, np.uint64), np.repeat(sizes == 0, bins)
     values[cells[smallest]], filled[cells[smallest]] = sets.hashes[smallest], True
@@ -81,8 +82,8 @@ def parities(sets: Sets) -> np.ndarray:
 
     Common members cancel, so two sets differ in at least as many members as their parities do in bits.
     """
-    sizes = sets.sizes
-    cells = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (sets.hashes % np.uint64(PARITY_BITS)).view(np.int64)
+    sizes, classes = sets.sizes, (sets.hashes % np.uint64(PARITY_BITS)).view(np.int64)
+    cells = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + classes
     words = np.zeros(len(sizes) * PARITY_BITS // 64, np.uint64)
     np.bitwise_xor.at(words, cells >> 6, np.uint64(1) << (cells & 63).view(np.uint64))
     return words.reshape(len(sizes), -1)

@@ -6,7 +6,7 @@ permutation, a new one for each pass over the source, and the blocks are joined
 time before all of its source have come once. Only word counts move until the texts are asked for.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,11 +136,10 @@ def _with_targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs:
 
     # Sources run dry in the order of cap / weight. The words per weight that are left for the others rise as long as
     # the sources before are really dry, so the highest of these levels is the one at which the sharing ends.
-    dry_first, everything = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "number"), Window.partitionBy()
-    given = F.zeroifnull(F.sum("cap").over(dry_first.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum("weight").over(everything) - F.zeroifnull(
-        F.sum("weight").over(dry_first.rowsBetween(Window.unboundedPreceding, -1))
-    )
+    dry_first = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "number")
+    before, everything = dry_first.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    given = F.zeroifnull(F.sum("cap").over(before))
+    open_weight = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
     level = F.when(F.col("weight") > 0, (F.sum("source_size").over(everything) * float(volume) - given) / open_weight)
     target = F.least("cap", F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
     return sources.withColumn("level", level).select("source", "number", "source_size", target.alias("target"))
@@ -148,7 +147,8 @@ def _with_targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs:
 
 def _with_tickets(sources: DataFrame, block_words: int) -> DataFrame:
     """Add each source's `quota` of words and its range of tickets, one for every slot that it fills."""
-    sources = sources.withColumns({"quota": F.expr("bigint(round(target))"), "blocks": _blocks("source_size", block_words)})
+    quota = F.expr("bigint(round(target))")
+    sources = sources.withColumns({"quota": quota, "blocks": _blocks("source_size", block_words)})
     tickets = F.expr("quota div source_size") * F.col("blocks") + _blocks("quota % source_size", block_words)
     sources = sources.withColumn("tickets", F.when(F.col("source_size") > 0, tickets).otherwise(0))
     return sources.withColumn("first_ticket", F.sum("tickets").over(Window.orderBy("number")) - F.col("tickets"))
@@ -173,7 +173,8 @@ def _shard_counts(sources: DataFrame, slot_count: int, blocks_per_shard: int, se
     each = F.expr(f"explode(sequence(first, least(first + {_TICKETS_PER_ROW}, stop) - 1)) AS ticket")
     tickets = ranges.repartition(task_count(sources.sparkSession), "first").select("number", each)
     place = permuted(F.col("ticket"), F.lit(max(slot_count, 1)).cast("long"), F.lit(seed))
-    return tickets.withColumn("place", place).groupBy("number", F.expr(f"place div {blocks_per_shard} AS shard")).count()
+    shard = F.expr(f"place div {blocks_per_shard} AS shard")
+    return tickets.withColumn("place", place).groupBy("number", shard).count()
 
 
 def _slots(counts: DataFrame, seed: int) -> DataFrame:
@@ -196,7 +197,7 @@ def _with_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     return slots.select("shard", "slot", "number", "epoch", block.alias("block"), room.alias("room"))
 
 
-def _slices(pattern: str, combine) -> Column:
+def _slices(pattern: str, combine: Callable[[Column, Column], Column]) -> Column:
     """`combine(span, its matches of pattern in the text)` for all `spans`. The text is scanned once."""
 
     def cut(words: Column) -> Column:

@@ -171,11 +171,12 @@ def _outliner(likeness: Likeness) -> Callable[[str], Column]:
 
 
 def _apart(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets that span several components, each with its own and whether it is `outside` the largest."""
+    """The members of buckets that span several components, with their own and if it is `outside` the largest."""
     placed = members.join(components, F.expr("doc_id = node"), "left")
     placed = store(placed.selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component"))
     buckets = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    divided = buckets.agg(F.expr("max_by(component, count) AS largest"), F.expr("count(*) AS parts")).where("parts > 1")
+    largest = F.expr("max(struct(count, component)).component AS largest")
+    divided = buckets.agg(largest, F.expr("count(*) AS parts")).where("parts > 1")
     return placed.join(store(divided), "bucket").selectExpr(*placed.columns, "component != largest AS outside")
 
 
@@ -191,11 +192,10 @@ def _hopeful(apart: DataFrame, texts: DataFrame, likeness: Likeness, store: Stor
     ratings = sizes.groupBy("doc_id").agg(F.max(room), F.max(likeness.margin(0, F.col("size"))))
     rated = store(apart.join(ratings.toDF("doc_id", "room", "load"), "doc_id").selectExpr("*", "room + load AS total"))
 
-    best = {
-        group: F.struct(*(F.expr(f"max({name}) FILTER (WHERE {among}) AS {name}") for name in ("room", "load", "total")))
-        for group, among in {"of_all": "true", "of_outside": "outside"}.items()
-    }
-    partners = store(rated.groupBy("bucket").agg(*(values.alias(group) for group, values in best.items())))
+    def best(among: str) -> Column:
+        return F.struct(*(F.expr(f"max(if({among}, {name}, NULL)) AS {name}") for name in ("room", "load", "total")))
+
+    partners = store(rated.groupBy("bucket").agg(best("true").alias("of_all"), best("outside").alias("of_outside")))
     compared = rated.join(partners, "bucket").withColumn("best", F.expr("if(outside, of_all, of_outside)"))
     return compared.where("least(room + best.load, load + best.room, total + best.total) >= 0").select(apart.columns)
 
@@ -208,7 +208,7 @@ def _private_shingles(texts: DataFrame, likeness: Likeness, store: Store) -> Dat
         return {"shingles": as_lists(pa.array(sets.hashes.view(np.int64)), sets.sizes)}
 
     shingles = text_function(list_shingles, "shingles array<long>")("text")["shingles"].alias("shingles")
-    listed = store(texts.select("doc_id", F.monotonically_increasing_id().alias("holder"), shingles))
+    listed = store(texts.select("doc_id", F.xxhash64("doc_id", "text").alias("holder"), shingles))
     holders = listed.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.expr("if(count(*) = 1, min(holder), NULL) AS holder")).dropna().groupBy("holder").count()
     counted = listed.join(private, "holder", "left")
@@ -224,11 +224,16 @@ def _cells(apart: DataFrame, outlines: DataFrame, tile_size: int, store: Store,
         F.ceil(F.count("*") / tile_size).alias("tiles"), F.ceil(F.count_if("outside") / tile_size).alias("centre_tiles")
     )
     rows = apart.join(store(counts.where("centre_tiles > 0")), "bucket").join(outlines, "doc_id")
-    rows = rows.selectExpr("*", "xxhash64(bucket, doc_id) AS draw", "explode(array_distinct(array(false, outside))) AS is_centre")
-    cell = "xxhash64(bucket, pmod(draw, tiles))"
+    rows = rows.selectExpr(
+        "*",
+        "pmod(xxhash64(bucket, doc_id), tiles) AS tile",
+        "pmod(xxhash64(bucket, doc_id), centre_tiles) AS centre_tile",
+        "explode(array_distinct(array(false, outside))) AS is_centre",
+    )
+    cell = "xxhash64(bucket, tile)"
     if across:
         rows = rows.selectExpr("*", "explode(sequence(0, if(is_centre, tiles, centre_tiles) - 1)) AS met")
-        cell = "if(is_centre, xxhash64(bucket, pmod(draw, centre_tiles), met), xxhash64(bucket, met, pmod(draw, tiles)))"
+        cell = "if(is_centre, xxhash64(bucket, centre_tile, met), xxhash64(bucket, met, tile))"
     return rows.selectExpr(f"{cell} AS cell", "is_centre", "doc_id", "component", "size", "parity")
 
 
@@ -247,7 +252,8 @@ def _spokes(cells: DataFrame, likeness: Likeness, *, nearest_only: bool) -> Data
                 fitting = likeness.holds(np.minimum(size[hub], size[rim]), np.maximum(size[hub], size[rim]))
                 hub, rim = (end[fitting & (component[hub] != component[rim])] for end in (hub, rim))
                 distance = np.bitwise_count(parity[hub] ^ parity[rim]).sum(axis=1, dtype=np.int64)
-                kept = np.flatnonzero(likeness.holds(size[hub] + size[rim] - distance, size[hub] + size[rim] + distance))
+                both = size[hub] + size[rim]
+                kept = np.flatnonzero(likeness.holds(both - distance, both + distance))
                 if nearest_only:
                     kept = kept[np.lexsort((distance[kept], hub[kept]))]
                     kept = kept[changes(hub[kept])]

@@ -78,15 +78,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's languages and their shares, learned from the documents that are not held out."""
+    """Each document's main language and its share, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     judged = learn_languages(docs.where(~held_out())).identify(docs.select("doc_id", "text"))
-    return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("languages").alias("n_languages"))
+    count = F.size("languages").alias("n_languages")
+    return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", count)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

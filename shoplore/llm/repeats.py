@@ -97,14 +97,15 @@ def _cuts(texts: DataFrame, width: int, choices: int) -> DataFrame:
         for batch in batches:
             for rows, piece in pieces(batch["data"]):
                 owners, starts, ends, places, anchors = cut_stretches(piece, width, choices)
-                view = memoryview(piece.data)
-                digests = [xxhash.xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-                numbers = [part.astype(np.int32) for part in (starts - piece.bounds[owners], ends - starts, places - starts)]
+                view, spans = memoryview(piece.data), zip(starts.tolist(), ends.tolist())
+                digests = [xxhash.xxh3_128_digest(view[start:end]) for start, end in spans]
+                numbers = np.array([starts - piece.bounds[owners], ends - starts, places - starts], np.int32)
                 source = batch.select(["key", "copies"]).take(rows.start + owners)
                 columns = [*source.columns, *numbers, anchors.view(np.int64), pa.array(digests, pa.binary())]
                 yield pa.record_batch(columns, ["key", "copies", "start", "length", "phase", "anchor", "stretch"])
 
-    return texts.mapInArrow(cut, "key binary, copies int, start int, length int, phase int, anchor long, stretch binary")
+    fields = "key binary, copies int, start int, length int, phase int, anchor long, stretch binary"
+    return texts.mapInArrow(cut, fields)
 
 
 def cut_stretches(texts: Texts, width: int, choices: int) -> tuple[np.ndarray, ...]:

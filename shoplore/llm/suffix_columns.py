@@ -104,7 +104,7 @@ def sort_suffixes(
 
 
 def _neighbours(transform: _File, keys: np.ndarray, beyond: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Among all (symbol, row) of the transform: how many are smaller than each key, the next smaller and the next larger."""
+    """Among all (symbol, row) of the transform: how many are smaller than each key, and its two neighbours."""
     smaller, above, below = np.zeros_like(keys), np.full_like(keys, -1), np.full_like(keys, beyond)
     for first, block in transform.blocks():
         entries = np.empty(len(block) + 2, np.int64)

@@ -43,10 +43,11 @@ class ToxicityModel:
     prior: float
 
     def score(self, docs: DataFrame, *, threshold: float = THRESHOLD) -> DataFrame:
-        """Add to `docs` (`text`) both log likelihoods per byte, a `score` from 0 to 1, and `predicted`, 1 from `threshold`.
+        """Add to `docs` (`text`) both log likelihoods per byte, a `score` from 0 to 1, and `predicted`.
 
-        Texts of any length count whole. One that is null or has no word gets the share of toxic examples as its score.
-        Every row is judged alone, no rows give no rows, and columns with these names are replaced.
+        That is 1 if the score reaches `threshold`, else 0. Texts of any length count whole. One that is null or has no
+        word gets the share of toxic examples as its score. Every row is judged alone, no rows give no rows, and columns
+        with these names are replaced.
         """
         scored = with_fields(docs, self._scores(docs))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -71,7 +72,8 @@ class ToxicityModel:
                 mean[sizes > 0] = np.add.reduceat(per_gram.take(occurrences), bounds_of(sizes)[:-1][sizes > 0])
                 mean /= np.maximum(sizes, 1)
             odds = prior + (toxic - ordinary) * np.minimum(sizes, _JUDGED_BYTES)
-            return {"toxic_likelihood": toxic, "ordinary_likelihood": ordinary, "score": np.exp(-np.logaddexp(0, -odds))}
+            chance = np.exp(-np.logaddexp(0, -odds))
+            return {"toxic_likelihood": toxic, "ordinary_likelihood": ordinary, "score": chance}
 
         return text_function(judge, "toxic_likelihood double, ordinary_likelihood double, score double")("text")
 
@@ -123,8 +125,8 @@ def _is_telling(odds: float) -> Column:
 
 
 def _most_useful(counts: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` n-grams. Their rank has under a thousand values, so its histogram finds the cut without a sort."""
-    rank = F.floor(8 * F.log2(F.col("toxic_docs") + F.col("ordinary_docs"))) + F.when(F.col("telling"), 500).otherwise(0)
+    """At most `limit` n-grams. Their rank has under a thousand values, so a histogram finds the cut."""
+    rank = F.expr("floor(8 * log2(toxic_docs + ordinary_docs)) + if(telling, 500, 0)")
     taken = 0
     for value, count in sorted(counts.groupBy(rank).count().collect(), reverse=True):
         if (taken := taken + count) > limit:

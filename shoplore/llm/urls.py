@@ -59,7 +59,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW)
 
     @F.arrow_udf("rule string, verdict string")
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [longest_match(trie.value, *url) or (None, default) for url in zip(hosts.to_pylist(), paths.to_pylist())]
+        urls = zip(hosts.to_pylist(), paths.to_pylist())
+        found = [longest_match(trie.value, host, path) or (None, default) for host, path in urls]
         return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     return with_fields(pages.withColumns({"host": host_of("url"), "path": path_of("url")}), decide("host", "path"))

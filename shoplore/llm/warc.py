@@ -91,7 +91,7 @@ def with_originals(pages: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     pages = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
     large = store(pages.where(F.length("payload") >= min_bytes).drop("payload"), shuffled=False)
-    last = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+    last = large.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS copies"))
     revisits = large.join(store(last.where("copies > 1")), "digest").where("NOT page_id <=> original.page_id")
     revisits = store(revisits.selectExpr("page_id AS copy_id", "digest AS copy_digest", "original").distinct())
     joined = pages.join(revisits, F.expr("page_id <=> copy_id AND digest = copy_digest"), "left")

@@ -61,7 +61,8 @@ class WebArchive:
         with scratch_tables(spark) as store:
             records = warc.with_originals(pages, min_revisit_bytes, store)
             written = store(warc.write_records(records, task_uri(spark, f"{folder}/warc"), captured_at), shuffled=False)
-            write_index(written.select(F.concat(line_start("url"), capture).alias("line")), f"{folder}/index", block_lines)
+            lines = written.select(F.concat(line_start("url"), capture).alias("line"))
+            write_index(lines, f"{folder}/index", block_lines)
         return cls(spark, folder)
 
     def fetch(self, urls: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class WebArchive:
         places = captures.withColumnRenamed("original", "prefix")
         revisits = places.dropna().join(originals, "prefix", "left")
         places = revisits.unionByName(places.where("prefix IS NULL"), allowMissingColumns=True).drop("prefix")
-        nearby = places.repartition(task_count(self.spark), "place.filename", F.expr(f"place.offset div {_NEARBY_BYTES}"))
+        region = F.expr(f"place.offset div {_NEARBY_BYTES}")
+        nearby = places.repartition(task_count(self.spark), "place.filename", region)
         return warc.read_records(nearby.sortWithinPartitions("place"), task_uri(self.spark, f"{self.folder}/warc"))
 
     def _captures(self, prefixes: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ class WebArchive:
 
 
 def url_key(url: Column | str) -> Column:
-    """A URL as `com,example,www)/path?query`, so that a domain's pages sort together. Scheme and fragment are left out."""
+    """A URL as `com,example,www)/path?query`, without scheme and fragment, so that a domain sorts together."""
     path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
     key = F.concat(_reversed(host_of(url)), F.lit(")"), path, query_of(url))
     return F.regexp_replace(key, r"[\x00-\x20\x7F]", "%20")

@@ -70,7 +70,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     urls += ["http://a.net./", "http://a.net/" + "long/" * 5000, "http://a.NET/", "http://a.net/#top", "http://😀.org/"]
     bodies = [page, None, "", "x" * 999, "é" * 500, "\r\n\r\nWARC/1.1\r\n\r\n", page]
     pages = [(at, url, bodies[at % 7]) for at, url in enumerate(urls)]
-    pages += [(50, None, page), (50, None, page), (None, "http://b.org/", page), (None,) * 3, (60, "http://b.org/", page * 999)]
+    pages += [(50, None, page), (50, None, page), (None, "http://b.org/", page), (None,) * 3]
+    pages += [(60, "http://b.org/", page * 999)]
     return {"documents": docs, "labels": labels, "benchmark": items, "pages": pages}
 
 

@@ -36,7 +36,9 @@ def test_languages_of_held_out_documents(spark, large_corpus):
 
 
 def test_mixtures_get_their_languages_and_proportions(spark):
-    model = learn_languages(with_clashes(documents(spark, [prose(0, 2000, name) for name in SYLLABLES], lang=list(SYLLABLES))))
+    model = learn_languages(
+        with_clashes(documents(spark, [prose(0, 2000, name) for name in SYLLABLES], lang=list(SYLLABLES)))
+    )
     recipes = [{"north": 300}, {"north": 210, "south": 90}, {"east": 150, "north": 60, "south": 90}, {"south": 2}]
     texts = [" ".join(prose(1, words, name) for name, words in recipe.items()) for recipe in recipes]
     docs = with_clashes(documents(spark, texts))
@@ -58,7 +60,9 @@ def test_models_without_examples_still_judge(spark, empty_corpus):
 
 @pytest.mark.parametrize("query", [queries.document_languages, queries.toxicity_scores])
 def test_held_out_answers_never_reach_a_model(spark, sample_corpus, tmp_path, query):
-    docs = [(*row[:2], "xx", "other", 0) if is_held_out(row[0]) else row for row in table_rows(sample_corpus, "documents")]
+    docs = [
+        (*row[:2], "xx", "other", 0) if is_held_out(row[0]) else row for row in table_rows(sample_corpus, "documents")
+    ]
     labels = [(at, good, 1 - bad if is_held_out(at) else bad) for at, good, bad in table_rows(sample_corpus, "labels")]
     altered = write_tables(tmp_path, documents=docs[::-1], labels=labels)
     original, changed = (sorted(query(spark, folder).collect()) for folder in (sample_corpus, altered))
@@ -117,7 +121,9 @@ def test_every_document_gets_a_toxicity_score(spark, any_corpus):
 
 def test_toxicity_of_held_out_documents(spark, large_corpus):
     scored = queries.toxicity_scores(spark, large_corpus).where("held_out")
-    outcomes = bag(scored.join(queries.read_table(spark, large_corpus, "labels"), "doc_id").select("toxic", "predicted"))
+    outcomes = bag(
+        scored.join(queries.read_table(spark, large_corpus, "labels"), "doc_id").select("toxic", "predicted")
+    )
     assert outcomes[1, 1] > 4 * outcomes[1, 0] and outcomes[1, 1] > 15 * outcomes[0, 1]
 
 

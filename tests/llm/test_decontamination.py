@@ -36,7 +36,8 @@ def test_stored_index_answers_phrase_and_proximity_searches(spark, like_a_cluste
     index = PositionalIndex(spark.read.parquet(str(tmp_path / "index")))
     asked = documents(spark, [", ".join(phrase).upper() for phrase in phrases])
     asked = asked.select(F.col("doc_id").alias("phrase"), terms_of("text").alias("terms"))
-    found = index.matches(asked, slop=slop, max_broadcast=max_broadcast).join(docs.withColumn("doc", document_name()), "doc")
+    found = index.matches(asked, slop=slop, max_broadcast=max_broadcast)
+    found = found.join(docs.withColumn("doc", document_name()), "doc")
     expected = dict.fromkeys(plain_matches(texts, phrases, slop), 1)
     assert len(expected) > 200 and bag(found.select("phrase", "doc_id", "start", "exact")) == expected
 

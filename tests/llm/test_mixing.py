@@ -25,7 +25,8 @@ def plain_targets(sizes):
 
 
 def test_sources_give_their_targets(spark, any_corpus):
-    docs = [(at, len(words_of(text)), name) for at, text, name in table_rows(any_corpus, "documents", "doc_id", "text", "source")]
+    texts = table_rows(any_corpus, "documents", "doc_id", "text", "source")
+    docs = [(doc_id, len(words_of(text)), source) for doc_id, text, source in texts]
     rows, sizes, taken = queries.source_mix(spark, any_corpus).collect(), Counter(), Counter()
     assert Counter((row.doc_id, row.size, row.source) for row in rows) == Counter(docs)
     for row in rows:

@@ -74,9 +74,12 @@ def test_candidates_grow_with_a_large_family_and_not_with_its_pairs(spark, monke
     base, footer, counts = prose("base", 300), prose("footer", 200), []
     texts = [edited(base, 1 + seed % 14, seed) for seed in range(5, 605)]
     texts += [f"{prose(seed, 35)} {footer}" for seed in range(400)]
-    confirm, draw = near_duplicates._confirmed, near_duplicates._spokes
-    monkeypatch.setattr(near_duplicates, "_confirmed", lambda rows, *rest: counts.append(rows.count()) or confirm(rows, *rest))
-    monkeypatch.setattr(near_duplicates, "_spokes", lambda rows, *rest, **named: counts.append(rows.count()) or draw(rows, *rest, **named))
+
+    def counting(step):
+        return lambda rows, *rest, **named: counts.append(rows.count()) or step(rows, *rest, **named)
+
+    for step in ("_confirmed", "_spokes"):
+        monkeypatch.setattr(near_duplicates, step, counting(getattr(near_duplicates, step)))
     assert bag(near_duplicate_groups(documents(spark, texts), tile_size=16)) == plain_groups(enumerate(texts), 5, 80)
     *_, exhaustive_cell_rows, exhaustive_spokes = counts
     assert max(counts) < 32 * len(texts) and exhaustive_cell_rows < 10 * len(texts) and exhaustive_spokes < len(texts)
@@ -98,7 +101,9 @@ def test_threshold_is_inclusive_and_dropping_keeps_other_columns(spark):
 
 @pytest.mark.parametrize("size", [4, 40, 2000])
 def test_signatures_agree_as_often_as_sets_overlap(size):
-    texts = [" ".join(f"{pair}w{at}" for at in range(shift, shift + size)) for pair in range(60) for shift in (0, size // 4)]
+    texts = [
+        " ".join(f"{pair}w{at}" for at in range(shift, shift + size)) for pair in range(60) for shift in (0, size // 4)
+    ]
     [(_, piece)] = pieces(pa.array(texts), 1 << 24)
     sets = minhash.shingle_sets(piece, 1)
     signature, parity = minhash.signatures(sets, minhash.probe_orders(256)), minhash.parities(sets)

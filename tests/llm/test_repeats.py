@@ -19,7 +19,9 @@ from tests.llm.corpus import bag, documents, prose, table_rows, with_clashes
 def plain_removal(texts, width):
     """For each text, its removed spans and its remaining bytes."""
     texts = [(text or "").encode() for text in texts]
-    hashes = [np.array([hash(text[at : at + width]) for at in range(len(text) - width + 1)], np.int64) for text in texts]
+    hashes = [
+        np.array([hash(text[at : at + width]) for at in range(len(text) - width + 1)], np.int64) for text in texts
+    ]
     values, counts = np.unique(np.concatenate([np.empty(0, np.int64), *hashes]), return_counts=True)
     for text, own in zip(texts, hashes):
         gone = np.zeros(len(text), bool)

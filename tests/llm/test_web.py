@@ -25,7 +25,8 @@ def test_trie_picks_the_rule_that_trying_all_does():
     draw = random.Random(0)
 
     def address():
-        return ".".join(draw.choices(["a", "ab", "b"], k=draw.randint(1, 3))), "".join(draw.choices("//xy", k=draw.randrange(6)))
+        host = ".".join(draw.choices(["a", "ab", "b"], k=draw.randint(1, 3)))
+        return host, "".join(draw.choices("//xy", k=draw.randrange(6)))
 
     rules = [Rule(draw.choice([ALLOW, BLOCK]), *address()) for _ in range(300)]
     trie = urls.build_trie(rules)
@@ -59,13 +60,12 @@ def test_archived_pages_equal_their_definition(spark, any_corpus):
 def crawl(cluster_like_spark, tmp_path_factory):
     """Made-up pages, of which a third have one URL and another third one payload, and their archive."""
     hosts = ["example.org", "www.example.org", "example.organic.test", "example.net"]
-    pages = [
-        (at, f"https://{hosts[at % 4]}/{at}" if at % 3 else "http://example.com/", prose(at if at % 3 != 1 else "copy", 200))
-        for at in range(150)
-    ]
+    addresses = [f"https://{hosts[at % 4]}/{at}" if at % 3 else "http://example.com/" for at in range(150)]
+    pages = [(at, url, prose(at if at % 3 != 1 else "copy", 200)) for at, url in enumerate(addresses)]
     folder = tmp_path_factory.mktemp("crawl") / "with space"
     rows = with_clashes(cluster_like_spark.createDataFrame(pages, PAGES))
-    return pages, folder, WebArchive.write(rows, str(folder), captured_at=datetime(2020, 1, 2, tzinfo=UTC), block_lines=4)
+    archive = WebArchive.write(rows, str(folder), captured_at=datetime(2020, 1, 2, tzinfo=UTC), block_lines=4)
+    return pages, folder, archive
 
 
 def fetched(rows):
