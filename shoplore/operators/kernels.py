@@ -132,7 +132,8 @@ def nearest_by_giants(members: pa.Table, others: pa.Table, k: int) -> pa.Table:
             merits[(shared == 0) | (itself[rows, None] == chunk)] = -1
             best[rows] = np.partition(np.hstack([best[rows], merits]), -k, axis=1)[:, -k:]
     rows, ranks = np.nonzero(best >= 0)
-    return pa.table({"member": members["member"].take(rows), "other": others["member"].take(best[rows, ranks] % max(count, 1))})
+    places = best[rows, ranks] % max(count, 1)
+    return pa.table({"member": members["member"].take(rows), "other": others["member"].take(places)})
 
 
 def _indicators(lists: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
@@ -202,7 +203,7 @@ def block_terms(ratings: pa.Table, vectors: pa.Table, blocks: int) -> pa.Table:
 
 
 def solve_block(terms: pa.Table, routes: pa.Table, shared: np.ndarray, regularization: float) -> pa.Table:
-    """Add to the `routes` of a home block, one per key, the best non-negative `features` for the keys' `block_terms`."""
+    """Add to the `routes` of a home block, one per key, the best non-negative `features` for their `block_terms`."""
     terms = terms.sort_by("key")
     sums = np.add.reduceat(as_matrix(terms["terms"]), np.unique(terms["key"], return_index=True)[1])
     size = sums.shape[1] - len(shared) - 1

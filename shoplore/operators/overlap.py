@@ -60,7 +60,9 @@ def most_similar(memberships: DataFrame, k: int, *, giant_size: int = TILE_SIZE)
     rows that giants cause.
     """
     flagged = memberships.join(F.broadcast(_giants(memberships, giant_size)), "group", "left")
-    profiles = materialize(flagged.groupBy("member").agg(F.expr("count(*) AS size"), F.expr("collect_list(giant) AS giants")))
+    profiles = materialize(
+        flagged.groupBy("member").agg(F.expr("count(*) AS size"), F.expr("collect_list(giant) AS giants"))
+    )
     in_ordinary_groups = shared_groups(flagged.where("giant IS NULL").drop("giant"), tile_size=giant_size)
     rounded = F.floor(F.col("similarity") / SIMILARITY_PRECISION + 0.5)
     best_first = Window.partitionBy("member").orderBy(rounded.desc(), "other")

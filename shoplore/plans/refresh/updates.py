@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.functions.dates import DEFAULT_GRAIN, Grain, utc_date, week_start
-from shoplore.operators.keys import latest_per_key, narrowed, with_keys, without_keys
+from shoplore.operators.keys import latest_per_key, narrowed, with_keys
 from shoplore.plans.customers.features import CUSTOMER_360_TABLE, customer_spending
 from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.sales.totals import monday_weeks

@@ -81,8 +81,8 @@ class Table:
     with the columns and a rising generation, so at any moment either the old or the new rows are complete and current.
     A session whose catalog is behind that note catches up on first use.
 
-    With `raw_text`, the first partition column may hold any text. What cannot name a folder is stored under `__other__`,
-    with its exact text in a column `_partition_text`, from which `read` restores it.
+    With `raw_text`, the first partition column may hold any text. What cannot name a folder is stored under
+    `__other__`, with its exact text in a column `_partition_text`, from which `read` restores it.
     """
 
     database: Database
@@ -215,7 +215,8 @@ class Table:
             return rows
         name = self.partition_by[0]
         unfit = ~F.col(name).rlike(_FIT_FOR_A_FOLDER)
-        return rows.withColumns({name: F.when(unfit, _OTHER_TEXT).otherwise(rows[name]), _EXACT_TEXT: F.when(unfit, rows[name])})
+        folder_name = F.when(unfit, _OTHER_TEXT).otherwise(rows[name])
+        return rows.withColumns({name: folder_name, _EXACT_TEXT: F.when(unfit, rows[name])})
 
     def _restored(self, stored: DataFrame) -> DataFrame:
         """Two scans instead of one conditional column, so that a filter on the text still skips partitions."""
@@ -223,7 +224,8 @@ class Table:
             return stored
         name = self._layout()["partition_by"][0]
         is_other = F.col(name).eqNullSafe(_OTHER_TEXT)
-        return stored.where(~is_other).union(stored.where(is_other).withColumn(name, F.col(_EXACT_TEXT))).drop(_EXACT_TEXT)
+        others = stored.where(is_other).withColumn(name, F.col(_EXACT_TEXT))
+        return stored.where(~is_other).union(others).drop(_EXACT_TEXT)
 
     def _clear(self, partition: str) -> None:
         spec = ", ".join(f"{quoted(name)} = ?" for name in self.partition_by)

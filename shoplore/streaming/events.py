@@ -119,7 +119,8 @@ def _united(pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
     united = merge_spans(pieces, ["customer_unique_id"], "visit_start", "visit_end", gap=gap, aggregates=_VISIT_MEMORY)
     cart_left = F.expr("last_cart_at IS NOT NULL AND (last_checkout_at >= last_cart_at) IS NOT TRUE AS cart_left")
     is_long = shifted("visit_start", DAY) < F.col("visit_end")
-    return united.select("*", cart_left, F.when(is_long, _LONG_VISITS).otherwise(grain.of("visit_end")).alias(grain.column))
+    period = F.when(is_long, _LONG_VISITS).otherwise(grain.of("visit_end"))
+    return united.select("*", cart_left, period.alias(grain.column))
 
 
 def _visits_near(visits: Table, events: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:

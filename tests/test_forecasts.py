@@ -175,11 +175,12 @@ def test_one_stray_date_distorts_neither_volatility_nor_the_repurchase_curve(spa
     strays = spark.range(1).selectExpr(times).selectExpr("*", f"string({PURCHASE_TIME}) AS order_id")
     orders = shop.orders.unionByName(strays, allowMissingColumns=True)
     items = shop.items.unionByName(strays.selectExpr("order_id", "9F AS price"), allowMissingColumns=True)
-    for report in (lambda *sales: totals.volatility(totals.daily_sales(*sales)), partial(repurchase_rates, customers=shop.customers)):
+    curve = partial(repurchase_rates, customers=shop.customers)
+    for report in (curve, lambda *sales: totals.volatility(totals.daily_sales(*sales))):
         assert_rows(report(orders, items), rows_of(report(shop.orders, shop.items)))
 
 
-def test_forecast_job_saves_its_model_and_run_and_never_learns_from_held_out_weeks(spark, large_shop, lake, stored_forecasts):
+def test_job_keeps_model_and_run_and_never_learns_from_held_out_weeks(spark, large_shop, lake, stored_forecasts):
     shop, log = Shop(spark, large_shop), RunLog.of(lake)
     late = shop.orders.where(f"{PURCHASE_TIME} >= '2018-06-11'").selectExpr("order_id", "9F AS factor").distinct()
     inflated = shop.items.join(late, "order_id", "left").withColumn("price", F.expr("price * coalesce(factor, 1F)"))
@@ -190,17 +191,23 @@ def test_forecast_job_saves_its_model_and_run_and_never_learns_from_held_out_wee
     (run,) = log.table.read().collect()
     reloaded = log.load_model(run.run_id, forecasts.ARTIFACT).transform(stored.drop("prediction"))
     for same in (reloaded, stored_forecasts):
-        assert_rows(stored.select("week_start_date", "prediction"), rows_of(same.select("week_start_date", "prediction")))
+        assert_rows(
+            stored.select("week_start_date", "prediction"), rows_of(same.select("week_start_date", "prediction"))
+        )
     assert run.experiment == forecasts.EXPERIMENT and {("maxIter", "50"), ("maxDepth", "5")} <= set(run.run_params)
     for metric in ("rmse", "r2"):
         error = RegressionEvaluator(labelCol="total_sales", metricName=metric)
-        assert error.evaluate(stored_forecasts) != dict(run.run_metrics)[metric] == pytest.approx(error.evaluate(stored))
+        assert error.evaluate(stored_forecasts) != dict(run.run_metrics)[metric] == pytest.approx(
+            error.evaluate(stored)
+        )
 
 
 @pytest.mark.parametrize("name", [outlook.REVENUE_OUTLOOK, outlook.CATEGORY_OUTLOOK])
 def test_outlook_stores_its_future_and_its_run_and_never_learns_from_held_out_weeks(spark, medium_shop, lake, name):
     if name == outlook.REVENUE_OUTLOOK:
-        forecast, label, features = outlook.forecast_revenue, "total_sales", queries.weekly_lag_features(spark, medium_shop)
+        forecast, label, features = outlook.forecast_revenue, "total_sales", queries.weekly_lag_features(
+            spark, medium_shop
+        )
     else:
         forecast, label = outlook.forecast_categories, "units"
         features = outlook.category_features(queries.category_weekly_demand(spark, medium_shop))

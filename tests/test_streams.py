@@ -161,11 +161,14 @@ def test_late_event_reads_only_the_periods_around_it_and_the_long_visits(spark,
     def deliver(*times):
         event = {"customer_unique_id": "ann", "event_type": "page_view"}
         rows = [event | {"event_id": str(time), "event_timestamp": str(time)} for time in times]
-        feed.deliver_rows(lambda raw: events.track_visits(raw, feed.gold, feed.runner, Grain.DAY), "raw_clickstream", rows)
+        feed.deliver_rows(
+            lambda raw: events.track_visits(raw, feed.gold, feed.runner, Grain.DAY), "raw_clickstream", rows
+        )
 
     four_days = [start + step * timedelta(minutes=30) for step in range(200)]
     deliver(*four_days, datetime(2018, 2, 20), datetime(2018, 3, 20), datetime(2018, 4, 20))
-    spoil({path for name in ("visits", "visits_events") for path in data_files(feed.lake, name) if "-20" in path.parent.name})
+    stored_files = data_files(feed.lake, "visits") | data_files(feed.lake, "visits_events")
+    spoil({path for path in stored_files if path.parent.name.endswith("-20")})
     deliver(start - timedelta(minutes=5))
     stored = feed.gold.read(events.VISITS_TABLE).where("period_day NOT LIKE '%-20'").select(VISIT_COLUMNS)
     assert_rows(stored, [("ann", start - timedelta(minutes=5), four_days[-1], 201, False)])
@@ -176,7 +179,9 @@ def test_one_line_reads_only_its_own_buckets_and_superseded_totals_are_dropped(s
     values, standing = totals.live_customer_value(feed.gold), (feed.shop.orders, feed.shop.customers)
 
     def deliver(rows):
-        feed.deliver_rows(lambda raw: totals.track_customer_value(raw, *standing, values, feed.runner), "raw_order_items", rows)
+        feed.deliver_rows(
+            lambda raw: totals.track_customer_value(raw, *standing, values, feed.runner), "raw_order_items", rows
+        )
 
     deliver(read_export(small_shop, "raw_order_items"))
     noted = f"{values.name}_orders"
@@ -193,10 +198,13 @@ def test_one_line_reads_only_its_own_buckets_and_superseded_totals_are_dropped(s
 
 def test_purchases_stay_out_of_the_stream_and_one_event_reads_one_bucket_of_them(spark, small_shop):
     feed = Feed(Shop(spark, small_shop))
-    matrix, scores = totals.live_matrix(feed.gold), purchase_scores(feed.shop.orders, feed.shop.items, feed.shop.customers)
+    matrix = totals.live_matrix(feed.gold)
+    scores = purchase_scores(feed.shop.orders, feed.shop.items, feed.shop.customers)
 
     def deliver(rows):
-        feed.deliver_rows(lambda raw: totals.track_interactions(raw, scores, matrix, feed.runner), "raw_clickstream", rows)
+        feed.deliver_rows(
+            lambda raw: totals.track_interactions(raw, scores, matrix, feed.runner), "raw_clickstream", rows
+        )
 
     deliver([])
     person, product, strength = matrix.read().dropna().first()

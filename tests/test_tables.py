@@ -67,14 +67,17 @@ def test_replacing_a_table_writes_its_rows_once(database, frame, monkeypatch, pa
     table.overwrite(frame(ROWS))
     for method in ("save", "parquet", "insertInto"):
         write = getattr(DataFrameWriter, method)
-        monkeypatch.setattr(DataFrameWriter, method, lambda *given, write=write, **named: writes.append(write(*given, **named)))
+        monkeypatch.setattr(
+            DataFrameWriter, method, lambda *given, write=write, **named: writes.append(write(*given, **named))
+        )
     for rerun in (1, 2, 3):
         assert_rows(table.overwrite(table.read().where(f"amount > {rerun}")), ROWS[rerun:])
         assert len(writes) == rerun
 
 
 @pytest.mark.parametrize(
-    "owner, step, survivors", [(DataFrameWriter, "save", ROWS), (files, "write_note", ROWS), (Table, "_register", ROWS[:1])]
+    "owner, step, survivors",
+    [(DataFrameWriter, "save", ROWS), (files, "write_note", ROWS), (Table, "_register", ROWS[:1])],
 )
 def test_stop_at_any_step_leaves_the_old_or_the_new_table(database, frame, owner, step, survivors):
     def stop(*_, **__):
@@ -93,7 +96,8 @@ def test_stop_at_any_step_leaves_the_old_or_the_new_table(database, frame, owner
 def test_raw_text_that_cannot_name_a_folder_is_stored_merged_and_read_exactly(database, frame):
     # Made-up values of a broken tracker.
     states = ["x" * 300, "__HIVE_DEFAULT_PARTITION__", "__other__", "", " new", "new\n", "é\x00", "new", None]
-    rows, table = [(f"k{at}", at, state) for at, state in enumerate(states)], database.table("things", ["state"], raw_text=True)
+    rows = [(f"k{at}", at, state) for at, state in enumerate(states)]
+    table = database.table("things", ["state"], raw_text=True)
     table.overwrite(frame(rows[:4]))
     append_new(table, frame(rows), "key")
     assert_rows(database.read("things"), rows)
