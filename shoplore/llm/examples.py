@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplore.operators.sampling import exact_sample
+
 
 def held_out() -> Column:
     """True for the third of all ids that is kept from training, to measure the classifiers. A null id is not."""
@@ -16,5 +18,5 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_examples
     the labels safe to broadcast, so the corpus is not shuffled to find its examples.
     """
     known = labels.select("doc_id", (F.col(column) != 0).alias("label")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return docs.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id").drop("doc_id")
+    chosen = exact_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id", max_examples)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
