@@ -8,14 +8,14 @@ from tests.llm.corpus import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def sample_corpus():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_corpus(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_corpus():
+def large_corpus(samples):
     """Large enough for the classifiers to have something to learn."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
