@@ -51,13 +51,11 @@ class Texts(NamedTuple):
 
 def pieces(column: pa.Array, piece_bytes: int = _PIECE_BYTES) -> Iterator[tuple[slice, Texts]]:
     """Cut a text column between rows into pieces of about `piece_bytes`. A null counts as an empty text."""
-    plain = pc.fill_null(column.cast(pa.large_binary()), b"")
-    ended = pc.binary_join_element_wise(plain, pa.scalar(b"", plain.type), pa.scalar(b"\n", plain.type))
-    bounds = bounds_of(pc.binary_length(ended).to_numpy())
+    bounds = bounds_of(pc.fill_null(pc.binary_length(column), 0).to_numpy() + 1)
     for rows in slices_within(bounds, piece_bytes):
-        first, last = bounds[rows.start], bounds[rows.stop]
-        data = np.frombuffer(ended.buffers()[2], np.uint8, last - first, first)
-        yield rows, Texts(data, bounds[rows.start : rows.stop + 1] - first)
+        own_bounds = bounds[rows.start : rows.stop + 1] - bounds[rows.start]
+        ended = pc.binary_join_element_wise(column[rows].cast(pa.binary()), b"", b"\n", null_handling="replace")
+        yield rows, Texts(np.frombuffer(ended.buffers()[2], np.uint8, own_bounds[-1]), own_bounds)
 
 
 def text_function(kernel: Callable[[Texts], Mapping[str, Any]], fields: str) -> Callable[[str], Column]:

@@ -106,7 +106,7 @@ def learn_toxicity(
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per n-gram and class, the occurrences and the documents that have any. Every document has the empty n-gram, 0."""
     for batch in batches:
-        for rows, texts in pieces(batch["text"], 1 << 21):
+        for rows, texts in pieces(batch["text"]):
             labels = batch["label"][rows].to_numpy(zero_copy_only=False)
             grams, occurrences, sizes = kneser_ney.ngrams(texts)
             cells = 2 * occurrences.astype(np.int64) + np.repeat(labels, sizes)
