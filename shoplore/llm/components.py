@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor one task."""
+"""Connected components of a graph that is too large for one machine."""
 
 import math
 from collections.abc import Iterator

@@ -20,7 +20,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 MAX_BROADCAST_SOURCES = 100_000
 
-_SWAP_ROUNDS = 32
+_SWAPS = 32
 _TICKETS_PER_ROW = 4096
 
 
@@ -120,7 +120,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
         return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_ROUNDS)), index.cast("long"), swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("long"), swap_or_not)
 
 
 def _with_targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: float) -> DataFrame:

@@ -1,10 +1,10 @@
 """The suffix array of a collection of strings, built column by column through sequential files.
 
-Round j inserts the suffix of j symbols of every string into the collection's Burrows-Wheeler transform, suffix array
+Pass j inserts the suffix of j symbols of every string into the collection's Burrows-Wheeler transform, suffix array
 and array of longest common prefixes (Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large
 collections of strings", 2016). The three are files that are only ever read and written from front to back.
 
-A symbol is eight bytes, which makes the rounds and the files eight times fewer and shorter. Results are still exact to
+A symbol is eight bytes, which makes the passes and the files eight times fewer and shorter. Results are still exact to
 the byte: common prefixes are counted in bytes, and the transform holds the eight bytes before each suffix.
 """
 

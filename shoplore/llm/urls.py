@@ -1,6 +1,6 @@
 """Allowing and blocking URLs by the longest matching rule, in a trie over host labels and path segments."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.llm.frames import ascii_lower, with_fields
+from shoplore.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# A rule as its host and path in one text, and its verdict.
+Match = tuple[str, str]
+
 # A trie over this much rule text, about half a million domains, takes some 200 MB in a worker.
 MAX_RULE_BYTES = 10_000_000
 
@@ -47,23 +51,49 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW, max_rule_bytes: int = MAX_RULE_BYTES
+) -> DataFrame:
     """Add to `pages` (`url`) the `host`, the `path`, the `rule` that decides and its `verdict`, without a shuffle.
 
     Of the rules that fit, the one with the longest host and path together wins, then the longer host, then `block`.
-    If none fits, the rule is null and the verdict is `default`; so it is for a null URL and one without `://`, whose
+    A broadcast trie holds up to `max_rule_bytes` of rules; a longer list takes one pass over the pages per trie.
+
+    If no rule fits, the rule is null and the verdict is `default`; so it is for a null URL and one without `://`, whose
     host and path are empty. Ports and user names stay part of the host. Every row is judged alone at any length, no
     rows give no rows, and columns with these names are replaced.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    nothing = F.lit(None).cast("string")
+    judged = pages.withColumns({"host": host_of("url"), "path": path_of("url"), "rule": nothing, "verdict": nothing})
+    for number, portion in enumerate(_portions(rules, max_rule_bytes)):
+        judged = _with_longer_matches(materialize(judged) if number else judged, portion)
+    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _portions(rules: Iterable[Rule], max_bytes: int) -> Iterator[list[Rule]]:
+    portion, size = [], 0
+    for rule in rules:
+        own = len(f"{rule.host}{rule.path}".encode())
+        if portion and size + own > max_bytes:
+            yield portion
+            portion, size = [], 0
+        portion.append(rule)
+        size += own
+    yield portion
+
+
+def _with_longer_matches(judged: DataFrame, rules: list[Rule]) -> DataFrame:
+    trie = judged.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     @F.arrow_udf("rule string, verdict string")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        found = [longest_match(trie.value, host, path) or (None, default) for host, path in urls]
+    def decide(hosts: pa.Array, paths: pa.Array, texts: pa.Array, verdicts: pa.Array) -> pa.Array:
+        found = [
+            longest_match(trie.value, host, path, text and (text, verdict)) or (None, None)
+            for host, path, text, verdict in zip(*(column.to_pylist() for column in (hosts, paths, texts, verdicts)))
+        ]
         return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
-    return with_fields(pages.withColumns({"host": host_of("url"), "path": path_of("url")}), decide("host", "path"))
+    return with_fields(judged, decide("host", "path", "rule", "verdict"))
 
 
 def build_trie(rules: Iterable[Rule]) -> dict:
@@ -71,14 +101,11 @@ def build_trie(rules: Iterable[Rule]) -> dict:
 
     What follows a rule's last slash need only begin a segment, so it is kept as an ending of the node before.
     """
-    root, size = {}, 0
+    root = {}
     for verdict, host, path in rules:
         host = host.encode().lower().decode()
-        size += len(f"{host}{path}".encode())
         if verdict not in (ALLOW, BLOCK) or not host:
             raise ValueError(f"A rule needs a host and the verdict {ALLOW} or {BLOCK}: {verdict} {host}{path}")
-        if size > MAX_RULE_BYTES:
-            raise ValueError(f"The rules exceed the {MAX_RULE_BYTES} bytes that may be broadcast")
         *segments, ending = path.split("/")
         node = root
         for step in (*reversed(host.split(".")), _PATHS, *segments):
@@ -90,9 +117,9 @@ def build_trie(rules: Iterable[Rule]) -> dict:
     return root
 
 
-def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the rule that decides, in a time that does not grow with the number of rules."""
-    best, domain, segments = None, trie, path.split("/")
+def longest_match(trie: dict, host: str, path: str, best: Match | None = None) -> Match | None:
+    """The rule that decides, or the `best` so far if none beats it, in a time that does not grow with the rules."""
+    domain, segments = trie, path.split("/")
     for label in reversed(host.split(".")):
         if (domain := domain.get(label)) is None:
             break
@@ -102,7 +129,12 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
                 break
             for length in node.get(_LENGTHS, ()):
                 found = node[_ENDINGS].get(segment[:length])
-                if found and (best is None or len(found[0]) >= len(best[0])):
+                if found and (best is None or _precedence(found) > _precedence(best)):
                     best = found
             node = node.get(segment)
     return best
+
+
+def _precedence(match: Match) -> tuple[int, int, bool]:
+    text, verdict = match
+    return len(text), len(text.partition("/")[0]), verdict == BLOCK

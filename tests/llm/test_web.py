@@ -36,11 +36,16 @@ def test_trie_picks_the_rule_that_trying_all_does():
         assert urls.longest_match(trie, host, path) == (best and (best.host + best.path, best.verdict))
 
 
-def test_rules_are_checked_before_they_are_broadcast(monkeypatch):
-    monkeypatch.setattr(urls, "MAX_RULE_BYTES", 20)
-    for rules in ([Rule("maybe", "example.org")], [Rule(BLOCK, "")], [Rule(BLOCK, "example.org")] * 2):
-        with pytest.raises(ValueError):
-            urls.build_trie(rules)
+@pytest.mark.parametrize("rule", [Rule("maybe", "example.org"), Rule(BLOCK, "")])
+def test_rule_needs_a_host_and_a_known_verdict(rule):
+    with pytest.raises(ValueError, match="A rule needs"):
+        urls.build_trie([rule])
+
+
+def test_rules_beyond_one_trie_give_the_same_verdicts(spark, odd_corpus):
+    pages = queries.read_table(spark, odd_corpus, "pages").select("page_id", "url")
+    for rules in (queries.URL_RULES, queries.URL_RULES[::-1]):
+        assert_as_stated(urls.judge_urls(pages, rules, max_rule_bytes=15).drop("url"), URL_VERDICTS, odd_corpus)
 
 
 def test_allow_list_blocks_the_rest_and_keeps_other_columns(spark):
