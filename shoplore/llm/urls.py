@@ -88,7 +88,7 @@ def _with_longer_matches(judged: DataFrame, rules: list[Rule]) -> DataFrame:
     @F.arrow_udf("rule string, verdict string")
     def decide(hosts: pa.Array, paths: pa.Array, texts: pa.Array, verdicts: pa.Array) -> pa.Array:
         found = [
-            longest_match(trie.value, host, path, text and (text, verdict)) or (None, None)
+            _stronger(longest_match(trie.value, host, path), text and (text, verdict)) or (None, None)
             for host, path, text, verdict in zip(*(column.to_pylist() for column in (hosts, paths, texts, verdicts)))
         ]
         return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
@@ -117,9 +117,9 @@ def build_trie(rules: Iterable[Rule]) -> dict:
     return root
 
 
-def longest_match(trie: dict, host: str, path: str, best: Match | None = None) -> Match | None:
-    """The rule that decides, or the `best` so far if none beats it, in a time that does not grow with the rules."""
-    domain, segments = trie, path.split("/")
+def longest_match(trie: dict, host: str, path: str) -> Match | None:
+    """The rule of a trie that decides, in a time that does not grow with the number of rules."""
+    best, domain, segments = None, trie, path.split("/")
     for label in reversed(host.split(".")):
         if (domain := domain.get(label)) is None:
             break
@@ -129,12 +129,17 @@ def longest_match(trie: dict, host: str, path: str, best: Match | None = None) -
                 break
             for length in node.get(_LENGTHS, ()):
                 found = node[_ENDINGS].get(segment[:length])
-                if found and (best is None or _precedence(found) > _precedence(best)):
+                if found and (best is None or len(found[0]) >= len(best[0])):
                     best = found
             node = node.get(segment)
     return best
 
 
-def _precedence(match: Match) -> tuple[int, int, bool]:
-    text, verdict = match
-    return len(text), len(text.partition("/")[0]), verdict == BLOCK
+def _stronger(*matches: Match | None) -> Match | None:
+    """Which of the matches of one URL in different tries decides."""
+
+    def precedence(match: Match) -> tuple[int, int, bool]:
+        text, verdict = match
+        return len(text), len(text.partition("/")[0]), verdict == BLOCK
+
+    return max(filter(None, matches), key=precedence, default=None)
