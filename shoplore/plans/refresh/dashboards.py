@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from shoplore.plans.customers import retention, value
 from shoplore.plans.customers.features import CUSTOMER_360_TABLE
-from shoplore.plans.ingest.silver import CUSTOMERS, ORDER_ITEMS, ORDERS
-from shoplore.plans.sales import forecasts, totals
+from shoplore.plans.ingest.silver import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from shoplore.plans.sales import cube, forecasts, totals
 from shoplore.rules import HOLDOUT_START, SALES_CUTOFF
 from shoplore.runtime import concurrently
 from shoplore.sources.tables import Database
@@ -19,7 +19,8 @@ def publish_dashboards(
 ) -> list[str]:
     """Replace the dashboards' tables, from the stored silver tables and customer features, and return their names.
 
-    The chart of actual against forecast revenue is among them once the forecasting job has run.
+    The sales cube is among them once the products have been cleaned, and the chart of actual against forecast revenue
+    once the forecasting job has run.
     """
     orders, items, customers = (silver.read(table.name) for table in (ORDERS, ORDER_ITEMS, CUSTOMERS))
     features = gold.read(CUSTOMER_360_TABLE)
@@ -31,6 +32,8 @@ def publish_dashboards(
         "whale_detector": lambda: retention.whales(features),
         "vip_call_list": lambda: retention.call_list(features, customers),
     }
+    if silver.table(PRODUCTS.name).exists():
+        reports[cube.CUBE_TABLE] = lambda: cube.sales_cube(orders, items, customers, silver.read(PRODUCTS.name))
     if gold.table(forecasts.FORECASTS_TABLE).exists():
         weeks, predicted = totals.weekly_sales(orders, items, cutoff=cutoff), gold.read(forecasts.FORECASTS_TABLE)
         chart = forecasts.actual_vs_forecast(weeks, predicted, holdout_start=holdout_start)

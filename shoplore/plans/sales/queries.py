@@ -6,7 +6,7 @@ from shoplore.operators.sampling import exact_sample
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.ingest.silver import ORDER_ITEMS, ORDERS, build_silver
 from shoplore.plans.orders import PURCHASE_TIME
-from shoplore.plans.sales import completeness, deliveries, forecasts, outlook, totals
+from shoplore.plans.sales import completeness, cube, deliveries, forecasts, outlook, totals
 from shoplore.plans.tracking.runs import RunLog
 from shoplore.rules import SALES_CUTOFF
 from shoplore.sources.lakehouse import Lakehouse
@@ -56,6 +56,13 @@ def category_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.category_weeks(shop.orders, shop.items, shop.products)
 
 
+def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored gold table of revenue, orders and buyers by week, state and category, with every subtotal."""
+    shop = Shop(spark, data_dir)
+    cells = cube.sales_cube(shop.orders, shop.items, shop.customers, shop.products)
+    return Lakehouse.scratch(spark).gold.table(cube.CUBE_TABLE).overwrite(cells)
+
+
 def sales_tail_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which the order export is incomplete, the forecasting cutoff that follows, and the evidence."""
     return completeness.incomplete_tail(daily_sales(spark, data_dir))
