@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplore.plans.engagement import audience, interactions, journeys
+from shoplore.plans.engagement import abandonment, audience, interactions, journeys
 from shoplore.plans.engagement.augmentation import land_made_up_clickstream
 from shoplore.plans.ingest.cleaning import type_events
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.orders import bought_products
+from shoplore.plans.tracking.runs import RunLog
 from shoplore.sources.lakehouse import Lakehouse
 
 
@@ -37,6 +38,13 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.cart_outcomes(shop.orders, shop.items, shop.customers, shop.events)
 
 
+def cart_abandonment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on earlier cart additions and store every addition's risk of not being bought, from the person's past."""
+    shop, lake = Shop(spark, data_dir), Lakehouse.scratch(spark)
+    features = abandonment.cart_features(shop.orders, shop.items, shop.customers, shop.events)
+    return abandonment.refresh_scores(features, lake.gold, RunLog.of(lake))
+
+
 def pre_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, its buyer's site activity in the hour before the purchase."""
     shop = Shop(spark, data_dir)
