@@ -27,7 +27,8 @@ from shoplore.sources.tables import Table
 PROGRESS_TABLE = "finished_stages"
 
 DATA_STAGES = ("bronze_to_silver", "silver_to_gold")
-STAGES = (*DATA_STAGES, "product_recommendations", "churn_predictions", "demand_forecasts", "register_latest_model")
+MODEL_STAGES = ("product_recommendations", "churn_predictions", "demand_forecasts")
+STAGES = (*DATA_STAGES, *MODEL_STAGES, "register_latest_model")
 
 _PROGRESS = (
     "refresh_id string, table_name string, stage string, call_number int, row_count bigint, finished_at timestamp"

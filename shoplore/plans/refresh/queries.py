@@ -13,7 +13,9 @@ from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.ingest.silver import CORE_TABLES, build_silver
 from shoplore.plans.orders import PURCHASE_TIME
 from shoplore.plans.refresh import gold, updates
-from shoplore.plans.refresh.full import DATA_STAGES, FullRefresh
+from shoplore.plans.refresh.full import DATA_STAGES, MODEL_STAGES, FullRefresh
+from shoplore.plans.refresh.history import OrderHistory
+from shoplore.plans.refresh.previews import show_previews
 from shoplore.plans.sales.forecasts import model_weeks
 from shoplore.plans.sales.totals import monday_weeks
 from shoplore.plans.tracking.registry import REGISTRY_TABLE
@@ -31,6 +33,11 @@ def _orders_before_updates(shop: Shop) -> DataFrame:
     return materialize(updates.unversioned(shop.orders.select("order_id", "customer_id", PURCHASE_TIME)))
 
 
+def _update_batches(shop: Shop) -> list[DataFrame]:
+    is_early = F.col("exported_at") < midnight(_SECOND_BATCH_START)
+    return [shop.order_updates.where(is_early), shop.order_updates.where(~is_early)]
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then both gold feature tables from it, and report their control totals."""
     lake = Lakehouse.scratch(spark)
@@ -56,18 +63,35 @@ def full_refresh_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return FullRefresh(lake, "initial").run()
 
 
+def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh tables and models, then show the tables' first rows, both weekly charts and the models' metrics."""
+    lake = Lakehouse.scratch(spark)
+    build_silver(Exports(spark, data_dir), lake.silver)
+    gold.build_gold(lake.silver, lake.gold)
+    FullRefresh(lake, "initial").run(MODEL_STAGES)
+    return show_previews(lake)
+
+
 def order_updates_merge(spark: SparkSession, data_dir: str, *, grain: Grain = DEFAULT_GRAIN) -> DataFrame:
     """Store the orders, merge the updates into them in two batches, and return the stored table."""
     shop = Shop(spark, data_dir)
     book = updates.OrderBook(Lakehouse.scratch(spark).silver, grain)
     book.start(shop.orders)
-    is_early = F.col("exported_at") < midnight(_SECOND_BATCH_START)
-    for batch in (shop.order_updates.where(is_early), shop.order_updates.where(~is_early)):
+    for batch in _update_batches(shop):
         with book.change_by(batch) as change:
             book.apply(change)
     return book.read()
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders, load the updates in two batches, and return every version with the period it was valid."""
+    shop, history = Shop(spark, data_dir), OrderHistory(Lakehouse.scratch(spark).silver)
+    history.start(shop.orders)
+    for batch in _update_batches(shop):
+        history.apply(batch)
+    return history.read()
+
+
 def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer features, bring them up to date after the order updates, and return the stored table."""
     shop = Shop(spark, data_dir)
