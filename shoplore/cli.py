@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from shoplore import rules
 from shoplore.functions.dates import DEFAULT_GRAIN, Grain
+from shoplore.plans.engagement import abandonment
 from shoplore.plans.engagement.augmentation import Traffic, land_made_up_clickstream
 from shoplore.plans.ingest import drops, silver
 from shoplore.plans.ingest.shop import Shop
 from shoplore.plans.recommendations import serving, training
 from shoplore.plans.refresh.dashboards import publish_dashboards
 from shoplore.plans.refresh.full import STAGES, FullRefresh
+from shoplore.plans.refresh.history import OrderHistory
+from shoplore.plans.refresh.previews import show_previews
 from shoplore.plans.refresh.updates import OrderBook, apply_updates
+from shoplore.plans.tracking.runs import RunLog
 from shoplore.queries import all_queries
 from shoplore.runtime import build_session, materialize
 from shoplore.sources.exports import Exports
@@ -101,6 +105,29 @@ def _dashboards(options: argparse.Namespace) -> None:
     print("\n".join(names))
 
 
+def _preview(options: argparse.Namespace) -> None:
+    """Show the first rows of the refreshed tables, both weekly charts and the models' metrics."""
+    show_previews(_lake(options), cutoff=options.sales_cutoff, holdout_start=options.holdout_start)
+
+
+def _carts(options: argparse.Namespace) -> None:
+    """Train the cart abandonment model and store the risk of every cart addition."""
+    lake = _lake(options)
+    tables = silver.ORDERS, silver.ORDER_ITEMS, silver.CUSTOMERS, silver.CLICKSTREAM
+    features = abandonment.cart_features(*(lake.silver.read(table.name) for table in tables))
+    dates = {"holdout_start": options.holdout_start, "cutoff": options.sales_cutoff}
+    abandonment.refresh_scores(features, lake.gold, RunLog.of(lake), **dates)
+
+
+def _history(options: argparse.Namespace) -> None:
+    """Add a batch of order updates to the history of all versions. The first call starts it from the silver orders."""
+    lake = _lake(options)
+    history = OrderHistory(lake.silver, options.buckets)
+    if not history.table.exists():
+        history.start(lake.silver.read(silver.ORDERS.name))
+    history.apply(Shop(lake.spark, options.exports).order_updates)
+
+
 def _update(options: argparse.Namespace) -> None:
     """Apply a batch of order updates to the current orders, customer features and weekly revenue."""
     lake = _lake(options)
@@ -207,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--valuable-spend", type=float, default=rules.VALUABLE_SPEND)
 
     command("dashboards", _dashboards, *in_lake, *dates)
+    command("preview", _preview, *in_lake, *dates)
+    command("carts", _carts, *in_lake, *dates)
+    command("history", _history, *in_lake, "exports", "--buckets")
     command("update", _update, *in_lake, "exports", "--churn-days", "--grain", "--buckets")
     command("drops", _drops, *in_lake).add_argument("folder", help="folder of CSV files")
 

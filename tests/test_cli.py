@@ -1,11 +1,14 @@
 """A shop's whole working day through the command line, on one lakehouse."""
 
+import json
+import re
 import shutil
 
 import pytest
 
 from shoplore.cli import main
 from shoplore.plans.refresh.full import PROGRESS_TABLE, STAGES, FullRefresh
+from shoplore.plans.refresh.history import OrderHistory
 from shoplore.queries import all_queries
 from shoplore.sources.lakehouse import Lakehouse
 from shoplore.streaming.live import STREAMS
@@ -160,3 +163,36 @@ def test_refresh_in_two_calls_reports_each_table_with_its_call_and_rows(spark, o
     assert counts["model_registry"] == len(read_export(odd_shop, "model_registry")) + 1
     for layer, name, _, _ in written[:6]:
         assert counts[name] == len(defined_rows(f"silver_{name}" if layer is lake.silver else name, odd_shop)[1])
+
+
+def test_previews_come_in_order_with_readable_metrics(refreshed, odd_shop, caplog):
+    run_in(refreshed, "preview")
+    previews = {}
+    for name, position, row in re.findall(r"^(\w+) (\d+): (\{.*)$", "\n".join(caplog.messages), re.MULTILINE):
+        previews.setdefault(name, []).append(json.loads(row))
+        assert int(position) == len(previews[name])
+
+    columns, events = defined_rows("silver_clickstream", odd_shop)
+    assert [row["event_id"] for row in previews["silver_clickstream"]] == sorted(row[0] for row in events)[:10]
+    assert all(set(row) == set(columns) for row in previews["silver_clickstream"])
+    columns, customers = defined_rows("customer_360", odd_shop)
+    spends = sorted(filter(None, (row[columns.index("total_monetary")] for row in customers)), reverse=True)
+    assert [row["total_monetary"] for row in previews["customer_360"]] == pytest.approx(spends[:5], rel=1e-12)
+    weeks = [(row["year"], row["week_of_year"]) for row in previews["weekly_sales"]]
+    assert weeks == sorted(row[:2] for row in defined_rows("weekly_sales", odd_shop)[1])
+    assert len(previews["revenue_actual_vs_forecast"]) == len(weeks) and len(previews["product_recommendations"]) == 10
+    for metric in (r"auc: \d\.\d{4}", r"importance_frequency: \d\.\d{4}", r"r2: -?\d+\.\d{4}", r"rmse: \d+\.\d\d"):
+        assert any(re.fullmatch(rf"\w+ {metric}", message) for message in caplog.messages)
+
+
+def test_cube_cart_scores_and_history_are_built_from_the_stored_tables(lake, odd_shop):
+    run_in(lake, "land", odd_shop)
+    run_in(lake, "clean")
+    run_in(lake, "refresh", "features", "--stages", "silver_to_gold")
+    run_in(lake, "dashboards")
+    run_in(lake, "carts")
+    run_in(lake, "history", odd_shop)
+    assert_as_defined(lake.gold.read("dashboard_sales_cube"), "dashboard_sales_cube", odd_shop)
+    scores = lake.gold.read("cart_abandonment_scores")
+    assert_as_defined(scores.drop("split", "abandon_probability"), "cart_features", odd_shop)
+    assert_as_defined(OrderHistory(lake.silver).read(), "order_history", odd_shop)
