@@ -30,10 +30,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, *,
     return slices.select(*rows.columns, position.alias(name))
 
 
-def with_total_below(counts: DataFrame, value: str, weight: str, name: str, *, groups: Sequence[str]) -> DataFrame:
+def with_total_below(
+    counts: DataFrame, value: str, weight: str, name: str, *, groups: Sequence[str], few_groups: bool = True
+) -> DataFrame:
     """Add the sum of `weight` over the smaller values of the row's group.
 
-    `counts` has one row per group and `value`. There are few groups, of any size.
+    `counts` has one row per group and `value`. Groups may have any size. The slices' starts are broadcast only if the
+    caller knows that there are `few_groups`; otherwise they join the shuffle that the rows take anyway.
     """
     slices = materialize(counts.repartitionByRange(*groups, value).withColumn("_slice", F.spark_partition_id()))
     part = [*groups, "_slice"]
@@ -44,7 +47,7 @@ def with_total_below(counts: DataFrame, value: str, weight: str, name: str, *, g
         .select(*part, _sum_before(weight, Window.partitionBy(*groups).orderBy("_slice")).alias("_start"))
     )
     below = F.col("_start") + _sum_before(weight, Window.partitionBy(part).orderBy(value))
-    return slices.join(F.broadcast(starts), part).select(*counts.columns, below.alias(name))
+    return slices.join(F.broadcast(starts) if few_groups else starts, part).select(*counts.columns, below.alias(name))
 
 
 def _sum_before(weight: str, window: WindowSpec) -> Column:
