@@ -77,13 +77,15 @@ def mix_sources(
     block_words: int = 1024,
     blocks_per_shard: int = 256,
     seed: int = 0,
+    max_broadcast: int = MAX_BROADCAST_SOURCES,
 ) -> Mix:
     """Mix `docs` (`doc_id`, `text`, `source`) into `volume` times their words, shared out by `weights`.
 
     `weights` maps sources to weights, with 0 for the unnamed, or is a sequence that repeats along the sources in code
     point order, null last. No source gives more than `max_epochs` times its words; the others make up for it by their
     weights. Each source gives its target to the word, so the last block of a pass over it may be short. The result
-    depends on the rows and the seed, not on their layout.
+    depends on the rows and the seed, not on their layout. The sources are counted, and nothing is broadcast if there
+    are more than `max_broadcast`.
 
     Words are runs between ASCII white space. Null and empty texts have none and are never taken, a null source is a
     source, and a long text spans many blocks. Repeated rows and rows without an id count like any other. No rows give
@@ -93,12 +95,13 @@ def mix_sources(
     sizes = materialize(docs.select(row_key("source").alias("key"), "doc_id", "source", size.alias("size")))
     sources = materialize(_with_tickets(_with_targets(sizes, weights, volume, max_epochs), block_words))
     source_count, slot_count = sources.agg(F.count("*"), F.zeroifnull(F.sum("tickets"))).first()
-    lookup = broadcast_within(sources.withColumnRenamed("source", "name"), source_count, MAX_BROADCAST_SOURCES)
+    lookup = broadcast_within(sources.withColumnRenamed("source", "name"), source_count, max_broadcast)
+    few_sources = source_count <= max_broadcast
 
     ranked = sizes.join(lookup, F.expr("source <=> name")).withColumn("rank", _packing_order(seed))
-    packed = with_total_below(ranked, "rank", "size", "start", groups=["number"])
+    packed = with_total_below(ranked, "rank", "size", "start", groups=["number"], few_groups=few_sources)
     counts = _shard_counts(sources, slot_count, blocks_per_shard, seed)
-    slots = _with_blocks(_slots(counts, seed).join(lookup, "number"), block_words, seed)
+    slots = _with_blocks(_slots(counts, seed, few_sources).join(lookup, "number"), block_words, seed)
 
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
@@ -177,9 +180,9 @@ def _shard_counts(sources: DataFrame, slot_count: int, blocks_per_shard: int, se
     return tickets.withColumn("place", place).groupBy("number", shard).count()
 
 
-def _slots(counts: DataFrame, seed: int) -> DataFrame:
+def _slots(counts: DataFrame, seed: int, few_sources: bool) -> DataFrame:
     """One row per slot, with its source and which `draw` from that source it is."""
-    started = with_total_below(counts, "shard", "count", "first", groups=["number"])
+    started = with_total_below(counts, "shard", "count", "first", groups=["number"], few_groups=few_sources)
     started = started.repartition(task_count(counts.sparkSession), "shard")
     draws = started.selectExpr("shard", "number", "explode(sequence(first, first + count - 1)) AS draw")
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "number", "draw"), "number", "draw")

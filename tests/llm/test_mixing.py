@@ -74,6 +74,12 @@ def test_mix_depends_on_the_seed_and_not_on_the_layout(numbered):
     assert first == again != other
 
 
+def test_sources_beyond_the_bound_give_the_same_mix_without_a_broadcast(numbered, like_a_cluster, monkeypatch):
+    expected = bag(small_mix(numbered).spans)
+    monkeypatch.setattr(F, "broadcast", lambda rows: pytest.fail(f"{rows.columns} were broadcast"))
+    assert bag(small_mix(numbered, max_broadcast=2).spans) == expected
+
+
 @pytest.mark.parametrize("size", [1, 2, 97, 1000])
 def test_index_permutation_is_one_to_one(spark, size):
     places = [row[0] for row in spark.range(size).select(permuted(F.col("id"), F.lit(size), F.lit(5))).collect()]
