@@ -46,8 +46,8 @@ class ToxicityModel:
         """Add to `docs` (`text`) both log likelihoods per byte, a `score` from 0 to 1, and `predicted`.
 
         That is 1 if the score reaches `threshold`, else 0. Texts of any length count whole. One that is null or has no
-        word gets the share of toxic examples as its score. Every row is judged alone, no rows give no rows, and columns
-        with these names are replaced.
+        word gets the share of toxic examples as its score, but at most 0.5. Every row is judged alone, no rows give no
+        rows, and columns with these names are replaced.
         """
         scored = with_fields(docs, self._scores(docs))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -71,7 +71,7 @@ class ToxicityModel:
                 per_gram[order] = model.over(grams[order], common)
                 mean[sizes > 0] = np.add.reduceat(per_gram.take(occurrences), bounds_of(sizes)[:-1][sizes > 0])
                 mean /= np.maximum(sizes, 1)
-            odds = prior + (toxic - ordinary) * np.minimum(sizes, _JUDGED_BYTES)
+            odds = np.where(sizes > 0, prior + (toxic - ordinary) * np.minimum(sizes, _JUDGED_BYTES), min(prior, 0))
             chance = np.exp(-np.logaddexp(0, -odds))
             return {"toxic_likelihood": toxic, "ordinary_likelihood": ordinary, "score": chance}
 

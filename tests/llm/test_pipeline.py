@@ -33,6 +33,15 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     assert_exact_shards([(row.shard, row.slot) for row in results["sharding"]], 40)
 
 
+def test_texts_without_words_stay_even_if_most_examples_are_toxic(spark, tmp_path):
+    # "grub" stands in for an insult.
+    texts = [None, "", "12 34 !?", prose("calm", 50), *(f"grub {prose(at, 50)} grubs" for at in range(30))]
+    docs = [(at, text, "north", "web", 0) for at, text in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=docs, labels=[(at, 1, int(at > 3)) for at in range(3, len(texts))])
+    kept = corpus_pipeline.without_toxic(spark, read_table(spark, folder, "documents"), folder)
+    assert {0, 1, 2} <= {row.doc_id for row in kept.collect()} <= {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 def test_pipeline_runs_on_odd_and_empty_tables(spark, request, corpus):
     rows = corpus_pipeline.run(spark, request.getfixturevalue(corpus)).collect()
