@@ -21,12 +21,14 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The filter of candidate documents has at most this many words of 64 bits, however many candidates there are.
 _FILTER_WORDS = 1 << 19
 
-_PLACE = ["phrase", "doc", "start"]
+DOCUMENT = ["doc", "id_hash"]
+
+_PLACE = ["phrase", *DOCUMENT, "start"]
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored `postings` (`term`, `doc`, `position`). Terms and documents are named by 64-bit hashes."""
+    """Stored `postings`: the hash of a `term`, the `DOCUMENT` columns of `document_name`, and a `position`."""
 
     postings: DataFrame
 
@@ -36,7 +38,7 @@ class PositionalIndex:
         return cls(write_table(_postings(docs), path))
 
     def matches(self, phrases: DataFrame, *, slop: int = 0, max_broadcast: int = MAX_BROADCAST_TERMS) -> DataFrame:
-        """Every occurrence (`phrase`, `doc`, `start`, `length`, `exact`) of one of `phrases` (`phrase`, `terms`).
+        """Every occurrence (`phrase`, `DOCUMENT`, `start`, `length`, `exact`) of one of `phrases` (`phrase`, `terms`).
 
         With `slop`, each term may stand that many words from where the phrase's rarest term puts it. The phrases'
         words are counted, and broadcast if there are at most `max_broadcast`.
@@ -68,8 +70,8 @@ class _Search:
         return ranked.select(*words.columns, F.row_number().over(rarest_first).alias("rarity"))
 
     def starts(self, words: DataFrame) -> DataFrame:
-        found = self.postings.join(self._small(words), "term")
-        return found.selectExpr("phrase", "doc", "position - offset AS start", "length", "true AS exact").distinct()
+        found = self.postings.join(self._small(words), "term").withColumn("start", F.expr("position - offset"))
+        return found.selectExpr(*_PLACE, "length", "true AS exact").distinct()
 
     def intersected(self, candidates: DataFrame, words: DataFrame) -> DataFrame:
         """The candidates around which all `words` of their phrase stand."""
@@ -78,7 +80,7 @@ class _Search:
         )
         postings = _maybe_in(self._postings_of(words), candidates)
         present = shifted.withColumn("position", F.expr("start + offset + shift")).join(
-            postings, ["doc", "position", "term"], "left_semi"
+            postings, [*DOCUMENT, "position", "term"], "left_semi"
         )
         counted = present.groupBy(_PLACE).agg(
             F.size(F.collect_set("offset")).alias("near"), F.count_if(F.col("shift") == 0).alias("in_place")
@@ -108,9 +110,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     """
     with scratch_tables(docs.sparkSession) as store:
         index = PositionalIndex(store(_postings(docs), shuffled=False))
-        lengths = index.postings.groupBy("doc").agg((F.max("position") + 1).cast("long").alias("n_words"))
-        found = lasting(lengths.join(_hits(index, benchmark, window_words, store), "doc", "left"))
-    return docs.select("doc_id", document_name().alias("doc")).join(found, "doc", "left").select(
+        lengths = index.postings.groupBy(DOCUMENT).agg((F.max("position") + 1).cast("long").alias("n_words"))
+        found = lasting(lengths.join(_hits(index, benchmark, window_words, store), DOCUMENT, "left"))
+    return docs.select("doc_id", *document_name()).join(found, DOCUMENT, "left").select(
         "doc_id",
         F.zeroifnull("n_words").alias("n_words"),
         *(F.coalesce(name, F.array()).alias(name) for name in ("hit_positions", "items")),
@@ -122,13 +124,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     name = unused_name(docs, "doc")
     with scratch_tables(docs.sparkSession) as store:
         hits = _hits(PositionalIndex(store(_postings(docs), shuffled=False)), benchmark, window_words, store)
-        contaminated = lasting(hits.select(F.col("doc").alias(name)))
-    return docs.withColumn(name, document_name()).join(contaminated, name, "left_anti").drop(name)
+        contaminated = lasting(hits.select(F.struct(DOCUMENT).alias(name)))
+    return docs.withColumn(name, F.struct(document_name())).join(contaminated, name, "left_anti").drop(name)
+
 
+def document_name() -> list[Column]:
+    """What the index calls a row of (`doc_id`, `text`): the `DOCUMENT` columns, which are never null.
 
-def document_name() -> Column:
-    """What the index calls a row of (`doc_id`, `text`). Unlike the id, it is never null and differs between texts."""
-    return F.xxhash64("doc_id", "text")
+    `doc` tells apart texts that share an id. Its 64 bits collide among billions of rows, so `id_hash` goes with it,
+    which differs for any two integer ids.
+    """
+    return [F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("doc_id").alias("id_hash")]
 
 
 def terms_of(text: Column | str) -> Column:
@@ -149,7 +155,7 @@ def _hits(index: PositionalIndex, benchmark: DataFrame, window_words: int, store
     found = index.matches(phrases).join(phrases.select("phrase", "item_id"), "phrase")
     covered = F.array_distinct(F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)"))))
     items = F.array_sort(F.collect_set("item_id"))
-    return found.groupBy("doc").agg(F.array_sort(covered).alias("hit_positions"), items.alias("items"))
+    return found.groupBy(DOCUMENT).agg(F.array_sort(covered).alias("hit_positions"), items.alias("items"))
 
 
 def _words(text: Column | str) -> Column:
@@ -161,9 +167,9 @@ def _term(word: Column) -> Column:
 
 
 def _postings(docs: DataFrame) -> DataFrame:
-    named = docs.select(document_name().alias("doc"), "text")
-    words = named.select("doc", F.posexplode(_words("text")).alias("position", "word"))
-    return words.select(_term(F.col("word")).alias("term"), "doc", "position")
+    named = docs.select(*document_name(), "text")
+    words = named.select(*DOCUMENT, F.posexplode(_words("text")).alias("position", "word"))
+    return words.select(_term(F.col("word")).alias("term"), *DOCUMENT, "position")
 
 
 def _maybe_in(postings: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplore.llm import decontamination, queries
-from shoplore.llm.decontamination import PositionalIndex, document_name, terms_of
+from shoplore.llm.decontamination import DOCUMENT, PositionalIndex, document_name, terms_of
 from shoplore.llm.definitions import BENCHMARK_OVERLAP
 from tests.llm.corpus import assert_as_stated, bag, documents, with_clashes
 
@@ -37,11 +37,22 @@ def test_stored_index_answers_phrase_and_proximity_searches(spark, like_a_cluste
     asked = documents(spark, [", ".join(phrase).upper() for phrase in phrases])
     asked = asked.select(F.col("doc_id").alias("phrase"), terms_of("text").alias("terms"))
     found = index.matches(asked, slop=slop, max_broadcast=max_broadcast)
-    found = found.join(docs.withColumn("doc", document_name()), "doc")
+    found = found.join(docs.select("doc_id", *document_name()), DOCUMENT)
     expected = dict.fromkeys(plain_matches(texts, phrases, slop), 1)
     assert len(expected) > 200 and bag(found.select("phrase", "doc_id", "start", "exact")) == expected
 
 
+def test_documents_whose_hashes_collide_keep_their_own_words_and_hits(spark):
+    # This id was worked out to give both rows one hash.
+    twin = -7966958579506416914
+    docs = spark.createDataFrame([(1, "one plus one"), (twin, "harmless one")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "one plus one")], "item_id long, text string")
+    assert docs.select(document_name()).select("doc").distinct().count() == 1
+    overlap = decontamination.benchmark_overlap(docs, benchmark)
+    assert sorted(overlap.collect()) == sorted([(1, 3, [0, 1, 2], [7]), (twin, 2, [], [])])
+    assert decontamination.drop_contaminated(docs, benchmark).collect() == [(twin, "harmless one")]
+
+
 def test_dropping_keeps_clean_rows_with_their_columns(spark):
     docs = with_clashes(documents(spark, ["so: What is two plus two?", "what is two plus three", None]))
     benchmark = with_clashes(spark.createDataFrame([(1, "what is two plus two")], "item_id long, text string"))
