@@ -1,5 +1,6 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
+import atexit
 import json
 import math
 import tempfile
@@ -48,14 +49,16 @@ def build_session(app_name: str = "shoplore", settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as the cluster names it.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shoplore-")
+        temporary = tempfile.TemporaryDirectory(prefix="shoplore-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
