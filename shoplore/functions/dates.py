@@ -6,6 +6,7 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import HOUR, shifted, time_slot
+from shoplore.functions.dates import MINUTE, shifted, time_slot
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -23,7 +23,7 @@ def with_next_match(
     target_time: str,
     *,
     within: timedelta,
-    slot: timedelta = HOUR,
+    slot: timedelta = MINUTE,
 ) -> DataFrame:
     """As-of join: add to each probe the earliest target of its key from its own time to `within` later, inclusive.
 
@@ -68,13 +68,14 @@ def with_trailing_aggregates(
     *,
     length: timedelta,
     aggregates: Mapping[str, Aggregate],
+    part: timedelta = MINUTE,
 ) -> DataFrame:
     """Add to each probe aggregates over its key's events from `length` before its time up to it, inclusive.
 
     `aggregates` maps event columns to `F.sum`, `F.min` or `F.max`; they are null without events. Probes must differ
     from each other, and keys and times must not be null. With slots as long as the interval, each probe needs the
     head of its own slot and the tail of the one before, and both are running aggregates. Events of the same moment are
-    combined first, so that a burst does not fill one slot.
+    combined first, and a task sorts only one `part` of a key's slot, whose length does not change the result.
     """
     combined = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     edges = F.array(
@@ -84,15 +85,16 @@ def with_trailing_aggregates(
     points = probes.select(*keys, _rest(probes, keys).alias("_probe"), F.inline(edges)).unionByName(
         events.groupBy(*keys, F.col(event_time).alias("_time")).agg(*combined), allowMissingColumns=True
     )
-    slots = Window.partitionBy(*keys, "_slot")
-    head, tail = slots.orderBy("_time"), slots.orderBy(F.desc("_time"))
-    parts = {
+    points = points.withColumns({"_slot": time_slot("_time", length), "_part": time_slot("_time", part)})
+    in_part = Window.partitionBy(*keys, "_slot", "_part")
+    head, tail = in_part.orderBy("_time"), in_part.orderBy(F.desc("_time"))
+    running = {
         name: F.when(F.col("_is_end"), aggregate(name).over(head)).otherwise(aggregate(name).over(tail))
         for name, aggregate in aggregates.items()
     }
     return (
-        points.withColumn("_slot", time_slot("_time", length))
-        .withColumns(parts)
+        points.unionByName(_rest_of_slots(points, keys, aggregates), allowMissingColumns=True)
+        .withColumns(running)
         .where("_probe IS NOT NULL")
         .groupBy(*keys, "_probe")
         .agg(*combined)
@@ -123,5 +125,25 @@ def merge_spans(
     )
 
 
+def _rest_of_slots(points: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    """Two events for each part with a probe, at its two ends. They stand for the earlier and the later parts."""
+
+    def stand_in(order: Column, time: Column) -> Column:
+        others = Window.partitionBy(*keys, "_slot").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        values = [aggregate(name).over(others).alias(name) for name, aggregate in aggregates.items()]
+        return F.struct(time.alias("_time"), *values)
+
+    parts = points.groupBy(*keys, "_slot", "_part").agg(
+        F.count("_probe").alias("_probes"),
+        F.min("_time").alias("_first"),
+        F.max("_time").alias("_last"),
+        *[aggregate(name).alias(name) for name, aggregate in aggregates.items()],
+    )
+    earlier = stand_in(F.asc("_part"), shifted("_first", -timedelta.resolution))
+    later = stand_in(F.desc("_part"), shifted("_last", timedelta.resolution))
+    probed = parts.withColumn("_ends", F.array(earlier, later)).where("_probes > 0")
+    return probed.select(*keys, "_slot", "_part", F.inline("_ends"))
+
+
 def _rest(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])

@@ -134,7 +134,10 @@ def test_next_match_is_the_earliest_target_in_reach(spark, dice):
     assert_rows(matched, expected)
 
 
-def test_trailing_aggregates_include_both_ends(spark, dice):
+@pytest.mark.parametrize(
+    "part, aggregate, plain", [(MINUTE, F.sum, sum), (25 * MINUTE, F.sum, sum), (WEEK, F.min, min)]
+)
+def test_trailing_aggregates_include_both_ends(spark, dice, part, aggregate, plain):
     probes, events = timed_rows(dice, 150), timed_rows(dice, 400)
     summed = temporal.with_trailing_aggregates(
         spark.createDataFrame(probes, TIMED),
@@ -143,12 +146,13 @@ def test_trailing_aggregates_include_both_ends(spark, dice):
         "time",
         "seen_at",
         length=HOUR,
-        aggregates={"amount": F.sum},
+        aggregates={"amount": aggregate},
+        part=part,
     )
     expected = []
     for key, time, number in probes:
         amounts = [amount for other, seen_at, amount in events if other == key and time - HOUR <= seen_at <= time]
-        expected.append((key, naive(time), number, sum(amounts) if amounts else None))
+        expected.append((key, naive(time), number, plain(amounts) if amounts else None))
     assert_rows(summed, expected)
 
 
