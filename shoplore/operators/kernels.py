@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Similarities that agree at this precision are ties.
 SIMILARITY_PRECISION = 1e-9
 
+# Rounding cannot lift a dot product above the product of the two lengths by this share.
+ROUNDING_MARGIN = 1e-12
+
 _CHUNK_ITEMS = 256
 _LOWEST_IDS = 32
 _SOLVED_AT_ONCE = 10_000
@@ -58,7 +61,7 @@ def best_items(users: pa.RecordBatch, chunks: list[Chunk], k: int, slack: float
     long enough to enter the list. With a `slack`, that bound is lowered by this share of itself.
     """
     vectors = as_matrix(users["features"])
-    reach = np.linalg.norm(vectors, axis=1) * (1 + 1e-12 - slack)
+    reach = np.linalg.norm(vectors, axis=1) * (1 + ROUNDING_MARGIN - slack)
     barred_ids = users["excluded"].flatten().to_numpy()
     barred_rows = users["excluded"].value_parent_indices().to_numpy()
     best_ids, best_scores = np.full((len(vectors), k), _NO_ITEM), np.full((len(vectors), k), -np.inf)

@@ -1,20 +1,22 @@
 """Exact top-k search by dot product, without a row per user and item."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from shoplore.operators.kernels import best_items, chunk_items
-from shoplore.runtime import task_count
+from shoplore.operators.kernels import ROUNDING_MARGIN, best_items, chunk_items
+from shoplore.operators.ranking import with_position
+from shoplore.runtime import materialize, task_count
 
 # At ten values per vector, this many items take about 45 MB.
 MAX_ITEMS_IN_MEMORY = 500_000
 
 _USERS_PER_BLOCK = 200_000
 _USERS_PER_BATCH = 10_000
+_LENGTH = "sqrt(aggregate(features, 0D, (total, value) -> total + double(value) * double(value)))"
 _BEST = "best array<struct<item_int bigint, prediction double>>"
 _BEST_FIRST = """(a, b) -> CASE WHEN a.prediction != b.prediction THEN int(sign(b.prediction - a.prediction))
                                 ELSE int(a.item_int > b.item_int) - int(a.item_int < b.item_int) END"""
@@ -23,16 +25,20 @@ _BEST_FIRST = """(a, b) -> CASE WHEN a.prediction != b.prediction THEN int(sign(
 class ItemRanker:
     """Ranks one set of items (`item_int`, `features`) for any number of users.
 
-    The items are counted first. Up to `max_items_in_memory` are broadcast once and serve every later call. More are
-    cut into shards of that size, which meet blocks of users in a shuffle; each user's lists are then merged.
+    The items are cut into shards of `max_items_in_memory`, the longest vectors first. The first shard is broadcast once
+    and gives every user a list. A user then meets, in a shuffle, only those further shards that could still change it.
     """
 
     def __init__(self, items: DataFrame, *, max_items_in_memory: int = MAX_ITEMS_IN_MEMORY):
-        self._items = items.select("item_int", "features")
-        self._shards = math.ceil(self._items.count() / max_items_in_memory)
-        self._chunks = None
-        if self._shards <= 1:
-            self._chunks = items.sparkSession.sparkContext.broadcast(chunk_items(self._items.toArrow()))
+        first, self._further, self._bounds = items.select("item_int", "features"), None, []
+        if first.count() > max_items_in_memory:
+            placed = with_position(first.withColumn("length", F.expr(_LENGTH)), [F.desc("length"), "item_int"], "place")
+            first = placed.where(F.col("place") < max_items_in_memory)
+            numbered = placed.selectExpr("*", f"int(place div {max_items_in_memory}) - 1 AS _shard")
+            self._further = numbered.where("_shard >= 0")
+            extremes = F.max("length").alias("longest"), F.min("item_int").alias("lowest_id")
+            self._bounds = sorted(self._further.groupBy("_shard").agg(*extremes).collect())
+        self._chunks = items.sparkSession.sparkContext.broadcast(chunk_items(first.toArrow()))
 
     def best(self, users: DataFrame, k: int, *, slack: float = 0.0) -> DataFrame:
         """Replace the users' `features` by `best`: up to `k` (`item_int`, `prediction`), ties to the lower number.
@@ -42,32 +48,57 @@ class ItemRanker:
         """
         if "excluded" not in users.columns:
             users = users.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-        identity = users.drop("features", "excluded")
-        schema = f"{identity.schema.toNullable().toDDL()}, {_BEST}"
-        if self._chunks is None:
-            return self._best_of_shards(users, identity.columns, schema, k, slack)
+        identity = users.drop("features", "excluded").columns
+        spread = users.repartition(task_count(users.sparkSession), *identity)
+        if self._further is None:
+            return self._best_of_first(spread, k, slack)
+
+        begun = self._best_of_first(spread.withColumn("_asked", F.struct("features", "excluded")), k, slack)
+        begun = materialize(begun.select(*identity, "_asked.*", "best"))
+        further = self._best_of_further(shards_in_reach(begun, self._bounds, k, slack).drop("best"), k, slack)
+        merged = f"slice(array_sort(flatten(collect_list(best)), {_BEST_FIRST}), 1, {k}) AS best"
+        return begun.select(further.columns).union(further).groupBy(*identity).agg(F.expr(merged))
 
+    def _best_of_first(self, users: DataFrame, k: int, slack: float) -> DataFrame:
         chunks = self._chunks
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (best_items(batch, chunks.value, k, slack) for batch in batches if batch.num_rows)
 
-        return users.repartition(task_count(users.sparkSession), *identity.columns).mapInArrow(rank, schema)
+        return users.mapInArrow(rank, _list_schema(users))
+
+    def _best_of_further(self, visits: DataFrame, k: int, slack: float) -> DataFrame:
+        """Each shard is copied once per block of its own visitors, so one without any is never moved."""
+        visitors = dict(visits.groupBy("_shard").count().collect())
+        counts = [math.ceil(visitors.get(shard, 0) / _USERS_PER_BLOCK) for shard in range(len(self._bounds))]
+        blocks, identity = F.lit(counts)[F.col("_shard")], visits.drop("features", "excluded", "_shard").columns
+        user_cells = visits.withColumn("_block", F.pmod(F.hash(*identity), blocks))
+        each_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
+        item_cells = self._further.where(blocks > 0).select("item_int", "features", "_shard", each_block)
 
-    def _best_of_shards(self, users: DataFrame, identity: list[str], schema: str, k: int, slack: float) -> DataFrame:
-        blocks, shards = max(1, math.ceil(users.count() / _USERS_PER_BLOCK)), self._shards
-        user_cells = users.selectExpr("*", _one_of(blocks, identity, "_block"), _each_of(shards, "_shard"))
-        item_cells = self._items.selectExpr("*", _one_of(shards, ["item_int"], "_shard"), _each_of(blocks, "_block"))
+        def by_cell(rows: DataFrame) -> GroupedData:
+            return rows.repartition(max(1, sum(counts)), "_shard", "_block").groupBy("_shard", "_block")
 
         def rank(block: pa.Table, shard: pa.Table) -> pa.Table:
             chunks = chunk_items(shard)
             batches = block.drop_columns(["_block", "_shard"]).to_batches(_USERS_PER_BATCH)
-            ranked = [best_items(batch, chunks, k, slack) for batch in batches if batch.num_rows]
-            return pa.Table.from_batches(ranked) if ranked else pa.table({})
+            return pa.Table.from_batches([best_items(batch, chunks, k, slack) for batch in batches if batch.num_rows])
 
-        cells = user_cells.groupBy("_block", "_shard").cogroup(item_cells.groupBy("_block", "_shard"))
-        merged = f"slice(array_sort(flatten(collect_list(best)), {_BEST_FIRST}), 1, {k}) AS best"
-        return cells.applyInArrow(rank, schema).groupBy(*identity).agg(F.expr(merged))
+        return by_cell(user_cells).cogroup(by_cell(item_cells)).applyInArrow(rank, _list_schema(visits.drop("_shard")))
+
+
+def shards_in_reach(lists: DataFrame, bounds: Sequence[Row], k: int, slack: float) -> DataFrame:
+    """Each of `lists` (`features`, `best`) once for every `_shard` that could hold an item to enter it.
+
+    `bounds` gives each shard's `longest` vector, which limits its scores, and its `lowest_id`, which decides a tie.
+    """
+    last = F.get("best", k - 1)
+    ceiling = F.col("_reach") * F.col("_longest")
+    wins_tie = F.lit([bound.lowest_id for bound in bounds])[F.col("_shard")] < last["item_int"]
+    could_enter = last.isNull() | (ceiling > last["prediction"]) | ((ceiling == last["prediction"]) & wins_tie)
+    reaching = lists.withColumn("_reach", F.expr(_LENGTH) * (1 + ROUNDING_MARGIN - slack))
+    shards = F.posexplode(F.lit([bound.longest for bound in bounds])).alias("_shard", "_longest")
+    return reaching.select("*", shards).where(could_enter).drop("_reach", "_longest")
 
 
 def one_row_per_item(ranked: DataFrame) -> DataFrame:
@@ -77,9 +108,5 @@ def one_row_per_item(ranked: DataFrame) -> DataFrame:
     return unfolded.selectExpr(*identity, "_place + 1 AS rec_rank", "_entry.*")
 
 
-def _one_of(count: int, keys: list[str], name: str) -> str:
-    return f"pmod(hash({', '.join(keys)}), {count}) AS {name}"
-
-
-def _each_of(count: int, name: str) -> str:
-    return f"explode(sequence(0, {count - 1})) AS {name}"
+def _list_schema(users: DataFrame) -> str:
+    return f"{users.drop('features', 'excluded').schema.toNullable().toDDL()}, {_BEST}"

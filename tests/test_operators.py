@@ -11,8 +11,8 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from shoplore.functions.dates import HOUR, WEEK
-from shoplore.operators import keys, overlap, ranking, sampling, temporal
+from shoplore.functions.dates import HOUR, MINUTE, WEEK
+from shoplore.operators import keys, overlap, ranking, sampling, temporal, top_items
 from shoplore.operators.indexing import frequency_index
 from shoplore.operators.metrics import area_under_roc
 from shoplore.operators.scaling import with_standard_scores
@@ -237,6 +237,27 @@ def test_best_items_are_exact_whether_broadcast_or_sharded(spark, dice, item_cou
     assert_rows(one_row_per_item(ranker.best(asking, 5)), expected)
 
 
+@pytest.mark.parametrize("shrinking, fewest, most", [(0.5, 0, 0), (0.99, 31, 100)])
+def test_users_skip_the_shards_that_cannot_change_their_lists(spark, monkeypatch, shrinking, fewest, most):
+    """There could be 700 visits. More than 30 of them take a second block."""
+    draw, visits, in_reach = np.random.default_rng(1), [], top_items.shards_in_reach
+    traits = draw.permutation(draw.normal(size=(400, 4)) * shrinking ** np.arange(400)[:, None])
+    tastes = draw.normal(size=(100, 4))
+
+    def counted(*arguments):
+        visits.append(in_reach(*arguments).count())
+        return in_reach(*arguments)
+
+    monkeypatch.setattr(top_items, "shards_in_reach", counted)
+    monkeypatch.setattr(top_items, "_USERS_PER_BLOCK", 30)
+    catalog = spark.createDataFrame(enumerate(traits.tolist()), "item_int bigint, features array<double>")
+    asking = spark.createDataFrame(enumerate(tastes.tolist()), "user int, features array<double>")
+    lists = ItemRanker(catalog, max_items_in_memory=50).best(asking, 5)
+    expected = np.argsort(-tastes @ traits.T)[:, :5].tolist()
+    assert_rows(lists.select("user", "best.item_int"), list(enumerate(expected)))
+    assert fewest <= visits[0] <= most
+
+
 @pytest.mark.parametrize("item_count", [1, 256, 257, 513])
 @pytest.mark.parametrize("max_items_in_memory", [1000, 129])
 def test_equal_vectors_tie_exactly_at_full_precision(spark, item_count, max_items_in_memory):
