@@ -2,13 +2,16 @@
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from shoplore.operators.alternating import Ratings
+from shoplore.operators.kernels import solve_block
 from shoplore.operators.least_squares import best_vectors
 from shoplore.plans.engagement.interactions import MATRIX_TABLE, PAIR
 from shoplore.plans.engagement.queries import matrix_of
@@ -153,6 +156,45 @@ def test_busy_keys_are_split_over_blocks_and_get_the_same_vectors(spark, lopside
     np.testing.assert_allclose(one[1], other[1], atol=1e-6)
 
 
+def largest_block(layout):
+    return layout.groupBy("block").count().agg(F.max("count")).first()[0]
+
+
+def test_more_pairs_make_more_blocks_and_not_larger_ones(spark):
+    likes = spark.range(500_000).selectExpr("id div 2", "id % 1009", "1")
+    assert max(map(largest_block, Ratings(likes, 1).layouts)) <= 200_000
+
+
+def test_parts_of_many_busy_keys_do_not_pile_up(spark):
+    likes = spark.range(3600).selectExpr("id % 6", "id", "1")
+    assert largest_block(Ratings(likes, 36, pairs_per_part=100).layouts[0]) < 150
+
+
+def test_several_blocks_in_a_task_give_the_same_vectors(spark, lopsided_likes):
+    start = lopsided_likes.selectExpr("person", "array(sin(person), cos(person), 0.5) AS features").distinct()
+    layouts = Ratings(lopsided_likes, 1), Ratings(lopsided_likes, 2, pairs_per_part=170, pairs_per_block=300)
+    for sides in zip(*(ratings.factorize(start, rank=3, iterations=1, regularization=0.1) for ratings in layouts)):
+        one, other = (vectors_of(rows.orderBy("key"), "key") for rows in sides)
+        assert one[0] == other[0]
+        np.testing.assert_allclose(one[1], other[1], atol=1e-6)
+
+
+def test_a_block_never_holds_the_sums_of_all_its_keys():
+    keys, traits = np.arange(200_000), np.random.default_rng(1).random((50, 10), np.float32)
+    ratings = pa.table({"key": keys, "partner": keys % 50, "strength": 1 + keys % 5, "is_split": keys == 7})
+    vectors = pa.table({"key": range(50), "features": list(traits)})
+    tracemalloc.start()
+    try:
+        solved = solve_block(ratings, vectors, (traits.T @ traits)[np.triu_indices(10)], 0.1, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak + solved.nbytes < len(keys) * 66 * 8
+    features, terms = (solved[name].combine_chunks() for name in ("features", "terms"))
+    assert features[50:].equals(features[:-50])
+    assert terms.value_parent_indices().to_pylist() == [7] * 66
+
+
 def test_a_half_step_shuffles_only_vectors_and_sums(spark, lopsided_likes, capsys):
     ratings = Ratings(lopsided_likes, 3)
     fixed = spark.range(1010).selectExpr("id AS key", "array(1F, 2F) AS features", "array(0, 1, 2) AS needed_in")
