@@ -165,6 +165,11 @@ def test_more_pairs_make_more_blocks_and_not_larger_ones(spark):
     assert max(map(largest_block, Ratings(likes, 1).layouts)) <= 200_000
 
 
+def test_a_best_seller_enlarges_its_blocks_only_a_little(spark):
+    likes = spark.range(400_000).selectExpr("id", "if(id % 4 = 0, 0, 1 + id % 1009)", "1")
+    assert max(map(largest_block, Ratings(likes, 1).layouts)) <= 125_000
+
+
 def test_parts_of_many_busy_keys_do_not_pile_up(spark):
     likes = spark.range(3600).selectExpr("id % 6", "id", "1")
     assert largest_block(Ratings(likes, 36, pairs_per_part=100).layouts[0]) < 150
