@@ -60,10 +60,13 @@ class ItemRanker:
         return begun.select(further.columns).union(further).groupBy(*identity).agg(F.expr(merged))
 
     def _best_of_first(self, users: DataFrame, k: int, slack: float) -> DataFrame:
+        """Scores take far more room than vectors, so a session's large Arrow batches are ranked piece by piece."""
         chunks = self._chunks
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (best_items(batch, chunks.value, k, slack) for batch in batches if batch.num_rows)
+            for batch in batches:
+                for start in range(0, batch.num_rows, _USERS_PER_BATCH):
+                    yield best_items(batch.slice(start, _USERS_PER_BATCH), chunks.value, k, slack)
 
         return users.mapInArrow(rank, _list_schema(users))
 

@@ -258,6 +258,23 @@ def test_users_skip_the_shards_that_cannot_change_their_lists(spark, monkeypatch
     assert fewest <= visits[0] <= most
 
 
+def test_a_large_arrow_batch_is_ranked_in_bounded_pieces(spark, configure, monkeypatch):
+    search = top_items.best_items
+
+    def bounded(users, *arguments):
+        if users.num_rows > 10_000:
+            raise MemoryError(f"{users.num_rows} users at once")
+        return search(users, *arguments)
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "0")
+    monkeypatch.setattr(top_items, "task_count", lambda _: 1)
+    monkeypatch.setattr(top_items, "best_items", bounded)
+    catalog = spark.range(3).selectExpr("id AS item_int", "array(double(id)) AS features")
+    asking = spark.range(1, 25_000).selectExpr("id", "array(double(id)) AS features", "array(id % 3) AS excluded")
+    expected = [(user, 1, item := 1 if user % 3 == 2 else 2, float(user * item)) for user in range(1, 25_000)]
+    assert sorted(map(tuple, one_row_per_item(ItemRanker(catalog).best(asking, 1)).collect())) == expected
+
+
 @pytest.mark.parametrize("item_count", [1, 256, 257, 513])
 @pytest.mark.parametrize("max_items_in_memory", [1000, 129])
 def test_equal_vectors_tie_exactly_at_full_precision(spark, item_count, max_items_in_memory):
