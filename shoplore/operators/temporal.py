Cut only crowded hours into minutes in pre_purchase_activity

Symptom: pre_purchase_activity wrote 841 MB of shuffle and read 993 MB for 0.08 GB of input.
Evidence: Every event took the three shuffles that guard against one very busy hour (113, 163 and 139 MB) and barely shrank in them; their helper rows swelled the main sort from 1.8 to 3.0 million rows.
Fix: Only a person's hours with over 10,000 rows take that route, found through a broadcast of at most 100,000 integers; other hours are sorted whole, and halves of an interval that add nothing are not sent on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 715 -> 509 s, shuffle 8.68 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 440 -> 407 MB; at 6 GB of input CPU 2269 -> 1784 s, shuffle 52.39 -> 24.01 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 512 -> 403 MB; with hot keys, at 1 GB of input CPU 695 -> 524 s, shuffle 8.34 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 440 -> 407 MB.

@@ -14,6 +14,12 @@ from shoplore.functions.dates import MINUTE, shifted, time_slot
 
 Aggregate = Callable[[Column | str], Column]
 
+# A key's slot with more rows than this is crowded: too large to leave to one task.
+SLOT_ROWS = 10_000
+
+# So many of the fullest slots are broadcast, as one integer each. Any other holds less than this part of all rows.
+MAX_CROWDED_SLOTS = 100_000
+
 
 def with_next_match(
     probes: DataFrame,
@@ -69,13 +75,15 @@ def with_trailing_aggregates(
     length: timedelta,
     aggregates: Mapping[str, Aggregate],
     part: timedelta = MINUTE,
+    slot_rows: int = SLOT_ROWS,
 ) -> DataFrame:
     """Add to each probe aggregates over its key's events from `length` before its time up to it, inclusive.
 
     `aggregates` maps event columns to `F.sum`, `F.min` or `F.max`; they are null without events. Probes must differ
     from each other, and keys and times must not be null. With slots as long as the interval, each probe needs the
-    head of its own slot and the tail of the one before, and both are running aggregates. Events of the same moment are
-    combined first, and a task sorts only one `part` of a key's slot, whose length does not change the result.
+    head of its own slot and the tail of the one before, and both are running aggregates. A slot of up to `slot_rows`
+    rows is sorted whole. In a fuller one, events of the same moment are combined first and a task sorts only one
+    `part`, which takes three more shuffles of its rows. Neither setting changes the result.
     """
     combined = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
     edges = F.array(
@@ -83,19 +91,25 @@ def with_trailing_aggregates(
         F.struct(shifted(probe_time, -length).alias("_time"), F.lit(False).alias("_is_end")),
     )
     points = probes.select(*keys, _rest(probes, keys).alias("_probe"), F.inline(edges)).unionByName(
-        events.groupBy(*keys, F.col(event_time).alias("_time")).agg(*combined), allowMissingColumns=True
+        events.select(*keys, F.col(event_time).alias("_time"), *aggregates), allowMissingColumns=True
     )
-    points = points.withColumns({"_slot": time_slot("_time", length), "_part": time_slot("_time", part)})
+    whole, crowded = _split_off_crowded(points.withColumn("_slot", time_slot("_time", length)), keys, slot_rows)
+    moments = crowded.where("_probe IS NULL").groupBy(*keys, "_slot", "_time").agg(*combined)
+    cut = crowded.where("_probe IS NOT NULL").unionByName(moments, allowMissingColumns=True)
+    cut = cut.withColumn("_part", time_slot("_time", part))
+
     in_part = Window.partitionBy(*keys, "_slot", "_part")
     head, tail = in_part.orderBy("_time"), in_part.orderBy(F.desc("_time"))
     running = {
         name: F.when(F.col("_is_end"), aggregate(name).over(head)).otherwise(aggregate(name).over(tail))
         for name, aggregate in aggregates.items()
     }
+    adds_to_result = " OR ".join(["_is_end", *(f"{name} IS NOT NULL" for name in aggregates)])
     return (
-        points.unionByName(_rest_of_slots(points, keys, aggregates), allowMissingColumns=True)
+        whole.unionByName(cut, allowMissingColumns=True)
+        .unionByName(_rest_of_slots(cut, keys, aggregates), allowMissingColumns=True)
         .withColumns(running)
-        .where("_probe IS NOT NULL")
+        .where(f"_probe IS NOT NULL AND ({adds_to_result})")
         .groupBy(*keys, "_probe")
         .agg(*combined)
         .select(*keys, "_probe.*", *aggregates)
@@ -125,6 +139,18 @@ def merge_spans(
     )
 
 
+def _split_off_crowded(points: DataFrame, keys: Sequence[str], slot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The points of ordinary slots and those of crowded ones.
+
+    Slots are counted by their hash, so that no keys are shuffled for it. A collision only cuts a slot without need.
+    """
+    slot = F.hash(*keys, "_slot")
+    sizes = points.groupBy(slot.alias("_crowded")).count().where(F.col("count") > slot_rows)
+    fullest = sizes.orderBy(F.desc("count"), "_crowded").limit(MAX_CROWDED_SLOTS).select("_crowded")
+    flagged = points.join(F.broadcast(fullest), slot == F.col("_crowded"), "left")
+    return flagged.where("_crowded IS NULL").drop("_crowded"), flagged.where("_crowded IS NOT NULL").drop("_crowded")
+
+
 def _rest_of_slots(points: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]) -> DataFrame:
     """Two events for each part with a probe, at its two ends. They stand for the earlier and the later parts."""
 

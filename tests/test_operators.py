@@ -137,7 +137,8 @@ def test_next_match_is_the_earliest_target_in_reach(spark, dice):
 @pytest.mark.parametrize(
     "part, aggregate, plain", [(MINUTE, F.sum, sum), (25 * MINUTE, F.sum, sum), (WEEK, F.min, min)]
 )
-def test_trailing_aggregates_include_both_ends(spark, dice, part, aggregate, plain):
+@pytest.mark.parametrize("slot_rows", [0, 10, temporal.SLOT_ROWS])
+def test_trailing_aggregates_include_both_ends(spark, dice, part, aggregate, plain, slot_rows):
     probes, events = timed_rows(dice, 150), timed_rows(dice, 400)
     summed = temporal.with_trailing_aggregates(
         spark.createDataFrame(probes, TIMED),
@@ -148,6 +149,7 @@ def test_trailing_aggregates_include_both_ends(spark, dice, part, aggregate, pla
         length=HOUR,
         aggregates={"amount": aggregate},
         part=part,
+        slot_rows=slot_rows,
     )
     expected = []
     for key, time, number in probes:

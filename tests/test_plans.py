@@ -6,7 +6,10 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoplore.functions.dates import HOUR
+from shoplore.operators import temporal
 from shoplore.operators.keys import latest_per_key, with_keys
 from shoplore.plans.customers import features
 from shoplore.plans.engagement import interactions, journeys
@@ -16,6 +19,7 @@ from shoplore.plans.orders import PURCHASE_TIME, resolve_persons
 from shoplore.plans.sales import totals
 from shoplore.runtime import SHARED_FOLDER_SETTING, shared_folder
 from shoplore.sources.lakehouse import Lakehouse
+from tests.comparing import assert_rows, rows_of
 
 
 def plan_of(rows):
@@ -55,6 +59,21 @@ def split_joins_in(rows):
     return plan_of(rows).split("== Initial Plan ==")[0].count("skew=true")
 
 
+def rows_through(stage, rows):
+    """Compute `rows` and list how many rows each "Shuffle" or "Broadcast" `stage` delivered, to three digits."""
+    rows.toArrow()
+    return [float(count) for count in re.findall(rf"{stage}QueryStage .*rowCount=([\d.E+]+)", plan_of(rows))]
+
+
+def trailing_sums(spark, **settings):
+    """The last hour's sums at 100 of 30,000 events. Each of ten keys has one event a minute."""
+    events = spark.range(30_000).selectExpr("id % 10 AS key", "timestamp_seconds(id * 6) AS time", "id AS amount")
+    probes = events.where("amount % 301 = 0").drop("amount")
+    return temporal.with_trailing_aggregates(
+        probes, events, ["key"], "time", "time", length=HOUR, aggregates={"amount": F.sum}, **settings
+    )
+
+
 def test_weekly_sales_read_four_columns_and_filter_at_the_scan(stored):
     plan = plan_of(totals.weekly_sales(*stored[:2]))
     assert re.search(rf"PushedFilters: .*LessThan\({PURCHASE_TIME}", plan)
@@ -92,6 +111,17 @@ def test_selecting_the_rows_of_a_hot_key_is_split(lopsided):
     assert split_joins_in(latest_per_key(chosen, ["customer_id"], PURCHASE_TIME)) == 1
 
 
+def test_events_of_ordinary_hours_are_shuffled_once(spark, like_a_cluster):
+    assert 30_000 <= sum(rows_through("Shuffle", trailing_sums(spark))) < 33_000
+
+
+def test_only_a_bounded_number_of_crowded_hours_is_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(temporal, "MAX_CROWDED_SLOTS", 7)
+    summed = trailing_sums(spark, slot_rows=20)
+    assert set(rows_through("Broadcast", summed)) == {7}
+    assert_rows(summed, rows_of(trailing_sums(spark)))
+
+
 def test_shared_folder_is_the_one_that_the_cluster_names(spark, configure, tmp_path):
     shared_folder(spark)
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
