@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shoplore.operators.kernels import SIMILARITY_PRECISION, nearest_by_giants
+from shoplore.operators.keys import MAX_BROADCAST_KEYS
 from shoplore.runtime import materialize, task_count
 
 TILE_SIZE = 256
@@ -22,15 +23,25 @@ _SHARD_MEMBERS = 32_000
 _BLOCK_MEMBERS = 2_000
 
 
-def shared_groups(memberships: DataFrame, *, tile_size: int = TILE_SIZE) -> DataFrame:
-    """`member`, `other` and `shared` for every two members with a group in common, in both directions.
+def shared_groups(
+    memberships: DataFrame,
+    *,
+    tile_size: int = TILE_SIZE,
+    large: DataFrame | None = None,
+    including: DataFrame | None = None,
+    both_ways: bool = True,
+) -> DataFrame:
+    """`member`, `other` and `shared` for every two members with a group in common: `both_ways`, or the smaller first.
 
     A group larger than `tile_size` is cut into tiles by hash, and every two tiles meet in a cell of their own. So no
-    list grows with its group, and the cells of a large group spread over the cluster.
+    list grows with its group, and the cells of a large group spread over the cluster. A caller that has counted the
+    `large` groups already passes them as `group` and `count`. The pairs of `including` (`member`, `other`) are listed
+    even if they share no group.
     """
-    large = memberships.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    if large is None:
+        large = _large_groups(memberships, tile_size)
     cells = (
-        memberships.join(large, "group", "left")
+        memberships.join(large.select("group", F.ceil(F.col("count") / tile_size).alias("tiles")), "group", "left")
         .fillna({"tiles": 1})
         .selectExpr("*", "pmod(xxhash64(member), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner")
         .selectExpr("group", "member", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
@@ -41,14 +52,17 @@ def shared_groups(memberships: DataFrame, *, tile_size: int = TILE_SIZE) -> Data
             F.expr("collect_list(member) FILTER (WHERE tile = high) AS highs"),
         )
     )
-    return (
+    pairs = (
         cells.selectExpr("low < high AS apart", "highs", "explode(lows) AS one")
         .selectExpr("apart", "one", "explode(highs) AS two")
         .where("apart OR one < two")
-        .groupBy(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, a, b, b, a) AS (member, other)", "shared")
+        .selectExpr("one", "two", "true AS in_group")
     )
+    if including is not None:
+        pairs = pairs.unionByName(including.selectExpr("member AS one", "other AS two", "false AS in_group"))
+    in_order = F.least("one", "two").alias("member"), F.greatest("one", "two").alias("other")
+    counted = pairs.groupBy(*in_order).agg(F.count_if("in_group").alias("shared"))
+    return _both_ways(counted) if both_ways else counted
 
 
 def most_similar(memberships: DataFrame, k: int, *, giant_size: int = TILE_SIZE) -> DataFrame:
@@ -57,33 +71,47 @@ def most_similar(memberships: DataFrame, k: int, *, giant_size: int = TILE_SIZE)
     Ties go to the smaller `other`. The result is exact, yet the largest groups above `giant_size` are never expanded
     into pairs. Each member carries the list of its giants, and a partner that shares no other group with it can be
     among its nearest only if it is so by giants alone. Those `k` are searched for inside tasks, so they are the only
-    rows that giants cause.
+    rows that giants cause. The cosine is symmetric, so a pair is scored once and turned around only to be ranked.
     """
-    flagged = memberships.join(F.broadcast(_giants(memberships, giant_size)), "group", "left")
+    large = materialize(_large_groups(memberships, giant_size))
+    flagged = memberships.join(F.broadcast(_giants(large)), "group", "left")
     profiles = materialize(
         flagged.groupBy("member").agg(F.expr("count(*) AS size"), F.expr("collect_list(giant) AS giants"))
     )
-    in_ordinary_groups = shared_groups(flagged.where("giant IS NULL").drop("giant"), tile_size=giant_size)
+    candidates = shared_groups(
+        flagged.where("giant IS NULL").drop("giant"),
+        tile_size=giant_size,
+        large=F.broadcast(large) if large.count() <= MAX_BROADCAST_KEYS else large,
+        including=partners_through_giants(profiles, k),
+        both_ways=False,
+    )
+    scored = (
+        candidates.join(profiles, "member")
+        .join(profiles.toDF("other", "other_size", "other_giants"), "other")
+        .withColumn("shared", F.expr("shared + size(array_intersect(giants, other_giants))"))
+        .selectExpr("member", "other", "shared", "shared / sqrt(double(size) * other_size) AS similarity")
+    )
     rounded = F.floor(F.col("similarity") / SIMILARITY_PRECISION + 0.5)
     best_first = Window.partitionBy("member").orderBy(rounded.desc(), "other")
     return (
-        in_ordinary_groups.unionByName(partners_through_giants(profiles, k).withColumn("shared", F.lit(0)))
-        .groupBy("member", "other")
-        .agg(F.max("shared").alias("shared"))
-        .join(profiles.toDF("other", "other_size", "other_giants"), "other")
-        .join(profiles, "member")
-        .withColumn("shared", F.expr("shared + size(array_intersect(giants, other_giants))"))
-        .withColumn("similarity", F.expr("shared / sqrt(double(size) * other_size)"))
+        _both_ways(scored)
         .select("member", F.row_number().over(best_first).alias("rank"), "other", "shared", "similarity")
         .where(F.col("rank") <= k)
     )
 
 
-def _giants(memberships: DataFrame, giant_size: int) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, member, other, other, member) AS (member, other)", "* EXCEPT (member, other)")
+
+
+def _large_groups(memberships: DataFrame, size: int) -> DataFrame:
+    return memberships.groupBy("group").count().where(F.col("count") > size)
+
+
+def _giants(large: DataFrame) -> DataFrame:
     largest_first = [F.desc("count"), "group"]
-    giants = memberships.groupBy("group").count().where(F.col("count") > giant_size)
     number = F.row_number().over(Window.orderBy(*largest_first)) - 1
-    return giants.orderBy(*largest_first).limit(MAX_GIANTS).select("group", number.cast("short").alias("giant"))
+    return large.orderBy(*largest_first).limit(MAX_GIANTS).select("group", number.cast("short").alias("giant"))
 
 
 def partners_through_giants(profiles: DataFrame, k: int) -> DataFrame:

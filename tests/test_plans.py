@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and would only show, on large tables."""
 
 import io
+import math
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplore.functions.dates import HOUR
-from shoplore.operators import temporal
+from shoplore.operators import overlap, temporal
 from shoplore.operators.keys import latest_per_key, with_keys
 from shoplore.plans.customers import features
 from shoplore.plans.engagement import interactions, journeys
@@ -122,6 +123,20 @@ def test_only_a_bounded_number_of_crowded_hours_is_broadcast(spark, like_a_clust
     assert_rows(summed, rows_of(trailing_sums(spark)))
 
 
+def test_pairs_travel_in_one_direction_until_they_are_ranked(spark, like_a_cluster):
+    memberships, pairs = spark.range(2_000).selectExpr("id % 20 AS group", "id AS member"), 20 * math.comb(100, 2)
+    assert pairs <= sum(rows_through("Shuffle", overlap.most_similar(memberships, 1))) < 3.5 * pairs
+
+
+@pytest.mark.parametrize("max_keys, largest_broadcast", [(20, 20), (19, 2)])
+def test_large_groups_are_broadcast_only_while_few(spark, like_a_cluster, monkeypatch, max_keys, largest_broadcast):
+    monkeypatch.setattr(overlap, "MAX_GIANTS", 2)
+    monkeypatch.setattr(overlap, "MAX_BROADCAST_KEYS", max_keys)
+    nearest = overlap.most_similar(spark.range(200).selectExpr("id % 20 AS group", "id AS member"), 1, giant_size=4)
+    assert max(rows_through("Broadcast", nearest)) == largest_broadcast
+    assert_rows(nearest, [(member, 1, member % 20 if member >= 20 else member + 20, 1, 1.0) for member in range(200)])
+
+
 def test_shared_folder_is_the_one_that_the_cluster_names(spark, configure, tmp_path):
     shared_folder(spark)
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
