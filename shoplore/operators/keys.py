@@ -24,13 +24,17 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _match(rows, others, keys, "left_anti")
 
 
-def narrowed(rows: DataFrame, others: DataFrame, key: str, *, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def narrowed(
+    rows: DataFrame, others: DataFrame, key: str, *, count: int | None = None, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """Spare a later join with `others` the `rows` that cannot match, if that takes no shuffle.
 
-    The keys of `others` are counted, and broadcast as a filter if they are few. Otherwise all rows are returned.
+    The keys of `others` are counted unless their `count` is known, and broadcast as a filter if they are few.
+    Otherwise all rows are returned.
     """
     keys = others.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if keys.count() <= max_keys else rows
+    count = keys.count() if count is None else count
+    return rows.join(F.broadcast(keys), key, "left_semi") if count <= max_keys else rows
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

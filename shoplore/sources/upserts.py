@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplore.operators.keys import latest_per_key, narrowed, without_keys
+from shoplore.runtime import Outline
 from shoplore.sources import files
 from shoplore.sources.tables import Database, Table
 
@@ -38,16 +39,18 @@ def note_versions(table: Table, rows: DataFrame, key: str, version: str, batch_i
     return table.read_partitions(partitions)
 
 
-def not_yet_stored(table: Table, rows: DataFrame, key: str) -> DataFrame:
+def not_yet_stored(table: Table, rows: DataFrame, key: str, outline: Outline | None = None) -> DataFrame:
     """One row for each `key` of `rows` that the table lacks.
 
-    Rows with equal keys must belong in the same partition, as copies do: only those partitions are searched.
+    Rows with equal keys must belong in the same partition, as copies do: only those partitions are searched. An
+    `outline` of the rows by partition spares reading them to find those partitions and to count the keys.
     """
     unique = rows.dropDuplicates([key])
     if not table.exists():
         return unique
-    stored = table.read_partitions(table.partitions_of(rows)) if table.partition_by else table.read()
-    return unique.join(narrowed(stored, rows, key), key, "left_anti")
+    places, count = (outline.values, outline.count) if outline else (rows, None)
+    stored = table.read_partitions(table.partitions_of(places)) if table.partition_by else table.read()
+    return unique.join(narrowed(stored, rows, key, count=count), key, "left_anti")
 
 
 def append_new(table: Table, rows: DataFrame, key: str) -> None:

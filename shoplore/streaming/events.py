@@ -1,5 +1,7 @@
 """Tables that count each site event once, however often and however late it is delivered."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from shoplore.functions.dates import DAY, DEFAULT_GRAIN, Grain, hour_start, shif
 from shoplore.operators.temporal import merge_spans
 from shoplore.plans.engagement.interactions import event_score
 from shoplore.plans.ingest.cleaning import clean_events
-from shoplore.runtime import set_aside
+from shoplore.runtime import outlined
 from shoplore.sources.tables import Database, Table
 from shoplore.sources.upserts import append_new, merge, not_yet_stored
 from shoplore.streaming.runner import Runner
@@ -78,14 +80,31 @@ def track_visits(
     visits.recover()
     seen.recover()
 
+    # A visit that touches an event ends between these two days, unless it is a long one.
+    first_day = utc_date(shifted("event_timestamp", -gap)).alias("first_day")
+    last_day = utc_date(shifted("event_timestamp", gap + DAY)).alias("last_day")
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        with set_aside(database.spark, not_yet_stored(seen, batch, "event_id")) as new_events:
-            _absorb(visits, _as_visits(new_events, batch_id, grain), batch_id, gap, grain)
+        with (
+            _unseen(seen, batch) as unseen,
+            outlined(database.spark, unseen, first_day, last_day) as (new_events, reach),
+        ):
+            _absorb(visits, _as_visits(new_events, batch_id, grain), reach.values, batch_id, gap, grain)
             seen.append(new_events.select("event_id", grain.column))
 
     columns = ["event_id", "customer_unique_id", "event_timestamp"]
     events = clean_events(raw).dropna(subset=columns).select(*columns, "event_type", grain.of("event_timestamp"))
-    return runner.start(events, update)
+    return runner.start(events, update, read_once=True)
+
+
+@contextmanager
+def _unseen(seen: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """The events that no earlier batch had. A batch is set aside only if there are stored events to search."""
+    if not seen.exists():
+        yield not_yet_stored(seen, batch, "event_id")
+        return
+    with outlined(seen.spark, batch, *seen.partition_by) as (events, outline):
+        yield not_yet_stored(seen, events, "event_id", outline)
 
 
 def _as_visits(events: DataFrame, batch_id: int, grain: Grain) -> DataFrame:
@@ -102,15 +121,17 @@ def _as_visits(events: DataFrame, batch_id: int, grain: Grain) -> DataFrame:
     )
 
 
-def _absorb(visits: Table, new: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
+def _absorb(visits: Table, new: DataFrame, reach: DataFrame, batch_id: int, gap: timedelta, grain: Grain) -> None:
     if not visits.exists():
         visits.append(_united(new, gap, grain))
         return
-    with set_aside(visits.spark, _visits_near(visits, new, gap, grain)) as nearby:
-        if not nearby.where(F.col("batch_id") == batch_id).isEmpty():
+    is_own = (F.col("batch_id") == batch_id).alias("is_own")
+    with outlined(visits.spark, _visits_near(visits, new, reach, grain), grain.column, is_own) as (nearby, before):
+        if not before.values.where("is_own").isEmpty():
             return  # This batch was absorbed before a stop.
-        with set_aside(visits.spark, _united(new.unionByName(nearby.select(new.columns)), gap, grain)) as united:
-            if periods := visits.partitions_of(nearby.unionByName(united)):
+        pieces = new.unionByName(nearby.select(new.columns))
+        with outlined(visits.spark, _united(pieces, gap, grain), grain.column) as (united, after):
+            if periods := visits.partitions_of(before.values.drop("is_own").unionByName(after.values)):
                 kept = visits.read_partitions(periods).join(nearby, ["customer_unique_id", "visit_start"], "left_anti")
                 visits.replace(kept.unionByName(united), periods)
 
@@ -123,9 +144,9 @@ def _united(pieces: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
     return united.select("*", cart_left, period.alias(grain.column))
 
 
-def _visits_near(visits: Table, events: DataFrame, gap: timedelta, grain: Grain) -> DataFrame:
-    """The stored visits of the persons of `events`, from the periods in which one that touches an event can end."""
-    days = F.sequence(*(utc_date(shifted("visit_start", by)) for by in (-gap, gap + DAY)))
+def _visits_near(visits: Table, events: DataFrame, reach: DataFrame, grain: Grain) -> DataFrame:
+    """The stored visits of the persons of `events`: the long ones, and those of the periods within their `reach`."""
+    days = F.sequence("first_day", "last_day")
     periods = F.array_append(F.transform(days, lambda day: grain.of_day(day)), _LONG_VISITS)
-    candidates = visits.read_partitions(visits.partitions_of(events.select(F.explode(periods).alias(grain.column))))
+    candidates = visits.read_partitions(visits.partitions_of(reach.select(F.explode(periods).alias(grain.column))))
     return candidates.join(events.select("customer_unique_id").distinct(), "customer_unique_id", "left_semi")

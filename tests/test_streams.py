@@ -174,6 +174,45 @@ def test_late_event_reads_only_the_periods_around_it_and_the_long_visits(spark,
     assert_rows(stored, [("ann", start - timedelta(minutes=5), four_days[-1], 201, False)])
 
 
+def deliver_page_views(feed, *views):
+    """Deliver one batch of (event id, person, time) to the stream of visits."""
+    names = ["event_id", "customer_unique_id", "event_timestamp"]
+    rows = [dict(zip(names, view), event_type="page_view") for view in views]
+    feed.deliver_rows(lambda raw: events.track_visits(raw, feed.gold, feed.runner), "raw_clickstream", rows)
+
+
+def test_visits_read_no_rows_again_just_to_count_them_or_find_their_periods(spark, odd_shop, monkeypatch):
+    feed, frame, probed = Feed(Shop(spark, odd_shop)), type(spark.range(0)), []
+
+    def watched(action):
+        def run(rows):
+            probed.extend(path for path in rows.inputFiles() if "/set_aside/" in path)
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    start, end = datetime(2018, 3, 31, 23, 50), datetime(2018, 4, 1, 0, 20)
+    deliver_page_views(feed, ("e1", "ann", str(start)))
+    deliver_page_views(feed, ("e2", "ann", str(end)))
+    assert_rows(feed.gold.read(events.VISITS_TABLE).select(VISIT_COLUMNS), [("ann", start, end, 2, False)])
+    assert probed == []
+
+
+def test_visits_skip_incomplete_and_repeated_events_and_reach_the_ends_of_the_calendar(spark, odd_shop):
+    feed = Feed(Shop(spark, odd_shop))
+    # All rows are made up for the test.
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    incomplete = [(None, "ann", times[0]), ("e1", None, times[0]), ("e2", "", times[0]), ("e3", "ann", "soon")]
+    first, second = ([(f"{batch} {time}", "ann", time) for time in times] for batch in "ab")
+    deliver_page_views(feed, *first, *first, *incomplete)
+    deliver_page_views(feed, *incomplete)
+    deliver_page_views(feed, *first, *second, *second)
+    stored = feed.gold.read(events.VISITS_TABLE).select("period_month", "event_count")
+    assert_rows(stored, [(time[:7], 2) for time in times])
+
+
 def test_one_line_reads_only_its_own_buckets_and_superseded_totals_are_dropped(spark, small_shop, monkeypatch):
     feed = Feed(Shop(spark, small_shop))
     values, standing = totals.live_customer_value(feed.gold), (feed.shop.orders, feed.shop.customers)
